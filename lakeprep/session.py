@@ -40,7 +40,15 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
             spark.conf.unset(name)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """Number of tasks for work whose cost lies in file operations rather than in bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """Number of tasks for work whose cost lies in file operations rather than in bytes.
+
+    A cluster may still be growing, so there the shuffle partitions count as well as the cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

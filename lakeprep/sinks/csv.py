@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeprep.functions.sql import identifier, literal
-from lakeprep.sinks.writers import file_writer, filesystem_options
+from lakeprep.sinks.writers import filesystem_options, on_all_cores, save_files
 from lakeprep.sources.files import Folder
 from lakeprep.sources.paths import batched_listing, without_wildcards
 
@@ -27,8 +27,7 @@ CSV_OPTIONS = {
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the CSV files at ``path``. Null is an empty field and the empty text is ``""``."""
-    writer = file_writer(rows, path, partition_by).options(**CSV_OPTIONS)
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").csv(path)
+    save_files(rows, path, "csv", "overwrite", {**CSV_OPTIONS, "partitionOverwriteMode": "static"}, partition_by)
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
@@ -85,7 +84,8 @@ def _overwrite_locations(rows: DataFrame, locations: Mapping[str, str], root: st
     )
     try:
         spark.sql(f"ALTER TABLE {table} ADD {partitions}")
-        rows.write.insertInto(table, overwrite=True)
+        with on_all_cores(spark):
+            rows.write.insertInto(table, overwrite=True)
     finally:
         spark.sql(f"DROP TABLE {table}")
         if staging.existing([""]):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeprep.operators.picks import greatest_per_key
-from lakeprep.sinks.writers import file_writer
+from lakeprep.sinks.writers import save_files
 from lakeprep.sources.files import Folder
 from lakeprep.sources.literals import small_frame
 from lakeprep.sources.paths import batched_listing, qualified, without_wildcards
@@ -22,8 +22,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
     """Replace the partitions that get rows or, without ``partition_by``, the whole table."""
-    writer = file_writer(rows, path, partition_by, rebalance).mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    save_files(rows, path, "parquet", "overwrite", {"partitionOverwriteMode": "dynamic"}, partition_by, rebalance)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +47,7 @@ def append_missing(
     if Folder(qualified(spark, path)).existing([""]):
         stored = read_table(spark, path, rows.schema).where(scope).select(*identity)
         rows = rows.join(stored, list(identity), "left_anti").select(*rows.columns)
-    file_writer(rows, path, partition_by).mode("append").parquet(path)
+    save_files(rows, path, "parquet", "append", {}, partition_by)
 
 
 class _NumberedFolders:
@@ -71,10 +70,8 @@ class _NumberedFolders:
         return self._files.folder_uri(f"{self._name}={number}/")
 
     def _write(self, rows: DataFrame, number: int, partition_by: Sequence[str]) -> None:
-        path = self._path(number)
-        writer = file_writer(rows.select(*self.schema.names), path, partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+        save_files(rows.select(*self.schema.names), self._path(number), "parquet", "overwrite", options, partition_by)
 
     def _read(self, numbers: Sequence[int]) -> DataFrame:
         numbered = T.StructType([*self.schema, T.StructField(self._name, T.LongType())])

@@ -1,10 +1,13 @@
-"""The file writer settings that all outputs share."""
+"""The way all outputs are written: which tasks get the rows, and the shared writer options."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeprep.session import scoped_settings
 
 
 def filesystem_options(path: str) -> dict[str, str]:
@@ -17,14 +20,32 @@ def filesystem_options(path: str) -> dict[str, str]:
     }
 
 
-def file_writer(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
-) -> DataFrameWriter:
-    """A writer that gives a small partition one file and spreads a large one over many tasks.
+def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block small shuffles are not merged into one task.
+
+    Writing many folders costs time per file, however few bytes they get.
+    """
+    return scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})
+
+
+def save_files(
+    rows: DataFrame,
+    path: str,
+    file_format: str,
+    mode: str,
+    options: Mapping[str, str],
+    partition_by: Sequence[str] = (),
+    rebalance: bool = True,
+) -> None:
+    """Write ``rows`` so that a small partition gets one file and a large one many tasks.
 
     Without ``rebalance`` the rows are written as they are distributed already.
     """
-    if partition_by and rebalance:
+    options = {**options, **filesystem_options(path)}
+    if not partition_by:
+        rows.write.save(path, file_format, mode, **options)
+        return
+    if rebalance:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.options(**filesystem_options(path))
-    return writer.partitionBy(*partition_by) if partition_by else writer
+    with on_all_cores(rows.sparkSession):
+        rows.write.save(path, file_format, mode, list(partition_by), **options)
