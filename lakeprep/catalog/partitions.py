@@ -15,6 +15,7 @@ from lakeprep.catalog.client import Catalog
 from lakeprep.functions.fields import FILLED_COLUMN_NAMES, record_fields
 from lakeprep.functions.keys import as_folder, parent_folder, with_enclosing_folders
 from lakeprep.functions.records import with_record_flag
+from lakeprep.sources.literals import small_frame
 from lakeprep.workspace import stage
 
 TABLE = ["database_name", "table_name"]
@@ -73,6 +74,14 @@ def unregistered_folders(tables: DataFrame, partitions: DataFrame, listing: Data
     )
 
 
+def recover_database(catalog: Catalog, database: str) -> DataFrame:
+    """Register the partition folders with files that the tables of a database do not know."""
+    tables = catalog.definitions(database)
+    known = [(database, table.table_name, value) for table in tables for value in catalog.partition_values(table)]
+    registered = small_frame(catalog.spark, known, "database_name string, table_name string, partition_value string")
+    return recover_partitions(catalog, catalog.tables_frame(tables), registered)
+
+
 def recover_partitions(catalog: Catalog, tables: DataFrame, partitions: DataFrame) -> DataFrame:
     """Register the folders that :func:`unregistered_folders` finds, and return them."""
     found = stage(unregistered_folders(tables, partitions, catalog.lake.listing()))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions.sql import identifier, literal
+from lakeprep.session import prepared
 
 # The text is parsed as the first element of a list that ends with this marker. The marker comes
 # out as the second element only if the text held exactly one value.
@@ -22,11 +23,8 @@ _ENDS_CLEANLY = f"try_variant_get(_parsed, '$[1]', 'string') = '{_END_MARKER}'"
 
 def _with_first_value(texts: DataFrame, value: str, name: str) -> DataFrame:
     """Parse ``body`` and add the column ``name``, computed by the SQL ``value``."""
-    # Without this setting a repeated field name fails the whole text; with it the last one counts.
-    texts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = texts.selectExpr(
-        "*", f"""try_parse_json(concat('[', body, ',"{_END_MARKER}"]')) AS _parsed"""
-    )
+    prepared(texts.sparkSession)
+    parsed = texts.selectExpr("*", f"""try_parse_json(concat('[', body, ',"{_END_MARKER}"]')) AS _parsed""")
     # Filters are not pushed through a generator, so they cannot cause a second parse.
     first_value = f"explode(array(IF({_ENDS_CLEANLY}, {value}, NULL))) AS {name}"
     return parsed.selectExpr("*", first_value).drop("_parsed")

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from lakeprep import layout
 from lakeprep.functions.records import with_record
 from lakeprep.sinks.tables import read_table, save_table
+from lakeprep.sources.store import ObjectStore
 from lakeprep.workspace import cached, stage
 
 
+def compact_folder(lake: ObjectStore, folder: str, table_path: str, quarantine_path: str) -> DataFrame:
+    """Rewrite the JSON files in the date partitions of a lake folder as few Parquet files."""
+    return compact(lake.read_lines([folder], numbered=True), table_path, quarantine_path)
+
+
 def compact(lines: DataFrame, table_path: str, quarantine_path: str, bytes_per_file: int = 512 << 20) -> DataFrame:
     """Compact the date partitions that ``lines`` cover, and return each one's counts as read back.
 

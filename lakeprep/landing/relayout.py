@@ -30,13 +30,13 @@ def lines_of(routed: DataFrame) -> DataFrame:
     )
 
 
-def relayout(landing: ObjectStore, target: ObjectStore, default_datenum: str) -> DataFrame:
+def relayout(landing: ObjectStore, lake: ObjectStore, default_datenum: str) -> DataFrame:
     """Copy the landed files unchanged into the date folder that the landing marker gives.
 
     Returns the plan with ``kept`` and ``error``. A failed copy does not stop the others.
     """
     plan = plans.by_marker_date(landing.listing(layout.LANDING_FOLDER), default_datenum)
-    copied = target.copy_from(landing, plan, when="kept")
+    copied = lake.copy_from(landing, plan, when="kept")
     report(copied.where("NOT kept"), "Landed files overwritten by another")
     report(copied.where("error IS NOT NULL"), "Landed files that could not be copied", logging.ERROR)
     return copied

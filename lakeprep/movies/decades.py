@@ -37,11 +37,11 @@ def top_decades(movies: DataFrame, places: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(_fullest_first())).alias("place"), "*")
 
 
-def write_decade_report(spark: SparkSession, database: str, table: str, path: str) -> DataFrame:
+def write_decade_report(spark: SparkSession, database: str, table_name: str, report_path: str) -> DataFrame:
     """Write the totals of a catalog table as one CSV file, fullest decade first, and return it."""
-    totals = decade_totals(spark.table(f"{identifier(database)}.{identifier(table)}"))
-    write_csv(totals.repartition(1).sortWithinPartitions(_fullest_first()), path)
-    return read_csv(spark, [path], totals.schema)
+    totals = decade_totals(spark.table(f"{identifier(database)}.{identifier(table_name)}"))
+    write_csv(totals.repartition(1).sortWithinPartitions(_fullest_first()), report_path)
+    return read_csv(spark, [report_path], totals.schema)
 
 
 def write_by_decade(movies: DataFrame, path: str) -> DataFrame:

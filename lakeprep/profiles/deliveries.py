@@ -46,6 +46,11 @@ def read_deliveries(deliveries: ObjectStore) -> DataFrame:
     return layout.DELIVERED_FILE.select(lines).drop("file_name")
 
 
+def load_store(deliveries: ObjectStore, table_path: str, quarantine_path: str) -> DataFrame:
+    """Convert all delivered JSON into a typed table by keeper and day, and return the table."""
+    return load_deliveries(read_deliveries(deliveries), table_path, quarantine_path)
+
+
 def load_deliveries(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Store the lines of :func:`read_deliveries` as typed, nested profiles, and return the table.
 

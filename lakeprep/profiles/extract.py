@@ -83,6 +83,9 @@ EXTRACT_COLUMNS: dict[str, str | None] = {
 }
 LINE_COLUMNS = {name: source for name, source in EXTRACT_COLUMNS.items() if source}
 
+# Only these users have anything to show in the four computed columns.
+_CONTRIBUTES = f"{HAS_USER} AND (income > 0 OR coalesce(reason, channel) IS NOT NULL)"
+
 
 @dataclass(frozen=True)
 class Extracts:
@@ -137,6 +140,12 @@ def extract_delivery(
     return extract_lines(lines.withColumn("datenum", F.lit(output_datenum)), output, single_file)
 
 
+def extract_missing(deliveries: ObjectStore, output: ObjectStore) -> DataFrame:
+    """Write the extracts that are missing or unfinished; the files of the others are not read."""
+    folder = layout.DELIVERY_FOLDER
+    return resume_backfill(deliveries.listing(folder).where("size_bytes > 0"), deliveries.read_lines([folder]), output)
+
+
 def resume_backfill(files: DataFrame, lines: DataFrame, output: ObjectStore) -> DataFrame:
     """Write the extracts that ``output`` lacks, and tell for each run what was done.
 
@@ -233,7 +242,8 @@ def write_paired_extract(profiles: DataFrame, path: str) -> DataFrame:
         )
     )
     flat = profiles.selectExpr("datenum", *_aliased(LINE_COLUMNS))
-    return write_table(_extract_rows(flat, users, ("datenum",)), path, ["datenum"])
+    rows = _extract_rows(flat, stage(users.where(_CONTRIBUTES)), ("datenum",))
+    return write_table(rows, path, ["datenum"], rebalance=False)
 
 
 def export_flat_profiles(profiles: DataFrame, path: str) -> DataFrame:
@@ -287,19 +297,14 @@ def _control_totals(users: DataFrame) -> DataFrame:
 
 
 def _extract_rows(flat: DataFrame, users: DataFrame, run: tuple[str, ...]) -> DataFrame:
-    """The distinct flat rows with their user's four columns, which rows with a null id lack.
+    """The distinct flat rows with the four columns of their user among the staged ``users``.
 
-    Repeats are removed before the join, and only users who have something to add take part in it.
+    The wide rows are shuffled once, because removing repeats reuses the partitioning of the join.
+    Only where the join had to split a hot user are they shuffled again, by all their columns.
     """
-    keys = [*USER, *run]
-    contributing = users.where(f"{HAS_USER} AND (income > 0 OR coalesce(reason, channel) IS NOT NULL)")
     return (
-        join_summary(
-            flat.select(*run, *LINE_COLUMNS).distinct(),
-            contributing.select(*keys, "reason", "channel", "income", "payout"),
-            keys,
-            "left",
-        )
+        flat.select(*run, *LINE_COLUMNS)
+        .join(users.where(_CONTRIBUTES), [*USER, *run], "left")
         .selectExpr(
             "*",
             "reason AS enrollmentReason",
@@ -308,4 +313,5 @@ def _extract_rows(flat: DataFrame, users: DataFrame, run: tuple[str, ...]) -> Da
             "payout AS sumpayoutamount",
         )
         .select(*run, *EXTRACT_COLUMNS)
+        .distinct()
     )

@@ -103,9 +103,9 @@ def extract_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_json_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key fields and list sizes of the delivered profiles, read from their typed lake table."""
-    lines = deliveries.read_deliveries(_delivered_files(Snapshot(spark, data_dir)))
+    files = _delivered_files(Snapshot(spark, data_dir))
     lake = scratch_folder(spark, "lake")
-    return deliveries.load_deliveries(lines, f"{lake}/profiles", f"{lake}/quarantine").selectExpr(
+    return deliveries.load_store(files, f"{lake}/profiles", f"{lake}/quarantine").selectExpr(
         "object_key",
         "line_no",
         "keeper",

@@ -7,15 +7,24 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that only take effect when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that the jobs count on, and that a running session can take.
+JOB_SETTINGS = {
+    # A field name that is repeated within an object does not spoil the line: the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # The hot keys of a join are split even where that costs the next step a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The stores hold mostly tiny files. A task reads up to 256 of them, where the default is 32.
+    "spark.sql.files.openCostInBytes": str(512 << 10),
+}
+
 
 def build_session(
     app_name: str = "lakeprep", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -24,15 +33,19 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return prepared(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def prepared(spark: SparkSession) -> SparkSession:
+    """``spark`` with those of the ``JOB_SETTINGS`` that its user has not set otherwise."""
+    _set_missing(spark, JOB_SETTINGS)
+    return spark
 
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within a block. A setting that the user has made is left as it is."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+    applied = _set_missing(spark, settings)
     try:
         yield
     finally:
@@ -52,3 +65,10 @@ def task_count(spark: SparkSession) -> int:
     """
     cores = spark.sparkContext.defaultParallelism
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -25,9 +25,9 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), reb
     save_files(rows, path, "parquet", "overwrite", {"partitionOverwriteMode": "dynamic"}, partition_by, rebalance)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
     """Save ``rows`` like :func:`save_table`, and return the whole table."""
-    save_table(rows, path, partition_by)
+    save_table(rows, path, partition_by, rebalance)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -119,9 +119,13 @@ class BatchTable(_NumberedFolders):
         """Store the rows of one batch."""
         self._write(rows, batch_id, partition_by)
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self._read(self._complete()).drop("batch_id")
+    def read(self, batch_ids: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all complete ones."""
+        return self._read(self._complete() if batch_ids is None else sorted(batch_ids)).drop("batch_id")
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        """The rows of the batches before this one, each with its ``batch_id``."""
+        return self._read([number for number in self._complete() if number < batch_id])
 
     def read_latest(self, keys: Sequence[str]) -> DataFrame:
         """Each key's row from the last batch that wrote one: the table of an update stream."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeprep.catalog.client import PARTITIONS_SCHEMA, TABLES_SCHEMA
 from lakeprep.layout import DONE_MARK, IS_OUTSIDE_MANIFESTS
 from lakeprep.profiles.schema import ARCHIVE_SCHEMA
-from lakeprep.session import task_count
+from lakeprep.session import prepared, task_count
 from lakeprep.sinks.tables import write_table
 from lakeprep.sources.store import ObjectStore
 from lakeprep.workspace import scratch_folder
@@ -45,7 +45,7 @@ class Snapshot:
     """The tables ``<name>.parquet`` in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+        self.spark = prepared(spark)
         self.folder = str(folder).rstrip("/")
 
     def path(self, name: str) -> str:

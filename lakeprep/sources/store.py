@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions.sql import literal
-from lakeprep.session import task_count
+from lakeprep.session import prepared, task_count
 from lakeprep.sources.files import EMPTY_SEGMENT, Folder
+from lakeprep.sources.lines import with_line_numbers
 from lakeprep.sources.literals import small_frame
 from lakeprep.sources.paths import batched_listing, qualified, without_wildcards
 from lakeprep.workspace import stage
@@ -40,7 +41,7 @@ class ObjectStore:
         inventory: DataFrame | None = None,
         escaped: bool = False,
     ) -> None:
-        self.spark = spark
+        self.spark = prepared(spark)
         self.files = Folder(qualified(spark, root), escaped)
         self.inventory = inventory
 
@@ -136,7 +137,7 @@ class ObjectStore:
     def read_lines(self, folders: Sequence[str], numbered: bool = False) -> DataFrame:
         """``object_key`` and ``body`` of every line below ``folders``; missing ones are empty.
 
-        Large files are split over tasks. ``numbered`` adds ``line_no`` at the cost of a shuffle.
+        Large files are split over tasks. ``numbered`` adds ``line_no``, counted from 1 in each file.
         As everywhere in Spark, files stored under a name starting with ``_`` or ``.`` are skipped.
         """
         present = self.files.existing(_outermost(folders))
@@ -149,7 +150,15 @@ class ObjectStore:
         body = F.col("value").alias("body")
         if not numbered:
             return text.select(self.key_of("_metadata.file_path"), body)
-        return _with_line_numbers(text).select(self.key_of("file_path"), "line_no", body)
+        return with_line_numbers(text).select(self.key_of("file_path"), "line_no", body)
+
+    def stream_lines(self, folder: str = "", files_per_batch: int = 100_000) -> DataFrame:
+        """``object_key`` and ``body`` of every line, as files arrive below ``folder``."""
+        return self._text_stream(folder, files_per_batch, lineSep="\n").drop("last_modified")
+
+    def stream_documents(self, folder: str = "", files_per_batch: int = 100_000) -> DataFrame:
+        """``object_key``, ``last_modified`` and the whole ``body`` of small files, as they arrive."""
+        return self._text_stream(folder, files_per_batch, wholetext=True)
 
     def folder_key(self, uri: str) -> str:
         """The key of the folder at a URL-encoded ``uri``; one outside the store stays a URI."""
@@ -167,6 +176,17 @@ class ObjectStore:
             key = f"url_decode(replace({key}, '{EMPTY_SEGMENT}', ''))"
         return F.expr(f"{key} AS object_key")
 
+    def _text_stream(self, folder: str, files_per_batch: int, **options: str | bool) -> DataFrame:
+        self.files.make_folder(folder)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark passes over a new file whose time is a week before the newest it has seen.
+        text = reader.option("maxFileAge", "36500d").text(
+            without_wildcards(self.files.folder_uri(folder)), recursiveFileLookup=True, **options
+        )
+        since_epoch = "unix_micros(_metadata.file_modification_time)"
+        modified = f"timestampadd(MICROSECOND, {since_epoch}, TIMESTAMP_NTZ '1970-01-01') AS last_modified"
+        return text.select(self.key_of("_metadata.file_path"), F.expr(modified), F.expr("value AS body"))
+
     def _walk(self, folders: DataFrame, spread_levels: int) -> DataFrame:
         """List ``folders`` level by level, and everything below the last level in one go."""
         files = self.files
@@ -231,35 +251,3 @@ def _outermost(folders: Sequence[str]) -> list[str]:
         if not kept or not folder.startswith(kept[-1]):
             kept.append(folder)
     return kept
-
-
-def _with_line_numbers(text: DataFrame) -> DataFrame:
-    """Number lines within their split, then add the lines of the file's earlier splits.
-
-    A window never spans more than one split, however large the file.
-    """
-    split = ["_metadata.file_path", "_metadata.file_block_start"]
-    lines = text.selectExpr(*split, "value", "monotonically_increasing_id() AS position").selectExpr(
-        "*",
-        "row_number() OVER (PARTITION BY file_path, file_block_start ORDER BY position) AS place",
-    )
-    offsets = (
-        text.where(f"_metadata.file_size > {_smallest_split(text.sparkSession)}")
-        .groupBy(*split)
-        .count()
-        .selectExpr(
-            "file_path",
-            "file_block_start",
-            "sum(count) OVER (PARTITION BY file_path ORDER BY file_block_start) - count AS earlier",
-        )
-    )
-    return lines.join(offsets, ["file_path", "file_block_start"], "left").selectExpr(
-        "file_path", "coalesce(earlier, 0L) + place AS line_no", "value"
-    )
-
-
-def _smallest_split(spark: SparkSession) -> int:
-    """Spark does not split a file of up to this many bytes."""
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    limits = ("spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes")
-    return min(as_bytes(spark.conf.get(limit)) for limit in limits)

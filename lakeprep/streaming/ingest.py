@@ -15,6 +15,8 @@ from lakeprep.syncs.loading import PARTITION
 from lakeprep.syncs.manifests import classify
 from lakeprep.workspace import cached, stage
 
+_RECORD = ["digest", *PARTITION]
+
 
 def ingest_manifests(
     manifests: DataFrame, vendor_listing: DataFrame, lake_listing: DataFrame, job: StreamJob
@@ -55,33 +57,38 @@ def ingest_manifests(
 def ingest_sync_records(lines: DataFrame, manifests: DataFrame, lake_listing: DataFrame, job: StreamJob) -> DataFrame:
     """Append the records of pending syncs to ``records`` by application, table and day.
 
-    A record is written to its partition once, however often and late it is sent again; the state
-    holds a SHA-256 of it and not its text. Malformed lines and lines of unknown syncs go to
-    ``quarantine``, and those of done syncs are passed over. Returns each partition's record count.
+    A record is written to its partition once, however often and late it is sent again. The stream
+    keeps no state for that: a batch is compared with the SHA-256 digests stored in the partitions
+    it touches. Malformed lines and lines of unknown syncs go to ``quarantine``, and those of done
+    syncs are passed over. Returns each partition's record count.
     """
-    syncs = stage(
-        classify(manifests).select("sync_id", "application", "datenum").join(done_marks(lake_listing), "sync_id", "full")
-    )
-    fault = "CASE WHEN application IS NULL THEN 'unknown_sync' WHEN NOT is_record THEN 'malformed' END"
-    identity = "IF(fault IS NULL, body, concat(line_no, ' ', object_key))"
-    routed = (
-        with_record_flag(layout.sync_data_files(lines).join(syncs, "sync_id", "left").where("done_time IS NULL"))
-        .selectExpr("object_key", "line_no", "body", *PARTITION, f"{fault} AS fault")
-        .selectExpr("*", f"unhex(sha2({identity}, 256)) AS digest")
-        .dropDuplicates([*PARTITION, "digest"])
-        .drop("digest")
-        .withColumnRenamed("object_key", "source_key")
+    routes = classify(manifests).select("sync_id", "application", "datenum")
+    syncs = stage(routes.join(done_marks(lake_listing), "sync_id", "full"))
+    pending = layout.sync_data_files(lines).join(syncs, "sync_id", "left").where("done_time IS NULL")
+    routed = with_record_flag(pending).selectExpr(
+        "object_key AS source_key",
+        "body",
+        "unhex(sha2(body, 256)) AS digest",
+        "CASE WHEN application IS NULL THEN 'unknown_sync' WHEN NOT is_record THEN 'malformed' END AS fault",
+        *PARTITION,
     )
     records = job.table("records", routed.drop("fault").schema)
-    quarantine = job.table("quarantine", routed.drop(*PARTITION).schema)
+    quarantine = job.table("quarantine", routed.drop("digest", *PARTITION).schema)
     totals = job.table("totals", "application string, table_name string, datenum string, count bigint")
 
+    def not_stored(rows: DataFrame, batch_id: int) -> DataFrame:
+        overlaps = totals.read_before(batch_id).join(rows.select(*PARTITION).distinct(), list(PARTITION))
+        earlier = overlaps.select("batch_id", "datenum").distinct().collect()
+        same_days = F.col("datenum").isin(sorted({row.datenum for row in earlier}))
+        stored = records.read({row.batch_id for row in earlier}).where(same_days)
+        return rows.join(stored, _RECORD, "left_anti")
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            accepted = batch.where("fault IS NULL")
-            records.write(accepted, batch_id, PARTITION)
             quarantine.write(batch.where("fault IS NOT NULL"), batch_id)
-            totals.write(accepted.groupBy(*PARTITION).count(), batch_id)
+            with cached(not_stored(batch.where("fault IS NULL"), batch_id).dropDuplicates(_RECORD)) as new:
+                records.write(new, batch_id, PARTITION)
+                totals.write(new.groupBy(*PARTITION).count(), batch_id)
 
     job.run(routed, write_batch)
     return totals.read().groupBy(*PARTITION).agg(F.expr("sum(count) AS record_count"))

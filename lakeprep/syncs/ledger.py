@@ -26,13 +26,14 @@ def without_done(objects: DataFrame, lake_listing: DataFrame) -> DataFrame:
     return objects.where(layout.MANIFEST.matches()).join(done, "object_key", "left_anti")
 
 
-def pending_syncs(vendor: ObjectStore, lake: ObjectStore) -> DataFrame:
-    """The verdicts on the syncs without a done mark. Only their manifests are read.
+def mark_listing(lake: ObjectStore) -> DataFrame:
+    """The lake's done marks as they are now. An inventory would lack those of the previous run."""
+    return lake.live_listing(layout.DONE_MARK.prefix, spread_levels=0)
+
 
-    Marks are listed live, since an inventory would not show those of the previous run.
-    """
-    marks = lake.live_listing(layout.DONE_MARK.prefix, spread_levels=0)
-    pending = without_done(vendor.listing(layout.MANIFEST.prefix), marks)
+def pending_syncs(vendor: ObjectStore, lake: ObjectStore) -> DataFrame:
+    """The verdicts on the syncs without a done mark. Only their manifests are read."""
+    pending = without_done(vendor.listing(layout.MANIFEST.prefix), mark_listing(lake))
     syncs = stage(classify(vendor.with_bodies(pending)).select(*VERDICT_COLUMNS))
     report(syncs.where("verdict != 'ok'"), "Manifests unreadable or with unexpected columns", logging.ERROR)
     return syncs

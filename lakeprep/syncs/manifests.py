@@ -54,10 +54,14 @@ def recognised(manifests: DataFrame) -> DataFrame:
     return classify(manifests).where("verdict = 'ok'").select("sync_id", "application")
 
 
+def read_manifests(vendor: ObjectStore) -> DataFrame:
+    """Every manifest file of the vendor as one document, with its key and time."""
+    return vendor.with_bodies(vendor.listing(layout.MANIFEST.prefix).where(layout.MANIFEST.matches()))
+
+
 def classify_store(vendor: ObjectStore, quarantine_path: str) -> DataFrame:
     """The verdict on every manifest file of the vendor. Those not ``ok`` replace the quarantine."""
-    files = vendor.listing(layout.MANIFEST.prefix).where(layout.MANIFEST.matches())
-    verdicts = stage(classify(vendor.with_bodies(files)).select(*VERDICT_COLUMNS))
+    verdicts = stage(classify(read_manifests(vendor)).select(*VERDICT_COLUMNS))
     save_table(verdicts.where("verdict != 'ok'"), quarantine_path)
     return verdicts
 

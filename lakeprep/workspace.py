@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeprep.session import is_local
 from lakeprep.sinks.tables import write_table
 from lakeprep.sources.files import Folder
 from lakeprep.sources.paths import qualified
@@ -19,11 +20,10 @@ _scratch_by_application: dict[str, str] = {}
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return qualified(spark, configured)
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     temporary = tempfile.mkdtemp(prefix="lakeprep-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -38,11 +38,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_by_application[application]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch space that this process made. Staged frames are unreadable afterwards."""
-    made = _scratch_by_application.pop(spark.sparkContext.applicationId, None)
-    if made and (folder := Folder(made)).existing([""]):
-        folder.filesystem.delete_dir(folder.base)
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block scratch space of its own, and remove that space when the block ends.
+
+    Frames that were staged within the block cannot be read afterwards.
+    """
+    application = spark.sparkContext.applicationId
+    outer = _scratch_by_application.pop(application, None)
+    try:
+        yield
+    finally:
+        made = _scratch_by_application.pop(application, None)
+        if outer:
+            _scratch_by_application[application] = outer
+        if made and (folder := Folder(made)).existing([""]):
+            folder.filesystem.delete_dir(folder.base)
 
 
 def stage(frame: DataFrame) -> DataFrame:
