@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep import layout
-from lakeprep.catalog import boundaries, clone, crawl, partitions, refresh, statistics
+from lakeprep.catalog import boundaries, clone, crawl, mismatches, partitions, refresh, statistics
 from lakeprep.catalog.client import Catalog, MissingTableError, TableDefinition
 from lakeprep.functions.sql import literal
 from lakeprep.reporting import log
@@ -84,6 +84,12 @@ def approx_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.text_column_statistics(Snapshot(spark, data_dir).table("lake_lines"))
 
 
+def catalog_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values in lake files that their catalog column's type cannot hold."""
+    snapshot = Snapshot(spark, data_dir)
+    return mismatches.type_mismatches(snapshot.table("catalog_tables"), snapshot.table("lake_lines"))
+
+
 def vendor_to_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each partition of the crawled application shows after its pending syncs came in."""
     snapshot = Snapshot(spark, data_dir)

@@ -41,20 +41,15 @@ def compact(lines: DataFrame, table_path: str, quarantine_path: str, bytes_per_f
     with cached(parsed):
         rejected = parsed.where("body IS NOT NULL").drop("record")
         save_table(rejected, quarantine_path, ["partition_folder"], rebalance=False)
+        quarantined = stage(rejected.groupBy("partition_folder").agg(F.expr("count(*) AS rejected_count")))
         records = parsed.where("body IS NULL").drop("body")
         save_table(records, table_path, ["partition_folder"], rebalance=False)
 
-    spark = lines.sparkSession
     written = (
-        read_table(spark, table_path, records.schema)
+        read_table(lines.sparkSession, table_path, records.schema)
         .groupBy("partition_folder")
         .agg(F.expr("count(*) AS record_count"), F.expr("count(DISTINCT _metadata.file_name) AS written_files"))
     )
-    quarantined = (
-        read_table(spark, quarantine_path, rejected.schema)
-        .groupBy("partition_folder")
-        .agg(F.expr("count(*) AS rejected_count"))
-    )
     return (
         sizes.join(written, "partition_folder", "left")
         .join(quarantined, "partition_folder", "left")

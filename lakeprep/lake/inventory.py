@@ -1,4 +1,4 @@
-"""What the lake's listing tells: its folder tree, and content that was delivered twice."""
+"""What the lake's listing tells: its folder tree, content delivered twice, and misplaced files."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep import layout
+from lakeprep.functions.dates import strict_date
 from lakeprep.functions.keys import parent_folder, with_enclosing_folders
 from lakeprep.operators.joins import join_summary
 
@@ -51,3 +52,26 @@ def duplicate_files(listing: DataFrame) -> DataFrame:
         .where("object_key != original_key")
         .select("object_key", "table_root", "original_key", "size_bytes")
     )
+
+
+def stray_files(listing: DataFrame) -> DataFrame:
+    """The data files of date-partitioned tables that a query over real days would miss.
+
+    The ``problem`` is ``no_application`` for copies of unrecognised syncs, ``bad_date`` for a date
+    folder that names no day, and ``no_partition`` for a file next to a table's date folders.
+    """
+    files = listing.where(layout.IS_DATA_FILE)
+    dated = layout.in_date_folders(files)
+    with_dashes = r"regexp_replace(date_folder, r'\Adatenum=(\d{4})(\d\d)(\d\d)\z', 'date=$1-$2-$3')"
+    unnamed = F.col("object_key").startswith(layout.APPLICATION_FOLDER.format(application=""))
+    misfiled = dated.where(unnamed | strict_date(f"substr({with_dashes}, length('date=') + 1)").isNull()).select(
+        "object_key", "table_root", F.when(unnamed, "no_application").otherwise("bad_date"), "size_bytes"
+    )
+    roots = dated.selectExpr("table_root AS folder").distinct()
+    loose = (
+        join_summary(with_enclosing_folders(layout.outside_date_folders(files)), roots, ["folder"])
+        .groupBy("object_key", "size_bytes")
+        .agg(F.expr("max(folder) AS table_root"))
+        .selectExpr("object_key", "table_root", "'no_partition' AS problem", "size_bytes")
+    )
+    return loose.union(misfiled)

@@ -19,6 +19,11 @@ def lake_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.duplicate_files(Snapshot(spark, data_dir).table("lake_objects"))
 
 
+def lake_stray_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files of lake tables that no reader of date partitions ever sees."""
+    return inventory.stray_files(Snapshot(spark, data_dir).table("lake_objects"))
+
+
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date partition's records and files after it was rewritten as Parquet."""
     output = scratch_folder(spark, "compacted")

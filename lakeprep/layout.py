@@ -35,6 +35,7 @@ LATEST_SYNC_COPY = KeyPattern("heap/<table_name>/datenum=<datenum>/<rest...>")
 # The lake's other folders, and the database of the crawled tables.
 RAW_FOLDERS = ("data-quality/", "enrollments/", "fees/", "rnl/")
 HOUSEHOLD_JOB_FOLDER = "eventbus/household_job_updated/"
+DATE_FOLDER_NAME = "(?:datenum|date)=[^/]*"
 RAW_DATABASE = "datalake_raw"
 
 # Folder markers and the vendor's per-folder receipts hold no data.
@@ -60,14 +61,23 @@ def in_raw_folders(rows: DataFrame) -> DataFrame:
     return rows.where(inside).selectExpr("*", "substring_index(object_key, '/', 1) AS raw_folder")
 
 
-def in_date_folders(rows: DataFrame, folder_name: str = "(?:datenum|date)=[^/]*") -> DataFrame:
+def in_date_folders(rows: DataFrame, folder_name: str = DATE_FOLDER_NAME) -> DataFrame:
     """The rows below a folder whose name matches the regular expression ``folder_name``.
 
     Adds the first such name as ``date_folder`` and the key before it as ``table_root``.
     """
-    pattern = rf"r'(?s)\A(|.*?/)({folder_name})/'"
+    pattern = _below(folder_name)
     return rows.where(f"object_key RLIKE {pattern}").selectExpr(
         "*",
         f"regexp_extract(object_key, {pattern}, 1) AS table_root",
         f"regexp_extract(object_key, {pattern}, 2) AS date_folder",
     )
+
+
+def outside_date_folders(rows: DataFrame) -> DataFrame:
+    """The rows that lie below no date folder."""
+    return rows.where(f"object_key NOT RLIKE {_below(DATE_FOLDER_NAME)}")
+
+
+def _below(folder_name: str) -> str:
+    return rf"r'(?s)\A(|.*?/)({folder_name})/'"

@@ -15,6 +15,7 @@ from lakeprep.profiles import (
     extract,
     history,
     inferred,
+    readings,
     repeats,
     reports,
 )
@@ -96,6 +97,11 @@ def profile_flatten_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.write_paired_extract(_archive(spark, data_dir), scratch_folder(spark, "paired"))
 
 
+def extract_reading_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, how far the published enrollments and payouts lie from each user's own."""
+    return readings.reading_differences(_archive(spark, data_dir))
+
+
 def extract_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat profile columns after an export to CSV and a load with declared types."""
     return extract.export_flat_profiles(_archive(spark, data_dir), scratch_folder(spark, "export"))

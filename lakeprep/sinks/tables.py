@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.operators.picks import greatest_per_key
@@ -127,8 +128,36 @@ class BatchTable(_NumberedFolders):
         """The rows of the batches before this one, each with its ``batch_id``."""
         return self._read([number for number in self._complete() if number < batch_id])
 
-    def read_latest(self, keys: Sequence[str]) -> DataFrame:
-        """Each key's row from the last batch that wrote one: the table of an update stream."""
-        values = [name for name in self.schema.names if name not in keys]
-        latest = greatest_per_key(self._read(self._complete()), keys, ["batch_id", *values])
-        return latest.select(*self.schema.names)
+
+class KeyedTable(_NumberedFolders):
+    """The table of a stream that updates rows by their ``keys``.
+
+    A batch stores only the rows it changed, and readers take each key's latest. Every
+    ``whole_every``-th batch stores all rows, so readers never look further back than that.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType | str, keys: Sequence[str], whole_every: int = 50
+    ) -> None:
+        super().__init__(spark, path, schema, "batch_id")
+        self._keys = keys
+        self._whole_every = whole_every
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the rows that one batch changed. A batch that is run again replaces its own."""
+        if batch_id and batch_id % self._whole_every == 0:
+            earlier = self._since_whole([number for number in self._complete() if number < batch_id])
+            changed = self._latest(changed.withColumn("batch_id", F.lit(batch_id)).unionByName(earlier))
+        self._write(changed, batch_id, ())
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._latest(self._since_whole(self._complete()))
+
+    def _since_whole(self, numbers: Sequence[int]) -> DataFrame:
+        first = max((number for number in numbers if number % self._whole_every == 0), default=0)
+        return self._read([number for number in numbers if number >= first])
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.names if name not in self._keys]
+        return greatest_per_key(rows, self._keys, ["batch_id", *values]).select(*self.schema.names)

@@ -17,16 +17,17 @@ from pyarrow import fs
 from pyspark import cloudpickle
 
 CHUNK_BYTES = 8 << 20
-EMPTY_SEGMENT = "%00"
 
-# Characters that make Hadoop hide a file or decompress it.
-_SPECIAL_TO_HADOOP = re.compile(r"^[_.]|\.(?=(?:gz|gzip|bz2|deflate|lz4|snappy|zstd?|_COPYING_)$)")
+# In escaped paths this stands for nothing. It names a folder whose name is empty, and ends every
+# file's name, so that a file and a folder can have the same key and Hadoop decompresses none.
+PADDING = "@"
+
+_HIDDEN_FROM_HADOOP = re.compile(r"^[_.]")
 _UPLOADS_ATOMICALLY = ("s3", "gcs", "abfs")
 
 
 def _escape(segment: str) -> str:
-    quoted = quote(segment, safe="=")
-    return _SPECIAL_TO_HADOOP.sub(lambda found: f"%{ord(found.group()):02X}", quoted) or EMPTY_SEGMENT
+    return _HIDDEN_FROM_HADOOP.sub(lambda found: f"%{ord(found.group()):02X}", quote(segment, safe="=")) or PADDING
 
 
 class Folder:
@@ -62,7 +63,7 @@ class Folder:
 
     def key_of(self, relative_path: str) -> str:
         """The key that is stored at a path below the folder."""
-        return unquote(relative_path.replace(EMPTY_SEGMENT, "")) if self.escaped else relative_path
+        return unquote(relative_path.replace(PADDING, "")) if self.escaped else relative_path
 
     def existing(self, folders: Sequence[str]) -> list[str]:
         """Those of the folder keys that exist."""
@@ -128,7 +129,7 @@ class Folder:
         self.filesystem.create_dir(self.base + self._folder_suffix(folder))
 
     def _path(self, key: str) -> str:
-        return f"{self.base}/{self.relative_path(key)}"
+        return f"{self.base}/{self.relative_path(key)}{PADDING if self.escaped else ''}"
 
     def _folder_suffix(self, folder: str) -> str:
         return "/" + self.relative_path(folder.removesuffix("/")) if folder else ""

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from lakeprep.functions.sql import literal
 from lakeprep.session import prepared, task_count
-from lakeprep.sources.files import EMPTY_SEGMENT, Folder
+from lakeprep.sources.files import PADDING, Folder
 from lakeprep.sources.lines import with_line_numbers
 from lakeprep.sources.literals import small_frame
 from lakeprep.sources.paths import batched_listing, qualified, without_wildcards
@@ -173,7 +173,7 @@ class ObjectStore:
         encoded = f"regexp_replace({file_uri}, '{_SCHEME_AND_HOST}', '')"
         key = f"substr(url_decode(replace({encoded}, '+', '%2B')), {root_length + 2})"
         if self.files.escaped:
-            key = f"url_decode(replace({key}, '{EMPTY_SEGMENT}', ''))"
+            key = f"url_decode(replace({key}, '{PADDING}', ''))"
         return F.expr(f"{key} AS object_key")
 
     def _text_stream(self, folder: str, files_per_batch: int, **options: str | bool) -> DataFrame:

@@ -1,8 +1,8 @@
 """Plain DuckDB SQL that states what each query returns, as an independent check of the Spark code.
 
 A query's statement lies in the ``sql`` folder of its package. The files in this folder are
-relations that several statements use; they are added by name. The SQL aims to be obviously right
-and makes no attempt to scale.
+relations that several statements use. A statement can select from any other by its file name.
+The SQL aims to be obviously right and makes no attempt to scale.
 """
 
 from __future__ import annotations
@@ -10,20 +10,13 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_SHARED = {path.stem: path for path in sorted(Path(__file__).parent.glob("*.sql"))}
 STATEMENTS = {path.stem: path for path in sorted(Path(__file__).parents[1].glob("*/sql/*.sql"))}
+_RELATIONS = {path.stem: path for path in sorted(Path(__file__).parent.glob("*.sql"))} | STATEMENTS
 
 
 def equivalent_sql(query: str) -> str:
     """A self-contained statement over the snapshot's tables that returns what ``query`` does."""
-    return _with_shared(STATEMENTS[query])
-
-
-def _with_shared(path: Path) -> str:
-    text = path.read_text(encoding="utf-8")
-    used = [
-        f"{name} AS (\n{_with_shared(shared)})"
-        for name, shared in _SHARED.items()
-        if re.search(rf"\b(?:FROM|JOIN) {name}\b", text)
-    ]
+    text = _RELATIONS[query].read_text(encoding="utf-8")
+    named = sorted(_RELATIONS.keys() & re.findall(r"\b(?:FROM|JOIN) (\w+)", text))
+    used = [f"{name} AS (\n{equivalent_sql(name)})" for name in named]
     return f"WITH {', '.join(used)}\nSELECT * FROM (\n{text})\n" if used else text

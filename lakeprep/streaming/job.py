@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakeprep.session import scoped_settings
-from lakeprep.sinks.tables import BatchTable
+from lakeprep.session import scoped_settings, task_count
+from lakeprep.sinks.tables import BatchTable, KeyedTable
 
 # Nothing is dropped for lateness, so state is never evicted and must not live on the heap.
 _STATE_SETTINGS = {
@@ -17,6 +17,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join of two streams then opens one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -41,7 +43,8 @@ class StreamJob:
         """Hand each batch of ``stream`` to ``write_batch``, which may get a batch twice."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-        with scoped_settings(self.spark, _STATE_SETTINGS):
+        state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with scoped_settings(self.spark, _STATE_SETTINGS | state_partitions):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         query.awaitTermination()
 
@@ -52,10 +55,7 @@ class StreamJob:
         return table.read()
 
     def keep_updated(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Keep the table ``name`` equal to a streaming ``aggregate``, and return the table.
-
-        A batch writes only the keys it changed, so its cost does not grow with the table.
-        """
-        table = self.table(name, aggregate.schema)
+        """Keep the table ``name`` equal to a streaming ``aggregate``, and return the table."""
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", aggregate.schema, keys)
         self.run(aggregate, table.write, mode="update")
-        return table.read_latest(keys)
+        return table.read()

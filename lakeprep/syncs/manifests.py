@@ -66,38 +66,11 @@ def classify_store(vendor: ObjectStore, quarantine_path: str) -> DataFrame:
     return verdicts
 
 
-def check_tables(manifests: DataFrame, listing: DataFrame) -> DataFrame:
-    """Each readable manifest's declared tables against the folders that the vendor delivered."""
-    readable = classify(manifests).where("verdict != 'unreadable'")
-    declared = (
-        readable.selectExpr("sync_id", "posexplode(tables) AS (place, entry)")
-        .where("entry.name IS NOT NULL")
-        .groupBy("sync_id", F.expr("entry.name AS table_name"))
-        .agg(
-            F.expr("CAST(count(*) AS INT) AS entry_count"),
-            F.expr("min_by(array_size(entry.columns), place) AS column_count"),
-        )
-    )
-    delivered = (
-        layout.sync_data_files(listing)
-        .groupBy("sync_id", "table_name")
-        .agg(F.expr("count(*) AS file_count"), F.expr("sum(size_bytes) AS total_bytes"))
-        .join(readable.select("sync_id"), "sync_id")
-    )
-    return (
-        declared.join(delivered, ["sync_id", "table_name"], "full")
-        .fillna(0, ["entry_count", "file_count", "total_bytes"])
-        .selectExpr("*", "IF(entry_count = 0, 'undeclared', IF(file_count = 0, 'no_files', 'ok')) AS verdict")
-    )
-
-
-def declared_columns(manifests: DataFrame) -> DataFrame:
-    """The distinct ``columns`` of each table of a recognised sync, by the table's first entry."""
+def declared_columns(syncs: DataFrame) -> DataFrame:
+    """The distinct ``columns`` of each table of classified ``syncs``, by the table's first entry."""
     first_entries = "filter(tables, (entry, place) -> array_position(tables.name, entry.name) = place + 1)"
     return (
-        classify(manifests)
-        .where("verdict = 'ok'")
-        .selectExpr("application", "sync_id", "last_modified", f"inline({first_entries}) AS (table_name, columns)")
+        syncs.selectExpr("application", "sync_id", "last_modified", f"inline({first_entries}) AS (table_name, columns)")
         .where("columns IS NOT NULL")
         .withColumn("columns", F.expr("array_distinct(array_compact(columns))"))
     )
@@ -105,9 +78,8 @@ def declared_columns(manifests: DataFrame) -> DataFrame:
 
 def column_changes(manifests: DataFrame) -> DataFrame:
     """The columns added to or removed from a table since the application's previous sync."""
-    versions = with_previous(
-        declared_columns(manifests), ["application", "table_name"], ["last_modified", "sync_id"], ["columns"]
-    )
+    declared = declared_columns(stage(classify(manifests).where("verdict = 'ok'")))
+    versions = with_previous(declared, ["application", "table_name"], ["last_modified", "sync_id"], ["columns"])
     differences = """stack(2,
         'added', array_except(columns, previous.columns),
         'removed', array_except(previous.columns, columns)) AS (change_kind, names)"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.sources.snapshot import Snapshot
-from lakeprep.syncs import copying, ledger, loading, manifests, traffic, visitors
+from lakeprep.syncs import checks, copying, ledger, loading, manifests, traffic, visitors
 from lakeprep.workspace import scratch_folder, stage
 
 
@@ -23,7 +23,7 @@ def manifest_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared tables against delivered folders, per sync."""
     snapshot = Snapshot(spark, data_dir)
-    return manifests.check_tables(snapshot.table("sync_manifests"), snapshot.table("vendor_objects"))
+    return checks.check_tables(snapshot.table("sync_manifests"), snapshot.table("vendor_objects"))
 
 
 def manifest_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,18 @@ def manifest_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.column_changes(Snapshot(spark, data_dir).table("sync_manifests"))
 
 
+def sync_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that vendor records carry although their manifest does not declare them."""
+    snapshot = Snapshot(spark, data_dir)
+    return checks.undeclared_fields(snapshot.table("sync_manifests"), snapshot.table("sync_lines"))
+
+
+def vendor_notice_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor's objects whose notice was lost or came more than an hour late."""
+    snapshot = Snapshot(spark, data_dir)
+    return checks.notice_gaps(snapshot.table("vendor_objects"), snapshot.table("object_notices"))
+
+
 def sync_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known sync with its state and size."""
     snapshot = Snapshot(spark, data_dir)
@@ -88,7 +100,7 @@ def site_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     users = visitors.SiteUsers(spark, scratch_folder(spark, "site_users"))
     for batch in (days[: len(days) // 2], days[len(days) // 2 :]):
         users.merge(snapshot.table("sync_lines"), syncs.where(F.col("datenum").isin(batch)))
-    return users.current.read()
+    return users.publish()
 
 
 def visitor_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

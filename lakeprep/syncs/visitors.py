@@ -33,7 +33,7 @@ class SiteUsers:
         self.quarantine_path = f"{folder}/quarantine"
 
     def merge(self, lines: DataFrame, syncs: DataFrame) -> None:
-        """Merge the users lines of ``syncs`` (``sync_id``, ``application``) into the tables."""
+        """Merge the users lines of ``syncs`` (``sync_id``, ``application``) into the stored versions."""
         schema = "user_id bigint, last_modified bigint, identity string, segment string"
         parsed = (
             with_fields(layout.sync_table_rows(lines, "users").join(syncs, "sync_id"), schema)
@@ -47,10 +47,14 @@ class SiteUsers:
                 parsed.where("user_id IS NOT NULL"),
                 lambda rows: greatest_per_key(rows, [*_VISITOR, "last_modified_ms"], _VERSION),
             )
+
+    def publish(self) -> DataFrame:
+        """Write the current table from all that has been merged, by application, and return it."""
         newest = greatest_per_key(
             self.versions.read(), _VISITOR, ["last_modified_ms", *_VERSION], version_count="count(last_modified_ms)"
         )
         self.current.replace(newest, ["application"])
+        return self.current.read()
 
 
 def resolve_visitor_ids(lines: DataFrame) -> DataFrame:
