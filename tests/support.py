@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import math
+import os
 from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.sources.literals import small_frame
-from lakeprep.sources.snapshot import LINES_SCHEMA, TABLE_SCHEMAS
+from lakeprep.sources.snapshot import LINES_SCHEMA, LISTING_SCHEMA, TABLE_SCHEMAS
 
 
 def sql_database(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
@@ -75,3 +79,36 @@ def write_files(root: Path, files: Mapping[str, Iterable]) -> None:
 def files_below(root: Path) -> dict[str, bytes]:
     """The content of every file below ``root``, by key."""
     return {str(path.relative_to(root)): path.read_bytes() for path in root.rglob("*") if path.is_file()}
+
+
+def set_time(path: Path, time: str) -> None:
+    """Give a file the modification ``time``, in UTC."""
+    seconds = datetime.fromisoformat(time).replace(tzinfo=UTC).timestamp()
+    os.utime(path, (seconds, seconds))
+
+
+def listing_frame(spark: SparkSession, keys: Iterable[str], time: str = "2019-12-10") -> DataFrame:
+    """A listing of objects of ten bytes, each with content of its own."""
+    return small_frame(spark, [(key, datetime.fromisoformat(time), 10, key) for key in keys], LISTING_SCHEMA)
+
+
+def manifest(pageviews: int, users: int) -> dict:
+    """A manifest that declares so many columns for the two tables that tell its application."""
+    counts = {"pageviews": pageviews, "users": users}
+    return {"tables": [{"name": name, "columns": [f"c{n}" for n in range(count)]} for name, count in counts.items()]}
+
+
+def profile(user: str | None, keeper: str = "RK01", owner: str = "alder", **fields) -> dict:
+    """A profile as a keeper delivers it. All people and figures in the tests are made up."""
+    return {"userId": user, "recordKeeperId": keeper, "planOwnerId": owner, **fields}
+
+
+def delivered(keeper: str = "RK01", owner: str = "alder", day: str = "20191209", name: str = "users.json") -> str:
+    """The key of a delivered file."""
+    return f"rni/recordkeeperid={keeper}/planownerid={owner}/datenum={day}/{name}"
+
+
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of the CSV files in a folder, as a reader other than Spark sees them."""
+    texts = (path.read_bytes().decode() for path in sorted(folder.glob("*.csv")))
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
