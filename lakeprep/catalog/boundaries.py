@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep import layout
-from lakeprep.functions.fields import COLUMN_NAMES, record_fields
+from lakeprep.functions.fields import field_names
 from lakeprep.functions.keys import parent_folder, with_enclosing_folders
 from lakeprep.operators.picks import least_per_key
 from lakeprep.workspace import stage
@@ -100,12 +100,8 @@ def _folders(listing: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy(*_NODE, "depth")
         .agg(F.expr("sum(files) AS file_count"), F.expr("sum(bytes) AS total_bytes"))
     )
-    leaf_columns = (
-        record_fields(lines.where(layout.IS_DATA_FILE))
-        .select(*leaf, "fields")
-        .selectExpr("file_format", "leaf", f"explode({COLUMN_NAMES}) AS column_name")
-        .distinct()
-    )
+    named = field_names(lines.where(layout.IS_DATA_FILE)).select(*leaf, "names")
+    leaf_columns = named.selectExpr("file_format", "leaf", "explode(names) AS column_name").distinct()
     widths = (
         with_enclosing_folders(leaf_columns, "leaf")
         .groupBy(*_NODE)

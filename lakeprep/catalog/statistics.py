@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep import layout
-from lakeprep.functions.fields import COLUMN_NAMES, record_fields
+from lakeprep.functions.fields import field_names, record_fields
 from lakeprep.functions.numbers import distinct_sketch
 from lakeprep.functions.records import text_sql
 from lakeprep.workspace import stage
@@ -28,8 +28,8 @@ def sampled_schema(lines: DataFrame, files_per_folder: int = 400) -> DataFrame:
         .selectExpr("object_key", "file_count", f"least(file_count, {files_per_folder}) AS sampled_files")
     )
     return (
-        record_fields(lines.join(sample, "object_key"))
-        .selectExpr("*", f"explode({COLUMN_NAMES}) AS column_name")
+        field_names(lines.join(sample, "object_key"))
+        .selectExpr("*", "explode(names) AS column_name")
         .groupBy("raw_folder", "column_name", "file_count", "sampled_files")
         .agg(F.expr("count(DISTINCT object_key) / sampled_files AS file_share"))
     )

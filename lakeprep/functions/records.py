@@ -1,46 +1,42 @@
-"""Strict JSON parsing, built on Spark's VARIANT type.
+"""Strict JSON parsing with Spark's built-in functions.
 
-A *record* is a text that holds exactly one well-formed JSON object. Spark's JSON reader is too
+A *record* is a text that holds exactly one well-formed JSON object. ``from_json`` alone is too
 forgiving to tell records from damage: it ignores whatever follows the first value, unwraps
-top-level lists and turns numbers and objects into text. Here a field of the wrong type reads as
-null and leaves its neighbours intact.
+top-level lists and turns numbers and objects into text. VARIANT keeps each value's JSON type, but
+is slower. So ``from_json`` reads every line, and VARIANT reads again the few that it may have got
+wrong. A field of the wrong type is null and leaves its neighbours intact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeprep.functions.schema import struct_of
 from lakeprep.functions.sql import identifier, literal
 from lakeprep.session import prepared
 
-# The text is parsed as the first element of a list that ends with this marker. The marker comes
-# out as the second element only if the text held exactly one value.
-_END_MARKER = "end-of-text-5f0c9a7e41d2"
-_ENDS_CLEANLY = f"try_variant_get(_parsed, '$[1]', 'string') = '{_END_MARKER}'"
-
+# A text is parsed as the first element of a list that ends with this marker. The marker comes out
+# in the second element only if the text held exactly one value.
+_MARKER = "end_of_text_5f0c9a7e41d2"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-def _with_first_value(texts: DataFrame, value: str, name: str) -> DataFrame:
-    """Parse ``body`` and add the column ``name``, computed by the SQL ``value``."""
-    prepared(texts.sparkSession)
-    parsed = texts.selectExpr("*", f"""try_parse_json(concat('[', body, ',"{_END_MARKER}"]')) AS _parsed""")
-    # Filters are not pushed through a generator, so they cannot cause a second parse.
-    first_value = f"explode(array(IF({_ENDS_CLEANLY}, {value}, NULL))) AS {name}"
-    return parsed.selectExpr("*", first_value).drop("_parsed")
+# What from_json makes of a list, object, boolean or number where text is declared, between line feeds.
+_CONVERTED_TO_TEXT = literal(r'\n(?:[\[{"]|(?:true|false|-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)\n)')
 
 
 def with_record(texts: DataFrame) -> DataFrame:
     """Add ``record``: ``body`` as a VARIANT if it is a record, else null."""
     is_object = "try_variant_get(_parsed, '$[0]', 'struct<>') IS NOT NULL"
-    return _with_first_value(
-        texts, f"IF({is_object}, try_variant_get(_parsed, '$[0]'), NULL)", "record"
-    )
+    return _read_variant(texts, "body", f"IF({is_object}, try_variant_get(_parsed, '$[0]'), NULL)", "record")
 
 
 def with_field_map(texts: DataFrame) -> DataFrame:
     """Add ``fields``: a map from name to VARIANT value if ``body`` is a record, else null."""
-    return _with_first_value(texts, "try_variant_get(_parsed, '$[0]', 'map<string, variant>')", "fields")
+    return _read_variant(texts, "body", "try_variant_get(_parsed, '$[0]', 'map<string, variant>')", "fields")
 
 
 def with_fields(texts: DataFrame, schema: T.StructType | str) -> DataFrame:
@@ -51,21 +47,24 @@ def with_fields(texts: DataFrame, schema: T.StructType | str) -> DataFrame:
     """
     if isinstance(schema, str):
         schema = T.StructType.fromDDL(schema)
+    all_texts = ", ".join(["''", *_texts("_plain", schema), "''"])
+    in_doubt = rf"_plain IS NULL OR concat_ws('\n', {all_texts}) RLIKE {_CONVERTED_TO_TEXT}"
     picked = f"try_variant_get(_parsed, '$[0]', {literal(_picking_type(schema))})"
+    types = {identifier(field.name): field.dataType for field in schema}
     columns = [
-        f"{_typed(f'_picked.{identifier(field.name)}', field.dataType)} AS {identifier(field.name)}"
-        for field in schema
+        f"IF(_picked IS NULL, _plain.{name}, {_typed(f'_picked.{name}', declared)}) AS {name}"
+        for name, declared in types.items()
     ]
     return (
-        _with_first_value(texts, picked, "_picked")
-        .selectExpr("*", "_picked IS NOT NULL AS is_record", *columns)
-        .drop("_picked")
+        _read_variant(_read_plainly(texts, schema), f"IF({in_doubt}, body, NULL)", picked, "_picked")
+        .selectExpr("*", "_plain IS NOT NULL OR _picked IS NOT NULL AS is_record", *columns)
+        .drop("_plain", "_picked")
     )
 
 
 def with_record_flag(texts: DataFrame) -> DataFrame:
     """Add ``is_record`` alone, for jobs that pass the text on unchanged."""
-    return with_fields(texts, T.StructType())
+    return _read_plainly(texts, T.StructType()).selectExpr("* EXCEPT (_plain)", "_plain IS NOT NULL AS is_record")
 
 
 def typed_records(texts: DataFrame, schema: T.StructType | str) -> DataFrame:
@@ -84,6 +83,47 @@ def number_sql(variant: str) -> str:
     return f"try_cast(to_json({variant}) AS DOUBLE)"
 
 
+def _read_plainly(texts: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add ``_plain``: ``body`` as ``from_json`` reads it, or null if it is no record or does not fit."""
+    marked = T.ArrayType(T.StructType([*schema, T.StructField(_MARKER, T.IntegerType())]))
+    wrapped = F.expr(f"""concat('{{"{_MARKER}":[', body, ',{{"{_MARKER}":0}}]}}')""")
+    parsed = F.from_json(wrapped, struct_of({_MARKER: marked, "damage": T.StringType()}), _STRICT)
+    is_whole = f"_parsed.damage IS NULL AND get(_parsed.{_MARKER}, 1).{_MARKER} = 0"
+    return _with_parse_result(texts.withColumn("_parsed", parsed), is_whole, f"get(_parsed.{_MARKER}, 0)", "_plain")
+
+
+def _texts(value: str, declared: T.DataType, in_list: bool = False) -> Iterator[str]:
+    """SQL for each text, or list of texts, within ``value``.
+
+    ``from_json`` keeps both entries of a repeated map key, so such a map shows as a converted object.
+    """
+    match declared:
+        case T.StringType():
+            yield value
+        case T.StructType():
+            for field in declared:
+                yield from _texts(f"{value}.{identifier(field.name)}", field.dataType, in_list)
+        case T.ArrayType(elementType=element):
+            yield from _texts(f"flatten(array_compact({value}))" if in_list else value, element, in_list=True)
+        case T.MapType() if in_list:
+            yield "'{}'"
+        case T.MapType(valueType=entry):
+            yield f"IF(size(array_distinct(map_keys({value}))) < size({value}), '{{}}', NULL)"
+            yield from _texts(f"map_values({value})", entry, in_list=True)
+
+
+def _read_variant(texts: DataFrame, text: str, value: str, name: str) -> DataFrame:
+    """Parse the SQL ``text`` into the list ``_parsed``, and add the SQL ``value`` as ``name``."""
+    parsed = texts.selectExpr("*", f"""try_parse_json(concat('[', {text}, ',"{_MARKER}"]')) AS _parsed""")
+    return _with_parse_result(parsed, f"try_variant_get(_parsed, '$[1]', 'string') = '{_MARKER}'", value, name)
+
+
+def _with_parse_result(parsed: DataFrame, is_valid: str, value: str, name: str) -> DataFrame:
+    prepared(parsed.sparkSession)
+    # Filters are not pushed through a generator, so they cannot cause a second parse.
+    return parsed.selectExpr("* EXCEPT (_parsed)", f"explode(array(IF({is_valid}, {value}, NULL))) AS {name}")
+
+
 def _picking_type(declared: T.DataType) -> str:
     """The type to cast a VARIANT to, so that one pass picks all fields and converts none.
 

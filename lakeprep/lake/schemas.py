@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep import layout
-from lakeprep.functions.fields import COLUMN_NAMES, discover_columns, record_fields
+from lakeprep.functions.fields import discover_columns, field_names
 from lakeprep.operators.joins import join_summary
 from lakeprep.operators.similar_sets import overlap_families
 from lakeprep.workspace import stage
@@ -55,8 +55,8 @@ def compatible_families(lines: DataFrame, percent: int = 70) -> DataFrame:
     Files with equal field sets are one candidate, so only distinct schemas are compared.
     """
     files = stage(
-        record_fields(layout.in_raw_folders(lines))
-        .selectExpr("object_key", "raw_folder AS scope", f"{COLUMN_NAMES} AS names")
+        field_names(layout.in_raw_folders(lines))
+        .selectExpr("object_key", "raw_folder AS scope", "names")
         .distinct()
         .selectExpr("object_key", "scope", "explode(names) AS name")
         .groupBy("object_key", "scope")

@@ -21,6 +21,8 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The hot keys of a join are split even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # This rule computes a list two more times only to learn whether exploding it gives any rows.
+    "spark.sql.optimizer.excludedRules": "org.apache.spark.sql.catalyst.optimizer.InferFiltersFromGenerate",
     # The stores hold mostly tiny files. A task reads up to 256 of them, where the default is 32.
     "spark.sql.files.openCostInBytes": str(512 << 10),
 }

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeprep.catalog.client import PARTITIONS_SCHEMA, TABLES_SCHEMA
 from lakeprep.layout import DONE_MARK, IS_OUTSIDE_MANIFESTS
@@ -103,14 +104,22 @@ class Snapshot:
         return self.store("landing", files.drop("body"), documents=files)
 
     def vendor_store(self, listed: bool = True) -> ObjectStore:
-        """The vendor's store. Unless ``listed``, it has only manifests and files with lines."""
+        """The vendor's store. Unless ``listed``, it has only manifests and files with lines.
+
+        The files of done syncs are listed but not restored, since no job reads them again.
+        """
         manifests, lines = self.table("sync_manifests"), self.table("sync_lines")
+        done = DONE_MARK.select(self.table("lake_objects")).select("sync_id")
+
+        def pending(rows: DataFrame) -> DataFrame:
+            return rows.join(done, F.expr("substring_index(object_key, '/', 1) = sync_id"), "left_anti")
+
         if listed:
             files = self.table("vendor_objects").where(IS_OUTSIDE_MANIFESTS)
         else:
             files = lines.select("object_key").distinct()
         inventory = files.unionByName(manifests.drop("body"), allowMissingColumns=True)
-        return self.store("vendor", inventory, files if listed else None, lines, manifests)
+        return self.store("vendor", inventory, pending(files) if listed else None, pending(lines), manifests)
 
     def lake_store(self, lines: DataFrame | None = None) -> ObjectStore:
         """The lake with its done marks and the files of the given ``lines``."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep import layout
-from lakeprep.functions.fields import COLUMN_NAMES, record_fields
+from lakeprep.functions.fields import field_names
 from lakeprep.functions.keys import as_folder, with_enclosing_folders
 from lakeprep.operators.picks import greatest_per_key
 from lakeprep.profiles.schema import HAS_USER, USER, parse_profiles
@@ -30,7 +30,7 @@ def unknown_columns(lines: DataFrame, tables: DataFrame, job: StreamJob) -> Data
     located = tables.where("table_location IS NOT NULL").select(
         "database_name", "table_name", as_folder("table_location").alias("folder"), F.expr(f"{known} AS known")
     )
-    names = record_fields(lines.where(layout.IS_NOT_RECEIPT)).selectExpr("object_key", f"{COLUMN_NAMES} AS names")
+    names = field_names(lines.where(layout.IS_NOT_RECEIPT))
     column = ["database_name", "table_name", "column_name"]
     unknown = (
         with_enclosing_folders(names)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep import layout
-from lakeprep.functions.fields import record_fields
+from lakeprep.functions.fields import field_names
 from lakeprep.syncs.manifests import classify, declared_columns
 from lakeprep.workspace import stage
 
@@ -46,8 +46,8 @@ def undeclared_fields(manifests: DataFrame, lines: DataFrame) -> DataFrame:
     column = ["sync_id", "table_name", "column_name"]
     declared = declared_columns(syncs).selectExpr("sync_id", "table_name", "explode(columns) AS column_name")
     return (
-        record_fields(layout.sync_data_files(lines))
-        .selectExpr("sync_id", "table_name", "explode(map_keys(fields)) AS column_name")
+        field_names(layout.sync_data_files(lines), keep_case=True)
+        .selectExpr("sync_id", "table_name", "explode(names) AS column_name")
         .groupBy(*column)
         .count()
         .join(declared, column, "left_anti")

@@ -1,5 +1,7 @@
 """Strict JSON access, key patterns, dates and quoting. The damaged texts are made up."""
 
+import json
+import random
 from datetime import date, datetime
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import types as T
 from lakeprep.functions.dates import datenum_before, epoch_day, strict_date
 from lakeprep.functions.fields import discover_columns
 from lakeprep.functions.keys import KeyPattern, with_enclosing_folders
-from lakeprep.functions.records import typed_records, with_field_map, with_record, with_record_flag
+from lakeprep.functions.records import typed_records, with_field_map, with_fields, with_record, with_record_flag
 from lakeprep.functions.schema import has_path
 from lakeprep.functions.sql import literal
 from lakeprep.sources.literals import small_frame
@@ -31,12 +33,21 @@ NO_RECORDS = [
     "{'a': 1}",
     '{"a": NaN}',
     '{"a": 01}',
+    '{"a": {"b": tru}, "c": 1}',
+    '{"a": "\t"}',
+    '{"a": "\\x"}',
+    '{}], "b": [{}',
 ]
 
 
 @pytest.mark.parametrize(
     ("parse", "found"),
-    [(with_record_flag, "is_record"), (with_record, "record IS NOT NULL"), (with_field_map, "fields IS NOT NULL")],
+    [
+        (with_record_flag, "is_record"),
+        (lambda lines: with_fields(lines, "a struct<b: boolean>, c int"), "is_record"),
+        (with_record, "record IS NOT NULL"),
+        (with_field_map, "fields IS NOT NULL"),
+    ],
 )
 def test_only_exactly_one_object_is_a_record(spark, parse, found):
     parsed = parse(lines_frame(spark, {"f": RECORDS + NO_RECORDS}))
@@ -117,3 +128,44 @@ def test_paths_are_found_through_lists_and_in_any_case(spark):
 def test_any_text_survives_quoting(spark):
     text = "it's \\ ${env:HOME} \\' \n é"
     assert spark.sql(f"SELECT {literal(text)}").first()[0] == text
+
+
+def test_fields_equal_those_of_plain_python_on_random_values(spark):
+    schema = T.StructType.fromDDL(
+        "a string, b double, c struct<a: string, b: bigint, c: array<struct<a: string, c: array<string>>>>, "
+        "d map<string, struct<a: string, b: boolean>>"
+    )
+    rng = random.Random(5)
+    scalars = {str: ["x", "", "12", "true", "NaN", "{", "é\n"], int: [0, -7], float: [2.5, -1e-9], bool: [True, False]}
+    fitting = {"string": [str], "long": [int], "double": [int, float], "boolean": [bool]}
+
+    def draw(kind):
+        if rng.random() < 0.08:
+            return rng.choice([None, {}, [], [{"a": 1}], *(value for values in scalars.values() for value in values)])
+        if isinstance(kind, T.StructType):
+            return {field.name: draw(field.dataType) for field in kind if rng.random() < 0.8}
+        if isinstance(kind, T.ArrayType):
+            return [draw(kind.elementType) for _ in range(rng.randrange(3))]
+        if isinstance(kind, T.MapType):
+            return {f"k{n}": draw(kind.valueType) for n in range(rng.randrange(3))}
+        return scalars[rng.choice(fitting[kind.typeName()])][0]
+
+    def read(value, kind):
+        if isinstance(kind, T.ArrayType):
+            return [read(each, kind.elementType) for each in value] if isinstance(value, list) else None
+        if isinstance(kind, T.AtomicType):
+            return value if type(value) in fitting[kind.typeName()] else None
+        if not isinstance(value, dict):
+            return None
+        if isinstance(kind, T.MapType):
+            return {key: read(each, kind.valueType) for key, each in value.items()}
+        return tuple(read(value.get(field.name), field.dataType) for field in kind)
+
+    values = [draw(schema) for _ in range(3000)]
+    found = typed_records(lines_frame(spark, {"f": map(json.dumps, values)}), schema).select(*schema.names)
+    assert found.collect() == [read(value, schema) for value in values if isinstance(value, dict)]
+
+
+def test_the_last_of_a_repeated_map_key_counts(spark):
+    lines = lines_frame(spark, {"f": ['{"m": {"k": "first", "k": "last"}}']})
+    assert typed_records(lines, "m map<string, string>").selectExpr("map_values(m)").first()[0] == ["last"]

@@ -1,80 +1,37 @@
 """Every query with an exact result returns what its plain SQL statement does."""
 
-import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from lakeprep.profiles.schema import ARCHIVE_SCHEMA
 from lakeprep.queries import QUERIES
-from lakeprep.sources.literals import small_frame
 from lakeprep.sql import STATEMENTS, equivalent_sql
+from tests.awkward import AwkwardSnapshot
 from tests.support import assert_matches_sql
 
-ARCHIVE_QUERIES = [
-    name
-    for name, path in STATEMENTS.items()
-    if path.parents[1].name == "profiles" and "profile_lines" not in equivalent_sql(name)
-]
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, equivalent_sql(name))
-
 
 @pytest.fixture(scope="module")
-def awkward_archive(spark, tmp_path_factory):
-    """Made-up rows from tiny vocabularies, so that ties, nulls and repeated keys are the rule."""
-    rng = random.Random(7)
+def snapshots(spark, data_dir, tmp_path_factory):
+    awkward = tmp_path_factory.mktemp("awkward")
+    AwkwardSnapshot(seed=7).write(spark, awkward)
+    return {"usual": data_dir, "awkward": str(awkward)}
 
-    def one_of(*values):
-        return rng.choice([*values, None])
 
-    def some(make):
-        return one_of([], *([one_of(make(), make(), make()) for _ in range(size)] for size in (1, 2, 5)))
-
-    def event():
-        return {
-            "lastservicetierchange": one_of("2018-01-31", "2019-02-28", "2019-02-30", "2019-06-01", "", "0000-00-00"),
-            "servicetier": one_of("ma", "ma", "MA", "ae"),
-            "enrollmentchannel": one_of("web", "phone", "", "écran"),
-            "enrollmentreason": one_of("hire", "Zeal", "\U0001f600", "\uff21"),
-        }
-
-    def account():
-        return {"investmentobjective": one_of("I", "I", "i", "G"), "payoutamount": one_of(0.0, -2.5, 10.25)}
+@pytest.fixture(scope="module")
+def comparisons(request, spark, snapshots):
+    """Runs the selected comparisons a few at a time, since one small query leaves most cores idle."""
 
-    def row():
-        accounts = some(account)
-        ids = one_of("u1", "u2", "u3", ""), one_of("p1", "p2", "p3"), one_of("k1", "k2", "k3")
-        return {
-            **dict(zip(("userid", "planownerid", "recordkeeperid"), rng.choice([ids, ids, ("u1", "p1", "k1")]))),
-            "datenum": rng.choice(["20190915", "20191001", "20191015", "20191101"]),
-            "servicetier": one_of("ma", "ae"),
-            "userstatus": one_of("active", "", "null", ' a,"b"\r\nc\\ '),
-            "lastupdated": one_of("2019-01-01T00:00:00Z", "2019-02-01T00:00:00Z"),
-            "salary": one_of(0.0, -1.0, 0.1 + 0.2),
-            "savings": one_of(1e15, 3.5),
-            "initcontribpct": one_of(0.05),
-            "personalizationdata": some(lambda: "goal"),
-            "enrollmentdata": one_of(*({"enrollmentevents": some(event)} for _ in range(3))),
-            "accounts": accounts and [(f"A{n}", value) for n, value in zip(rng.sample(range(2500), 5), accounts)],
-            "stoplightdata": one_of(
-                {
-                    "investmentstoplight": one_of("green", " Yellow ", "blue", "red,"),
-                    "initialinvestmentstoplight": one_of("red", "RED", ""),
-                    "outsideaccountholdings": some(lambda: {"assetid": one_of("x", "y"), "marketvalue": one_of(1.0, 2.0)}),
-                    "companystockstoplightdata": one_of({"unrestrictedcompanystockpercent": one_of(0.5)}),
-                }
-            ),
-        }
+    def compare(name, snapshot):
+        folder = snapshots[snapshot]
+        assert_matches_sql(QUERIES[name](spark.newSession(), folder), folder, equivalent_sql(name))
 
-    rows = [[each.get(name) for name in ARCHIVE_SCHEMA.names] for each in (row() for _ in range(500))]
-    folder = tmp_path_factory.mktemp("awkward")
-    small_frame(spark, rows + rows[:60], ARCHIVE_SCHEMA).write.parquet(str(folder / "profiles.parquet"))
-    return str(folder)
+    pool = ThreadPoolExecutor(4)
+    selected = [test for test in request.session.items if test.module is request.module]
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ARCHIVE_QUERIES)
-def test_archive_query_matches_its_sql_on_awkward_rows(spark, awkward_archive, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_archive), awkward_archive, equivalent_sql(name))
+@pytest.mark.parametrize("snapshot", ["usual", "awkward"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(request, comparisons, name, snapshot):
+    comparisons[request.node.name].result()
