@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import astuple, dataclass, field, replace
 from itertools import batched
@@ -160,21 +161,9 @@ class Catalog:
     def create_table(self, table: TableDefinition, like: TableDefinition | None = None) -> None:
         """Create the table and its database unless they exist; ``like`` lends its exact schema."""
         self.create_database(table.database_name)
-        if like:
-            shape = f"LIKE {self._name(like)}"
-        else:
-            columns = _column_list(table.data_columns(table.columns) or {_STAND_IN_COLUMN: "string"})
-            shape = f"({columns}) USING {table.file_format}"
-            if table.partition_key:
-                shape += f" PARTITIONED BY ({identifier(table.partition_key)} string)"
-        properties = ", ".join(
-            f"{literal(_PROPERTY_PREFIX + name)} = {literal(value)}"
-            for name in _KEPT_AS_PROPERTIES
-            if (value := getattr(table, name)) is not None
-        )
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name(table)} {shape} "
-            f"LOCATION {self._uri(table.table_location)} TBLPROPERTIES ({properties})"
+            f"CREATE TABLE IF NOT EXISTS {self._name(table)} {f'LIKE {self._name(like)}' if like else _shape(table)} "
+            f"LOCATION {self._uri(table.table_location)} TBLPROPERTIES ({_properties(table)})"
         )
 
     def add_columns(self, table: TableDefinition, columns: Mapping[str, str]) -> None:
@@ -186,7 +175,8 @@ class Catalog:
     def replace_columns(self, table: TableDefinition, columns: Mapping[str, str]) -> None:
         """Give the table exactly ``columns``, keeping its partitions.
 
-        Spark cannot drop or retype a column of a file table, so the definition is made anew.
+        Spark cannot drop or retype a column of a file table, so a complete new definition is made
+        under another name, and only then takes the place of the old one.
         """
         wanted = table.data_columns(columns)
         if wanted == table.columns:
@@ -195,9 +185,12 @@ class Catalog:
             raise ValueError(f"{self._name(table)} is not external, so redefining it would delete its files")
         locations = {found.partition_value: found.partition_location for found in self.partitions(table)}
         in_old_order = {name: wanted[name] for name in table.columns if name in wanted} | wanted
+        draft = replace(table, table_name=f"draft_{uuid.uuid4().hex[:12]}_{table.table_name}", columns=in_old_order)
+        self.create_table(draft)
+        self.add_partitions(draft, locations)
+        self.spark.sql(f"ALTER TABLE {self._name(draft)} SET TBLPROPERTIES ({_properties(table)})")
         self.spark.sql(f"DROP TABLE {self._name(table)}")
-        self.create_table(replace(table, columns=in_old_order))
-        self.add_partitions(table, locations)
+        self.spark.sql(f"ALTER TABLE {self._name(draft)} RENAME TO {self._name(table)}")
 
     def partition_values(self, table: TableDefinition) -> set[str]:
         """The values of the table's registered partitions."""
@@ -267,6 +260,19 @@ def _legal_name(name: str) -> str:
     return word if word == name else f"{word}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"
 
 
+def _shape(table: TableDefinition) -> str:
+    columns = _column_list(table.data_columns(table.columns) or {_STAND_IN_COLUMN: "string"})
+    if table.partition_key:
+        return f"({columns}) USING {table.file_format} PARTITIONED BY ({identifier(table.partition_key)} string)"
+    # Without this option Spark would guess partitions from the names of subfolders.
+    return f"({columns}) USING {table.file_format} OPTIONS (recursiveFileLookup 'true')"
+
+
+def _properties(table: TableDefinition) -> str:
+    kept = {_PROPERTY_PREFIX + name: getattr(table, name) for name in _KEPT_AS_PROPERTIES}
+    return ", ".join(f"{literal(name)} = {literal(value)}" for name, value in kept.items() if value is not None)
+
+
 def _column_list(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{identifier(name)} {_SPARK_TYPES.get(kind, 'string')}" for name, kind in columns.items())
 

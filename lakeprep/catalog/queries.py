@@ -19,7 +19,7 @@ from lakeprep.sources.store import ObjectStore
 CRAWLED_APPLICATION = "lpw"
 
 
-def restore_catalog(
+def _restored_catalog(
     lake: ObjectStore, tables: DataFrame | None = None, registered: DataFrame | None = None
 ) -> Catalog:
     """A catalog under a new prefix that holds the given saved tables and partitions."""
@@ -48,7 +48,7 @@ def crawl_app_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the crawled application's tables after new ones were merged in."""
     snapshot = Snapshot(spark, data_dir)
     before = _raw_tables(snapshot)
-    catalog = restore_catalog(snapshot.store("lake", lines=_application_lines(snapshot)), before)
+    catalog = _restored_catalog(snapshot.store("lake", lines=_application_lines(snapshot)), before)
     found = crawl.crawl_application(catalog, CRAWLED_APPLICATION)
     return crawl.compare_with_catalog(found, before).selectExpr(
         "table_name",
@@ -64,14 +64,14 @@ def crawl_raw_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     before = _raw_tables(snapshot)
     lake = snapshot.store("lake", lines=layout.in_raw_folders(snapshot.table("lake_lines")))
-    found = crawl.crawl_raw_folders(restore_catalog(lake, before))
+    found = crawl.crawl_raw_folders(_restored_catalog(lake, before))
     return crawl.compare_with_catalog(found, before).withColumnRenamed("found_type", "new_type")
 
 
 def crawl_table_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the lake's folders are tables and which are partitions."""
     snapshot = Snapshot(spark, data_dir)
-    return boundaries.find_table_boundaries(snapshot.table("lake_objects"), snapshot.table("lake_lines"))
+    return boundaries.find_table_boundaries(snapshot.table("lake_objects"), snapshot.texts("lake_lines"))
 
 
 def crawl_sampled_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,19 +81,19 @@ def crawl_sampled_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the raw tables' text columns."""
-    return statistics.text_column_statistics(Snapshot(spark, data_dir).table("lake_lines"))
+    return statistics.text_column_statistics(Snapshot(spark, data_dir).texts("lake_lines"))
 
 
 def catalog_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in lake files that their catalog column's type cannot hold."""
     snapshot = Snapshot(spark, data_dir)
-    return mismatches.type_mismatches(snapshot.table("catalog_tables"), snapshot.table("lake_lines"))
+    return mismatches.type_mismatches(snapshot.table("catalog_tables"), snapshot.texts("lake_lines"))
 
 
 def vendor_to_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each partition of the crawled application shows after its pending syncs came in."""
     snapshot = Snapshot(spark, data_dir)
-    catalog = restore_catalog(snapshot.lake_store(_application_lines(snapshot)))
+    catalog = _restored_catalog(snapshot.lake_store(_application_lines(snapshot)))
     before = snapshot.table("catalog_partitions").selectExpr(*partitions.PARTITION, "TRUE AS known")
     return (
         refresh.refresh_application(snapshot.vendor_store(listed=False), catalog, CRAWLED_APPLICATION)
@@ -125,7 +125,7 @@ def partition_range_register(
     near = " OR ".join(f"startswith(object_key, {literal(row.zone or '')})" for row in zones.collect())
     lake = snapshot.store("lake", lines=snapshot.table("lake_lines").where(near or "FALSE"))
     try:
-        return partitions.register_days(restore_catalog(lake, definition, registered), database, table, start)
+        return partitions.register_days(_restored_catalog(lake, definition, registered), database, table, start)
     except MissingTableError as error:
         log.error("%s", error)
         columns = "partition_value string, partition_location string, was_registered boolean, record_count bigint"
@@ -136,7 +136,7 @@ def partition_recover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date folders that the catalog did not know, now registered."""
     snapshot = Snapshot(spark, data_dir)
     tables, registered = snapshot.table("catalog_tables"), snapshot.table("catalog_partitions")
-    catalog = restore_catalog(snapshot.store("lake", snapshot.table("lake_objects")), tables, registered)
+    catalog = _restored_catalog(snapshot.store("lake", snapshot.table("lake_objects")), tables, registered)
     return partitions.recover_partitions(catalog, tables, registered)
 
 
@@ -148,12 +148,13 @@ def partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_schema_inherit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each registered partition fills its table's current columns."""
-    tables = map(Snapshot(spark, data_dir).table, ("catalog_tables", "catalog_partitions", "lake_lines"))
-    return partitions.column_fill(*tables)
+    snapshot = Snapshot(spark, data_dir)
+    tables, registered = snapshot.table("catalog_tables"), snapshot.table("catalog_partitions")
+    return partitions.column_fill(tables, registered, snapshot.texts("lake_lines"))
 
 
 def table_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The definitions of the clones of all tables over files."""
     snapshot = Snapshot(spark, data_dir)
     tables = snapshot.table("catalog_tables")
-    return clone.clone_tables(restore_catalog(snapshot.store("lake"), tables), tables)
+    return clone.clone_tables(_restored_catalog(snapshot.store("lake"), tables), tables)

@@ -32,7 +32,7 @@ COMMANDS: dict[str, Callable] = {
     "extract": extract.extract_delivery,
     "extract-all": extract.extract_all,
     "extract-missing": extract.extract_missing,
-    "load-profiles": deliveries.load_store,
+    "load-profiles": deliveries.load_deliveries,
     "relayout": relayout.relayout,
     "relayout-and-extract": relayout.relayout_and_extract,
     "classify-manifests": manifests.classify_store,
@@ -81,7 +81,7 @@ _OPTIONS: dict[str, dict] = {
     "suffix": {"help": "what a clone's name has after the table's"},
     "folder": {"metavar": "KEY", "help": "a folder of the lake, such as fees/"},
     "report_path": {"metavar": "FOLDER", "help": "where the report is written"},
-    "table_path": {"metavar": "FOLDER", "help": "where the table is written"},
+    "table_path": {"metavar": "FOLDER", "help": "where the table and its quarantine are written"},
     "quarantine_path": {"metavar": "FOLDER", "help": "where rejected input is written"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of those that list-queries prints"},
     "snapshot": {"metavar": "FOLDER", "help": "the folder with the snapshot's Parquet tables"},
@@ -137,7 +137,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
     command.add_argument(flag, **presence, **_OPTIONS[parameter.name])
     if parameter.annotation is ObjectStore:
-        command.add_argument(f"{flag}-inventory", metavar="TABLE", help="a Parquet listing to use instead of listing it")
+        command.add_argument(f"{flag}-inventory", metavar="TABLE", help="a ready Parquet listing of that store")
     if parameter.annotation is StreamJob:
         command.add_argument("--interval", help="keep watching, for example every '1 minute'; by default run once")
 

@@ -29,9 +29,10 @@ _CONVERTED_TO_TEXT = literal(r'\n(?:[\[{"]|(?:true|false|-?\d+(?:\.\d+)?(?:[eE][
 
 
 def with_record(texts: DataFrame) -> DataFrame:
-    """Add ``record``: ``body`` as a VARIANT if it is a record, else null."""
+    """Add ``is_record`` and ``record``, which is ``body`` as a VARIANT if it is a record."""
     is_object = "try_variant_get(_parsed, '$[0]', 'struct<>') IS NOT NULL"
-    return _read_variant(texts, "body", f"IF({is_object}, try_variant_get(_parsed, '$[0]'), NULL)", "record")
+    parsed = _read_variant(texts, "body", f"IF({is_object}, try_variant_get(_parsed, '$[0]'), NULL)", "record")
+    return parsed.selectExpr("*", "record IS NOT NULL AS is_record")
 
 
 def with_field_map(texts: DataFrame) -> DataFrame:

@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 from lakeprep import layout
 from lakeprep.functions.records import with_record
-from lakeprep.sinks.tables import read_table, save_table
+from lakeprep.sinks.quarantine import PART, read_records, with_part
+from lakeprep.sinks.tables import save_table
 from lakeprep.sources.store import ObjectStore
-from lakeprep.workspace import cached, stage
+from lakeprep.workspace import stage
 
 
-def compact_folder(lake: ObjectStore, folder: str, table_path: str, quarantine_path: str) -> DataFrame:
+def compact_folder(lake: ObjectStore, folder: str, table_path: str) -> DataFrame:
     """Rewrite the JSON files in the date partitions of a lake folder as few Parquet files."""
-    return compact(lake.read_lines([folder], numbered=True), table_path, quarantine_path)
+    return compact(lake.read_lines([folder], numbered=True), table_path)
 
 
-def compact(lines: DataFrame, table_path: str, quarantine_path: str, bytes_per_file: int = 512 << 20) -> DataFrame:
+def compact(lines: DataFrame, table_path: str, bytes_per_file: int = 512 << 20) -> DataFrame:
     """Compact the date partitions that ``lines`` cover, and return each one's counts as read back.
 
     A partition gets one file for each ``bytes_per_file`` of JSON, and never more files than it had.
     Records are stored as VARIANT, which Parquet splits into typed columns without a shared schema.
-    Partitions are written aside and swapped in whole, so none is ever seen twice or in part.
+    Other lines are quarantined. Partitions are written aside and swapped in whole, so none is ever
+    seen twice or in part.
     """
     covered = layout.in_date_folders(lines.where(layout.IS_NOT_RECEIPT)).selectExpr(
         "concat(table_root, date_folder, '/') AS partition_folder", "object_key AS source_key", "line_no", "body"
@@ -30,29 +32,25 @@ def compact(lines: DataFrame, table_path: str, quarantine_path: str, bytes_per_f
     sizes = stage(
         covered.groupBy("partition_folder").agg(
             F.expr("count(DISTINCT source_key) AS source_files"),
+            F.expr("count(*) AS line_count"),
             F.expr(f"ceil(sum(octet_length(body) + 1) / {bytes_per_file}) AS files_needed"),
         )
     )
     file_no = F.expr("pmod(xxhash64(source_key, line_no), least(source_files, files_needed))")
-    by_file = covered.join(sizes, "partition_folder").repartition("partition_folder", file_no)
-    parsed = with_record(by_file).selectExpr(
-        "source_key", "line_no", "record", "IF(record IS NULL, body, NULL) AS body", "partition_folder"
-    )
-    with cached(parsed):
-        rejected = parsed.where("body IS NOT NULL").drop("record")
-        save_table(rejected, quarantine_path, ["partition_folder"], rebalance=False)
-        quarantined = stage(rejected.groupBy("partition_folder").agg(F.expr("count(*) AS rejected_count")))
-        records = parsed.where("body IS NULL").drop("body")
-        save_table(records, table_path, ["partition_folder"], rebalance=False)
+    large = sizes.where("files_needed > 1")
+    by_file = covered.join(large, "partition_folder", "left").repartition("partition_folder", file_no)
+    rows = with_part(with_record(by_file.select(*covered.columns)))
+    save_table(rows, table_path, [PART, "partition_folder"], rebalance=False)
 
     written = (
-        read_table(lines.sparkSession, table_path, records.schema)
+        read_records(rows, table_path)
+        .select("partition_folder", F.input_file_name().alias("file"))
         .groupBy("partition_folder")
-        .agg(F.expr("count(*) AS record_count"), F.expr("count(DISTINCT _metadata.file_name) AS written_files"))
+        .agg(F.expr("count(*) AS record_count"), F.expr("count(DISTINCT file) AS written_files"))
     )
     return (
         sizes.join(written, "partition_folder", "left")
-        .join(quarantined, "partition_folder", "left")
-        .select("partition_folder", "source_files", "record_count", "rejected_count", "written_files")
         .fillna(0)
+        .withColumn("rejected_count", F.expr("line_count - record_count"))
+        .select("partition_folder", "source_files", "record_count", "rejected_count", "written_files")
     )

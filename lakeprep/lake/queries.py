@@ -26,19 +26,17 @@ def lake_stray_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date partition's records and files after it was rewritten as Parquet."""
-    output = scratch_folder(spark, "compacted")
-    lines = Snapshot(spark, data_dir).table("lake_lines")
-    return compaction.compact(lines, f"{output}/records", f"{output}/quarantine")
+    return compaction.compact(Snapshot(spark, data_dir).table("lake_lines"), scratch_folder(spark, "compacted"))
 
 
 def schema_drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each column of each table appeared, vanished or changed type."""
-    return schemas.drift_timeline(Snapshot(spark, data_dir).table("lake_lines"))
+    return schemas.drift_timeline(Snapshot(spark, data_dir).texts("lake_lines"))
 
 
 def schema_compatible_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of raw files with similar field sets."""
-    return schemas.compatible_families(Snapshot(spark, data_dir).table("lake_lines"))
+    return schemas.compatible_families(Snapshot(spark, data_dir).texts("lake_lines"))
 
 
 def household_job_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from lakeprep.operators.picks import greatest_per_key
 from lakeprep.workspace import stage
 
 _BUCKET = ["scope", "member"]
+# A set's size, and how many of its members are no rarer than its bucket's.
+_SHAPE = [*_BUCKET, "set_size", "remaining"]
 
 
 def overlap_families(sets: DataFrame, percent: int) -> DataFrame:
@@ -21,16 +23,17 @@ def overlap_families(sets: DataFrame, percent: int) -> DataFrame:
     the members in either. The result is exact, but few pairs are compared:
 
     1. Linked sets share one of their rarest members, so only sets in such a bucket can be linked.
-    2. Each set is compared with the most typical set of its buckets. This linear step finds the
-       bulk of every large family.
-    3. Only the sets outside a bucket's largest family are compared with the rest of the bucket.
+    2. Each set is compared with two typical sets of each of its buckets. This linear step finds
+       the bulk of every large family.
+    3. Sets outside a bucket's largest family are compared with those of the bucket that have
+       enough members left to reach the overlap.
+
+    The first and last step are the prefix and positional filters of Xiao, Wang, Lin and Yu,
+    "Efficient similarity joins for near duplicate detection", 2008.
     """
     buckets = stage(_rare_member_buckets(sets, percent))
-    typical = greatest_per_key(buckets, _BUCKET, ["weight", "set_id", "members"]).selectExpr(
-        *_BUCKET, "set_id AS other_id", "members AS other_members"
-    )
-    cores = connected_components(_links(join_summary(buckets, typical, _BUCKET), percent))
-    missed = stage(_links(_open_pairs(with_component(buckets, "set_id", cores, "core")), percent))
+    cores = connected_components(_links(_pairs_with_typical_sets(buckets), percent))
+    missed = stage(_links(_open_pairs(with_component(buckets, "set_id", cores, "core"), percent), percent))
     families = cores if missed.isEmpty() else connected_components(missed.union(cores))
     return with_component(sets, "set_id", families, "family")
 
@@ -39,26 +42,49 @@ def _rare_member_buckets(sets: DataFrame, percent: int) -> DataFrame:
     """One row for each of a set's rarest members: one more than a linked set can lack."""
     members = sets.selectExpr("scope", "set_id", "weight", "explode(members) AS member")
     frequencies = members.groupBy(*_BUCKET).agg(F.expr("count(*) AS frequency"))
-    must_share = f"(size(members) * {percent} + 99) DIV 100"
+    must_share = f"(set_size * {percent} + 99) DIV 100"
     return (
         join_summary(members, frequencies, _BUCKET)
         .groupBy("scope", "set_id", "weight")
         .agg(F.expr("sort_array(collect_list(struct(frequency, member))).member AS members"))
-        .selectExpr("*", f"explode(slice(members, 1, size(members) - {must_share} + 1)) AS member")
+        .withColumn("set_size", F.size("members"))
+        .selectExpr("*", f"posexplode(slice(members, 1, set_size - {must_share} + 1)) AS (rarer, member)")
+        .withColumn("remaining", F.expr("set_size - rarer"))
     )
 
 
-def _open_pairs(buckets: DataFrame) -> DataFrame:
-    """The pairs within a bucket that are not known to be of one family yet."""
+def _pairs_with_typical_sets(buckets: DataFrame) -> DataFrame:
+    """Each set with the most typical of its bucket, and of those that differ only in rarer members."""
+    circle = [*_BUCKET, "likeness"]
+    same_rest = "xxhash64(rarer, slice(members, rarer + 1, remaining))"
+    circles = buckets.selectExpr("*", f"explode(array(NULL, {same_rest})) AS likeness")
+    typical = greatest_per_key(circles, circle, ["weight", "set_id", "members"])
+    return join_summary(circles, typical.selectExpr(*circle, "set_id AS other_id", "members AS other_members"), circle)
+
+
+def _open_pairs(buckets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are not known to be of one family, and could be linked from this bucket on.
+
+    Sets meet shapes before they meet sets, so a pair that cannot be linked is never made.
+    """
     sizes = buckets.groupBy(*_BUCKET, "core").agg(F.expr("count(*) AS core_size"))
     largest = greatest_per_key(sizes, _BUCKET, ["core_size", "core"]).drop("core_size")
-    outsiders = buckets.join(largest, [*_BUCKET, "core"], "left_anti").selectExpr(
-        *_BUCKET, "set_id AS other_id", "members AS other_members", "core AS other_core"
+    outsiders = (
+        buckets.join(largest, [*_BUCKET, "core"], "left_anti")
+        .selectExpr(
+            *_BUCKET, "set_id AS other_id", "members AS other_members", "core AS other_core", "remaining AS reach"
+        )
+        .join(buckets.select(*_SHAPE).distinct(), _BUCKET)
+        .where(_is_enough("least(remaining, reach)", percent))
     )
-    return buckets.join(outsiders, _BUCKET).where("core != other_core")
+    return buckets.join(outsiders, _SHAPE).where("core != other_core")
 
 
 def _links(pairs: DataFrame, percent: int) -> DataFrame:
-    shared = "size(array_intersect(members, other_members))"
-    linked = f"{100 + percent} * {shared} >= {percent} * (size(members) + size(other_members))"
+    linked = _is_enough("size(array_intersect(members, other_members))", percent)
     return pairs.where(linked).selectExpr("set_id AS a", "other_id AS b")
+
+
+def _is_enough(shared: str, percent: int) -> str:
+    """SQL: ``shared`` members are at least ``percent`` of those in either set."""
+    return f"{100 + percent} * {shared} >= {percent} * (set_size + size(other_members))"

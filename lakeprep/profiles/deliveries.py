@@ -17,9 +17,9 @@ from lakeprep.profiles.schema import (
     parse_profiles,
     with_profile_fields,
 )
+from lakeprep.sinks.quarantine import PART, read_records, with_part
 from lakeprep.sinks.tables import save_table, write_table
 from lakeprep.sources.store import ObjectStore
-from lakeprep.workspace import cached
 
 FAULTS = ("blank", "malformed", "no_key", "ill_typed")
 _CHECKED_NUMBERS = ("age", "retirementAge", "salary", "initSalary", "savings")
@@ -46,22 +46,14 @@ def read_deliveries(deliveries: ObjectStore) -> DataFrame:
     return layout.DELIVERED_FILE.select(lines).drop("file_name")
 
 
-def load_store(deliveries: ObjectStore, table_path: str, quarantine_path: str) -> DataFrame:
-    """Convert all delivered JSON into a typed table by keeper and day, and return the table."""
-    return load_deliveries(read_deliveries(deliveries), table_path, quarantine_path)
+def load_deliveries(deliveries: ObjectStore, table_path: str) -> DataFrame:
+    """Convert all delivered JSON into a typed, nested table by keeper and day, and return it.
 
-
-def load_deliveries(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Store the lines of :func:`read_deliveries` as typed, nested profiles, and return the table.
-
-    Loading a delivery again replaces its own keeper and day, and nothing else.
+    Other lines are quarantined. Loading a delivery again replaces its own partition and no other.
     """
-    partition = ["keeper", "datenum"]
-    parsed = with_profile_fields(lines).withColumn("body", F.expr("IF(is_record, NULL, body)"))
-    with cached(parsed):
-        rejected = parsed.where("NOT is_record").select("object_key", "line_no", "body", *partition)
-        save_table(rejected, quarantine_path, partition)
-        return write_table(parsed.where("is_record").drop("is_record", "body"), table_path, partition)
+    rows = with_part(with_profile_fields(read_deliveries(deliveries)))
+    save_table(rows, table_path, [PART, "keeper", "datenum"])
+    return read_records(rows, table_path)
 
 
 def misfiled_profiles(lines: DataFrame) -> DataFrame:

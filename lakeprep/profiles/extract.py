@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep import layout
-from lakeprep.operators.joins import join_summary
 from lakeprep.profiles.accounts import CROSSED_PAYOUT, INCOME_ACCOUNTS, PAIRED_PAYOUT
 from lakeprep.profiles.enrollment import LATEST_MANAGED, OFFER, winning_offers
 from lakeprep.profiles.schema import (

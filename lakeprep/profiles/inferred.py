@@ -100,7 +100,6 @@ def extract_with_inferred_types(lines: DataFrame, output: ObjectStore) -> DataFr
     choices = {name: choose_columns(schema) for name, schema in infer_schemas(lines).items()}
     profiles = with_record(lines).selectExpr(
         "*",
-        "record IS NOT NULL AS is_record",
         f"{_by_extract(choices, 'enrollmentReason', PROFILE_FIELDS['enrollmentData'])} AS enrollmentData",
         f"{_by_extract(choices, 'sumpayoutamount', PROFILE_FIELDS['accounts'])} AS accounts",
     )

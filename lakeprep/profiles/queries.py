@@ -31,7 +31,7 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Snapshot(spark, data_dir).table("profile_lines")
+    return Snapshot(spark, data_dir).texts("profile_lines")
 
 
 def _delivered_files(snapshot: Snapshot) -> ObjectStore:
@@ -82,14 +82,14 @@ def profile_extract_owner_prefix(
 def profile_extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restarted backfill: which extracts were kept, and what the new ones hold."""
     snapshot = Snapshot(spark, data_dir)
-    lines = snapshot.table("profile_lines")
-    return extract.resume_backfill(lines, lines, snapshot.store("lake", snapshot.table("lake_objects")))
+    lake = snapshot.store("lake", snapshot.table("lake_objects"))
+    return extract.resume_backfill(snapshot.table("profile_lines"), snapshot.texts("profile_lines"), lake)
 
 
 def profile_extract_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each extract when its delivery's own schema decides branches and types."""
     snapshot = Snapshot(spark, data_dir)
-    return inferred.extract_with_inferred_types(snapshot.table("profile_lines"), snapshot.store("extracts"))
+    return inferred.extract_with_inferred_types(snapshot.texts("profile_lines"), snapshot.store("extracts"))
 
 
 def profile_flatten_paired(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +110,7 @@ def extract_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_json_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key fields and list sizes of the delivered profiles, read from their typed lake table."""
     files = _delivered_files(Snapshot(spark, data_dir))
-    lake = scratch_folder(spark, "lake")
-    return deliveries.load_store(files, f"{lake}/profiles", f"{lake}/quarantine").selectExpr(
+    return deliveries.load_deliveries(files, scratch_folder(spark, "profiles")).selectExpr(
         "object_key",
         "line_no",
         "keeper",

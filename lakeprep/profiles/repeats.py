@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from lakeprep.operators.joins import join_summary
 from lakeprep.profiles.schema import COMPANY_STOCK_PCT, HAS_USER, HOLDINGS, USER, is_empty
+from lakeprep.session import task_count
 from lakeprep.sinks.tables import write_table
 from lakeprep.workspace import stage
 
+_ROWS_PER_SHARD = 16
+
 
 def write_distinct_profiles(profiles: DataFrame, path: str) -> DataFrame:
     """Write each distinct row once, with its number of ``copies``, and return the table.
@@ -62,11 +65,29 @@ def recombined_rows(profiles: DataFrame) -> DataFrame:
     pieces = f"struct({', '.join([*first_piece, *joined_pieces])})"
     groups = stage(
         rows.groupBy(*key).agg(
-            F.expr(f"min({pieces}) AS only"), F.expr(f"min({pieces}) != max({pieces}) AS differs")
+            F.expr(f"min({pieces}) AS only"),
+            F.expr(f"min({pieces}) != max({pieces}) AS differs"),
+            F.expr("count(*) AS row_count"),
         )
     )
-    differing = stage(join_summary(rows, groups.where("differs").select(*key), key, "left_semi"))
-    mixed = differing.select(*key, *first_piece).distinct()
-    for name in joined_pieces:
-        mixed = mixed.join(differing.select(*key, name).distinct(), key, "left")
-    return groups.where("NOT differs").select(*key, "only.*").union(mixed)
+    differing = stage(join_summary(rows, groups.where("differs").select(*key, "row_count"), key))
+    mixed = _all_mixes(differing, key, first_piece, list(joined_pieces))
+    return groups.where("NOT differs").select(*key, "only.*").unionByName(mixed)
+
+
+def _all_mixes(rows: DataFrame, key: list[str], first_piece: list[str], other_pieces: list[str]) -> DataFrame:
+    """Per key, each distinct first piece with each distinct value of every other piece.
+
+    The mixes of a key with a large ``row_count`` are made by many tasks: its first pieces are dealt
+    out to shards, and each shard gets all its other pieces.
+    """
+    tasks = task_count(rows.sparkSession)
+    shards = f"least(ceil(row_count / {_ROWS_PER_SHARD}), {tasks})"
+
+    def distinct(piece: list[str], shard: str) -> DataFrame:
+        return rows.select(*key, *piece, "row_count").distinct().selectExpr(*key, *piece, f"{shard} AS shard")
+
+    mixed = distinct(first_piece, f"pmod(hash({', '.join(first_piece)}), {shards})").repartition(tasks, *key, "shard")
+    for name in other_pieces:
+        mixed = mixed.join(distinct([name], f"explode(sequence(0, {shards} - 1))"), [*key, "shard"], "left")
+    return mixed.drop("shard")

@@ -17,16 +17,20 @@ def owner_rollup(profiles: DataFrame) -> DataFrame:
     """Users, managed users, savings and salary per plan owner, per keeper and in total."""
     newest = ["datenum", "lastupdated", "servicetier", "savings", "salary"]
     totals = {
-        "user_count": "count(*)",
+        "user_count": "count(userid)",
         "managed_users": f"count_if(servicetier = '{MANAGED_TIER}')",
         "total_savings": "sum(savings)",
         "mean_salary": "avg(salary)",
     }
     level = "CASE grouping_id() WHEN 0 THEN 'owner' WHEN 1 THEN 'keeper' ELSE 'all' END"
+    # A rollup of no rows has no grand total, so one row that counts for nothing is added.
+    nobody = profiles.sparkSession.range(1).drop("id")
     return (
         greatest_per_key(profiles.where(HAS_USER), USER, newest)
+        .unionByName(nobody, allowMissingColumns=True)
         .rollup("recordkeeperid", "planownerid")
         .agg(F.expr(f"{level} AS row_level"), *(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
+        .where("recordkeeperid IS NOT NULL OR row_level = 'all'")
         .select("row_level", "recordkeeperid", "planownerid", *totals)
     )
 

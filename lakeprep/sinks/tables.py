@@ -16,7 +16,9 @@ from lakeprep.sources.paths import batched_listing, qualified, without_wildcards
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path``. The declared schema keeps partition values such as ``007`` text."""
+    """The table at ``path``, empty if there is none. The schema keeps a partition ``007`` text."""
+    if not Folder(qualified(spark, path)).existing([""]):
+        return small_frame(spark, [], schema)
     with batched_listing(spark):
         return spark.read.schema(schema).parquet(without_wildcards(path)).select(*schema.names)
 
@@ -44,11 +46,9 @@ def append_missing(
     However much of an earlier attempt arrived, every row ends up in the table once. ``scope``
     selects the stored rows that ``rows`` could repeat, so that the others are not read.
     """
-    spark = rows.sparkSession
-    if Folder(qualified(spark, path)).existing([""]):
-        stored = read_table(spark, path, rows.schema).where(scope).select(*identity)
-        rows = rows.join(stored, list(identity), "left_anti").select(*rows.columns)
-    save_files(rows, path, "parquet", "append", {}, partition_by)
+    stored = read_table(rows.sparkSession, path, rows.schema).where(scope).select(*identity)
+    missing = rows.join(stored, list(identity), "left_anti").select(*rows.columns)
+    save_files(missing, path, "parquet", "append", {}, partition_by)
 
 
 class _NumberedFolders:

@@ -12,7 +12,7 @@ from lakeprep.session import scoped_settings, task_count
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that Spark would resolve it to."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     filesystem = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return filesystem.makeQualified(hadoop_path).toString().rstrip("/")
 

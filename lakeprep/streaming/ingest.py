@@ -9,89 +9,93 @@ from lakeprep import layout
 from lakeprep.functions.records import with_record_flag
 from lakeprep.landing.relayout import FOLDER, lines_of
 from lakeprep.plans.landing import by_file_date
+from lakeprep.sources.store import ObjectStore
 from lakeprep.streaming.job import StreamJob
 from lakeprep.syncs.ledger import done_marks, without_done
 from lakeprep.syncs.loading import PARTITION
 from lakeprep.syncs.manifests import classify
 from lakeprep.workspace import cached, stage
 
+_SYNC_SCHEMA = (
+    "sync_id string, application string, datenum string, outcome string, "
+    "file_count bigint, total_bytes bigint, verdict string"
+)
+_PARTITION_SCHEMA = "application string, table_name string, datenum string"
 _RECORD = ["digest", *PARTITION]
 
 
-def ingest_manifests(
-    manifests: DataFrame, vendor_listing: DataFrame, lake_listing: DataFrame, job: StreamJob
-) -> DataFrame:
+def ingest_manifests(manifests: DataFrame, vendor: ObjectStore, lake_listing: DataFrame, job: StreamJob) -> DataFrame:
     """Enter each new pending sync in the ``ledger``, or the ``quarantine`` if no rule knows it.
 
-    Returns the rows of both tables, told apart by ``outcome``.
+    Only the folders of these syncs are listed. Returns both tables, told apart by ``outcome``.
     """
-    sizes = stage(
-        layout.sync_data_files(vendor_listing)
-        .groupBy("sync_id")
-        .agg(F.expr("count(*) AS files"), F.expr("sum(size_bytes) AS bytes"))
-    )
-    syncs = (
-        classify(without_done(manifests, lake_listing))
-        .join(sizes, "sync_id", "left")
-        .selectExpr(
-            "sync_id",
-            "application",
-            "datenum",
-            "IF(verdict = 'ok', 'accepted', 'quarantined') AS outcome",
-            "coalesce(files, 0) AS file_count",
-            "coalesce(bytes, 0) AS total_bytes",
-            "verdict",
-        )
-    )
-    ledger, quarantine = job.table("ledger", syncs.schema), job.table("quarantine", syncs.schema)
+    ledger, quarantine = job.table("ledger", _SYNC_SCHEMA), job.table("quarantine", _SYNC_SCHEMA)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            ledger.write(batch.where("outcome = 'accepted'"), batch_id)
-            quarantine.write(batch.where("outcome != 'accepted'"), batch_id)
+            sizes = (
+                layout.sync_data_files(vendor.listing_of(batch, "sync_id"))
+                .groupBy("sync_id")
+                .agg(F.expr("count(*) AS file_count"), F.expr("sum(size_bytes) AS total_bytes"))
+            )
+            with cached(batch.join(sizes, "sync_id", "left").fillna(0)) as syncs:
+                ledger.write(syncs.where("outcome = 'accepted'"), batch_id)
+                quarantine.write(syncs.where("outcome != 'accepted'"), batch_id)
 
-    job.run(syncs, write_batch)
+    verdicts = classify(without_done(manifests, lake_listing)).selectExpr(
+        "sync_id", "application", "datenum", "verdict", "IF(verdict = 'ok', 'accepted', 'quarantined') AS outcome"
+    )
+    job.run(verdicts, write_batch)
     return ledger.read().union(quarantine.read())
 
 
-def ingest_sync_records(lines: DataFrame, manifests: DataFrame, lake_listing: DataFrame, job: StreamJob) -> DataFrame:
-    """Append the records of pending syncs to ``records`` by application, table and day.
+class SyncRecords:
+    """The vendor records that a stream has taken in, by application, table and day.
 
     A record is written to its partition once, however often and late it is sent again. The stream
     keeps no state for that: a batch is compared with the SHA-256 digests stored in the partitions
-    it touches. Malformed lines and lines of unknown syncs go to ``quarantine``, and those of done
-    syncs are passed over. Returns each partition's record count.
+    that it touches. Malformed lines and lines of unknown syncs go to ``quarantine``.
     """
-    routes = classify(manifests).select("sync_id", "application", "datenum")
-    syncs = stage(routes.join(done_marks(lake_listing), "sync_id", "full"))
-    pending = layout.sync_data_files(lines).join(syncs, "sync_id", "left").where("done_time IS NULL")
-    routed = with_record_flag(pending).selectExpr(
-        "object_key AS source_key",
-        "body",
-        "unhex(sha2(body, 256)) AS digest",
-        "CASE WHEN application IS NULL THEN 'unknown_sync' WHEN NOT is_record THEN 'malformed' END AS fault",
-        *PARTITION,
-    )
-    records = job.table("records", routed.drop("fault").schema)
-    quarantine = job.table("quarantine", routed.drop("digest", *PARTITION).schema)
-    totals = job.table("totals", "application string, table_name string, datenum string, count bigint")
 
-    def not_stored(rows: DataFrame, batch_id: int) -> DataFrame:
-        overlaps = totals.read_before(batch_id).join(rows.select(*PARTITION).distinct(), list(PARTITION))
+    def __init__(self, job: StreamJob) -> None:
+        self.records = job.table("records", f"source_key string, body string, digest binary, {_PARTITION_SCHEMA}")
+        self.quarantine = job.table("quarantine", "source_key string, body string, fault string")
+        self._totals = job.table("totals", f"{_PARTITION_SCHEMA}, count bigint")
+
+    def write(self, lines: DataFrame, batch_id: int) -> None:
+        """Store one batch of ``lines`` that have the partition columns; null for an unknown sync."""
+        checked = with_record_flag(lines).selectExpr(
+            "object_key AS source_key",
+            "body",
+            "unhex(sha2(body, 256)) AS digest",
+            "CASE WHEN application IS NULL THEN 'unknown_sync' WHEN NOT is_record THEN 'malformed' END AS fault",
+            *PARTITION,
+        )
+        with cached(checked):
+            self.quarantine.write(checked.where("fault IS NOT NULL"), batch_id)
+            with cached(self._not_stored(checked.where("fault IS NULL"), batch_id).dropDuplicates(_RECORD)) as new:
+                self.records.write(new, batch_id, PARTITION)
+                self._totals.write(new.groupBy(*PARTITION).count(), batch_id)
+
+    def counts(self) -> DataFrame:
+        """The number of records in each partition."""
+        return self._totals.read().groupBy(*PARTITION).agg(F.expr("sum(count) AS record_count"))
+
+    def _not_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        overlaps = self._totals.read_before(batch_id).join(rows.select(*PARTITION).distinct(), list(PARTITION))
         earlier = overlaps.select("batch_id", "datenum").distinct().collect()
         same_days = F.col("datenum").isin(sorted({row.datenum for row in earlier}))
-        stored = records.read({row.batch_id for row in earlier}).where(same_days)
+        stored = self.records.read({row.batch_id for row in earlier}).where(same_days)
         return rows.join(stored, _RECORD, "left_anti")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            quarantine.write(batch.where("fault IS NOT NULL"), batch_id)
-            with cached(not_stored(batch.where("fault IS NULL"), batch_id).dropDuplicates(_RECORD)) as new:
-                records.write(new, batch_id, PARTITION)
-                totals.write(new.groupBy(*PARTITION).count(), batch_id)
 
-    job.run(routed, write_batch)
-    return totals.read().groupBy(*PARTITION).agg(F.expr("sum(count) AS record_count"))
+def ingest_sync_records(lines: DataFrame, manifests: DataFrame, lake_listing: DataFrame, job: StreamJob) -> DataFrame:
+    """Add arriving lines to the job's :class:`SyncRecords`, passing over those of done syncs."""
+    routes = classify(manifests).select("sync_id", "application", "datenum")
+    syncs = stage(routes.join(done_marks(lake_listing), "sync_id", "full"))
+    table = SyncRecords(job)
+    job.run(layout.sync_data_files(lines).join(syncs, "sync_id", "left").where("done_time IS NULL"), table.write)
+    return table.counts()
 
 
 def ingest_landed_files(files: DataFrame, job: StreamJob) -> DataFrame:
@@ -105,7 +109,7 @@ def ingest_landed_files(files: DataFrame, job: StreamJob) -> DataFrame:
     totals = job.table("totals", "keeper string, plan_owner string, datenum string, kind string, count bigint")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(with_record_flag(lines_of(batch))) as lines:
+        with cached(with_record_flag(lines_of(batch))) as lines:
             records.write(lines.where("is_record"), batch_id, ["datenum"])
             quarantine.write(lines.where("NOT is_record"), batch_id)
             taken = batch.selectExpr(*FOLDER, "'file' AS kind").union(

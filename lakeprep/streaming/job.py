@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from lakeprep.session import scoped_settings, task_count
 from lakeprep.sinks.tables import BatchTable, KeyedTable
+from lakeprep.workspace import own_scratch
 
 # Nothing is dropped for lateness, so state is never evicted and must not live on the heap.
 _STATE_SETTINGS = {
@@ -41,8 +42,13 @@ class StreamJob:
 
     def run(self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand each batch of ``stream`` to ``write_batch``, which may get a batch twice."""
+
+        def write_in_own_scratch(batch: DataFrame, batch_id: int) -> None:
+            with own_scratch(self.spark):
+                write_batch(batch, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(write_in_own_scratch).trigger(**trigger)
         state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
         with scoped_settings(self.spark, _STATE_SETTINGS | state_partitions):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()

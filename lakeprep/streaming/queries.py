@@ -26,7 +26,7 @@ def stream_manifest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     return ingest.ingest_manifests(
         snapshot.stream("sync_manifests", _AS_WRITTEN),
-        snapshot.table("vendor_objects"),
+        snapshot.store("vendor", snapshot.table("vendor_objects")),
         snapshot.table("lake_objects"),
         _job(spark),
     ).drop("verdict")

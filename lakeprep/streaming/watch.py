@@ -1,7 +1,6 @@
 """The streams, fed by the files that arrive in live stores.
 
-Listings, manifests and catalog definitions that a stream looks things up in are read when a run
-starts. Scheduled runs without an interval therefore always see them fresh.
+Done marks and catalog definitions are read once, when a run starts.
 """
 
 from __future__ import annotations
@@ -13,19 +12,33 @@ from lakeprep.catalog.client import Catalog
 from lakeprep.sources.store import ObjectStore
 from lakeprep.streaming import current, ingest
 from lakeprep.streaming.job import StreamJob
-from lakeprep.syncs.ledger import mark_listing
-from lakeprep.syncs.manifests import read_manifests
+from lakeprep.syncs.ledger import mark_listing, without_done
+from lakeprep.syncs.loading import SYNCS_PER_LOAD
+from lakeprep.syncs.manifests import classify
+from lakeprep.workspace import stage
 
 
 def watch_manifests(vendor: ObjectStore, lake: ObjectStore, job: StreamJob) -> DataFrame:
     """Enter each sync whose manifest is new in the ledger, or in the quarantine if it is unknown."""
     manifests = vendor.stream_documents(layout.MANIFEST.prefix)
-    return ingest.ingest_manifests(manifests, vendor.listing(), mark_listing(lake), job)
+    return ingest.ingest_manifests(manifests, vendor, mark_listing(lake), job)
 
 
 def watch_sync_records(vendor: ObjectStore, lake: ObjectStore, job: StreamJob) -> DataFrame:
-    """Append the records of new vendor files to their partitions, each record once."""
-    return ingest.ingest_sync_records(vendor.stream_lines(), read_manifests(vendor), mark_listing(lake), job)
+    """Append the records of each new sync to their partitions, writing resent records once.
+
+    The vendor writes a manifest last, so a sync's files are read when its manifest arrives.
+    """
+    table = ingest.SyncRecords(job)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        syncs = stage(batch.select("sync_id", "application", "datenum"))
+        lines = vendor.read_lines([f"{sync.sync_id}/" for sync in syncs.collect()])
+        table.write(layout.sync_data_files(lines).join(syncs, "sync_id"), batch_id)
+
+    manifests = vendor.stream_documents(layout.MANIFEST.prefix, files_per_batch=SYNCS_PER_LOAD)
+    job.run(classify(without_done(manifests, mark_listing(lake))), write_batch)
+    return table.counts()
 
 
 def watch_landing(landing: ObjectStore, job: StreamJob) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakeprep import layout
@@ -16,9 +16,10 @@ PARTITION = ("application", "table_name", "datenum")
 RECORDS_FOLDER = "tables/sync_records/"
 REJECTED_LINES_FOLDER = "quarantine/sync_lines/"
 HELD_SYNCS_FOLDER = "quarantine/syncs/"
+SYNCS_PER_LOAD = 20_000
 
 
-def load_pending_syncs(vendor: ObjectStore, lake: ObjectStore, syncs_per_load: int = 20_000) -> DataFrame:
+def load_pending_syncs(vendor: ObjectStore, lake: ObjectStore, syncs_per_load: int = SYNCS_PER_LOAD) -> DataFrame:
     """Load all pending syncs by application, table and day, and return what each partition got.
 
     Syncs of unknown application are quarantined and stay pending. A long backlog is worked off in
@@ -42,7 +43,7 @@ def load_pending_syncs(vendor: ObjectStore, lake: ObjectStore, syncs_per_load: i
     )
 
 
-def _load(vendor: ObjectStore, lake: ObjectStore, syncs: DataFrame, chosen: list) -> DataFrame:
+def _load(vendor: ObjectStore, lake: ObjectStore, syncs: DataFrame, chosen: list[Row]) -> DataFrame:
     """Append the syncs' lines, then mark them. Lines that a stopped load wrote are not written again."""
     lines = vendor.read_lines([f"{sync.sync_id}/" for sync in chosen], numbered=True)
     parsed = with_record(layout.sync_data_files(lines).join(syncs, "sync_id")).selectExpr(
@@ -50,7 +51,7 @@ def _load(vendor: ObjectStore, lake: ObjectStore, syncs: DataFrame, chosen: list
         "object_key AS source_key",
         "line_no",
         "record",
-        "IF(record IS NULL, body, NULL) AS body",
+        "IF(is_record, NULL, body) AS body",
         *PARTITION,
     )
     origin = ["source_key", "line_no"]

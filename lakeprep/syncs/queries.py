@@ -34,7 +34,7 @@ def manifest_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that vendor records carry although their manifest does not declare them."""
     snapshot = Snapshot(spark, data_dir)
-    return checks.undeclared_fields(snapshot.table("sync_manifests"), snapshot.table("sync_lines"))
+    return checks.undeclared_fields(snapshot.table("sync_manifests"), snapshot.texts("sync_lines"))
 
 
 def vendor_notice_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,15 +111,15 @@ def visitor_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def pageviews_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily page views, visitors and sessions per application."""
     snapshot = Snapshot(spark, data_dir)
-    return traffic.daily_traffic(snapshot.table("sync_lines"), snapshot.table("sync_manifests"))
+    return traffic.daily_traffic(snapshot.texts("sync_lines"), snapshot.table("sync_manifests"))
 
 
 def sync_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far event days lie from their partition's day."""
     snapshot = Snapshot(spark, data_dir)
-    return traffic.partition_lag(snapshot.table("sync_lines"), snapshot.table("sync_manifests"))
+    return traffic.partition_lag(snapshot.texts("sync_lines"), snapshot.table("sync_manifests"))
 
 
 def approx_frequent_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages with at least one percent of all views."""
-    return traffic.frequent_pages(Snapshot(spark, data_dir).table("sync_lines"))
+    return traffic.frequent_pages(Snapshot(spark, data_dir).texts("sync_lines"))

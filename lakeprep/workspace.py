@@ -8,6 +8,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,26 +18,13 @@ from lakeprep.sinks.tables import write_table
 from lakeprep.sources.files import Folder
 from lakeprep.sources.paths import qualified
 
-_scratch_by_application: dict[str, str] = {}
-
-
-def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return qualified(spark, configured)
-    if not is_local(spark):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    temporary = tempfile.mkdtemp(prefix="lakeprep-")
-    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    return f"file:{temporary}"
+_block_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder below ``spark.checkpoint.dir`` that nothing else uses."""
-    application = spark.sparkContext.applicationId
-    if application not in _scratch_by_application:
-        _scratch_by_application[application] = f"{_shared_root(spark)}/lakeprep-{uuid.uuid4().hex}"
-    return f"{_scratch_by_application[application]}/{label}-{uuid.uuid4().hex[:12]}"
+    parent = _block_scratch.get() or f"{_shared_root(spark)}/lakeprep"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -44,15 +33,13 @@ def own_scratch(spark: SparkSession) -> Iterator[None]:
 
     Frames that were staged within the block cannot be read afterwards.
     """
-    application = spark.sparkContext.applicationId
-    outer = _scratch_by_application.pop(application, None)
+    folder = Folder(scratch_folder(spark, "run"))
+    outer = _block_scratch.set(folder.uri)
     try:
         yield
     finally:
-        made = _scratch_by_application.pop(application, None)
-        if outer:
-            _scratch_by_application[application] = outer
-        if made and (folder := Folder(made)).existing([""]):
+        _block_scratch.reset(outer)
+        if folder.existing([""]):
             folder.filesystem.delete_dir(folder.base)
 
 
@@ -74,3 +61,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return qualified(spark, configured)
+    if not is_local(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return _temporary_root()
+
+
+@cache
+def _temporary_root() -> str:
+    temporary = tempfile.mkdtemp(prefix="lakeprep-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    return f"file:{temporary}"

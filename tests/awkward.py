@@ -118,6 +118,7 @@ class AwkwardSnapshot:
             "time": self._maybe(-1, 1_575_763_199_999, 1_575_763_200_000, 1_575_900_000_000),
             "status": self._maybe("failed", "done"),
             "segment": self._maybe("", "new"),
+            "path": self._maybe("/", "/a"),
             self._pick("mixed", "Mixed", "a b", "datenum"): self._maybe(1, 1.5, True, "x", [], {"a": 1}),
         }
 
@@ -126,7 +127,9 @@ class AwkwardSnapshot:
             return {"name": name, "columns": [*(f"c{n}" for n in range(count - 1)), self._maybe("time", "c0", "Time")]}
 
         pageviews, users = self._pick((33, 6), (33, 6), (33, 6), (39, 9), (33, 13), (33, 7))
-        first, last = (self._maybe({}, {"name": "x"}, entry("x", 2), entry("Odd é", 2), entry("users", 6)) for _ in "12")
+        first, last = (
+            self._maybe({}, {"name": "x"}, entry("x", 2), entry("Odd é", 2), entry("users", 6)) for _ in "12"
+        )
         text = json.dumps({"tables": [first, entry("pageviews", pageviews), entry("users", users), last]}, indent=1)
         return text if self.rng.random() < 0.85 else self._pick(text[:-1], "{}", '{"tables": [{"name": "users"}]}')
 
@@ -156,7 +159,9 @@ class AwkwardSnapshot:
     def _store_tables(self) -> dict[str, list]:
         tables = [f"/{table}/" for table in SYNC_TABLES]
         days = [f"datenum={day}/" for day in [*DAYS, "unknown"]]
-        exported = self._keys(400, SYNCS[1:], [*tables, "/"], [*FILE_NAMES, "users/a.json", "property_definitions.json"])
+        exported = self._keys(
+            400, SYNCS[1:], [*tables, "/"], [*FILE_NAMES, "users/a.json", "property_definitions.json"]
+        )
         manifests = self._listing({f"manifests/{sync}.json" for sync in [*SYNCS[:-2], "old/sync_1"]} | {"manifests/"})
         stored = (
             self._keys(120, ["heap/lpw", "heap/lpw", "heap/"], tables, days, FILE_NAMES)
@@ -188,7 +193,13 @@ class AwkwardSnapshot:
         return {
             "catalog_tables": [(*table[:3], "text", None, "json_serde", *table[3:]) for table in tables],
             "catalog_partitions": [
-                (database, name, value, self._pick(f"{root}{key}={value}/", f"{root}{key}={value}", "fees/"), self._time())
+                (
+                    database,
+                    name,
+                    value,
+                    self._pick(f"{root}{key}={value}/", f"{root}{key}={value}", "fees/"),
+                    self._time(),
+                )
                 for database, name, root, key, _ in [*tables, ("datalake_raw", "dropped", "rnl/", "datenum", None)]
                 for value in (DATES if key == "date" else DAYS)[1:3]
             ],

@@ -25,9 +25,15 @@ def state_of(catalog, database=RAW_DATABASE):
 
 
 def test_new_columns_are_merged_and_old_partitions_read_them_as_null(catalog, store):
-    store("lake", {"heap/lpw/users/datenum=01/a": [{"id": 1, "gone": "x"}], "heap/lpw/users/datenum=01/_MANIFEST": [{"no": 1}]})
+    store(
+        "lake",
+        {"heap/lpw/users/datenum=01/a": [{"id": 1, "gone": "x"}], "heap/lpw/users/datenum=01/_MANIFEST": [{"no": 1}]},
+    )
     crawl.crawl_application(catalog, "lpw")
-    store("lake", {"heap/lpw/users/datenum=01/a": [{"id": 1}], "heap/lpw/users/datenum=02/b": [{"id": "two", "new": True}]})
+    store(
+        "lake",
+        {"heap/lpw/users/datenum=01/a": [{"id": 1}], "heap/lpw/users/datenum=02/b": [{"id": "two", "new": True}]},
+    )
     crawl.crawl_application(catalog, "lpw")
 
     assert catalog.get(RAW_DATABASE, "heap_lpw_users").columns == {"gone": "string", "id": "bigint", "new": "boolean"}
@@ -38,7 +44,9 @@ def test_new_columns_are_merged_and_old_partitions_read_them_as_null(catalog, st
 
 
 def test_raw_tables_get_exactly_the_columns_found_and_keep_their_partitions(catalog, store, tmp_path):
-    store("lake", {"data-quality/datenum=01/a": [{"score": 1}, {"score": 1.5, "tags": ["x"]}], "aside/b": [{"score": 7}]})
+    store(
+        "lake", {"data-quality/datenum=01/a": [{"score": 1}, {"score": 1.5, "tags": ["x"]}], "aside/b": [{"score": 7}]}
+    )
     columns = {"score": "bigint", "gone": "string"}
     table = TableDefinition(RAW_DATABASE, "data_quality", "data-quality/", partition_key="datenum", columns=columns)
     catalog.create_table(table)
@@ -53,8 +61,17 @@ def test_raw_tables_get_exactly_the_columns_found_and_keep_their_partitions(cata
     assert files_below(tmp_path / "lake") == files
 
 
+def test_a_table_without_partition_key_shows_all_its_subfolders(catalog, store):
+    store("lake", {"bus/jobs/date=1/a": [{"id": 1}], "bus/jobs/retry/a": [{"id": 2}]})
+    catalog.create_table(replace(JOBS, partition_key=None))
+    assert_same_rows(rows_of(catalog, "jobs", "bus-events"), [(1,), (2,)])
+
+
 def test_a_range_of_days_is_registered_once_and_known_days_keep_their_location(catalog, store):
-    store("lake", {"bus/jobs/date=2020-02-29/a": [{"id": 1}, "cut {"], "bus/jobs/date=2020-03-02/a": [{}], "moved/a": [{}, {}]})
+    store(
+        "lake",
+        {"bus/jobs/date=2020-02-29/a": [{"id": 1}, "cut {"], "bus/jobs/date=2020-03-02/a": [{}], "moved/a": [{}, {}]},
+    )
     catalog.create_table(JOBS)
     catalog.add_partitions(JOBS, {"2020-02-28": "moved/"})
     expected = [

@@ -2,6 +2,7 @@
 
 from lakeprep.profiles import deliveries, drift
 from lakeprep.profiles.history import CurrentProfiles
+from lakeprep.sinks.quarantine import QUARANTINE
 from lakeprep.sources.literals import small_frame
 from tests.support import as_text, assert_same_rows, delivered, lines_frame, profile
 
@@ -23,13 +24,17 @@ def test_each_line_gets_the_first_fault_that_applies(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)), expected)
 
 
-def test_reloading_a_delivery_replaces_only_its_partition_and_ids_come_from_the_json(store, tmp_path):
-    paths = str(tmp_path / "table"), str(tmp_path / "quarantine")
-    deliveries.load_store(store("first", {delivered(): [profile("old")], delivered("007"): ["", profile("b")]}), *paths)
-    table = deliveries.load_store(store("second", {delivered(): [profile("new", "rk01")]}), *paths)
+def test_reloading_a_delivery_replaces_only_its_partition_and_ids_come_from_the_json(spark, store, tmp_path):
+    path = str(tmp_path / "table")
+    deliveries.load_deliveries(
+        store("1", {delivered(): [profile("old")], delivered("007"): ["[]", profile("b")]}), path
+    )
+    table = deliveries.load_deliveries(store("2", {delivered(): [profile("new", "rk01")]}), path)
     assert_same_rows(
-        table.select("keeper", "line_no", "userId", "recordKeeperId"), [("RK01", 1, "new", "rk01"), ("007", 2, "b", "RK01")]
+        table.select("keeper", "line_no", "userId", "recordKeeperId"),
+        [("RK01", 1, "new", "rk01"), ("007", 2, "b", "RK01")],
     )
+    assert_same_rows(spark.read.parquet(f"{path}/{QUARANTINE}").select("line_no", "body"), [(1, "[]")])
 
 
 def test_paths_are_carried_in_any_case_and_through_nested_lists(spark):
@@ -46,7 +51,10 @@ def test_paths_are_carried_in_any_case_and_through_nested_lists(spark):
 
 
 def test_schema_paths_count_each_record_once_per_kind(spark):
-    files = {"f": [{"a": [1, 2.5, [None]], "accounts": {"A1": {"accounts": {"x": True}}}}, '{"a": NaN}'], "g": [{"a": [3]}]}
+    files = {
+        "f": [{"a": [1, 2.5, [None]], "accounts": {"A1": {"accounts": {"x": True}}}}, '{"a": NaN}'],
+        "g": [{"a": [3]}],
+    }
     assert_same_rows(
         drift.schema_paths(lines_frame(spark, files)),
         [
@@ -66,7 +74,12 @@ def test_stale_profiles_never_win_and_merging_again_changes_nothing(spark, tmp_p
     current = CurrentProfiles(spark, str(tmp_path))
     archive = [(user, "alder", "RK01", "2019-06", "20191101", "ae", None, 1.0, None) for user in ("stale", "fresh")]
     current.start_from(small_frame(spark, archive, current.schema[:-1]))
-    lines = [profile("stale", lastUpdated="2019-01"), profile("fresh", lastUpdated="2019-07"), profile("new"), profile(None)]
+    lines = [
+        profile("stale", lastUpdated="2019-01"),
+        profile("fresh", lastUpdated="2019-07"),
+        profile("new"),
+        profile(None),
+    ]
     for _ in range(2):
         current.merge_deliveries(lines_frame(spark, {delivered(): lines}))
         assert_same_rows(

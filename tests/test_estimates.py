@@ -30,8 +30,14 @@ def test_sketches_stored_day_by_day_combine_into_distinct_users(spark, tmp_path)
 
 def test_quantiles_are_values_of_the_group_within_a_percent_in_rank(spark):
     rng = random.Random(2)
-    values = {"big": sorted(rng.lognormvariate(10, 2) - 500 for _ in range(40_000)), None: [0.0], "tied": [1.0] * 9 + [2.0]}
-    rows = [(keeper, "1", value, None) for keeper, group in values.items() for value in [*group, float("nan"), float("inf")]]
+    values = {
+        "big": sorted(rng.lognormvariate(10, 2) - 500 for _ in range(40_000)),
+        None: [0.0],
+        "tied": [1.0] * 9 + [2.0],
+    }
+    rows = [
+        (keeper, "1", value, None) for keeper, group in values.items() for value in [*group, float("nan"), float("inf")]
+    ]
     rng.shuffle(rows)
     frame = small_frame(spark, rows, "recordkeeperid string, datenum string, salary double, savings double")
     found = estimates.money_quantiles(frame).collect()
@@ -47,7 +53,10 @@ def test_frequent_pages_are_found_among_more_paths_than_the_sketch_holds(spark):
     views = Counter({"/hot": 30_000, "/edge": 900, "/Edge ": 449} | {f"/rare/{n}": 1 for n in range(58_651)})
     paths = list(views.elements())
     random.Random(3).shuffle(paths)
-    files = {"s/pageviews/a": [*({"path": path} for path in paths), {"path": 1}, {}], "s/sessions/a": [{"path": "/hot"}]}
+    files = {
+        "s/pageviews/a": [*({"path": path} for path in paths), {"path": 1}, {}],
+        "s/sessions/a": [{"path": "/hot"}],
+    }
     assert sorted(map(tuple, frequent_pages(lines_frame(spark, files)).collect())) == [
         (path, pytest.approx(views[path], abs=0.0025 * len(paths)), len(paths)) for path in ("/edge", "/hot")
     ]
@@ -66,8 +75,8 @@ def test_a_sample_of_files_is_fair_to_all_days_and_repeatable(spark):
     def record(n):
         return {"always": 1} | ({"Late": None} if n >= 2100 else {}) | ({"rare": 1} if n % 20 == 0 else {})
 
-    files = {f"fees/datenum={n // 100:02}/{n}": [record(n)] * 2 for n in range(3000)} | {"rnl/a": [{"x": 1}], "rnl/b": [""]}
-    lines = lines_frame(spark, files)
+    files = {f"fees/datenum={n // 100:02}/{n}": [record(n)] * 2 for n in range(3000)}
+    lines = lines_frame(spark, files | {"rnl/a": [{"x": 1}], "rnl/b": [""]})
     found = statistics.sampled_schema(lines).collect()
     assert sorted(map(tuple, found)) == [
         ("fees", "always", 3000, 400, 1.0),

@@ -24,7 +24,9 @@ def test_extract_crosses_events_and_accounts_and_quarantines_damage(spark, store
     repeated = profile("u3", accounts=accounts(("I", 2)), age="old", initContribPct=0.7)
     lines = [
         profile("u1", enrollmentData=mixed_events, accounts=accounts(("I", 10), ("I", 5), ("G", 1)), age=40),
-        profile("u2", "elsewhere", enrollmentData=events(("2020-06-01", "ma", "web", "A")), initContribPct={"double": 0.5}),
+        profile(
+            "u2", "elsewhere", enrollmentData=events(("2020-06-01", "ma", "web", "A")), initContribPct={"double": 0.5}
+        ),
         repeated,
         repeated,
         profile("u4", accounts=accounts(("I", None))),
@@ -32,7 +34,9 @@ def test_extract_crosses_events_and_accounts_and_quarantines_damage(spark, store
         '{"userId": "cut',
         "",
     ]
-    written = extract.extract_all(store("in", {delivered(): lines, "rni/elsewhere.json": [profile("u9")]}), store("out"))
+    written = extract.extract_all(
+        store("in", {delivered(): lines, "rni/elsewhere.json": [profile("u9")]}), store("out")
+    )
 
     rows = csv_rows(tmp_path / "out" / RK01)
     assert list(rows[0]) == list(extract.EXTRACT_COLUMNS) and len(rows[0]) == 41
@@ -109,7 +113,11 @@ def test_each_delivery_gets_the_types_and_branches_of_its_own_json(spark, store,
         enrollmentData=events(("2020-01-01", "ma", "web", "A")),
         accounts=accounts(("I", 2), ("G", 1)),
     )
-    sparse = [profile("u3", age="old", initContribPct=0.25), profile("u4", age=30, initContribPct={"double": 0.5}), "cut {"]
+    sparse = [
+        profile("u3", age="old", initContribPct=0.25),
+        profile("u4", age=30, initContribPct={"double": 0.5}),
+        "cut {",
+    ]
     lines = lines_frame(spark, {delivered(): [full, profile("u2", salary=2.5)], delivered("RK02"): sparse})
     described = extract_with_inferred_types(lines, store("out")).collect()
 

@@ -62,7 +62,7 @@ def test_an_ill_typed_value_is_null_and_leaves_its_neighbours(spark):
         {"t": {}, "n": True, "i": 2**40, "l": {}, "m": []},
         '{"T": "other case", "n": 1, "n": 2.5, "i": 1.5}',
     ]
-    assert [tuple(row) for row in typed_records(lines_frame(spark, {"f": lines}), schema).drop("object_key").collect()] == [
+    assert typed_records(lines_frame(spark, {"f": lines}), schema).drop("object_key").collect() == [
         (1, "a", 1.0, 2, [(1e-7,), None], {"k": "v"}),
         (2, None, None, None, [(None,), None, (2.0,)], {"k": None}),
         (3, None, None, None, None, None),

@@ -4,26 +4,34 @@ import json
 
 from lakeprep.lake import compaction, inventory
 from lakeprep.movies import decades
+from lakeprep.sinks.quarantine import QUARANTINE, RECORDS
 from lakeprep.sources.literals import small_frame
 from tests.support import assert_same_rows, files_below, lines_frame, listing_frame
 
 
 def test_compaction_keeps_all_fields_and_a_rerun_doubles_nothing(spark, store, tmp_path):
     records = [{"a": 1, "nested": {"b": [1, "é", None]}}, {"A": "other case"}, {}, {}]
-    files = {"t/datenum=1/a": records[:2], "t/datenum=1/retry/b": [*records[2:], "cut {"], "t/date=x/c": ["[]"], "t/loose": [{}]}
+    files = {
+        "t/datenum=1/a": records[:2],
+        "t/datenum=1/retry/b": [*records[2:], "cut {"],
+        "t/date=x/c": ["[]"],
+        "t/loose": [{}],
+    }
     lake = store("lake", files)
     before = files_below(tmp_path / "lake")
     for _ in range(2):
-        counts = compaction.compact_folder(lake, "t/", str(tmp_path / "table"), str(tmp_path / "quarantine"))
+        counts = compaction.compact_folder(lake, "t/", str(tmp_path / "table"))
         assert_same_rows(counts, [("t/datenum=1/", 2, 4, 1, 1), ("t/date=x/", 1, 0, 1, 0)])
-    stored = spark.read.parquet(str(tmp_path / "table")).orderBy("source_key", "line_no").selectExpr("to_json(record)")
-    assert [json.loads(text) for (text,) in stored.collect()] == records
+    stored = spark.read.parquet(str(tmp_path / "table" / RECORDS)).orderBy("source_key", "line_no")
+    assert [json.loads(text) for (text,) in stored.selectExpr("to_json(record)").collect()] == records
+    rejected = spark.read.parquet(str(tmp_path / "table" / QUARANTINE)).select("source_key", "line_no", "body")
+    assert_same_rows(rejected, [("t/datenum=1/retry/b", 3, "cut {"), ("t/date=x/c", 1, "[]")])
     assert files_below(tmp_path / "lake") == before
 
 
 def test_a_large_partition_is_compacted_by_several_tasks(spark, tmp_path):
     lines = lines_frame(spark, {f"t/datenum=1/{n}": [{"n": n}] * 20 for n in range(30)})
-    counts = compaction.compact(lines, str(tmp_path / "table"), str(tmp_path / "quarantine"), bytes_per_file=500).first()
+    counts = compaction.compact(lines, str(tmp_path / "table"), bytes_per_file=500).first()
     assert counts.record_count == 600 and 1 < counts.written_files < counts.source_files
 
 
@@ -42,7 +50,9 @@ def test_stray_files_are_those_outside_real_days(spark):
 
 def test_movies_come_back_from_the_folders_of_their_decades(spark, tmp_path):
     years = {" 1999 ": 1990, "+2001": 2000, "-5": -10, "1999.0": None, "1234567890": None, "١٩٩٩": None, None: None}
-    movies = small_frame(spark, [(year, year, None) for year in years], "movie_title string, year string, rating double")
+    movies = small_frame(
+        spark, [(year, year, None) for year in years], "movie_title string, year string, rating double"
+    )
     decades.write_by_decade(movies.selectExpr("movie_title", "'1850' AS year", "rating"), str(tmp_path))
     assert_same_rows(decades.write_by_decade(movies, str(tmp_path)).select("movie_title", "decade"), years.items())
     assert (tmp_path / "decade=-10").is_dir() and not (tmp_path / "decade=1850").exists()

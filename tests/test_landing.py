@@ -18,7 +18,8 @@ def test_the_greatest_source_supplies_a_shared_target(store, tmp_path, caplog):
     for _ in range(2):
         copied = relayout.relayout(landing, store("lake"), "20191209")
         assert_same_rows(copied.where("NOT kept").select("source_key"), [("rni/k/o/deep/1",)])
-        assert files_below(tmp_path / "lake/rni_new_latest/k/o/datenum=20191209") == {"é 1.json": b"a\n", "deep": b"wins\n"}
+        written = files_below(tmp_path / "lake/rni_new_latest/k/o/datenum=20191209")
+        assert written == {"é 1.json": b"a\n", "deep": b"wins\n"}
     assert "overwritten by another: 1" in caplog.text
 
 

@@ -113,7 +113,9 @@ def test_a_single_user_held_out_or_not_still_gets_a_row(archive, user):
 def test_syncs_get_the_application_of_the_most_similar_training_manifests(spark, large_data_dir):
     manifests = Snapshot(spark, large_data_dir).table("sync_manifests")
     pairs = {
-        row.sync_id: frozenset((entry.name, name) for entry in row.tables or [] if entry for name in entry.columns or [])
+        row.sync_id: frozenset(
+            (entry.name, name) for entry in row.tables or [] if entry for name in entry.columns or []
+        )
         for row in classify(manifests).collect()
     }
     found = applications.suggest_applications(manifests).collect()
@@ -123,8 +125,9 @@ def test_syncs_get_the_application_of_the_most_similar_training_manifests(spark,
         shared = [(len(pairs[sync_id] & known), application) for known, application in train]
         return {application for count, application in shared if count == max(shared)[0]}
 
-    assert np.mean([row.predicted_application == row.rule_application for row in found if row.split_name == "test"]) >= 0.9
-    assert np.mean([row.predicted_application in nearest(row.sync_id) for row in found if row.split_name == "unknown"]) >= 0.8
+    test, unknown = ([row for row in found if row.split_name == split] for split in ("test", "unknown"))
+    assert np.mean([row.predicted_application == row.rule_application for row in test]) >= 0.9
+    assert np.mean([row.predicted_application in nearest(row.sync_id) for row in unknown]) >= 0.8
     assert all(0 <= row.confidence <= 1 for row in found)
 
 

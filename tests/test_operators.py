@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from lakeprep.operators import similar_sets
 from lakeprep.operators.chains import chain_ends
 from lakeprep.operators.components import connected_components
 from lakeprep.operators.ordering import exact_median, with_previous
@@ -15,6 +16,7 @@ from lakeprep.session import scoped_settings
 from lakeprep.sources.literals import small_frame
 from tests.support import assert_same_rows
 
+SETS = "scope string, set_id string, members array<string>, weight long"
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -60,7 +62,11 @@ def test_chains_end_or_run_into_cycles(spark):
 
 
 def test_previous_row_is_found_across_slices(spark):
-    rows = [(key, n, None if n % 7 == 0 else n * n) for key, size in (("hot", 90), ("one", 1), (None, 9)) for n in range(size)]
+    rows = [
+        (key, n, None if n % 7 == 0 else n * n)
+        for key, size in (("hot", 90), ("one", 1), (None, 9))
+        for n in range(size)
+    ]
     with scoped_settings(spark, MANY_SLICES):
         found = with_previous(small_frame(spark, rows, "k string, n int, v int"), ["k"], ["n"], ["v"])
     value = {(key, n): v for key, n, v in rows}
@@ -102,5 +108,22 @@ def test_families_equal_those_of_comparing_all_pairs(spark, vocabulary, percent)
         if scope_a == scope_b and 100 * len(one & other) >= percent * len(one | other)
     ]
     rows = [(scope, name, sorted(members), rng.randrange(5)) for name, (scope, members) in sets.items()]
-    frame = small_frame(spark, rows, "scope string, set_id string, members array<string>, weight long")
+    frame = small_frame(spark, rows, SETS)
     assert_same_rows(overlap_families(frame, percent).select("set_id", "family"), least_linked(sets, linked))
+
+
+def test_sets_that_differ_in_one_rare_member_are_not_compared_in_pairs(spark, monkeypatch):
+    compared = []
+    links = similar_sets._links
+
+    def counting_links(pairs, percent):
+        compared.append(pairs.count())
+        return links(pairs, percent)
+
+    monkeypatch.setattr(similar_sets, "_links", counting_links)
+    common = {"apart": "abc", "linked": "abcdef"}
+    rows = [(scope, f"{scope}{n}", [*members, str(n)], 1) for scope, members in common.items() for n in range(1000)]
+    rows.append(("linked", "typical but unlike the rest", ["a", "b"], 99))
+    families = overlap_families(small_frame(spark, rows, SETS), 70)
+    assert families.select("family").distinct().count() == 1000 + 1 + 1
+    assert sum(compared) < 10 * len(rows)

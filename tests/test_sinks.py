@@ -12,7 +12,23 @@ SCHEMA = "value string, day string"
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
-    texts = [None, "", "null", " a ", 'say "hi"', '"', '""', "a,b", "a\\", "a\nb", "a\r\nb", "a\rb", "\n", "#a", "é\U0001f600"]
+    texts = [
+        None,
+        "",
+        "null",
+        " a ",
+        'say "hi"',
+        '"',
+        '""',
+        "a,b",
+        "a\\",
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\n",
+        "#a",
+        "é\U0001f600",
+    ]
     rows = [(text, number) for text in texts for number in (None, 0.1 + 0.2, float("nan"), float("-inf"))]
     frame = small_frame(spark, rows, "text string, number double")
     write_csv(frame, str(tmp_path / "out"))

@@ -19,7 +19,9 @@ def test_listing_has_deep_empty_and_hidden_files(store, tmp_path):
     for path in (tmp_path / "s").rglob("*"):
         set_time(path, "2019-12-10T23:30")
     time = datetime(2019, 12, 10, 23, 30)
-    assert_same_rows(files.listing("in/"), [("in/a/b/c/d.json", time, 2), ("in/_MANIFEST", time, 0), ("in/é +%.json", time, 3)])
+    assert_same_rows(
+        files.listing("in/"), [("in/a/b/c/d.json", time, 2), ("in/_MANIFEST", time, 0), ("in/é +%.json", time, 3)]
+    )
     assert files.listing("absent/").isEmpty()
 
 
@@ -64,5 +66,5 @@ def test_a_cluster_gets_no_machine_local_scratch(spark, monkeypatch):
     monkeypatch.setattr(workspace, "is_local", lambda session: False)
     monkeypatch.setattr(type(spark.conf), "get", lambda *arguments: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    with workspace.own_scratch(spark), pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.scratch_folder(spark, "anything")

@@ -90,16 +90,23 @@ def test_each_new_manifest_is_entered_once(store, job):
     assert_same_rows(syncs.select("sync_id", "outcome", "total_bytes"), [("a", "accepted", 3), ("b", "quarantined", 0)])
 
 
-def test_a_record_that_is_sent_again_is_written_once(spark, store, job):
-    files = {"manifests/a.json": [manifest(33, 6)], "a/t/1": [{"n": 1}, {"n": 1}, "cut {"], "unknown/t/1": [{}]}
+def test_a_record_that_is_sent_again_is_written_once(spark, store, job, tmp_path):
+    def finish(sync, users):
+        store("vendor", {f"manifests/{sync}.json": [manifest(33, users)]})
+        set_time(tmp_path / f"vendor/manifests/{sync}.json", "2019-12-10")
+
+    one, two = {"n": 1}, {"n": 2}
+    files = {"a/t/1": [one, one, "cut {"], "b/t/1": [one, two, "cut {"], "b/other/1": [one], "c/t/1": [{}]}
     vendor, lake = store("vendor", files), store("lake")
-    watch.watch_sync_records(vendor, lake, job)
-    store("vendor", {"a/t/2": [{"n": 1}, {"n": 2}, "cut {"], "a/other/1": [{"n": 1}]})
+    finish("a", users=6)
+    assert_same_rows(watch.watch_sync_records(vendor, lake, job), [("lpw", "t", "20191209", 1)])
+    finish("b", users=6)
+    finish("c", users=7)
     counts = after_a_stop(lambda run: watch.watch_sync_records(vendor, lake, run), job)
     assert_same_rows(counts.select("table_name", "record_count"), [("t", 2), ("other", 1)])
     assert spark.read.parquet(f"{job.folder}/records").count() == 3
     faults = spark.read.parquet(f"{job.folder}/quarantine").select("source_key", "fault")
-    assert_same_rows(faults, [("a/t/1", "malformed"), ("a/t/2", "malformed"), ("unknown/t/1", "unknown_sync")])
+    assert_same_rows(faults, [("a/t/1", "malformed"), ("b/t/1", "malformed"), ("c/t/1", "unknown_sync")])
 
 
 def test_a_landed_file_is_taken_once_however_old_it_is(store, job, tmp_path):

@@ -92,7 +92,9 @@ def test_a_stop_between_data_and_ledger_neither_loses_nor_doubles_records(spark,
         patched.setattr(loading, "mark_done", stop)
         loading.load_pending_syncs(vendor, store("lake"))
 
-    write_files(tmp_path / "vendor", {"manifests/sync_4.json": [manifest(33, 6)], "sync_4/users/a.json": [{"user_id": 5}]})
+    write_files(
+        tmp_path / "vendor", {"manifests/sync_4.json": [manifest(33, 6)], "sync_4/users/a.json": [{"user_id": 5}]}
+    )
     set_time(tmp_path / "vendor/manifests/sync_4.json", "2019-12-10T01:00")
     counts = loading.load_pending_syncs(vendor, store("lake"), syncs_per_load=1)
     assert_same_rows(counts, [("lpw", "users", "20191209", 2, 3, 4, 1)])
@@ -109,6 +111,8 @@ def test_visitors_do_not_depend_on_the_order_or_repetition_of_merges(spark, tmp_
     }
     users = SiteUsers(spark, str(tmp_path))
     for sync in ("new", "old", "old"):
-        users.merge(lines_frame(spark, files), small_frame(spark, [(sync, "lpw")], "sync_id string, application string"))
+        users.merge(
+            lines_frame(spark, files), small_frame(spark, [(sync, "lpw")], "sync_id string, application string")
+        )
     assert_same_rows(users.publish(), [("lpw", 1, 2, None, None, "new", 2)])
     assert spark.read.parquet(users.quarantine_path).count() == 1
