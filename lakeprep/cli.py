@@ -18,7 +18,7 @@ from lakeprep.catalog.client import Catalog, MissingTableError
 from lakeprep.lake import compaction
 from lakeprep.landing import relayout
 from lakeprep.movies import decades
-from lakeprep.profiles import deliveries, extract
+from lakeprep.profiles import deliveries, extract, inferred
 from lakeprep.queries import QUERIES, run_query
 from lakeprep.reporting import log
 from lakeprep.session import build_session
@@ -32,6 +32,7 @@ COMMANDS: dict[str, Callable] = {
     "extract": extract.extract_delivery,
     "extract-all": extract.extract_all,
     "extract-missing": extract.extract_missing,
+    "extract-inferred": inferred.extract_inferred,
     "load-profiles": deliveries.load_deliveries,
     "relayout": relayout.relayout,
     "relayout-and-extract": relayout.relayout_and_extract,
@@ -45,6 +46,7 @@ COMMANDS: dict[str, Callable] = {
     "refresh-application": refresh.refresh_application,
     "register-days": partitions.register_days,
     "recover-partitions": partitions.recover_database,
+    "describe-tables": clone.describe_tables,
     "clone-tables": clone.clone_database,
     "compact": compaction.compact_folder,
     "decade-report": decades.write_decade_report,
@@ -113,13 +115,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"lakeprep {options['command']}")
     function = COMMANDS[options["command"]]
+    log.info("Starting %s", options["command"])
     with own_scratch(spark):
         try:
             result = function(*(_argument(spark, parameter, options) for parameter in _parameters(function)))
         except (MissingTableError, ValueError) as refusal:
             log.error("%s", refusal)
             return 1
-        return _publish(result.totals if isinstance(result, extract.Extracts) else result, options["result"])
+        status = _publish(result.totals if isinstance(result, extract.Extracts) else result, options["result"])
+    log.info("Finished %s with status %d", options["command"], status)
+    return status
 
 
 def _summary(function: Callable) -> str:

@@ -91,6 +91,11 @@ def choose_columns(schema: T.StructType) -> dict[str, ColumnChoice]:
     return {name: special.get(name) or field(path) for name, path in EXTRACT_COLUMNS.items()}
 
 
+def extract_inferred(deliveries: ObjectStore, output: ObjectStore) -> DataFrame:
+    """Write all extracts with the types that each delivery's own JSON has, and describe them."""
+    return extract_with_inferred_types(deliveries.read_lines([layout.DELIVERY_FOLDER]), output)
+
+
 def extract_with_inferred_types(lines: DataFrame, output: ObjectStore) -> DataFrame:
     """Write every run's extract with the types of its own delivery, and describe the result.
 

@@ -10,6 +10,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from urllib.parse import quote, unquote
 
@@ -24,6 +25,7 @@ PADDING = "@"
 
 _HIDDEN_FROM_HADOOP = re.compile(r"^[_.]")
 _UPLOADS_ATOMICALLY = ("s3", "gcs", "abfs")
+_PARALLEL_REQUESTS = 16
 
 
 def _escape(segment: str) -> str:
@@ -66,10 +68,11 @@ class Folder:
         return unquote(relative_path.replace(PADDING, "")) if self.escaped else relative_path
 
     def existing(self, folders: Sequence[str]) -> list[str]:
-        """Those of the folder keys that exist."""
+        """Those of the folder keys that exist. Each costs a request, so many are asked at once."""
         paths = [self.base + self._folder_suffix(folder) for folder in folders]
-        found = zip(folders, self.filesystem.get_file_info(paths))
-        return [folder for folder, info in found if info.type == fs.FileType.Directory]
+        with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+            found = zip(folders, pool.map(self.filesystem.get_file_info, paths))
+            return [folder for folder, info in found if info.type == fs.FileType.Directory]
 
     def has_file(self, key: str) -> bool:
         """Whether there is a file at ``key``."""
