@@ -25,9 +25,9 @@ def _restored_catalog(
     """A catalog under a new prefix that holds the given saved tables and partitions."""
     catalog = Catalog(lake, prefix=f"trial_{uuid.uuid4().hex[:12]}_")
     locations: dict[tuple[str, str], dict[str, str]] = {}
-    for row in registered.toLocalIterator() if registered else ():
+    for row in registered.toLocalIterator() if registered is not None else ():
         locations.setdefault((row.database_name, row.table_name), {})[row.partition_value] = row.partition_location
-    for row in tables.where("table_location IS NOT NULL").collect() if tables else ():
+    for row in tables.where("table_location IS NOT NULL").collect() if tables is not None else ():
         table = TableDefinition.from_row(row)
         catalog.create_table(table)
         if table.partition_key:

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from lakeprep import layout
+from lakeprep.functions.text import line_count, split_lines
 from lakeprep.plans import landing as plans
 from lakeprep.profiles.extract import Extracts, extract_lines
 from lakeprep.reporting import report
@@ -15,16 +16,10 @@ from lakeprep.sources.store import ObjectStore
 
 FOLDER = ("keeper", "plan_owner", "datenum")
 
-# A line feed ends a line, so the empty piece after a file's last one is no line.
-_LINE_COUNT = (
-    r"octet_length(body) - octet_length(replace(body, '\n', ''))"
-    r" + IF(body = '' OR endswith(body, '\n'), 0, 1)"
-)
-
 
 def lines_of(routed: DataFrame) -> DataFrame:
     """One row per line of the routed files' ``body``, with its folder and source file."""
-    lines = rf"posexplode(slice(split(body, '\n'), 1, {_LINE_COUNT})) AS (place, line)"
+    lines = f"posexplode({split_lines('body')}) AS (place, line)"
     return routed.selectExpr(*FOLDER, "source_key", lines).selectExpr(
         "source_key", "place + 1L AS line_no", "line AS body", *FOLDER
     )
@@ -51,11 +46,11 @@ def load_by_file_date(files: DataFrame, table_path: str) -> DataFrame:
     routed = plans.by_file_date(landed)
     save_table(lines_of(routed), table_path, FOLDER)
 
-    line_count = f"CAST({_LINE_COUNT} AS BIGINT) AS line_count"
+    counted = f"CAST({line_count('body')} AS BIGINT) AS line_count"
     misplaced = landed.where(~layout.LANDED_FILE.matches())
     report(misplaced.select("object_key"), "Landed files outside a plan owner's folder")
-    return routed.selectExpr("source_key", "'routed' AS outcome", *FOLDER, "target_key", line_count).unionByName(
-        misplaced.selectExpr("object_key AS source_key", "'bad_path' AS outcome", line_count),
+    return routed.selectExpr("source_key", "'routed' AS outcome", *FOLDER, "target_key", counted).unionByName(
+        misplaced.selectExpr("object_key AS source_key", "'bad_path' AS outcome", counted),
         allowMissingColumns=True,
     )
 

@@ -101,7 +101,7 @@ class Extracts:
         if not self.keys:
             return small_frame(spark, [], self.schema).selectExpr("'' AS extract_name", "*")
         rows = read_csv(spark, [self.output.files.folder_uri(key) for key in self.keys], self.schema)
-        return rows.select(self.output.key_of("_metadata.file_path"), "*").selectExpr(
+        return rows.select(self.output.object_key(), "*").selectExpr(
             "split_part(object_key, '/', -2) AS extract_name", *self.schema.names
         )
 

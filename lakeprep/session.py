@@ -40,14 +40,22 @@ def build_session(
 
 def prepared(spark: SparkSession) -> SparkSession:
     """``spark`` with those of the ``JOB_SETTINGS`` that its user has not set otherwise."""
-    _set_missing(spark, JOB_SETTINGS)
+    set_missing(spark, JOB_SETTINGS)
     return spark
 
 
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the SQL settings that the user has not made, and return their names."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings within a block. A setting that the user has made is left as it is."""
-    applied = _set_missing(spark, settings)
+    applied = set_missing(spark, settings)
     try:
         yield
     finally:
@@ -67,10 +75,3 @@ def task_count(spark: SparkSession) -> int:
     """
     cores = spark.sparkContext.defaultParallelism
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    return missing

@@ -1,34 +1,56 @@
-"""Line numbers for text files of any size."""
+"""The lines of text files of any size, with their numbers."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeprep.functions.text import split_lines
+from lakeprep.session import set_missing, task_count
+from lakeprep.sources.paths import batched_listing, without_wildcards
 from lakeprep.workspace import stage
 
+SMALL_FILE_BYTES = 4 << 20
+
+_IS_COMPRESSED = r"_metadata.file_name RLIKE r'\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?)\z'"
 # A split is the part of a file that one task reads from start to end.
 _SPLIT = "concat(_metadata.file_block_start, ' ', _metadata.file_path) AS split"
 
 
-def with_line_numbers(text: DataFrame) -> DataFrame:
-    """``file_path``, ``line_no`` and ``value`` of the lines that Spark's text reader gives.
+def read_text(spark: SparkSession, folders: Sequence[str], object_key: Column, numbered: bool) -> DataFrame:
+    """``object_key``, ``line_no`` if ``numbered``, and ``body`` of every line below the folder URIs.
 
-    Lines are numbered within their split as they stream by, so the text is neither sorted nor
-    gathered by file. Only files that can have several splits are read a second time, to count
-    the lines before each split.
+    Spark's text reader takes about a millisecond to set up for each file. So small files are read
+    whole and split by an expression, and only large or compressed ones go through that reader.
     """
-    numbered = text.selectExpr(_SPLIT, "value").mapInArrow(
-        _split_numbering(), "split string, value string, place bigint"
-    )
-    return numbered.join(_lines_before_splits(text), "split", "left").selectExpr(
-        "substr(split, instr(split, ' ') + 1) AS file_path", "coalesce(earlier, 0) + place AS line_no", "value"
+    paths = [without_wildcards(folder) for folder in folders]
+    is_small = F.expr(f"_metadata.file_size <= {SMALL_FILE_BYTES} AND NOT {_IS_COMPRESSED}")
+    with batched_listing(spark):
+        files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    lines = (
+        files.where(is_small)
+        .select(object_key, F.expr("CAST(content AS STRING) AS text"))
+        .selectExpr("object_key", f"posexplode({split_lines('text')}) AS (place, body)")
+        .selectExpr("object_key", *(["place + 1L AS line_no"] if numbered else []), "body")
     )
+    if files.where(~is_small).isEmpty():
+        return lines
+    with batched_listing(spark):
+        large = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+    return lines.union(_with_line_numbers(large, object_key) if numbered else large.select(object_key, "value"))
 
 
-def _split_numbering():
+def _with_line_numbers(text: DataFrame, object_key: Column) -> DataFrame:
+    """Number lines within their split as they stream by, and add the lines of the earlier splits.
+
+    Those are counted in a pass of their own, so the text is neither sorted nor gathered by file.
+    """
+
     def number(batches):
         open_split, counted = None, 0
         for batch in filter(len, batches):
@@ -42,22 +64,19 @@ def _split_numbering():
             open_split, counted = splits.values[-1], places[-1]
             yield batch.append_column("place", pa.array(places))
 
-    return number
-
-
-def _lines_before_splits(text: DataFrame) -> DataFrame:
-    return stage(
-        text.where(f"_metadata.file_size > {_smallest_split(text.sparkSession)}")
-        .selectExpr(_SPLIT, "_metadata.file_path", "_metadata.file_block_start")
-        .groupBy("split", "file_path", "file_block_start")
+    # Both passes must split the files alike, even if executors come or go in between.
+    set_missing(text.sparkSession, {"spark.sql.files.minPartitionNum": str(task_count(text.sparkSession))})
+    so_far = "sum(count) OVER (PARTITION BY object_key ORDER BY file_block_start)"
+    offsets = stage(
+        text.select(F.expr(_SPLIT), object_key, "_metadata.file_block_start")
+        .groupBy("split", "object_key", "file_block_start")
         .count()
-        .selectExpr("split", "sum(count) OVER (PARTITION BY file_path ORDER BY file_block_start) - count AS earlier")
-        .where("earlier > 0")
+        .selectExpr("split", "object_key", f"{so_far} - count AS earlier")
+    )
+    changed = "raise_error('The size of file splits changed while lines were being numbered')"
+    return (
+        text.selectExpr(_SPLIT, "value")
+        .mapInArrow(number, "split string, value string, place bigint")
+        .join(offsets, "split", "left")
+        .selectExpr(f"coalesce(object_key, {changed}) AS object_key", "earlier + place AS line_no", "value")
     )
-
-
-def _smallest_split(spark: SparkSession) -> int:
-    """Spark does not split a file of up to this many bytes."""
-    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    limits = ("spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes")
-    return min(as_bytes(spark.conf.get(limit)) for limit in limits)

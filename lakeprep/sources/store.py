@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 from lakeprep.functions.sql import literal
 from lakeprep.session import prepared, task_count
 from lakeprep.sources.files import PADDING, Folder
-from lakeprep.sources.lines import with_line_numbers
+from lakeprep.sources.lines import read_text
 from lakeprep.sources.literals import small_frame
-from lakeprep.sources.paths import batched_listing, qualified, without_wildcards
+from lakeprep.sources.paths import qualified, without_wildcards
 from lakeprep.workspace import stage
 
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
@@ -144,13 +144,8 @@ class ObjectStore:
         if not present:
             nothing = small_frame(self.spark, [], "object_key string, line_no bigint, body string")
             return nothing if numbered else nothing.drop("line_no")
-        paths = [without_wildcards(self.files.folder_uri(folder)) for folder in present]
-        with batched_listing(self.spark):
-            text = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        body = F.col("value").alias("body")
-        if not numbered:
-            return text.select(self.key_of("_metadata.file_path"), body)
-        return with_line_numbers(text).select(self.key_of("file_path"), "line_no", body)
+        uris = [self.files.folder_uri(folder) for folder in present]
+        return read_text(self.spark, uris, self.object_key(), numbered)
 
     def stream_lines(self, folder: str = "", files_per_batch: int = 100_000) -> DataFrame:
         """``object_key`` and ``body`` of every line, as files arrive below ``folder``."""
@@ -167,10 +162,10 @@ class ObjectStore:
             return unquote(uri)
         return self.files.key_of(path.removeprefix(f"{root}/").rstrip("/")) + "/"
 
-    def key_of(self, file_uri: str) -> Column:
-        """The ``object_key`` of a column of URL-encoded file URIs."""
+    def object_key(self) -> Column:
+        """The key of the file that a row comes from, for a scan of this store's files."""
         root_length = len(re.sub(_SCHEME_AND_HOST, "", self.files.uri))
-        encoded = f"regexp_replace({file_uri}, '{_SCHEME_AND_HOST}', '')"
+        encoded = f"regexp_replace(_metadata.file_path, '{_SCHEME_AND_HOST}', '')"
         key = f"substr(url_decode(replace({encoded}, '+', '%2B')), {root_length + 2})"
         if self.files.escaped:
             key = f"url_decode(replace({key}, '{PADDING}', ''))"
@@ -185,7 +180,7 @@ class ObjectStore:
         )
         since_epoch = "unix_micros(_metadata.file_modification_time)"
         modified = f"timestampadd(MICROSECOND, {since_epoch}, TIMESTAMP_NTZ '1970-01-01') AS last_modified"
-        return text.select(self.key_of("_metadata.file_path"), F.expr(modified), F.expr("value AS body"))
+        return text.select(self.object_key(), F.expr(modified), F.expr("value AS body"))
 
     def _walk(self, folders: DataFrame, spread_levels: int) -> DataFrame:
         """List ``folders`` level by level, and everything below the last level in one go."""

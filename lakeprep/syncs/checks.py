@@ -45,6 +45,8 @@ def undeclared_fields(manifests: DataFrame, lines: DataFrame) -> DataFrame:
     syncs = stage(classify(manifests).where("verdict = 'ok'"))
     column = ["sync_id", "table_name", "column_name"]
     declared = declared_columns(syncs).selectExpr("sync_id", "table_name", "explode(columns) AS column_name")
+    # Column lists compress so well that their stored size would wrongly suggest a broadcast.
+    declared = declared.hint("merge")
     return (
         field_names(layout.sync_data_files(lines), keep_case=True)
         .selectExpr("sync_id", "table_name", "explode(names) AS column_name")

@@ -1,5 +1,6 @@
 """Listing, reading and copying the files of a store, and scratch space."""
 
+import gzip
 from datetime import datetime
 from pathlib import Path
 
@@ -25,12 +26,19 @@ def test_listing_has_deep_empty_and_hidden_files(store, tmp_path):
     assert files.listing("absent/").isEmpty()
 
 
-def test_lines_are_numbered_across_splits_and_batches(spark, store):
+@pytest.mark.parametrize("small_file_bytes", [0, 100, 1 << 20])
+def test_lines_are_numbered_across_splits_and_batches(spark, store, tmp_path, monkeypatch, small_file_bytes):
+    monkeypatch.setattr("lakeprep.sources.lines.SMALL_FILE_BYTES", small_file_bytes)
     files = {"d [1]/large +é.json": [f"line {n}" * (n % 5) for n in range(900)], "d [1]/small": ["a\r", "", "b"]}
+    written = store("s", files)
+    (tmp_path / "s/d [1]/packed.gz").write_bytes(gzip.compress(b"x\ny\n"))
+    (tmp_path / "s/d [1]/unended").write_bytes(b"x\ny")
+    expected = lines_frame(spark, files | {"d [1]/packed.gz": ["x", "y"], "d [1]/unended": ["x", "y"]})
+
     small_pieces = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
     with scoped_settings(spark, small_pieces):
-        lines = store("s", files).read_lines(["d [1]/", "d [1]/inner/", "absent/"], numbered=True)
-        assert_same_rows(lines, lines_frame(spark, files))
+        assert_same_rows(written.read_lines(["d [1]/", "d [1]/inner/", "absent/"], numbered=True), expected)
+        assert_same_rows(written.read_lines([""]), expected.drop("line_no"))
 
 
 def test_a_restored_store_holds_any_key(spark):
