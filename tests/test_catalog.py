@@ -116,6 +116,15 @@ def test_a_clone_shows_the_same_files_and_leaves_its_source(catalog, store):
     assert_same_rows(rows_of(catalog, "notes_copy", "bus-events"), [(1,)])
 
 
+def test_one_table_can_be_cloned_and_described(catalog):
+    for table in (JOBS, replace(JOBS, table_name="other")):
+        catalog.create_table(table)
+    clone.clone_database(catalog, "bus-events", "jobs", suffix="_v2")
+    assert {table.table_name for table in catalog.definitions("bus-events")} == {"jobs", "jobs_v2", "other"}
+    described = clone.describe_tables(catalog, "bus-events", "jobs_v2").first()
+    assert TableDefinition.from_row(described) == replace(JOBS, table_name="jobs_v2")
+
+
 def test_the_daily_flow_can_be_restarted_after_its_copy(catalog, store, tmp_path, monkeypatch):
     files = {
         "manifests/sync_1.json": [manifest(33, 6)],

@@ -3,8 +3,8 @@
 import pytest
 
 from lakeprep.profiles import extract
-from lakeprep.profiles.inferred import extract_with_inferred_types
-from tests.support import assert_same_rows, csv_rows, delivered, files_below, lines_frame, profile
+from lakeprep.profiles.inferred import extract_inferred
+from tests.support import assert_same_rows, csv_rows, delivered, files_below, profile
 
 RK01 = "raw/20191209/rni/rni_user/RK01_20191209.csv"
 RK02 = "raw/20191209/rni/rni_user/RK02_20191209.csv"
@@ -99,7 +99,7 @@ def test_backfill_keeps_finished_extracts_and_redoes_empty_and_half_written_ones
     assert files_below(tmp_path / "out") == finished
 
 
-def test_each_delivery_gets_the_types_and_branches_of_its_own_json(spark, store, tmp_path):
+def test_each_delivery_gets_the_types_and_branches_of_its_own_json(store, tmp_path):
     stoplights = {
         "outsideAccountHoldings": [{"assetId": "x"}],
         "companyStockStoplightData": {"unrestrictedCompanyStockPercent": 1.5},
@@ -118,8 +118,8 @@ def test_each_delivery_gets_the_types_and_branches_of_its_own_json(spark, store,
         profile("u4", age=30, initContribPct={"double": 0.5}),
         "cut {",
     ]
-    lines = lines_frame(spark, {delivered(): [full, profile("u2", salary=2.5)], delivered("RK02"): sparse})
-    described = extract_with_inferred_types(lines, store("out")).collect()
+    deliveries = store("in", {delivered(): [full, profile("u2", salary=2.5)], delivered("RK02"): sparse})
+    described = extract_inferred(deliveries, store("out")).collect()
 
     found = {(row.extract_name[:4], row.column_name): (row.data_type, row.branch) for row in described}
     values = {row["userId"]: row for key in (RK01, RK02) for row in csv_rows(tmp_path / "out" / key)}
