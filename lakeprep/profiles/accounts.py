@@ -86,15 +86,17 @@ def account_groups(profiles: DataFrame) -> DataFrame:
     edges = join_summary(anchored, homes.where("links_anchors"), ["account"])
     components = connected_components(edges.selectExpr("anchor AS a", "home AS b"))
 
-    users = with_component(anchored.where("account = anchor"), "anchor", components, "group_account")
-    accounts = with_component(homes, "home", components, "group_account")
+    users = anchored.where("account = anchor").drop("account")
+    per_anchor = (
+        users.selectExpr("anchor", "TRUE AS is_user")
+        .union(homes.selectExpr("home", "FALSE AS is_user"))
+        .groupBy("anchor")
+        .agg(F.expr("count_if(is_user) AS users"), F.expr("count_if(NOT is_user) AS accounts"))
+    )
     sizes = (
-        users.selectExpr("group_account", "TRUE AS is_user")
-        .union(accounts.selectExpr("group_account", "FALSE AS is_user"))
+        with_component(per_anchor, "anchor", components, "group_account")
         .groupBy("group_account")
-        .agg(
-            F.expr("count_if(is_user) AS group_users"),
-            F.expr("count_if(NOT is_user) AS group_accounts"),
-        )
+        .agg(F.expr("sum(users) AS group_users"), F.expr("sum(accounts) AS group_accounts"))
     )
-    return join_summary(users.select(*USER, "group_account"), sizes, ["group_account"])
+    members = with_component(users, "anchor", components, "group_account").drop("anchor")
+    return join_summary(members, sizes, ["group_account"])
