@@ -2,27 +2,40 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.workspace import stage
+from lakeprep.workspace import stage, stage_counted
 
-# A graph is finished in one task only after it has been counted and has at most this many edges.
-ONE_TASK_EDGES = 200_000
 
-
-def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node it is linked with, for the edges ``a``-``b``.
 
     Each pass merges every node into the neighbour with the least hash, itself included. That
     shrinks any graph by a constant factor in expectation, long chains too, and needs only
     aggregates and joins, so a node with a third of all edges is no problem (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+    Todor, "In-database connected component analysis", 2020). A hash serves two passes: the first
+    moves the centre of a star to its least node, and the second collapses it.
     """
-    return _components(edges, one_task_edges, seed=0)
+    passes: list[DataFrame] = []
+    edges, remaining = stage_counted(_distinct_edges(edges))
+    while remaining:
+        leaders = stage(_leaders(edges, seed=len(passes) // 2))
+        passes.append(leaders)
+        contracted = (
+            edges.join(leaders.toDF("a", "leader_a"), "a")
+            .join(leaders.toDF("b", "leader_b"), "b")
+            .selectExpr("leader_a AS a", "leader_b AS b")
+        )
+        edges, remaining = stage_counted(_distinct_edges(contracted))
+    if not passes:
+        return edges.toDF("node", "component")
+    members = passes.pop().toDF("node", "component")
+    for leaders in reversed(passes):
+        members = with_component(leaders, "leader", members, "label").selectExpr("node", "label AS component")
+    members = stage(members.toDF("node", "label"))
+    names = stage(members.groupBy("label").agg(F.min("node").alias("component")))
+    return members.join(names, "label").select("node", "component")
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
@@ -35,11 +48,12 @@ def with_component(rows: DataFrame, node: str, components: DataFrame, name: str)
     )
 
 
-def _components(edges: DataFrame, one_task_edges: int, seed: int) -> DataFrame:
-    edges = stage(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    if edges.count() <= one_task_edges:
-        return stage(_label_small_graph(edges))
-    leaders = stage(
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    return (
         edges.selectExpr(
             "explode(array(a, b)) AS node",
             f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader",
@@ -47,31 +61,3 @@ def _components(edges: DataFrame, one_task_edges: int, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
     )
-    contracted = (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
-        .selectExpr("leader_a AS a", "leader_b AS b")
-    )
-    groups = _components(contracted, one_task_edges, seed + 1)
-    members = stage(with_component(leaders, "leader", groups, "label").drop("leader"))
-    names = stage(members.groupBy("label").agg(F.min("node").alias("component")))
-    return members.join(names, "label").select("node", "component")
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def label(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.Table.from_batches(batches).columns
-        nodes = pc.unique(pa.chunked_array(ends[0].chunks + ends[1].chunks)).sort()
-        a, b = (pc.index_in(end, nodes).to_numpy() for end in ends)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch([nodes, nodes.take(root)], ["node", "component"])
-
-    node_type = edges.dtypes[0][1]
-    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")

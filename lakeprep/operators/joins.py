@@ -1,4 +1,4 @@
-"""Joins of rows with a summary of their own groups."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -20,3 +20,17 @@ def join_summary(
     renamed = {key: f"summary_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(summary.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with a ``lookup`` of one row per key, dealing each key's rows over all tasks.
+
+    The salt is a hash of the columns ``spread_by``, so a task that is run again deals its rows
+    alike. A lookup row is copied only for the salts that its key has. ``rows`` is read twice.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")

@@ -11,7 +11,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lakeprep.session import is_local
 from lakeprep.sinks.tables import write_table
@@ -53,6 +54,13 @@ def stage(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_folder(frame.sparkSession, "stage"))
 
 
+def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`stage`, with the number of rows, which are counted while they are written."""
+    written = Observation()
+    staged = stage(frame.observe(written, F.count("*").alias("rows")))
+    return staged, written.get["rows"]
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` while several outputs are written from it. Lost blocks are recomputed."""

@@ -28,14 +28,13 @@ def least_linked(nodes, edges):
     return [(node, min(group)) for node, group in groups.items()]
 
 
-@pytest.mark.parametrize("one_task_edges", [10, 10_000])
-def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, one_task_edges):
+def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     rng = random.Random(1)
     chain = [(n, n + 1) for n in range(150)]
     star = [(500, n) for n in range(501, 650)]
     scattered = [rng.sample(range(1000, 1200), 2) for _ in range(120)]
     edges = [(f"é{a}", f"é{b}") for a, b in chain + star + scattered + chain[:5]]
-    found = connected_components(small_frame(spark, edges, "a string, b string"), one_task_edges)
+    found = connected_components(small_frame(spark, edges, "a string, b string"))
     assert_same_rows(found, least_linked({node for edge in edges for node in edge}, edges))
 
 
