@@ -34,14 +34,14 @@ def text_parts(batches: Iterator[pa.RecordBatch], max_rows: int = PART_ROWS) ->
             yield batch[part]
 
 
-def valid_text(column: str = "text") -> Column:
+def valid_text(column: Column | str = "text") -> Column:
     """A column as ``text`` that Python can decode: bytes that are no UTF-8 become U+FFFD."""
     return F.make_valid_utf8(column).alias("text")
 
 
 def text_function(
     prepare: Callable[[], Callable[[pa.Array], pa.Array]], data_type: str, max_rows: int = PART_ROWS
-) -> Callable[[str], Column]:
+) -> Callable[[Column], Column]:
     """A column function of a text column. Each task calls ``prepare`` once, and its result on every part.
 
     Only the text travels to Python. The function is declared non-deterministic merely so that a

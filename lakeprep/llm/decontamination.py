@@ -8,23 +8,22 @@ of it in some block, so looking up each block finds all of them (Norouzi, Punjan
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.llm.columns import add_fields, add_findings, document_key, elements, indexes, let, record, total, words_of
-from lakeprep.llm.sliding_simhash import window_fingerprints
+from lakeprep.llm.sliding_simhash import BLOCK_BITS, BLOCKS, MAX_SIZES, MAX_WINDOW_WORDS, window_blocks
 from lakeprep.operators.joins import join_summary
 from lakeprep.sources.literals import small_frame
 from lakeprep.workspace import stage
 
 # Runs of letters and digits. Kana and Han are written without spaces, so each of those is a word.
-_WORD = r"[\p{L}\p{M}\p{N}&&[^぀-鿿]]+|[぀-鿿]"
-_BLOCKS = 4
-_BLOCK_BITS = 16
+_WORD = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
 # Long texts are searched in overlapping tiles of so many words, which bounds the size of a row.
 _TILE_WORDS = 4096
 _MATCH_FIELDS = "similarity: double, first_word: int"
@@ -36,7 +35,8 @@ class Search:
 
     Items of nearly the same length share a window size: a window holds at least
     ``min_window_share`` of an item's words, and all such windows of the item are indexed. At 1,
-    every length has its own size; the search takes time in proportion to the number of sizes.
+    every length has its own size, and every seven sizes cost a pass over the documents. An item
+    that is longer still than 60 words is searched by all its windows of 60.
 
     A document's window within ``radius`` bits of one of these marks a passage as long as the
     item. That matches if it has ``min_similarity`` of the weight of the item's distinct shingles
@@ -51,7 +51,7 @@ class Search:
     min_similarity: float = 0.8
     radius: int = 7
     min_window_share: float = 0.8
-    broadcast_rows: int = 4_000_000
+    broadcast_rows: int = 2_000_000
 
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -67,10 +67,9 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, search: Search
     if not sizes:
         return add_fields(documents, _verdict(F.array().cast(match_type)))
     tiles = _tiles(documents, overlap=max(sizes))
-    window_sizes = sorted(set(sizes.values()))
     found = [
-        stage(_verified(_candidates(tiles, lot, window_sizes, search.radius), lot, search))
-        for lot in _broadcast_lots(items, search)
+        stage(_verified(_candidates(tiles, lot, lot_sizes, search.radius), lot, search))
+        for lot, lot_sizes in _passes(items, sizes.values(), search)
     ]
     findings = (
         reduce(DataFrame.union, found)
@@ -91,7 +90,7 @@ def window_sizes_for(lengths: Iterable[int], min_share: float) -> dict[int, int]
     sizes, size = {}, 0
     for length in sorted(lengths):
         if size < min_share * length:
-            size = length
+            size = min(length, MAX_WINDOW_WORDS)
         sizes[length] = size
     return sizes
 
@@ -132,13 +131,17 @@ def _sized_items(benchmark: DataFrame, search: Search) -> tuple[DataFrame, dict[
 
 
 def _bit_flips(radius: int) -> list[int]:
-    return [flips for flips in range(1 << _BLOCK_BITS) if flips.bit_count() <= radius // _BLOCKS]
+    return [flips for flips in range(1 << BLOCK_BITS) if flips.bit_count() <= radius // BLOCKS]
 
 
-def _broadcast_lots(items: DataFrame, search: Search) -> list[DataFrame]:
-    entries = F.expr("length - window_size + 1").cast("bigint") * _BLOCKS * len(_bit_flips(search.radius))
-    n_lots = math.ceil(items.agg(F.sum(entries + F.col("length"))).first()[0] / search.broadcast_rows)
-    return [items.where(F.pmod("item", F.lit(n_lots)) == lot) for lot in range(n_lots)]
+def _passes(items: DataFrame, sizes: Iterable[int], search: Search) -> Iterator[tuple[DataFrame, Sequence[int]]]:
+    """The items in lots whose index is counted to be small enough to broadcast, each with its window sizes."""
+    entries = F.expr("length - window_size + 1L") * BLOCKS * len(_bit_flips(search.radius))
+    for own_sizes in batched(sorted(set(sizes)), MAX_SIZES):
+        own_items = items.where(F.col("window_size").isin(*own_sizes))
+        n_lots = math.ceil(own_items.agg(F.sum(entries + F.col("length"))).first()[0] / search.broadcast_rows)
+        for lot in range(n_lots):
+            yield own_items.where(F.pmod("item", F.lit(n_lots)) == lot), own_sizes
 
 
 def _tiles(documents: DataFrame, overlap: int) -> DataFrame:
@@ -156,31 +159,21 @@ def _tiles(documents: DataFrame, overlap: int) -> DataFrame:
     return keyed.select("document", F.inline(let(_hashed_words(F.col("text")), cut)))
 
 
-def _block_keys() -> Column:
-    """For each block of a window's fingerprint: the window's size, the block's number and its bits."""
-    keys = (
-        f"shiftleft(size * {_BLOCKS}L + {block}, {_BLOCK_BITS})"
-        f" | (shiftright(fingerprint, {block * _BLOCK_BITS}) & {(1 << _BLOCK_BITS) - 1})"
-        for block in range(_BLOCKS)
-    )
-    return F.array(*map(F.expr, keys))
-
-
-def _candidates(tiles: DataFrame, items: DataFrame, sizes: list[int], radius: int) -> DataFrame:
+def _candidates(tiles: DataFrame, items: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
     """The passages with a window close to an item's. Nothing but these leaves the scan's task."""
     index = (
-        window_fingerprints(items.select("item", "words", "length", "window_size"), sizes)
-        .where("size = window_size")
-        .withColumn("block", F.explode(_block_keys()))
+        window_blocks(items.select("item", "words", "length", "window_size"), sizes)
+        .where("size = window_size AND start + window_size <= length")
         .withColumn("flips", F.explode(F.lit(_bit_flips(radius))))
-        .selectExpr("block ^ flips AS block", "fingerprint AS item_fingerprint", "item", "length", "start AS offset")
+        .selectExpr(
+            "block ^ flips AS block", "fingerprint AS wanted", "item", "length", "window_size", "start AS offset"
+        )
     )
     return (
-        window_fingerprints(tiles, sizes)
+        window_blocks(tiles, sizes)
         .where(f"start >= lead AND start < lead + {_TILE_WORDS}")
-        .withColumn("block", F.explode(_block_keys()))
         .join(F.broadcast(index), "block")
-        .where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
+        .where(f"bit_count(fingerprint ^ wanted) <= {radius} AND start + window_size <= size(words)")
         .selectExpr(
             "document",
             "item",

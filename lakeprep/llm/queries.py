@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.llm.decontamination import flag_contaminated
+from lakeprep.llm.language import fit_language_model, identify_languages
 from lakeprep.llm.line_dedup import remove_repeated_runs
 from lakeprep.llm.packing import pack_documents, write_packed
+from lakeprep.llm.pieces import encode_pieces
+from lakeprep.llm.quality_classifier import classify_quality, fit_quality_model
+from lakeprep.llm.quality_rules import apply_quality_rules
 from lakeprep.llm.simhash import near_duplicate_groups
+from lakeprep.llm.surrogates import replace_personal_data
+from lakeprep.llm.url_filter import ALLOW, BLOCK, judge_urls
 from lakeprep.workspace import scratch_folder
 
+URL_RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
+
+# Spark hides a setting with "secret" in its name when it lists the settings.
+SURROGATE_KEY_SETTING = "spark.lakeprep.surrogates.secret"
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name``: ``documents``, ``labels``, ``benchmark`` or ``pages``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thirds of the quality labels that may be learned from."""
+    return corpus_table(spark, data_dir, "labels").where(_fold(3) != 1)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all token ids into sequences of 2,048, write them, and return what was written."""
     return write_packed(pack_documents(corpus_table(spark, data_dir, "documents")), scratch_folder(spark, "packed"))
@@ -33,7 +49,51 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page: by the rules, else by language models of the URLs that they decide."""
+    return judge_urls(corpus_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with look-alikes in place of its personal data.
+
+    The key is the session's setting. The default is public, and only good for trial runs.
+    """
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "trial run")
+    return replace_personal_data(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), key.encode())
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it contains."""
     documents, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return flag_contaminated(documents, benchmark).select("doc_id", "contaminated", "similarity", "matches")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by its labelled neighbours, and whether its own label was held out."""
+    documents = corpus_table(spark, data_dir, "documents")
+    classified = classify_quality(documents, fit_quality_model(documents, training_labels(spark, data_dir)))
+    return classified.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, whether it is kept, and its text without the lines that fail a rule."""
+    judged = apply_quality_rules(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *judged.drop("text", *first).columns)
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return encode_pieces(corpus_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from four fifths of them, and whether it was held out."""
+    documents = corpus_table(spark, data_dir, "documents").withColumn("held_out", _fold(5) == 0)
+    identified = identify_languages(documents, fit_language_model(documents.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds

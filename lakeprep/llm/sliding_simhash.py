@@ -1,84 +1,77 @@
 """The SimHash of every window of a word sequence, in Spark SQL alone.
 
-A window's votes are the difference of two running counts, so its fingerprint costs the same
-whatever its size. The 63 counters are packed side by side into a few integers, and one addition
-moves all counters of an integer.
+Spark interprets lambdas, which is too slow for work per word and bit. So the votes are plain
+integer arithmetic, which it compiles: counters lie side by side in a few integers, one addition
+moves all counters of an integer, and a longer window goes on from the counts of a shorter one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from itertools import pairwise, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.columns import indexes, record
+BLOCKS = 4
+BLOCK_BITS = 16
 
-FINGERPRINT_BITS = 63
+# The JVM compiles only methods of a limited size. These bounds keep the generated code within it.
+MAX_WINDOW_WORDS = 60
+MAX_SIZES = 7
 
-# Appending to an array copies it, so running counts are built in short stretches.
-_STRETCH = 16
+# The lowest bit of each of 16 narrow counters of four bits, and of each of 8 wide ones of eight.
+_NARROW_ONES = 0x1111111111111111
+_WIDE_ONES = 0x0101010101010101
+_NARROW_LIMIT = 15
+_SIGN_BIT = -(1 << 63)
 
 
-def window_fingerprints(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """``rows`` once per window of its hashed ``words``, with ``start``, ``size`` and ``fingerprint``.
+def window_blocks(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """``rows`` once per block of every window of its hashed ``words``, for the ascending ``sizes``.
 
-    There is a window of each of the ``sizes`` at every index where it fits. A bit of its
-    fingerprint is set if over half of its words have it.
+    A window has a ``start``, a ``size`` and a ``fingerprint``: the bits that over half of its words
+    have. Those that reach beyond the last word are for the caller to drop. Two values of ``block``
+    are equal if windows of one size agree in the same quarter of their fingerprints.
     """
-    counters = _PackedCounters(max(sizes))
+    stretches = [
+        range(first, min(first + _NARROW_LIMIT, size))
+        for shorter, size in pairwise([0, *sizes])
+        for first in range(shorter, size, _NARROW_LIMIT)
+    ]
+    counts = {f"counts_{run.start}_{bit}": F.expr(_wide_counts(run, bit)) for run in stretches for bit in range(8)}
+    fingerprints = [F.expr(_majority([run for run in stretches if run.stop <= size], size)) for size in sizes]
+    blocks = [
+        F.shiftright(fingerprint, quarter * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1) + (number << BLOCK_BITS)
+        for number, (fingerprint, quarter) in enumerate(product(fingerprints, range(BLOCKS)))
+    ]
+    size_no = F.expr(f"int(block div {BLOCKS << BLOCK_BITS})")
+    # Were it nullable, a later join would fetch it for every block just to test it for null.
+    own_fingerprint = F.coalesce(F.col("fingerprints")[size_no], F.lit(0))
     return (
-        rows.withColumn("counts", counters.running(F.col("words")))
-        .select("*", F.posexplode_outer("counts").alias("start", "before"))
-        .withColumn("size", F.explode(F.lit(list(sizes))))
-        .where("start + size <= size(words)")
-        .withColumn("after", F.expr("counts[start + size]"))
-        .withColumn("fingerprint", counters.majority(F.col("before"), F.col("after"), F.col("size")))
-        .drop("counts", "before", "after")
+        rows.withColumn("start", F.expr(f"explode(sequence(0, greatest(size(words) - {sizes[0]}, 0)))"))
+        .withColumns(counts)
+        .withColumns({"fingerprints": F.array(*fingerprints), "blocks": F.array(*blocks)})
+        .withColumn("block", F.explode_outer("blocks"))
+        .withColumns({"size": F.lit(list(sizes))[size_no], "fingerprint": own_fingerprint})
+        .drop(*counts, "fingerprints", "blocks")
     )
 
 
-class _PackedCounters:
-    """Counters of ``width`` bits; integer ``i`` counts the hash bits ``i``, ``i + width`` and so on.
+def _wide_counts(stretch: range, bit: int) -> str:
+    """In each byte, how many words of the stretch have the given ``bit`` of that byte.
 
-    Counters may run over into each other. The difference over a window is right all the same,
-    since its counts fit. Sums are taken modulo 2^63 with the sign bit set, and cannot overflow.
+    The sum runs with its sign bit flipped, so that the top counter cannot overflow it.
     """
-
-    def __init__(self, largest_count: int) -> None:
-        self._width = next(width for width in (7, 9, 21, FINGERPRINT_BITS) if largest_count < 1 << width)
-        self._ones = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, self._width))
-        self._fields = [f"from_bit_{bit}" for bit in range(self._width)]
-
-    def running(self, words: Column) -> Column:
-        """The counts before each word, and after the last."""
-
-        def add_word(latest_first: Column, word: Column) -> Column:
-            sums = {
-                field: _wrapped(latest_first[0][field] + F.shiftrightunsigned(word, bit).bitwiseAND(self._ones))
-                for bit, field in enumerate(self._fields)
-            }
-            return F.concat(F.array(record(**sums)), latest_first)
-
-        def add_stretch(stretches: Column, start: Column) -> Column:
-            stop = F.least(start + _STRETCH, F.size(words))
-            stretch = F.transform(F.sequence(start, stop - 1), lambda index: words[index])
-            counted = F.aggregate(stretch, F.array(stretches[0][0]), add_word)
-            return F.concat(F.array(F.slice(counted, 1, stop - start)), stretches)
-
-        zero = record(**{field: _wrapped(F.lit(0)) for field in self._fields})
-        return F.reverse(F.flatten(F.aggregate(indexes(F.size(words), _STRETCH), F.array(F.array(zero)), add_stretch)))
-
-    def majority(self, before: Column, after: Column, size: Column) -> Column:
-        """The bits that were counted over ``size / 2`` times: a bias carries those into a counter's top bit."""
-        top = self._width - 1
-        bias = (F.lit((1 << top) - 1) - F.shiftright(size, 1)).cast("bigint") * self._ones
-        flags = (
-            (_wrapped(after[field] - before[field]) + bias).bitwiseAND(self._ones << top) for field in self._fields
-        )
-        return reduce(lambda a, b: a.bitwiseOR(b), (F.shiftright(flag, top - bit) for bit, flag in enumerate(flags)))
+    first, *rest = (
+        f"(shiftright(coalesce(get(words, start + {offset}), 0), {bit % 4}) & {_NARROW_ONES})" for offset in stretch
+    )
+    narrow = " + ".join([f"({first} ^ {_SIGN_BIT})", *rest])
+    return f"shiftright(({narrow}) ^ {_SIGN_BIT}, {bit // 4 * 4}) & {_NARROW_LIMIT * _WIDE_ONES}"
 
 
-def _wrapped(value: Column) -> Column:
-    return value.bitwiseOR(-(1 << 63))
+def _majority(stretches: Sequence[range], size: int) -> str:
+    """The bits that were counted over ``size / 2`` times: a bias takes exactly those counters to 64."""
+    bias = (63 - size // 2) * _WIDE_ONES
+    totals = (" + ".join(f"counts_{run.start}_{bit}" for run in stretches) for bit in range(8))
+    return " | ".join(f"((({total} + {bias}) >> 6 & {_WIDE_ONES}) << {bit})" for bit, total in enumerate(totals))
