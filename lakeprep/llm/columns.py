@@ -75,9 +75,10 @@ def add_findings(documents: DataFrame, findings: DataFrame, result: Callable[[Co
     """``documents`` with the fields of ``result(finding)`` as columns.
 
     ``findings`` has at most one row per ``document`` key. The finding of other documents is null.
+    Findings grow with the corpus, so they are never broadcast; a hash join spares sorting the texts.
     """
     key = unused_name(documents)
     keyed = documents.withColumn(key, document_key())
     finding = unused_name(keyed)
     lookup = findings.select(F.col("document").alias(key), F.struct(*findings.drop("document").columns).alias(finding))
-    return add_fields(keyed.join(lookup, key, "left"), result(F.col(finding))).drop(key, finding)
+    return add_fields(keyed.join(lookup.hint("shuffle_hash"), key, "left"), result(F.col(finding))).drop(key, finding)
