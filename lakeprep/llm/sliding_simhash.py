@@ -13,6 +13,8 @@ from itertools import pairwise, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeprep.session import scoped_settings
+
 BLOCKS = 4
 BLOCK_BITS = 16
 
@@ -48,14 +50,16 @@ def window_blocks(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     size_no = F.expr(f"int(block div {BLOCKS << BLOCK_BITS})")
     # Were it nullable, a later join would fetch it for every block just to test it for null.
     own_fingerprint = F.coalesce(F.col("fingerprints")[size_no], F.lit(0))
-    return (
-        rows.withColumn("start", F.expr(f"explode(sequence(0, greatest(size(words) - {sizes[0]}, 0)))"))
-        .withColumns(counts)
-        .withColumns({"fingerprints": F.array(*fingerprints), "blocks": F.array(*blocks)})
-        .withColumn("block", F.explode_outer("blocks"))
-        .withColumns({"size": F.lit(list(sizes))[size_no], "fingerprint": own_fingerprint})
-        .drop(*counts, "fingerprints", "blocks")
-    )
+    # No sum can overflow, and ANSI mode's check of each would cost more than all the rest.
+    with scoped_settings(rows.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        return (
+            rows.withColumn("start", F.expr(f"explode(sequence(0, greatest(size(words) - {sizes[0]}, 0)))"))
+            .withColumns(counts)
+            .withColumns({"fingerprints": F.array(*fingerprints), "blocks": F.array(*blocks)})
+            .withColumn("block", F.explode_outer("blocks"))
+            .withColumns({"size": F.lit(list(sizes))[size_no], "fingerprint": own_fingerprint})
+            .drop(*counts, "fingerprints", "blocks")
+        )
 
 
 def _wide_counts(stretch: range, bit: int) -> str:
