@@ -45,7 +45,8 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: in
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")
-    threshold = _Threshold(min_lines, min_chars)
+    # Even where every line counts, a window must span two to take in the blank lines between them.
+    threshold = _Threshold(min_lines, min_chars) if min_lines > 1 else _Threshold(lines=2, chars=1)
     fingerprints = stage(
         documents.select(
             document_key().alias("document"),
