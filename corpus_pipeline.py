@@ -16,7 +16,8 @@ from lakeprep.llm.pieces import encode_pieces
 from lakeprep.llm.quality_classifier import classify_quality, fit_quality_model
 from lakeprep.llm.queries import corpus_table, training_labels
 from lakeprep.llm.simhash import drop_near_duplicates
-from lakeprep.workspace import stage
+from lakeprep.sinks.tables import write_table
+from lakeprep.workspace import own_scratch, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +67,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again for the next."""
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        result_folder = scratch_folder(spark, name)
+        with own_scratch(spark):
+            docs = write_table(apply(spark, docs, sf_dir), result_folder)
     return docs
 
 
