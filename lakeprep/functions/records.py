@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from lakeprep.functions.schema import struct_of
 from lakeprep.functions.sql import identifier, literal
-from lakeprep.session import prepared
 
 # A text is parsed as the first element of a list that ends with this marker. The marker comes out
 # in the second element only if the text held exactly one value.
@@ -120,7 +119,6 @@ def _read_variant(texts: DataFrame, text: str, value: str, name: str) -> DataFra
 
 
 def _with_parse_result(parsed: DataFrame, is_valid: str, value: str, name: str) -> DataFrame:
-    prepared(parsed.sparkSession)
     # Filters are not pushed through a generator, so they cannot cause a second parse.
     return parsed.selectExpr("* EXCEPT (_parsed)", f"explode(array(IF({is_valid}, {value}, NULL))) AS {name}")
 

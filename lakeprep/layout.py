@@ -18,6 +18,7 @@ DELIVERED_FILE = KeyPattern(
 )
 EXTRACT_NAME = KeyPattern("<keeper>_<datenum>.csv")
 EXTRACT = KeyPattern("raw/<datenum>/rni/rni_user/<keeper>_<datenum>.csv")
+KEEPERLESS_EXTRACT = KeyPattern("raw/<datenum>/rni/rni_user_without_keeper/<datenum>.csv")
 
 # The vendor's store: one folder per sync, and its manifest, which is written last.
 MANIFEST = KeyPattern("manifests/<sync_id>.json")
@@ -55,6 +56,13 @@ def sync_table_rows(rows: DataFrame, table: str) -> DataFrame:
     return KeyPattern(f"<sync_id>/{table}/<rest...>").select(rows).drop("rest")
 
 
+def in_extracts(rows: DataFrame) -> DataFrame:
+    """The rows of published extracts, with ``datenum``. An extract is a file or a folder of part files."""
+    pattern = r"r'\Araw/([^/]+)/rni/rni_user/[^/]+\.csv(/part-[^/]+\.csv)?\z'"
+    published = rows.where(f"object_key RLIKE {pattern}")
+    return published.selectExpr("*", f"regexp_extract(object_key, {pattern}) AS datenum")
+
+
 def in_raw_folders(rows: DataFrame) -> DataFrame:
     """The rows under one of the raw folders, with its name as ``raw_folder``."""
     inside = " OR ".join(f"startswith(object_key, '{folder}')" for folder in RAW_FOLDERS)

@@ -9,23 +9,31 @@ from __future__ import annotations
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from datetime import UTC, datetime
+from functools import partial
+from itertools import batched
 from urllib.parse import quote, unquote
 
 from pyarrow import fs
 from pyspark import cloudpickle
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
+PARALLEL_REQUESTS = 16
 
-# In escaped paths this stands for nothing. It names a folder whose name is empty, and ends every
-# file's name, so that a file and a folder can have the same key and Hadoop decompresses none.
+# In a path this stands for nothing. It names a folder whose name is empty; a name made of it alone
+# gets one more. In escaped paths it also ends every file's name, so that a file and a folder can
+# have the same key and none is taken to be compressed.
 PADDING = "@"
+PADDED_NAME = f"(?<![^/]){PADDING}(?={PADDING}*(?![^/]))"
 
 _HIDDEN_FROM_HADOOP = re.compile(r"^[_.]")
+# What writers leave beside their output: files in the making, and Hadoop's checksums.
+_BYPRODUCT = re.compile(r"\.unfinished-|\..*\.crc$")
 _UPLOADS_ATOMICALLY = ("s3", "gcs", "abfs")
-_PARALLEL_REQUESTS = 16
+_CODECS = {"bz2": "bz2", "deflate": "gzip", "gz": "gzip", "gzip": "gzip", "lz4": "lz4", "zst": "zstd", "zstd": "zstd"}
 
 
 def _escape(segment: str) -> str:
@@ -42,6 +50,7 @@ class Folder:
     def __init__(self, uri: str, escaped: bool = False) -> None:
         self.uri = uri
         self.escaped = escaped
+        self.compressed_names = "(?!)" if escaped else rf"\.({'|'.join(_CODECS)})$"
         scheme, _, address = uri.partition(":")
         if scheme == "file":
             self.filesystem, self.base = fs.LocalFileSystem(), "/" + address.lstrip("/")
@@ -57,7 +66,7 @@ class Folder:
             return "/".join(map(_escape, segments))
         if ".." in segments:
             raise OSError(f"key leads out of its folder: {key}")
-        return "/".join(filter(None, segments))
+        return "/".join(name if name.strip(PADDING) else PADDING + name for name in segments)
 
     def folder_uri(self, folder: str) -> str:
         """The URI of a folder key, for Spark's readers and the catalog."""
@@ -65,38 +74,58 @@ class Folder:
 
     def key_of(self, relative_path: str) -> str:
         """The key that is stored at a path below the folder."""
-        return unquote(relative_path.replace(PADDING, "")) if self.escaped else relative_path
+        return unquote(relative_path.replace(PADDING, "")) if self.escaped else re.sub(PADDED_NAME, "", relative_path)
+
+    def overlapped(self, request: Callable, arguments: Iterable) -> Iterator:
+        """``request`` of each argument in order. A remote store is asked for several at a time."""
+        if self.filesystem.type_name == "local":
+            yield from map(request, arguments)
+            return
+        with ThreadPoolExecutor(PARALLEL_REQUESTS) as pool:
+            for lot in batched(arguments, PARALLEL_REQUESTS):
+                yield from pool.map(request, lot)
 
     def existing(self, folders: Sequence[str]) -> list[str]:
-        """Those of the folder keys that exist. Each costs a request, so many are asked at once."""
-        paths = [self.base + self._folder_suffix(folder) for folder in folders]
-        with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
-            found = zip(folders, pool.map(self.filesystem.get_file_info, paths))
-            return [folder for folder, info in found if info.type == fs.FileType.Directory]
+        """Those of the folder keys that exist."""
+        found = zip(folders, self.overlapped(self._folder_info, folders))
+        return [folder for folder, info in found if info.type == fs.FileType.Directory]
+
+    def folder_time(self, folder: str) -> datetime | None:
+        """When a folder itself last changed, in UTC; None if it is missing or the file system does not tell."""
+        changed = self._folder_info(folder).mtime
+        return changed and changed.astimezone(UTC)
 
     def has_file(self, key: str) -> bool:
         """Whether there is a file at ``key``."""
         return self.filesystem.get_file_info(self._path(key)).is_file
 
-    def entries(self, folder: str, recursive: bool = False) -> Iterator[tuple[str, fs.FileInfo]]:
-        """Key and details of everything in a folder. Keys of subfolders end in a slash."""
-        path = self.base + self._folder_suffix(folder)
-        selector = fs.FileSelector(path, allow_not_found=True, recursive=recursive)
-        for info in self.filesystem.get_file_info(selector):
-            if not info.base_name.startswith(".unfinished-"):
-                key = self.key_of(info.path[len(self.base) + 1 :])
-                yield (key if info.is_file else f"{key}/"), info
+    def entries(self, folder: str) -> list[tuple[str, fs.FileInfo]]:
+        """Key and details of everything directly in a folder. Keys of subfolders end in a slash."""
+        selector = fs.FileSelector(self.base + self._folder_suffix(folder), allow_not_found=True)
+        return [
+            (self.key_of(info.path[len(self.base) + 1 :]) + ("" if info.is_file else "/"), info)
+            for info in self.filesystem.get_file_info(selector)
+            if not _BYPRODUCT.match(info.base_name)
+        ]
 
     def subfolders(self, folder: str) -> list[str]:
         """The keys of the folders one level below ``folder``."""
         return sorted(key for key, info in self.entries(folder) if not info.is_file)
 
-    def read(self, key: str) -> Iterator[bytes]:
-        """The content of a file, in chunks of bounded size."""
+    def read(self, key: str, offset: int = 0) -> Iterator[bytes]:
+        """The content of a file from ``offset`` on, in chunks of bounded size."""
         with self.filesystem.open_input_file(self._path(key)) as source:
             size = source.size()
-            for start in range(0, size, CHUNK_BYTES):
-                yield source.read(min(CHUNK_BYTES, size - start))
+            for start in range(offset, size, CHUNK_BYTES):
+                yield source.read_at(min(CHUNK_BYTES, size - start), start)
+
+    def read_text(self, key: str, offset: int = 0) -> Iterator[bytes]:
+        """Like :meth:`read`, but a file whose name tells a compression is unpacked, always from its start."""
+        if packed := re.search(self.compressed_names, key):
+            with self.filesystem.open_input_stream(self._path(key), _CODECS[packed[1]]) as source:
+                yield from iter(partial(source.read, CHUNK_BYTES), b"")
+        else:
+            yield from self.read(key, offset)
 
     def write(self, key: str, chunks: Iterable[bytes]) -> None:
         """Create or replace a file. Readers see the old content or the new, never a part."""
@@ -134,6 +163,9 @@ class Folder:
     def _path(self, key: str) -> str:
         return f"{self.base}/{self.relative_path(key)}{PADDING if self.escaped else ''}"
 
+    def _folder_info(self, folder: str) -> fs.FileInfo:
+        return self.filesystem.get_file_info(self.base + self._folder_suffix(folder))
+
     def _folder_suffix(self, folder: str) -> str:
         return "/" + self.relative_path(folder.removesuffix("/")) if folder else ""
 

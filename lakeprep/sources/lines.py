@@ -1,82 +1,126 @@
-"""The lines of text files of any size, with their numbers."""
+"""The lines of text files, the same for a file of any size and name.
+
+Spark's own readers pass over names that start with ``_`` or ``.`` and cannot number lines. So tasks
+read the files of a listing themselves: many small ones each, or one stretch of a large one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import codecs
+import re
+import sys
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import chain, count
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
-from lakeprep.functions.text import split_lines
-from lakeprep.session import set_missing, task_count
-from lakeprep.sources.paths import batched_listing, without_wildcards
-from lakeprep.workspace import stage
+from lakeprep.functions.sql import literal
+from lakeprep.session import task_count
+from lakeprep.sources.files import Folder
 
-SMALL_FILE_BYTES = 4 << 20
+SPLIT_BYTES = 64 << 20
 
-_IS_COMPRESSED = r"_metadata.file_name RLIKE r'\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?)\z'"
-# A split is the part of a file that one task reads from start to end.
-_SPLIT = "concat(_metadata.file_block_start, ' ', _metadata.file_path) AS split"
+_BATCH_BYTES = 4 << 20
+_QUOTED_TEXT = rb'(?:[^"]++|"")*+'
+_WHOLE_FIELDS = rb'(?:(?:"%s"|[^,"]*+),)*+' % _QUOTED_TEXT
+_ENDS_INSIDE_QUOTES = re.compile(rb'%s"%s' % (_WHOLE_FIELDS, _QUOTED_TEXT))
+_CSV_ROW = re.compile(rb'%s(?:"%s"\r?|[^,"]*+)' % (_WHOLE_FIELDS, _QUOTED_TEXT))
 
 
-def read_text(spark: SparkSession, folders: Sequence[str], object_key: Column, numbered: bool) -> DataFrame:
-    """``object_key``, ``line_no`` if ``numbered``, and ``body`` of every line below the folder URIs.
+def read_lines(files: Folder, listing: DataFrame, numbered: bool = False, csv: bool = False) -> DataFrame:
+    """``object_key``, ``line_no`` if ``numbered``, and ``body`` of every line of the listed files.
 
-    Spark's text reader takes about a millisecond to set up for each file. So small files are read
-    whole and split by an expression, and only large or compressed ones go through that reader.
+    A line feed ends a line, and a byte order mark is no part of the first. With ``csv``, a line
+    feed inside a quoted field ends nothing; such files, like compressed ones, cannot be split.
     """
-    paths = [without_wildcards(folder) for folder in folders]
-    is_small = F.expr(f"_metadata.file_size <= {SMALL_FILE_BYTES} AND NOT {_IS_COMPRESSED}")
-    with batched_listing(spark):
-        files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    lines = (
-        files.where(is_small)
-        .select(object_key, F.expr("CAST(content AS STRING) AS text"))
-        .selectExpr("object_key", f"posexplode({split_lines('text')}) AS (place, body)")
-        .selectExpr("object_key", *(["place + 1L AS line_no"] if numbered else []), "body")
-    )
-    if files.where(~is_small).isEmpty():
-        return lines
-    with batched_listing(spark):
-        large = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    return lines.union(_with_line_numbers(large, object_key) if numbered else large.select(object_key, "value"))
+    split_bytes = SPLIT_BYTES
 
+    def opened(split: dict) -> tuple[dict, Iterator[bytes]]:
+        lines = _lines_between(files, split["object_key"], split["start"], split["stop"])
+        first = next(lines, None)
+        return split, iter(()) if first is None else chain([first], lines)
 
-def _with_line_numbers(text: DataFrame, object_key: Column) -> DataFrame:
-    """Number lines within their split as they stream by, and add the lines of the earlier splits.
+    def count_lines(batches):
+        for batch in batches:
+            counts = [sum(1 for _ in opened(split)[1]) if split["stop"] else 0 for split in batch.to_pylist()]
+            yield batch.append_column("n_lines", pa.array(counts, pa.int64()))
 
-    Those are counted in a pass of their own, so the text is neither sorted nor gathered by file.
-    """
+    def read(batches):
+        rows, size = [], 0
+        for split, lines in files.overlapped(opened, (split for batch in batches for split in batch.to_pylist())):
+            for line_no, line in zip(count(split.get("earlier", 0) + 1), _csv_rows(lines) if csv else lines):
+                rows.append((split["object_key"], line_no, line))
+                size += len(line) + len(split["object_key"])
+                if size >= _BATCH_BYTES:
+                    yield _line_batch(rows)
+                    rows, size = [], 0
+        if rows:
+            yield _line_batch(rows)
 
-    def number(batches):
-        open_split, counted = None, 0
-        for batch in filter(len, batches):
-            splits = pc.run_end_encode(batch["split"])
-            ends = splits.run_ends.to_numpy().astype(np.int64)
-            lengths = np.diff(ends, prepend=0)
-            starts = ends - lengths
-            if splits.values[0] == open_split:
-                starts[0] = -counted
-            places = np.arange(1, len(batch) + 1) - np.repeat(starts, lengths)
-            open_split, counted = splits.values[-1], places[-1]
-            yield batch.append_column("place", pa.array(places))
-
-    # Both passes must split the files alike, even if executors come or go in between.
-    set_missing(text.sparkSession, {"spark.sql.files.minPartitionNum": str(task_count(text.sparkSession))})
-    so_far = "sum(count) OVER (PARTITION BY object_key ORDER BY file_block_start)"
-    offsets = stage(
-        text.select(F.expr(_SPLIT), object_key, "_metadata.file_block_start")
-        .groupBy("split", "object_key", "file_block_start")
-        .count()
-        .selectExpr("split", "object_key", f"{so_far} - count AS earlier")
-    )
-    changed = "raise_error('The size of file splits changed while lines were being numbered')"
-    return (
-        text.selectExpr(_SPLIT, "value")
-        .mapInArrow(number, "split string, value string, place bigint")
-        .join(offsets, "split", "left")
-        .selectExpr(f"coalesce(object_key, {changed}) AS object_key", "earlier + place AS line_no", "value")
+    is_whole = f"{csv} OR object_key RLIKE {literal(files.compressed_names)}"
+    tasks = task_count(listing.sparkSession)
+    splits = (
+        listing.selectExpr("object_key", f"IF({is_whole}, 0, greatest(size_bytes - 1, 0)) AS last")
+        .selectExpr("*", f"explode(sequence(0L, last, {split_bytes})) AS start")
+        .selectExpr("object_key", "start", f"IF(start + {split_bytes} <= last, start + {split_bytes}, NULL) AS stop")
+        .repartition(tasks, "object_key", "start")
     )
+    if numbered:
+        # Only the stretches that another one follows are read for their count, so most files are read once.
+        splits = (
+            splits.mapInArrow(count_lines, "object_key string, start bigint, stop bigint, n_lines bigint")
+            .selectExpr("*", "sum(n_lines) OVER (PARTITION BY object_key ORDER BY start) - n_lines AS earlier")
+            .repartition(tasks, "object_key", "start")
+        )
+    lines = splits.mapInArrow(read, "object_key string, line_no bigint, body binary")
+    return lines.selectExpr("object_key", *["line_no"] * numbered, "CAST(body AS STRING) AS body")
+
+
+def _line_batch(rows: list[tuple[str, int, bytes]]) -> pa.RecordBatch:
+    return pa.record_batch(list(map(list, zip(*rows))), ["object_key", "line_no", "body"])
+
+
+def _lines_between(files: Folder, key: str, start: int, stop: int | None) -> Iterator[bytes]:
+    """The lines that begin at the byte ``start`` or later, and before ``stop`` if there is one."""
+    position = max(start - 1, 0)
+    for line in _with_line_feeds(files.read_text(key, position)):
+        if stop is not None and position >= stop:
+            return
+        if position >= start and (content := line if position else line.removeprefix(codecs.BOM_UTF8)):
+            yield content.removesuffix(b"\n")
+        position += len(line)
+
+
+def _with_line_feeds(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    unfinished = b""
+    for chunk in chunks:
+        *lines, unfinished = (unfinished + chunk).split(b"\n")
+        yield from (line + b"\n" for line in lines)
+    if unfinished:
+        yield unfinished
+
+
+def _csv_rows(lines: Iterator[bytes]) -> Iterator[bytes]:
+    """Join the lines that make a well-formed row together. A quote that is left open spoils only its own line."""
+    put_back: deque[bytes] = deque()
+
+    def next_line() -> bytes | None:
+        return put_back.popleft() if put_back else next(lines, None)
+
+    for line in iter(next_line, None):
+        taken, last = [line], line
+        while _ENDS_INSIDE_QUOTES.fullmatch(last) and (following := next_line()) is not None:
+            taken.append(following)
+            last = b'"' + following
+        if len(taken) == 1 or _CSV_ROW.fullmatch(last):
+            yield b"\n".join(taken)
+        else:
+            put_back.extendleft(reversed(taken[1:]))
+            yield line
+
+
+# Tasks carry this module with them, so executors need pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

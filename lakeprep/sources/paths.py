@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
 from lakeprep.session import scoped_settings, task_count
 
+_ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that Spark would resolve it to."""
@@ -22,6 +25,12 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def partition_folder(columns: Sequence[str], values: Sequence[str | None]) -> str:
+    """The folder that Spark's writers make for a partition."""
+    names = (_ESCAPED_IN_PARTITIONS.sub(lambda found: f"%{ord(found[0]):02X}", value or "") for value in values)
+    return "".join(f"{column}={name or '__HIVE_DEFAULT_PARTITION__'}/" for column, name in zip(columns, names))
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block a reader lists many folders per task, not one per task."""
     parallelism = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

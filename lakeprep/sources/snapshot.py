@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +17,6 @@ from lakeprep.layout import DONE_MARK, IS_OUTSIDE_MANIFESTS
 from lakeprep.profiles.schema import ARCHIVE_SCHEMA
 from lakeprep.session import prepared, task_count
 from lakeprep.sinks.tables import write_table
-from lakeprep.sources.files import Folder
-from lakeprep.sources.paths import qualified
 from lakeprep.sources.store import ObjectStore
 from lakeprep.workspace import scratch_folder
 
@@ -39,13 +36,12 @@ TABLE_SCHEMAS = {
     ),
     "lake_objects": LISTING_SCHEMA,
     "lake_lines": LINES_SCHEMA,
+    "extract_lines": LINES_SCHEMA,
     "catalog_tables": TABLES_SCHEMA,
     "catalog_partitions": f"{PARTITIONS_SCHEMA}, create_time timestamp_ntz",
     "movies": "movie_title string, year string, rating double",
 }
 
-_ROWS_WORTH_A_TASK = 2000
-
 
 class Snapshot:
     """The tables ``<name>.parquet`` in ``folder``."""
@@ -62,19 +58,6 @@ class Snapshot:
         """A table, read with its declared schema."""
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
 
-    def texts(self, name: str) -> DataFrame:
-        """A table whose JSON is about to be parsed, which costs far more than reading it.
-
-        One task reads a whole row group, so a single file with a few large ones is spread first.
-        """
-        folder = Folder(qualified(self.spark, self.folder))
-        if folder.has_file(f"{name}.parquet"):
-            footer = parquet.read_metadata(f"{folder.base}/{name}.parquet", filesystem=folder.filesystem)
-            tasks = min(task_count(self.spark), footer.num_rows // _ROWS_WORTH_A_TASK)
-            if 2 * footer.num_row_groups < tasks:
-                return self.table(name).repartition(tasks)
-        return self.table(name)
-
     def stream(self, name: str, arrival: Sequence[str], batches: int = 2) -> DataFrame:
         """A table as a file stream of at least ``batches`` batches.
 

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions.sql import literal
-from lakeprep.session import prepared, task_count
-from lakeprep.sources.files import PADDING, Folder
-from lakeprep.sources.lines import read_text
+from lakeprep.layout import IS_FILE
+from lakeprep.session import task_count
+from lakeprep.sources.files import PADDED_NAME, PADDING, Folder
+from lakeprep.sources.lines import read_lines
+from lakeprep.sources.listing import list_files
 from lakeprep.sources.literals import small_frame
-from lakeprep.sources.paths import qualified, without_wildcards
+from lakeprep.sources.paths import qualified
 from lakeprep.workspace import stage
 
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
-_ENTRY_SCHEMA = "object_key string, last_modified timestamp_ntz, size_bytes bigint, unlisted boolean"
 
 
 class ObjectStore:
@@ -41,7 +42,7 @@ class ObjectStore:
         inventory: DataFrame | None = None,
         escaped: bool = False,
     ) -> None:
-        self.spark = prepared(spark)
+        self.spark = spark
         self.files = Folder(qualified(spark, root), escaped)
         self.inventory = inventory
 
@@ -51,27 +52,35 @@ class ObjectStore:
             return self.live_listing(folder)
         return self.inventory.where(f"startswith(object_key, {literal(folder)})")
 
+    def file_listing(self, folder: str = "") -> DataFrame:
+        """Like :meth:`listing`, without folder markers."""
+        return self.listing(folder).where(IS_FILE)
+
+    def listing_with_marker(self, folder: str) -> DataFrame:
+        """Like :meth:`listing`, with the folder's own marker wherever the store tells its time."""
+        if self.inventory is not None or not (changed := self.files.folder_time(folder)):
+            return self.listing(folder)
+        files = self.live_listing(folder)
+        return files.union(small_frame(self.spark, [(folder, changed.replace(tzinfo=None), 0)], files.schema))
+
     def listing_of(self, rows: DataFrame, name: str) -> DataFrame:
         """The objects below the distinct top-level folders that the column ``name`` of ``rows`` gives."""
         folders = rows.selectExpr(f"concat({name}, '/') AS folder")
         if self.inventory is None:
-            return self._walk(folders.repartition(task_count(self.spark)), spread_levels=1)
+            return list_files(self.files, folders)
         top_level = F.expr("left(object_key, instr(object_key, '/')) = folder")
         return self.inventory.join(folders, top_level, "left_semi")
 
-    def live_listing(self, folder: str, spread_levels: int = 2) -> DataFrame:
-        """The files that are below ``folder`` now, empty and hidden ones included.
-
-        The subfolders of the first ``spread_levels`` levels are spread over the cluster.
-        """
-        return self._walk(self.spark.sql(f"SELECT {literal(folder)} AS folder"), spread_levels)
+    def live_listing(self, *folders: str) -> DataFrame:
+        """The files that are below the ``folders`` now, each once; missing folders are empty."""
+        return list_files(self.files, small_frame(self.spark, zip(_outermost(folders)), "folder string"))
 
     def with_bodies(self, objects: DataFrame) -> DataFrame:
         """Add ``body``, the whole text of each ``object_key``. Meant for small documents."""
         files = self.files
 
         def body(key: str) -> str:
-            return b"".join(files.read(key)).decode("utf-8", errors="replace")
+            return b"".join(files.read_text(key)).decode("utf-8-sig", errors="replace")
 
         return self._with_file_result(objects, "body", body, "object_key")
 
@@ -135,25 +144,16 @@ class ObjectStore:
         )
 
     def read_lines(self, folders: Sequence[str], numbered: bool = False) -> DataFrame:
-        """``object_key`` and ``body`` of every line below ``folders``; missing ones are empty.
+        """The :meth:`lines_of` all files that are below the ``folders`` now."""
+        return self.lines_of(self.live_listing(*folders), numbered)
+
+    def lines_of(self, listing: DataFrame, numbered: bool = False, csv: bool = False) -> DataFrame:
+        """``object_key`` and ``body`` of every line of the files in a listing, or in a stream of such rows.
 
         Large files are split over tasks. ``numbered`` adds ``line_no``, counted from 1 in each file.
-        As everywhere in Spark, files stored under a name starting with ``_`` or ``.`` are skipped.
+        With ``csv``, a line is a whole CSV row.
         """
-        present = self.files.existing(_outermost(folders))
-        if not present:
-            nothing = small_frame(self.spark, [], "object_key string, line_no bigint, body string")
-            return nothing if numbered else nothing.drop("line_no")
-        uris = [self.files.folder_uri(folder) for folder in present]
-        return read_text(self.spark, uris, self.object_key(), numbered)
-
-    def stream_lines(self, folder: str = "", files_per_batch: int = 100_000) -> DataFrame:
-        """``object_key`` and ``body`` of every line, as files arrive below ``folder``."""
-        return self._text_stream(folder, files_per_batch, lineSep="\n").drop("last_modified")
-
-    def stream_documents(self, folder: str = "", files_per_batch: int = 100_000) -> DataFrame:
-        """``object_key``, ``last_modified`` and the whole ``body`` of small files, as they arrive."""
-        return self._text_stream(folder, files_per_batch, wholetext=True)
+        return read_lines(self.files, listing, numbered, csv)
 
     def folder_key(self, uri: str) -> str:
         """The key of the folder at a URL-encoded ``uri``; one outside the store stays a URI."""
@@ -168,51 +168,8 @@ class ObjectStore:
         encoded = f"regexp_replace(_metadata.file_path, '{_SCHEME_AND_HOST}', '')"
         key = f"substr(url_decode(replace({encoded}, '+', '%2B')), {root_length + 2})"
         if self.files.escaped:
-            key = f"url_decode(replace({key}, '{PADDING}', ''))"
-        return F.expr(f"{key} AS object_key")
-
-    def _text_stream(self, folder: str, files_per_batch: int, **options: str | bool) -> DataFrame:
-        self.files.make_folder(folder)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark passes over a new file whose time is a week before the newest it has seen.
-        text = reader.option("maxFileAge", "36500d").text(
-            without_wildcards(self.files.folder_uri(folder)), recursiveFileLookup=True, **options
-        )
-        since_epoch = "unix_micros(_metadata.file_modification_time)"
-        modified = f"timestampadd(MICROSECOND, {since_epoch}, TIMESTAMP_NTZ '1970-01-01') AS last_modified"
-        return text.select(self.object_key(), F.expr(modified), F.expr("value AS body"))
-
-    def _walk(self, folders: DataFrame, spread_levels: int) -> DataFrame:
-        """List ``folders`` level by level, and everything below the last level in one go."""
-        files = self.files
-
-        def expand(recursive: bool) -> Callable:
-            def entry(key, info):
-                modified = info.mtime_ns // 1000 if info.is_file else None
-                return key, modified, info.size, not info.is_file
-
-            def list_folders(batches):
-                for batch in batches:
-                    unlisted = batch["unlisted"].to_numpy(zero_copy_only=False)
-                    yield batch.filter(~unlisted)
-                    for folder in batch.filter(unlisted)["object_key"].to_pylist():
-                        found = [entry(*each) for each in files.entries(folder, recursive)]
-                        if found:
-                            yield pa.record_batch(list(map(list, zip(*found))), batch.schema)
-
-            return list_folders
-
-        entries = folders.selectExpr(
-            "folder AS object_key",
-            "CAST(NULL AS TIMESTAMP_NTZ) AS last_modified",
-            "CAST(NULL AS BIGINT) AS size_bytes",
-            "TRUE AS unlisted",
-        )
-        for _ in range(spread_levels):
-            entries = entries.mapInArrow(expand(recursive=False), _ENTRY_SCHEMA)
-            entries = entries.repartition(task_count(self.spark), "object_key")
-        entries = entries.mapInArrow(expand(recursive=True), _ENTRY_SCHEMA)
-        return stage(entries.where("NOT unlisted").drop("unlisted"))
+            return F.expr(f"url_decode(replace({key}, '{PADDING}', '')) AS object_key")
+        return F.expr(f"regexp_replace({key}, {literal(PADDED_NAME)}, '') AS object_key")
 
     def _with_file_result(
         self, rows: DataFrame, name: str, operation: Callable[..., str | None], *keys: str
@@ -221,16 +178,17 @@ class ObjectStore:
 
         Rows with a null key are passed over.
         """
+        files = self.files
+
+        def result_of(arguments: list[str | None]) -> str | None:
+            return None if None in arguments else operation(*arguments)
 
         def apply(batches):
             for batch in batches:
                 for start in range(0, batch.num_rows, 256):
                     few = batch.slice(start, 256)
-                    results = [
-                        None if None in arguments else operation(*arguments)
-                        for arguments in few["_keys"].to_pylist()
-                    ]
-                    yield few.drop_columns("_keys").append_column(name, pa.array(results, pa.string()))
+                    results = pa.array(files.overlapped(result_of, few["_keys"].to_pylist()), pa.string())
+                    yield few.drop_columns("_keys").append_column(name, results)
 
         return (
             rows.repartition(task_count(self.spark))

@@ -28,7 +28,7 @@ def without_done(objects: DataFrame, lake_listing: DataFrame) -> DataFrame:
 
 def mark_listing(lake: ObjectStore) -> DataFrame:
     """The lake's done marks as they are now. An inventory would lack those of the previous run."""
-    return lake.live_listing(layout.DONE_MARK.prefix, spread_levels=0)
+    return lake.live_listing(layout.DONE_MARK.prefix)
 
 
 def pending_syncs(vendor: ObjectStore, lake: ObjectStore) -> DataFrame:

@@ -54,10 +54,10 @@ def stage(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_folder(frame.sparkSession, "stage"))
 
 
-def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`stage`, with the number of rows, which are counted while they are written."""
+def stage_counted(frame: DataFrame, where: str = "TRUE") -> tuple[DataFrame, int]:
+    """Like :func:`stage`, with the number of rows ``where`` a condition holds, counted as they are written."""
     written = Observation()
-    staged = stage(frame.observe(written, F.count("*").alias("rows")))
+    staged = stage(frame.observe(written, F.count_if(F.expr(where)).alias("rows")))
     return staged, written.get["rows"]
 
 

@@ -26,17 +26,53 @@ def test_listing_has_deep_empty_and_hidden_files(store, tmp_path):
     assert files.listing("absent/").isEmpty()
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, 100, 1 << 20])
-def test_lines_are_numbered_across_splits_and_batches(spark, store, tmp_path, monkeypatch, small_file_bytes):
-    monkeypatch.setattr("lakeprep.sources.lines.SMALL_FILE_BYTES", small_file_bytes)
+def test_a_dominant_deep_folder_is_listed_by_several_tasks(store, monkeypatch):
+    monkeypatch.setattr("lakeprep.sources.listing.SUBFOLDERS_PER_TASK", 5)
+    keys = [f"a/b/c/huge/{n}/inner/f" for n in range(80)] + ["a/small/f"]
+    listing = store("s", dict.fromkeys(keys, [])).listing()
+    assert_same_rows(listing.select("object_key"), zip(keys))
+    per_task = listing.selectExpr("input_file_name() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in per_task) < 40
+
+
+@pytest.mark.parametrize("split_bytes", [2, 7, 1 << 20])
+def test_a_file_gives_the_same_lines_whatever_its_size_and_name(store, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr("lakeprep.sources.lines.SPLIT_BYTES", split_bytes)
+    keys = ["t/a.json", "t/_b.json", "_custom/.c.json"]
+    files = store("s", dict.fromkeys([*keys, "t/.a.json.crc"], ["x"]))
+    for key in keys:
+        # A byte order mark, CRLF, and a byte that is deliberately no UTF-8.
+        (tmp_path / "s" / key).write_bytes(b"\xef\xbb\xbf{}\r\n\n\xff\xc3\xa9\n\xef\xbb\xbfend")
+    lines = [b"{}\r", b"", b"\xff\xc3\xa9", b"\xef\xbb\xbfend"]
+    assert_same_rows(
+        files.read_lines([""], numbered=True).selectExpr("object_key", "line_no", "binary(body)"),
+        [(key, *line) for key in keys for line in enumerate(lines, start=1)],
+    )
+
+
+def test_a_csv_row_keeps_its_quoted_line_breaks_and_an_open_quote_spoils_one_line(store):
+    rows = ['a,"b\n""c""\n",d,"e\nf"', 'cut,"open', 'g,"",h', 'i,"j"', 'stray"quote', '"open at the end', "k"]
+    files = store("s", {"f.csv": rows})
+    assert_same_rows(files.lines_of(files.listing(), True, csv=True).drop("object_key"), enumerate(rows, start=1))
+
+
+def test_a_plain_store_holds_empty_names(spark, store):
+    plan = [("a", key) for key in ("x//y", "x/@/y", "x/@@/y@", "x/y")]
+    target = store("target")
+    target.copy_from(store("source", {"a": ["line"]}), small_frame(spark, plan, PLAN))
+    assert_same_rows(target.read_lines(["x/"]), [(key, "line") for _, key in plan])
+
+
+@pytest.mark.parametrize("split_bytes", [100, 2000, 1 << 20])
+def test_lines_are_numbered_across_splits_and_batches(spark, store, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr("lakeprep.sources.lines.SPLIT_BYTES", split_bytes)
     files = {"d [1]/large +é.json": [f"line {n}" * (n % 5) for n in range(900)], "d [1]/small": ["a\r", "", "b"]}
     written = store("s", files)
     (tmp_path / "s/d [1]/packed.gz").write_bytes(gzip.compress(b"x\ny\n"))
     (tmp_path / "s/d [1]/unended").write_bytes(b"x\ny")
     expected = lines_frame(spark, files | {"d [1]/packed.gz": ["x", "y"], "d [1]/unended": ["x", "y"]})
 
-    small_pieces = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
-    with scoped_settings(spark, small_pieces):
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         assert_same_rows(written.read_lines(["d [1]/", "d [1]/inner/", "absent/"], numbered=True), expected)
         assert_same_rows(written.read_lines([""]), expected.drop("line_no"))
 
