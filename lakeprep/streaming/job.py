@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.session import scoped_settings, task_count
-from lakeprep.sinks.tables import BatchTable, KeyedTable
+from lakeprep.sinks.tables import BatchTable, KeyedTable, append_missing
+from lakeprep.sources.paths import qualified, without_wildcards
 from lakeprep.workspace import own_scratch
 
 # Nothing is dropped for lateness, so state is never evicted and must not live on the heap.
@@ -21,25 +24,42 @@ _STATE_SETTINGS = {
     # A join of two streams then opens one store per partition instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_LOG_BYTES_PER_BATCH = 4 << 20
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """One stream's home ``folder`` on shared storage.
 
-    Without ``interval`` a run takes what has arrived and ends; with one, such as ``"1 minute"``,
-    it keeps watching. A later run on the same folder goes on where the last one stopped, and every
-    row takes effect exactly once.
+    Without ``interval`` a run takes what has arrived and ends; with one, in seconds, it keeps
+    watching. A later run on the same folder goes on where the last one stopped, and every row takes
+    effect exactly once.
     """
 
     spark: SparkSession
     folder: str
-    interval: str | None = None
+    interval: int | None = None
 
     def table(self, name: str, schema: T.StructType | str) -> BatchTable:
         """One of the stream's output tables."""
         return BatchTable(self.spark, f"{self.folder}/{name}", schema)
 
+    def arrivals(self, listing: DataFrame) -> DataFrame:
+        """Enter the listed files that are new in the job's log, and return that log as a stream."""
+        files, path = listing.select("object_key", "last_modified", "size_bytes"), f"{self.folder}/arrivals"
+        append_missing(files, qualified(self.spark, path), ["object_key"], F.lit(True))
+        reader = self.spark.readStream.schema(files.schema).option("maxBytesPerTrigger", _LOG_BYTES_PER_BATCH)
+        return reader.parquet(without_wildcards(path))
+
+    def in_turns(self, take_new: Callable[[StreamJob], DataFrame]) -> DataFrame:
+        """Call ``take_new`` with a job that ends when nothing is left: once, or after every ``interval``."""
+        while True:
+            with own_scratch(self.spark):
+                result = take_new(replace(self, interval=None))
+            if not self.interval:
+                return result
+            time.sleep(self.interval)
+
     def run(self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None], mode: str = "append") -> None:
         """Hand each batch of ``stream`` to ``write_batch``, which may get a batch twice."""
 
@@ -47,7 +67,7 @@ class StreamJob:
             with own_scratch(self.spark):
                 write_batch(batch, batch_id)
 
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        trigger = {"processingTime": f"{self.interval} seconds"} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_in_own_scratch).trigger(**trigger)
         state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
         with scoped_settings(self.spark, _STATE_SETTINGS | state_partitions):

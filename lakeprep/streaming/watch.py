@@ -1,6 +1,8 @@
 """The streams, fed by the files that arrive in live stores.
 
-Done marks and catalog definitions are read once, when a run starts.
+Each turn lists the store, enters the files that are new in the job's log of arrivals, and streams
+that log. Spark's own file streams would pass over names that start with ``_`` or ``.``. Done marks,
+manifests and catalog definitions are read anew in every turn.
 """
 
 from __future__ import annotations
@@ -13,45 +15,59 @@ from lakeprep.sources.store import ObjectStore
 from lakeprep.streaming import current, ingest
 from lakeprep.streaming.job import StreamJob
 from lakeprep.syncs.ledger import mark_listing, without_done
-from lakeprep.syncs.loading import SYNCS_PER_LOAD
-from lakeprep.syncs.manifests import classify
 from lakeprep.workspace import stage
 
 
 def watch_manifests(vendor: ObjectStore, lake: ObjectStore, job: StreamJob) -> DataFrame:
     """Enter each sync whose manifest is new in the ledger, or in the quarantine if it is unknown."""
-    manifests = vendor.stream_documents(layout.MANIFEST.prefix)
-    return ingest.ingest_manifests(manifests, vendor, mark_listing(lake), job)
+
+    def take_new(turn: StreamJob) -> DataFrame:
+        manifests = vendor.with_bodies(turn.arrivals(vendor.file_listing(layout.MANIFEST.prefix)))
+        return ingest.ingest_manifests(manifests, vendor, mark_listing(lake), turn)
+
+    return job.in_turns(take_new)
 
 
 def watch_sync_records(vendor: ObjectStore, lake: ObjectStore, job: StreamJob) -> DataFrame:
-    """Append the records of each new sync to their partitions, writing resent records once.
+    """Append the records of new sync files to their partitions, writing resent records once.
 
-    The vendor writes a manifest last, so a sync's files are read when its manifest arrives.
+    A file that comes before its sync's manifest waits for it, and one that comes later is taken then.
     """
-    table = ingest.SyncRecords(job)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        syncs = stage(batch.select("sync_id", "application", "datenum"))
-        lines = vendor.read_lines([f"{sync.sync_id}/" for sync in syncs.collect()])
-        table.write(layout.sync_data_files(lines).join(syncs, "sync_id"), batch_id)
+    def take_new(turn: StreamJob) -> DataFrame:
+        marks = mark_listing(lake)
+        manifests = stage(vendor.with_bodies(without_done(vendor.listing(layout.MANIFEST.prefix), marks)))
+        files = vendor.listing_of(layout.MANIFEST.select(manifests), "sync_id").where(layout.IS_DATA_FILE)
+        return ingest.ingest_sync_records(vendor.lines_of(turn.arrivals(files)), manifests, marks, turn)
 
-    manifests = vendor.stream_documents(layout.MANIFEST.prefix, files_per_batch=SYNCS_PER_LOAD)
-    job.run(classify(without_done(manifests, mark_listing(lake))), write_batch)
-    return table.counts()
+    return job.in_turns(take_new)
 
 
 def watch_landing(landing: ObjectStore, job: StreamJob) -> DataFrame:
     """Append the records of newly landed profile files to a table by day."""
-    return ingest.ingest_landed_files(landing.stream_documents(layout.LANDING_FOLDER), job)
+
+    def take_new(turn: StreamJob) -> DataFrame:
+        files = turn.arrivals(landing.file_listing(layout.LANDING_FOLDER))
+        return ingest.ingest_landed_files(landing.with_bodies(files), turn)
+
+    return job.in_turns(take_new)
 
 
 def watch_profiles(deliveries: ObjectStore, job: StreamJob) -> DataFrame:
     """Keep each user's newest profile up to date as deliveries arrive."""
-    return current.latest_profiles(deliveries.stream_lines(layout.DELIVERY_FOLDER), job)
+
+    def take_new(turn: StreamJob) -> DataFrame:
+        files = turn.arrivals(deliveries.file_listing(layout.DELIVERY_FOLDER))
+        return current.latest_profiles(deliveries.lines_of(files), turn)
+
+    return job.in_turns(take_new)
 
 
 def watch_columns(catalog: Catalog, folder: str, job: StreamJob, database: str = layout.RAW_DATABASE) -> DataFrame:
     """Collect the fields of new files in a lake folder that their catalog tables lack."""
-    tables = catalog.tables_frame(catalog.definitions(database))
-    return current.unknown_columns(catalog.lake.stream_lines(folder), tables, job)
+
+    def take_new(turn: StreamJob) -> DataFrame:
+        lines = catalog.lake.lines_of(turn.arrivals(catalog.lake.file_listing(folder)))
+        return current.unknown_columns(lines, catalog.tables_frame(catalog.definitions(database)), turn)
+
+    return job.in_turns(take_new)

@@ -109,6 +109,16 @@ def test_a_record_that_is_sent_again_is_written_once(spark, store, job, tmp_path
     assert_same_rows(faults, [("a/t/1", "malformed"), ("b/t/1", "malformed"), ("c/t/1", "unknown_sync")])
 
 
+def test_a_file_is_taken_once_whether_it_comes_before_or_after_its_manifest(spark, store, job):
+    vendor, lake = store("vendor", {"s/t/early": [{"n": 1}]}), store("lake")
+    assert watch.watch_sync_records(vendor, lake, job).isEmpty()
+    store("vendor", {"manifests/s.json": [manifest(33, 6)]})
+    assert watch.watch_sync_records(vendor, lake, job).first().record_count == 1
+    store("vendor", {"s/t/_late": [{"n": 2}]})
+    assert after_a_stop(lambda run: watch.watch_sync_records(vendor, lake, run), job).first().record_count == 2
+    assert_same_rows(spark.read.parquet(f"{job.folder}/records").select("source_key"), [("s/t/early",), ("s/t/_late",)])
+
+
 def test_a_landed_file_is_taken_once_however_old_it_is(store, job, tmp_path):
     landing = store("landing", {"rni/k/o/new": [{}, ""]})
     set_time(tmp_path / "landing/rni/k/o/new", "2019-12-10T23:30")
