@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprep import layout
 from lakeprep.functions.records import with_record
-from lakeprep.sinks.quarantine import PART, read_records, with_part
-from lakeprep.sinks.tables import save_table
+from lakeprep.sinks.quarantine import write_with_quarantine
 from lakeprep.sources.store import ObjectStore
 from lakeprep.workspace import stage
 
@@ -39,11 +38,9 @@ def compact(lines: DataFrame, table_path: str, bytes_per_file: int = 512 << 20)
     file_no = F.expr("pmod(xxhash64(source_key, line_no), least(source_files, files_needed))")
     large = sizes.where("files_needed > 1")
     by_file = covered.join(large, "partition_folder", "left").repartition("partition_folder", file_no)
-    rows = with_part(with_record(by_file.select(*covered.columns)))
-    save_table(rows, table_path, [PART, "partition_folder"], rebalance=False)
-
+    parsed = with_record(by_file.select(*covered.columns))
     written = (
-        read_records(rows, table_path)
+        write_with_quarantine(parsed, table_path, ["partition_folder"], rebalance=False)
         .select("partition_folder", F.input_file_name().alias("file"))
         .groupBy("partition_folder")
         .agg(F.expr("count(*) AS record_count"), F.expr("count(DISTINCT file) AS written_files"))

@@ -17,8 +17,8 @@ from lakeprep.profiles.schema import (
     parse_profiles,
     with_profile_fields,
 )
-from lakeprep.sinks.quarantine import PART, read_records, with_part
-from lakeprep.sinks.tables import save_table, write_table
+from lakeprep.sinks.quarantine import write_with_quarantine
+from lakeprep.sinks.tables import write_table
 from lakeprep.sources.store import ObjectStore
 
 FAULTS = ("blank", "malformed", "no_key", "ill_typed")
@@ -51,9 +51,8 @@ def load_deliveries(deliveries: ObjectStore, table_path: str) -> DataFrame:
 
     Other lines are quarantined. Loading a delivery again replaces its own partition and no other.
     """
-    rows = with_part(with_profile_fields(read_deliveries(deliveries)))
-    save_table(rows, table_path, [PART, "keeper", "datenum"])
-    return read_records(rows, table_path)
+    parsed = with_profile_fields(read_deliveries(deliveries))
+    return write_with_quarantine(parsed, table_path, ["keeper", "datenum"])
 
 
 def misfiled_profiles(lines: DataFrame) -> DataFrame:

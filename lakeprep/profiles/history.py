@@ -13,7 +13,7 @@ from lakeprep import layout
 from lakeprep.operators.joins import join_summary
 from lakeprep.operators.picks import greatest_per_key
 from lakeprep.profiles.schema import HAS_USER, USER, parse_profiles
-from lakeprep.sinks.tables import VersionedTable
+from lakeprep.sinks.tables import MergedTable
 from lakeprep.workspace import stage
 
 _PLAN = ("planownerid", "recordkeeperid")
@@ -30,7 +30,7 @@ _DELIVERED_FIELDS = (
 )
 
 
-class CurrentProfiles(VersionedTable):
+class CurrentProfiles(MergedTable):
     """The table of each user's newest profile.
 
     The newest is decided by the profile's own time, so a stale profile in a later delivery does
@@ -43,7 +43,7 @@ class CurrentProfiles(VersionedTable):
             userid string, planownerid string, recordkeeperid string, lastupdated string,
             datenum string, servicetier string, userstatus string, salary double, savings double,
             merge_action string"""
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, _newest_profiles)
 
     def start_from(self, archive: DataFrame) -> None:
         """Fill the table from the profile archive."""
@@ -51,7 +51,7 @@ class CurrentProfiles(VersionedTable):
         self.replace(newest.selectExpr("*", "'kept' AS merge_action"))
 
     def merge_deliveries(self, lines: DataFrame) -> None:
-        """Merge delivered profile lines, with one version of the table for each delivery day."""
+        """Merge delivered profile lines, one delivery day at a time."""
         delivered = layout.DELIVERED_FILE
         candidates = stage(
             parse_profiles(lines, *_DELIVERED_FIELDS)
@@ -61,7 +61,7 @@ class CurrentProfiles(VersionedTable):
         )
         days = [row.datenum for row in candidates.select("datenum").distinct().collect()]
         for day in sorted(days, key=lambda day: day or ""):
-            self.merge(candidates.where(F.col("datenum").eqNullSafe(day)), _newest_profiles)
+            self.merge(candidates.where(F.col("datenum").eqNullSafe(day)))
 
 
 def _newest_profiles(rows: DataFrame) -> DataFrame:

@@ -7,22 +7,31 @@ the sake of a few bad lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakeprep.sinks.tables import read_table
+from lakeprep.sinks.tables import empty_partitions, read_table, save_table
 
 PART = "part"
 RECORDS = f"{PART}=records"
 QUARANTINE = f"{PART}=quarantine"
 
 
-def with_part(parsed: DataFrame) -> DataFrame:
-    """Turn ``is_record`` into the column to partition by first. Only rejected lines keep ``body``."""
-    part, body = F.expr("IF(is_record, 'records', 'quarantine')"), F.expr("IF(is_record, NULL, body)")
-    return parsed.withColumns({PART: part, "body": body}).drop("is_record")
-
+def write_with_quarantine(
+    parsed: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True
+) -> DataFrame:
+    """Write the rows with ``is_record`` as the table and the others, with their ``body``, beside it.
 
-def read_records(written: DataFrame, path: str) -> DataFrame:
-    """All records below ``path``, where rows like the ``written`` ones were saved."""
-    return read_table(written.sparkSession, f"{path}/{RECORDS}", written.drop(PART, "body").schema)
+    A partition that gets any row is replaced on both sides. Returns all records of the table.
+    """
+    part, body = F.expr("IF(is_record, 'records', 'quarantine')"), F.expr("IF(is_record, NULL, body)")
+    rows, folders = parsed.withColumns({PART: part, "body": body}).drop("is_record"), [PART, *partition_by]
+    seen = Observation()
+    dealt = rows.hint("rebalance", *folders) if rebalance else rows
+    save_table(dealt.observe(seen, F.collect_set(F.struct(*folders)).alias("written")), path, folders, rebalance=False)
+    written = set(map(tuple, seen.get["written"]))
+    covered = {(side, *values) for _, *values in written for side in ("records", "quarantine")}
+    empty_partitions(rows, path, folders, covered - written)
+    return read_table(rows.sparkSession, f"{path}/{RECORDS}", rows.drop(PART, "body").schema)

@@ -1,8 +1,8 @@
-"""Parquet tables: written whole, by partition, by missing row, by version or by batch."""
+"""Parquet tables: written whole, by partition, by missing row, by version, by merge or by batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from lakeprep.operators.picks import greatest_per_key
 from lakeprep.sinks.writers import save_files
 from lakeprep.sources.files import Folder
 from lakeprep.sources.literals import small_frame
-from lakeprep.sources.paths import batched_listing, qualified, without_wildcards
+from lakeprep.sources.paths import batched_listing, partition_folder, qualified, without_wildcards
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -28,12 +28,29 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), reb
     save_files(rows, path, "parquet", "overwrite", {"partitionOverwriteMode": "dynamic"}, partition_by, rebalance)
 
 
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace a partitioned table as a whole, so that no partition stays that gets no rows."""
+    save_files(rows, path, "parquet", "overwrite", {"partitionOverwriteMode": "static"}, partition_by)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
     """Save ``rows`` like :func:`save_table`, and return the whole table."""
     save_table(rows, path, partition_by, rebalance)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def empty_partitions(like: DataFrame, path: str, partition_by: Sequence[str], partitions: Iterable[Sequence]) -> None:
+    """Overwrite with no rows those of the ``partitions`` (their values) that a table of rows ``like`` these has.
+
+    :func:`save_table` cannot: it leaves a partition alone if it gets no rows.
+    """
+    spark = like.sparkSession
+    table = Folder(qualified(spark, path))
+    nothing = like.drop(*partition_by).limit(0)
+    for folder in table.existing([partition_folder(partition_by, values) for values in partitions]):
+        save_table(nothing, table.folder_uri(folder))
+
+
 def append_missing(
     rows: DataFrame,
     path: str,
@@ -83,12 +100,16 @@ class _NumberedFolders:
             stored = reader.parquet(*(without_wildcards(self._path(number)) for number in numbers))
         return stored.select(*numbered.names)
 
+    def _since_whole(self, numbers: Sequence[int], whole_every: int) -> DataFrame:
+        first = max((number for number in numbers if number % whole_every == 0), default=0)
+        return self._read([number for number in numbers if number >= first])
+
 
 class VersionedTable(_NumberedFolders):
-    """A table that every merge writes anew, next to its previous version.
+    """A table that is always written anew, next to its previous version.
 
-    Readers see the newest complete version, so a merge that stops leaves the table as it was.
-    One job merges at a time. Old versions are left to the storage's retention rules.
+    Readers see the newest complete version, so a write that stops leaves the table as it was.
+    One job writes at a time. Old versions are left to the storage's retention rules.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str) -> None:
@@ -102,9 +123,43 @@ class VersionedTable(_NumberedFolders):
         """Store ``rows`` as the next version."""
         self._write(rows, max(self._complete(), default=0) + 1, partition_by)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Store ``combine`` of the stored rows and ``rows`` together as the next version."""
-        self.replace(combine(self.read().unionByName(rows.select(*self.schema.names))))
+
+class MergedTable(_NumberedFolders):
+    """A table whose content is ``combine`` of all rows that were merged in, however they were grouped.
+
+    A merge stores only its own rows, and readers combine the parts. Every ``whole_every``-th part
+    holds the whole table, so readers never look further back, and older parts can be expired. A
+    merge that stops leaves the table as it was. One job merges at a time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        combine: Callable[[DataFrame], DataFrame],
+        whole_every: int = 30,
+    ) -> None:
+        super().__init__(spark, path, schema, "merge_no")
+        self._combine = combine
+        self._whole_every = whole_every
+
+    def read(self) -> DataFrame:
+        """The current rows; empty before the first merge."""
+        return self._combine(self._stored()).select(*self.schema.names)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Start again from ``rows``."""
+        last = max(self._complete(), default=-1)
+        self._write(rows, (last // self._whole_every + 1) * self._whole_every, ())
+
+    def merge(self, rows: DataFrame) -> None:
+        """Add ``rows``."""
+        number, rows = max(self._complete(), default=0) + 1, rows.select(*self.schema.names)
+        self._write(self._combine(rows if number % self._whole_every else rows.union(self._stored())), number, ())
+
+    def _stored(self) -> DataFrame:
+        return self._since_whole(self._complete(), self._whole_every).drop("merge_no")
 
 
 class BatchTable(_NumberedFolders):
@@ -146,17 +201,13 @@ class KeyedTable(_NumberedFolders):
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Store the rows that one batch changed. A batch that is run again replaces its own."""
         if batch_id and batch_id % self._whole_every == 0:
-            earlier = self._since_whole([number for number in self._complete() if number < batch_id])
+            earlier = self._since_whole([n for n in self._complete() if n < batch_id], self._whole_every)
             changed = self._latest(changed.withColumn("batch_id", F.lit(batch_id)).unionByName(earlier))
         self._write(changed, batch_id, ())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._latest(self._since_whole(self._complete()))
-
-    def _since_whole(self, numbers: Sequence[int]) -> DataFrame:
-        first = max((number for number in numbers if number % self._whole_every == 0), default=0)
-        return self._read([number for number in numbers if number >= first])
+        return self._latest(self._since_whole(self._complete(), self._whole_every))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self._keys]

@@ -9,7 +9,7 @@ from lakeprep import layout
 from lakeprep.functions.records import typed_records, with_fields
 from lakeprep.operators.chains import chain_ends
 from lakeprep.operators.picks import greatest_per_key
-from lakeprep.sinks.tables import VersionedTable, append_missing
+from lakeprep.sinks.tables import MergedTable, VersionedTable
 from lakeprep.workspace import cached
 
 _VISITOR = ("application", "user_id")
@@ -26,27 +26,16 @@ class SiteUsers:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         key = "application string, user_id bigint, last_modified_ms bigint"
         values = "user_identity string, segment string, sync_id string"
-        self.versions = VersionedTable(
-            spark, f"{folder}/versions", f"{key}, object_key string, line_no bigint, {values}"
-        )
+        origin = "object_key string, line_no bigint"
+        self.versions = MergedTable(spark, f"{folder}/versions", f"{key}, {origin}, {values}", _one_per_version)
         self.current = VersionedTable(spark, f"{folder}/current", f"{key}, {values}, version_count bigint")
-        self.quarantine_path = f"{folder}/quarantine"
+        self.quarantine = MergedTable(spark, f"{folder}/quarantine", f"{origin}, body string", _one_per_line)
 
     def merge(self, lines: DataFrame, syncs: DataFrame) -> None:
         """Merge the users lines of ``syncs`` (``sync_id``, ``application``) into the stored versions."""
-        schema = "user_id bigint, last_modified bigint, identity string, segment string"
-        parsed = (
-            with_fields(layout.sync_table_rows(lines, "users").join(syncs, "sync_id"), schema)
-            .withColumnsRenamed({"last_modified": "last_modified_ms", "identity": "user_identity"})
-            .withColumn("body", F.expr("IF(user_id IS NULL, body, NULL)"))
-        )
-        with cached(parsed):
-            rejected = parsed.where("user_id IS NULL").select("object_key", "line_no", "body")
-            append_missing(rejected, self.quarantine_path, ["object_key", "line_no"], F.lit(True))
-            self.versions.merge(
-                parsed.where("user_id IS NOT NULL"),
-                lambda rows: greatest_per_key(rows, [*_VISITOR, "last_modified_ms"], _VERSION),
-            )
+        with cached(_user_lines(lines, syncs)) as parsed:
+            self.quarantine.merge(parsed.where("user_id IS NULL"))
+            self.versions.merge(parsed.where("user_id IS NOT NULL"))
 
     def publish(self) -> DataFrame:
         """Write the current table from all that has been merged, by application, and return it."""
@@ -57,6 +46,29 @@ class SiteUsers:
         return self.current.read()
 
 
+def current_segments(lines: DataFrame, syncs: DataFrame) -> DataFrame:
+    """Each visitor's ``segment`` as :class:`SiteUsers` would publish it after merging just these lines."""
+    versions = _user_lines(lines, syncs).where("user_id IS NOT NULL")
+    return greatest_per_key(versions, _VISITOR, ["last_modified_ms", *_VERSION]).select(*_VISITOR, "segment")
+
+
+def _user_lines(lines: DataFrame, syncs: DataFrame) -> DataFrame:
+    schema = "user_id bigint, last_modified bigint, identity string, segment string"
+    return (
+        with_fields(layout.sync_table_rows(lines, "users").join(syncs, "sync_id"), schema)
+        .withColumnsRenamed({"last_modified": "last_modified_ms", "identity": "user_identity"})
+        .withColumn("body", F.expr("IF(user_id IS NULL, body, NULL)"))
+    )
+
+
+def _one_per_version(rows: DataFrame) -> DataFrame:
+    return greatest_per_key(rows, [*_VISITOR, "last_modified_ms"], _VERSION)
+
+
+def _one_per_line(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 def resolve_visitor_ids(lines: DataFrame) -> DataFrame:
     """The final id of every visitor id that was merged into another, and the steps to it.
 

@@ -37,6 +37,14 @@ def test_reloading_a_delivery_replaces_only_its_partition_and_ids_come_from_the_
     assert_same_rows(spark.read.parquet(f"{path}/{QUARANTINE}").select("line_no", "body"), [(1, "[]")])
 
 
+def test_reloading_good_as_bad_and_bad_as_good_leaves_nothing_stale(spark, store, tmp_path):
+    path, key = str(tmp_path / "table"), delivered("R:K é%")
+    for line, records in (("cut {", 0), (profile("u"), 1), ("cut {", 0)):
+        assert deliveries.load_deliveries(store("in", {key: [line]}), path).count() == records
+        assert spark.read.parquet(f"{path}/{QUARANTINE}").count() == 1 - records
+    assert deliveries.load_deliveries(store("nothing"), path).isEmpty()
+
+
 def test_paths_are_carried_in_any_case_and_through_nested_lists(spark):
     lines = [
         {"STOPLIGHTDATA": [{"outsideAccountHoldings": [[None, [{"assetID": 0}]]]}], "accounts": {}},

@@ -29,6 +29,12 @@ def test_compaction_keeps_all_fields_and_a_rerun_doubles_nothing(spark, store, t
     assert files_below(tmp_path / "lake") == before
 
 
+def test_compacting_a_partition_that_turned_bad_leaves_no_record(spark, tmp_path):
+    compaction.compact(lines_frame(spark, {"t/datenum=1/a": [{}] * 3}), str(tmp_path))
+    counts = compaction.compact(lines_frame(spark, {"t/datenum=1/a": ["cut {"]}), str(tmp_path))
+    assert_same_rows(counts, [("t/datenum=1/", 1, 0, 1, 0)])
+
+
 def test_a_large_partition_is_compacted_by_several_tasks(spark, tmp_path):
     lines = lines_frame(spark, {f"t/datenum=1/{n}": [{"n": n}] * 20 for n in range(30)})
     counts = compaction.compact(lines, str(tmp_path / "table"), bytes_per_file=500).first()

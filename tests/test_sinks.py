@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeprep.sinks.csv import read_csv, write_csv
-from lakeprep.sinks.tables import BatchTable, KeyedTable, VersionedTable, append_missing, write_table
+from lakeprep.sinks.tables import BatchTable, KeyedTable, MergedTable, VersionedTable, append_missing, write_table
 from lakeprep.sources.literals import small_frame
 from tests.support import assert_same_rows, csv_rows
 
@@ -49,16 +49,26 @@ def test_only_missing_rows_are_appended(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "t")), rows)
 
 
-def test_a_stopped_merge_leaves_the_previous_version(spark, tmp_path):
+def test_a_stopped_write_leaves_the_previous_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     assert table.read().isEmpty()
     table.replace(small_frame(spark, [("a", "1")], SCHEMA))
-    more = small_frame(spark, [("b", "2")], SCHEMA)
     with pytest.raises(Exception, match="stopped"):
-        table.merge(more, lambda rows: rows.repartition(2).withColumn("day", F.raise_error("stopped").cast("string")))
+        table.replace(table.read().withColumn("day", F.raise_error("stopped").cast("string")))
     assert_same_rows(table.read(), [("a", "1")])
-    table.merge(more, lambda rows: rows)
-    assert_same_rows(table.read(), [("a", "1"), ("b", "2")])
+
+
+def test_a_small_merge_writes_little_and_a_stopped_one_nothing(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), SCHEMA, lambda rows: rows.distinct(), whole_every=3)
+    rows = [(str(n), "1") for n in range(100)]
+    table.replace(small_frame(spark, rows, SCHEMA))
+    with pytest.raises(Exception, match="stopped"):
+        table.merge(table.read().withColumn("day", F.raise_error("stopped").cast("string")))
+    for value in "aabc":
+        table.merge(small_frame(spark, [(value, "2")], SCHEMA))
+    assert [spark.read.parquet(f"{tmp_path}/merge_no={n}").count() for n in range(5)] == [100, 1, 1, 102, 1]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"merge_no=3", "merge_no=4"}
+    assert_same_rows(table.read(), [*rows, *((value, "2") for value in "abc")])
 
 
 def test_a_batch_that_is_run_again_counts_once(spark, tmp_path):
