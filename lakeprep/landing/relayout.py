@@ -30,7 +30,7 @@ def relayout(landing: ObjectStore, lake: ObjectStore, default_datenum: str) -> D
 
     Returns the plan with ``kept`` and ``error``. A failed copy does not stop the others.
     """
-    plan = plans.by_marker_date(landing.listing(layout.LANDING_FOLDER), default_datenum)
+    plan = plans.by_marker_date(landing.listing_with_marker(layout.LANDING_FOLDER), default_datenum)
     copied = lake.copy_from(landing, plan, when="kept")
     report(copied.where("NOT kept"), "Landed files overwritten by another")
     report(copied.where("error IS NOT NULL"), "Landed files that could not be copied", logging.ERROR)

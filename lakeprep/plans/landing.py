@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.dates import datenum_before
 from lakeprep.layout import DATED_FILE, LANDED_FILE, LANDING_FOLDER
 from lakeprep.plans.collisions import with_kept_flag
+from lakeprep.reporting import log
 
 
 def by_marker_date(listing: DataFrame, default_datenum: str) -> DataFrame:
@@ -16,10 +17,12 @@ def by_marker_date(listing: DataFrame, default_datenum: str) -> DataFrame:
     A path below the plan owner is cut to its first name, so sources can collide; see ``kept``.
     """
     marker = listing.where(f"object_key = '{LANDING_FOLDER}'").select(datenum_before("last_modified"))
-    datenum = next((day for (day,) in marker.collect()), default_datenum)
+    datenum = next((day for (day,) in marker.collect()), None)
+    if datenum is None:
+        log.warning("The store tells no time of the marker %s, so files go to %s", LANDING_FOLDER, default_datenum)
     return with_kept_flag(
         LANDED_FILE.select(listing)
-        .withColumn("datenum", F.lit(datenum))
+        .withColumn("datenum", F.lit(datenum or default_datenum))
         .withColumn("target_key", DATED_FILE.build(tail="substring_index(tail, '/', 1)"))
         .selectExpr("object_key AS source_key", "target_key", "datenum", "size_bytes")
     )

@@ -62,6 +62,16 @@ def winning_offers(offers: DataFrame, run: Sequence[str]) -> DataFrame:
     )
 
 
+def with_won_values(offers: DataFrame, run: Sequence[str]) -> DataFrame:
+    """``offers`` with ``won_reason`` and ``won_channel``, which are null unless the row's offer wins.
+
+    Most rows of a run have no offer. They match nothing, so they are dealt out by their user.
+    """
+    dealt = offers.withColumn("deal", F.expr(f"IF(offer IS NULL, xxhash64({', '.join(USER)}), 0)"))
+    winners = winning_offers(offers, run).withColumn("deal", F.expr("IF(offer IS NULL, NULL, 0L)"))
+    return dealt.join(winners, [*run, "offer", "deal"], "left").drop("deal")
+
+
 def crossed_enrollments(profiles: DataFrame) -> DataFrame:
     """Reason and channel of the users who win a combination in their keeper's delivery."""
     run = ["recordkeeperid", "datenum"]

@@ -6,7 +6,7 @@ processed together: their JSON is parsed once, and one Spark job writes all thei
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from lakeprep import layout
 from lakeprep.profiles.accounts import CROSSED_PAYOUT, INCOME_ACCOUNTS, PAIRED_PAYOUT
-from lakeprep.profiles.enrollment import LATEST_MANAGED, OFFER, winning_offers
+from lakeprep.profiles.enrollment import LATEST_MANAGED, OFFER, with_won_values
 from lakeprep.profiles.schema import (
     COMPANY_STOCK_PCT,
     HAS_USER,
@@ -26,7 +26,7 @@ from lakeprep.profiles.schema import (
 )
 from lakeprep.reporting import log
 from lakeprep.sinks.csv import DONE_FILE, read_csv, write_csv, write_named_csvs
-from lakeprep.sinks.tables import save_table, write_table
+from lakeprep.sinks.tables import empty_partitions, save_table, write_table
 from lakeprep.sources.literals import small_frame
 from lakeprep.sources.store import ObjectStore
 from lakeprep.workspace import stage
@@ -86,6 +86,10 @@ LINE_COLUMNS = {name: source for name, source in EXTRACT_COLUMNS.items() if sour
 _CONTRIBUTES = f"{HAS_USER} AND (income > 0 OR coalesce(reason, channel) IS NOT NULL)"
 
 
+class MissingDeliveryError(ValueError):
+    """A delivery that was asked for by name does not exist."""
+
+
 @dataclass(frozen=True)
 class Extracts:
     """The extracts that one job wrote. ``totals`` has one row of control totals per run."""
@@ -123,7 +127,8 @@ def extract_delivery(
 ) -> Extracts:
     """Write one keeper's delivery of ``input_datenum`` as the extract of ``output_datenum``.
 
-    Only the folders of plan owners that start with ``owner_prefix`` are read.
+    Only the folders of plan owners that start with ``owner_prefix`` are read. If they hold no
+    file, the job fails and writes nothing.
     """
     required = {"keeper": keeper, "input_datenum": input_datenum, "output_datenum": output_datenum}
     for name, value in required.items():
@@ -135,21 +140,24 @@ def extract_delivery(
         for owner in deliveries.files.subfolders(layout.KEEPER_FOLDER.format(keeper=keeper))
         if owner.startswith(wanted)
     ]
-    lines = layout.DELIVERED_FILE.select(deliveries.read_lines(folders))
+    files = deliveries.live_listing(*folders).where(layout.DELIVERED_FILE.matches())
+    if files.isEmpty():
+        raise MissingDeliveryError(f"No file was delivered under {wanted}*/datenum={input_datenum}/")
+    lines = layout.DELIVERED_FILE.select(deliveries.lines_of(files))
     return extract_lines(lines.withColumn("datenum", F.lit(output_datenum)), output, single_file)
 
 
 def extract_missing(deliveries: ObjectStore, output: ObjectStore) -> DataFrame:
     """Write the extracts that are missing or unfinished; the files of the others are not read."""
-    folder = layout.DELIVERY_FOLDER
-    return resume_backfill(deliveries.listing(folder).where("size_bytes > 0"), deliveries.read_lines([folder]), output)
+    files = deliveries.listing(layout.DELIVERY_FOLDER).where("size_bytes > 0")
+    return resume_backfill(files, deliveries.lines_of, output)
 
 
-def resume_backfill(files: DataFrame, lines: DataFrame, output: ObjectStore) -> DataFrame:
+def resume_backfill(files: DataFrame, lines_of: Callable[[DataFrame], DataFrame], output: ObjectStore) -> DataFrame:
     """Write the extracts that ``output`` lacks, and tell for each run what was done.
 
-    ``files`` lists the delivered files and ``lines`` holds their lines; those of finished runs are
-    not parsed. An extract is finished if it is a file with content or a folder marked as whole.
+    ``files`` lists the delivered files, and ``lines_of`` reads those of the unfinished runs. An
+    extract is finished if it is a file with content or a folder marked as whole.
     """
     sizes = output.listing(layout.EXTRACT.prefix).selectExpr("object_key AS extract_key", "size_bytes")
     runs = (
@@ -163,7 +171,8 @@ def resume_backfill(files: DataFrame, lines: DataFrame, output: ObjectStore) ->
         for run in runs.collect()
     ]
     unfinished = [key for _, _, key, action in actions if action != "keep"]
-    open_lines = layout.DELIVERED_FILE.select(lines).where(layout.EXTRACT.build().isin(unfinished))
+    open_files = layout.DELIVERED_FILE.select(files).where(layout.EXTRACT.build().isin(unfinished))
+    open_lines = layout.DELIVERED_FILE.select(lines_of(open_files))
     counts = extract_lines(open_lines, output).totals.select(*RUN, "record_count", "user_count")
     schema = "keeper string, datenum string, extract_key string, action string"
     return small_frame(output.spark, actions, schema).join(counts, list(RUN), "left")
@@ -209,9 +218,11 @@ def write_extracts(
     for run in runs:
         log.info("Control totals: %s", run.asDict())
 
+    rejected = flat.where("NOT is_record").select("rejected.*", *RUN)
+    quarantine = output.files.folder_uri(QUARANTINE_FOLDER)
+    empty_partitions(rejected, quarantine, RUN, [(run.keeper, run.datenum) for run in runs if not run.rejected_count])
     if any(run.rejected_count for run in runs):
-        rejected = flat.where("NOT is_record").select("rejected.*", *RUN)
-        save_table(rejected, output.files.folder_uri(QUARANTINE_FOLDER), RUN)
+        save_table(rejected, quarantine, RUN)
     save_table(totals, output.files.folder_uri(TOTALS_FOLDER), RUN)
 
     rows = _extract_rows(flat.where("is_record"), users, RUN).select(
@@ -242,7 +253,7 @@ def write_paired_extract(profiles: DataFrame, path: str) -> DataFrame:
     )
     flat = profiles.selectExpr("datenum", *_aliased(LINE_COLUMNS))
     rows = _extract_rows(flat, stage(users.where(_CONTRIBUTES)), ("datenum",))
-    return write_table(rows, path, ["datenum"], rebalance=False)
+    return write_table(rows, path, ["datenum"])
 
 
 def export_flat_profiles(profiles: DataFrame, path: str) -> DataFrame:
@@ -267,7 +278,7 @@ def _aliased(columns: Mapping[str, str]) -> list[str]:
 def _crossed_users(flat: DataFrame) -> DataFrame:
     """One row per run and ids; the rejected lines of a run form a row of their own."""
     return (
-        flat.join(winning_offers(flat, RUN), [*RUN, "offer"], "left")
+        with_won_values(flat, RUN)
         .groupBy(*USER, *RUN, "is_record")
         .agg(
             F.expr("count(*) AS line_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.profiles.accounts import CROSSED_PAYOUT, INCOME_ACCOUNTS, PAIRED_PAYOUT
-from lakeprep.profiles.enrollment import LATEST_MANAGED, OFFER, winning_offers
+from lakeprep.profiles.enrollment import LATEST_MANAGED, OFFER, with_won_values
 from lakeprep.profiles.schema import HAS_USER, USER
 
 _RUN = ["recordkeeperid", "datenum"]
@@ -29,8 +29,8 @@ def reading_differences(profiles: DataFrame) -> DataFrame:
         f"{PAIRED_PAYOUT} AS paired",
     )
     users = (
-        rows.where(HAS_USER)
-        .join(winning_offers(rows, _RUN), [*_RUN, "offer"], "left")
+        with_won_values(rows, _RUN)
+        .where(HAS_USER)
         .groupBy(*USER, "datenum")
         .agg(
             F.expr("array(max(won_reason), max(won_channel)) AS published"),

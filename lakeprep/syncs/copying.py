@@ -14,7 +14,7 @@ from lakeprep.plans.collisions import with_kept_flag
 from lakeprep.reporting import report
 from lakeprep.sources.store import ObjectStore
 from lakeprep.syncs.ledger import done_marks, mark_done, pending_syncs
-from lakeprep.syncs.manifests import classify
+from lakeprep.syncs.manifests import classify, read_manifests
 
 _IS_INTACT = "size_bytes = target_bytes AND etag = target_etag"
 
@@ -58,9 +58,7 @@ def resume_pending_syncs(vendor: ObjectStore, lake: ObjectStore) -> DataFrame:
     """
     syncs = _routable(pending_syncs(vendor, lake).where("verdict = 'ok'"))
     plan = plans.data_files(vendor.listing_of(syncs, "sync_id"), syncs)
-    plan = plans.against_lake(plan, lake.listing(layout.SYNC_COPY.prefix))
-    plan = vendor.with_etags(plan, "etag", "IF(size_bytes = target_bytes, source_key, NULL)")
-    plan = lake.with_etags(plan, "target_etag", "IF(size_bytes = target_bytes, target_key, NULL)")
+    plan = _with_lake_copies(plan, vendor, lake)
     plan = plan.selectExpr(
         "source_key",
         "sync_id",
@@ -72,6 +70,13 @@ def resume_pending_syncs(vendor: ObjectStore, lake: ObjectStore) -> DataFrame:
     return copies.drop("kept")
 
 
+def _with_lake_copies(plan: DataFrame, vendor: ObjectStore, lake: ObjectStore) -> DataFrame:
+    """``plan`` with the size and etag of each source and of what the lake holds at its target."""
+    plan = plans.against_lake(plan, lake.listing(layout.SYNC_COPY.prefix))
+    plan = vendor.with_etags(plan, "etag", "IF(size_bytes = target_bytes, source_key, NULL)")
+    return lake.with_etags(plan, "target_etag", "IF(size_bytes = target_bytes, target_key, NULL)")
+
+
 def newest_sync_folder(listing: DataFrame) -> str | None:
     """The folder of the sync with the newest manifest; on a tie that of the smallest key."""
     newest = (
@@ -96,16 +101,20 @@ def copy_latest_sync(vendor: ObjectStore, lake: ObjectStore, run_date: date | No
     return lake.copy_from(vendor, plan, stop_on_error=True).drop("error")
 
 
-def audit_copies(manifests: DataFrame, vendor_listing: DataFrame, lake_listing: DataFrame) -> DataFrame:
-    """The data files of done syncs that the lake lacks, or holds with other content."""
-    done = _routable(classify(manifests)).join(done_marks(lake_listing), "sync_id")
+def audit_lake(vendor: ObjectStore, lake: ObjectStore) -> DataFrame:
+    """List the data files of done syncs that the lake lacks, or holds with other content."""
+    return audit_copies(read_manifests(vendor), vendor, lake)
+
+
+def audit_copies(manifests: DataFrame, vendor: ObjectStore, lake: ObjectStore) -> DataFrame:
+    """Like :func:`audit_lake`, for ``manifests`` that are read already."""
+    done = _routable(classify(manifests)).join(done_marks(lake.listing(layout.DONE_MARK.prefix)), "sync_id")
     problem = """CASE
         WHEN target_bytes IS NOT NULL THEN 'differs'
         WHEN last_modified > done_time THEN 'arrived_late'
         ELSE 'missing' END"""
-    copies = lake_listing.where(f"startswith(object_key, '{layout.SYNC_COPY.prefix}')")
     return (
-        plans.against_lake(plans.data_files(vendor_listing, done), copies)
+        _with_lake_copies(plans.data_files(vendor.listing(), done), vendor, lake)
         .where(f"({_IS_INTACT}) IS NOT TRUE")
         .selectExpr(
             "source_key", "sync_id", "target_key", f"{problem} AS problem", "size_bytes AS source_bytes", "target_bytes"

@@ -13,10 +13,16 @@ def test_the_marker_dates_all_files(spark):
     assert_same_rows(plan.select("source_key", "target_key"), [("rni/k/o/", "rni_new_latest/k/o/datenum=20191231/")])
 
 
+def test_the_default_day_is_not_taken_silently(spark, caplog):
+    assert by_marker_date(listing_frame(spark, ["rni/k/o/f"]), "20191209").first().datenum == "20191209"
+    assert "no time of the marker" in caplog.text
+
+
 def test_the_greatest_source_supplies_a_shared_target(store, tmp_path, caplog):
     landing = store("landing", {"rni/k/o/é 1.json": ["a"], "rni/k/o/deep/1": ["loses"], "rni/k/o/deep/2": ["wins"]})
+    set_time(tmp_path / "landing/rni", "2019-12-10T23:30")
     for _ in range(2):
-        copied = relayout.relayout(landing, store("lake"), "20191209")
+        copied = relayout.relayout(landing, store("lake"), "unused")
         assert_same_rows(copied.where("NOT kept").select("source_key"), [("rni/k/o/deep/1",)])
         written = files_below(tmp_path / "lake/rni_new_latest/k/o/datenum=20191209")
         assert written == {"é 1.json": b"a\n", "deep": b"wins\n"}

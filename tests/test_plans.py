@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lakeprep.operators.joins import join_summary
+from lakeprep.operators.joins import join_salted, join_summary
 from lakeprep.queries import QUERIES
 from lakeprep.session import scoped_settings
 from lakeprep.sinks.tables import save_table
@@ -79,3 +79,19 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_few(spar
         save_table(skewed, str(tmp_path), ["key"])
     files = {folder.name: len(list(folder.glob("*.parquet"))) for folder in tmp_path.glob("key=*")}
     assert files["key=0"] >= 4 and sorted(files.values())[len(files) // 2] == 1
+
+
+def test_the_paired_extract_gets_one_file_for_each_small_day(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    days = [path.split("/")[-2] for path in QUERIES["profile_flatten_paired"](session, data_dir).inputFiles()]
+    assert len(days) == len(set(days))
+
+
+def test_a_salted_join_deals_a_hot_key_to_several_tasks(spark, skewed):
+    with scoped_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_salted(skewed, spark.range(40).selectExpr("id AS key", "-id AS found"), ["key"], ["text"], "left")
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "found", "task").count().collect()
+    assert sum(row["count"] for row in tasks) == 60_000 and sum(row.key == 0 for row in tasks) > 1
+    assert all(row.found == (-row.key if row.key < 40 else None) for row in tasks)
