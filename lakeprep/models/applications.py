@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ def suggest_applications(manifests: DataFrame) -> DataFrame:
             *shown, "CAST(NULL AS STRING) AS predicted_application", "CAST(NULL AS DOUBLE) AS confidence"
         )
     labels = StringIndexer(inputCol="rule_application", outputCol="label").fit(train)
-    pipeline = Pipeline(stages=[CountVectorizer(inputCol="pairs", outputCol="features"), NaiveBayes()])
+    # Most hashed slots stay empty, so the usual smoothing of each would drown the counts.
+    pipeline = Pipeline(stages=[HashingTF(inputCol="pairs", outputCol="features"), NaiveBayes(smoothing=1e-3)])
     applications = F.array(*map(F.lit, labels.labelsArray[0]))
     return (
         pipeline.fit(labels.transform(train))
