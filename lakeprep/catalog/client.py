@@ -5,18 +5,22 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-import uuid
 from collections.abc import Collection, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple, dataclass, field, replace
 from itertools import batched
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeprep.functions.keys import as_folder, with_enclosing_folders
+from lakeprep.functions.records import with_record_flag
 from lakeprep.functions.sql import identifier, literal
 from lakeprep.sources.literals import small_frame
+from lakeprep.sources.paths import batched_listing, without_wildcards
 from lakeprep.sources.store import ObjectStore
 
 TABLES_SCHEMA = (
@@ -41,6 +45,9 @@ _KEPT_AS_PROPERTIES = ("database_name", "table_name", "table_location", "input_f
 # Spark needs a data column, so a table without known columns gets the one for unreadable lines.
 _STAND_IN_COLUMN = "_corrupt_record"
 _PARTITIONS_PER_STATEMENT = 500
+_PARALLEL_LOOKUPS = 8
+_WITH_SUBFOLDERS = {"recursiveFileLookup": "true"}
+_DRAFT_PREFIX = "lakeprep_draft_"
 
 
 class MissingTableError(LookupError):
@@ -49,7 +56,10 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class TableDefinition:
-    """A table as the catalog describes it. ``table_location`` is a key of the lake."""
+    """A table as the catalog describes it. ``table_location`` is a key of the lake.
+
+    Several partition keys are joined by slashes, and so are the values of each partition.
+    """
 
     database_name: str
     table_name: str
@@ -75,10 +85,15 @@ class TableDefinition:
         """The Spark data source that reads the table's files."""
         return next((name for name in _FILE_FORMATS if name in (self.serde_name or "").lower()), "json")
 
+    @property
+    def partition_keys(self) -> list[str]:
+        """The names of the columns whose values come from the folders."""
+        return self.partition_key.split("/") if self.partition_key else []
+
     def data_columns(self, columns: Mapping[str, str]) -> dict[str, str]:
-        """``columns`` without the partition key, whose value comes from the folder."""
-        key = self.partition_key and self.partition_key.lower()
-        return {name: data_type for name, data_type in columns.items() if name != key}
+        """``columns`` without the partition keys."""
+        keys = {key.lower() for key in self.partition_keys}
+        return {name: data_type for name, data_type in columns.items() if name.lower() not in keys}
 
 
 class Partition(NamedTuple):
@@ -106,19 +121,21 @@ class Catalog:
 
     def sql_name(self, database: str, table: str) -> str:
         """The name under which Spark SQL finds the table."""
-        return f"{self._database(database)}.{_legal_name(table)}"
+        return f"{self._database(database)}.{legal_name(table)}"
 
     def find(self, database: str, table: str) -> TableDefinition | None:
         """The table's definition, or None if there is no such table over files."""
         name = self.sql_name(database, table)
-        described = self._describe(name) if self.spark.catalog.tableExists(name) else {}
+        exists = self.spark.catalog.tableExists(name) or self._finish_redefinition(database, table)
+        described = self._describe(name) if exists else {}
         if "location" not in described:
             return None
-        key = next(iter(described.get("partition_columns", [])), None)
+        keys = described.get("partition_columns", [])
+        key = "/".join(keys) or None
         columns = {
             column["name"].lower(): column["type"]["name"].replace("map", "struct")
             for column in described["columns"]
-            if column["name"] not in (key, _STAND_IN_COLUMN)
+            if column["name"] not in (*keys, _STAND_IN_COLUMN)
         }
         location = self.lake.folder_key(described["location"])
         found = TableDefinition(
@@ -140,7 +157,8 @@ class Catalog:
         if not self.spark.catalog.databaseExists(self._database(database)):
             return []
         listed = self.spark.sql(f"SHOW TABLES IN {self._database(database)}").collect()
-        return list(filter(None, (self.find(database, row.tableName) for row in listed if not row.isTemporary)))
+        names = {row.tableName.removeprefix(_DRAFT_PREFIX) for row in listed if not row.isTemporary}
+        return list(filter(None, (self.find(database, name) for name in sorted(names))))
 
     def tables_frame(self, definitions: Iterable[TableDefinition]) -> DataFrame:
         """The definitions as rows of ``TABLES_SCHEMA``."""
@@ -154,17 +172,34 @@ class Catalog:
     def create_database(self, database: str) -> None:
         """Create a database unless it exists."""
         if database not in self._databases:
-            home = self._uri(f"databases/{_legal_name(database)}/")
+            home = self._uri(f"databases/{legal_name(database)}/")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database(database)} LOCATION {home}")
             self._databases.add(database)
 
     def create_table(self, table: TableDefinition, like: TableDefinition | None = None) -> None:
         """Create the table and its database unless they exist; ``like`` lends its exact schema."""
-        self.create_database(table.database_name)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name(table)} {f'LIKE {self._name(like)}' if like else _shape(table)} "
-            f"LOCATION {self._uri(table.table_location)} TBLPROPERTIES ({_properties(table)})"
-        )
+        self._create(self._name(table), table, f"LIKE {self._name(like)}" if like else _shape(table, _schema(table)))
+
+    def define_table(self, table: TableDefinition, schema: T.StructType) -> TableDefinition:
+        """Make sure that the table has exactly the columns of ``schema``, and return its definition.
+
+        An existing table keeps its location, format and partitions. Spark cannot drop or retype a
+        column of a file table, so a complete draft is made first, and then takes the table's place.
+        """
+        stored = self.find(table.database_name, table.table_name)
+        table, name = stored or table, self._name(table)
+        if not stored:
+            self._create(name, table, _shape(table, schema))
+        elif _shape(table, self.spark.table(name).schema) != _shape(table, schema):
+            if self._describe(name)["type"] != "EXTERNAL":
+                raise ValueError(f"{name} is not external, so redefining it would delete its files")
+            draft = self._draft_name(table.database_name, table.table_name)
+            self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+            self._create(draft, table, _shape(table, schema))
+            self._register(draft, table, {value: location for *_, value, location in self.partitions(table)})
+            self.spark.sql(f"DROP TABLE {name}")
+            self._finish_redefinition(table.database_name, table.table_name)
+        return self.get(table.database_name, table.table_name)
 
     def add_columns(self, table: TableDefinition, columns: Mapping[str, str]) -> None:
         """Append those of ``columns`` that the table lacks. Older files read them as null."""
@@ -173,61 +208,84 @@ class Catalog:
             self.spark.sql(f"ALTER TABLE {self._name(table)} ADD COLUMNS ({_column_list(new)})")
 
     def replace_columns(self, table: TableDefinition, columns: Mapping[str, str]) -> None:
-        """Give the table exactly ``columns``, keeping its partitions.
-
-        Spark cannot drop or retype a column of a file table, so a complete new definition is made
-        under another name, and only then takes the place of the old one.
-        """
+        """Give the table exactly ``columns``, keeping its partitions and the order of the columns that stay."""
         wanted = table.data_columns(columns)
-        if wanted == table.columns:
-            return
-        if self._describe(self._name(table))["type"] != "EXTERNAL":
-            raise ValueError(f"{self._name(table)} is not external, so redefining it would delete its files")
-        locations = {found.partition_value: found.partition_location for found in self.partitions(table)}
-        in_old_order = {name: wanted[name] for name in table.columns if name in wanted} | wanted
-        draft = replace(table, table_name=f"draft_{uuid.uuid4().hex[:12]}_{table.table_name}", columns=in_old_order)
-        self.create_table(draft)
-        self.add_partitions(draft, locations)
-        self.spark.sql(f"ALTER TABLE {self._name(draft)} SET TBLPROPERTIES ({_properties(table)})")
-        self.spark.sql(f"DROP TABLE {self._name(table)}")
-        self.spark.sql(f"ALTER TABLE {self._name(draft)} RENAME TO {self._name(table)}")
+        if wanted != table.columns:
+            in_old_order = {name: wanted[name] for name in table.columns if name in wanted} | wanted
+            self.define_table(table, _schema(replace(table, columns=in_old_order)))
 
     def partition_values(self, table: TableDefinition) -> set[str]:
         """The values of the table's registered partitions."""
         if not table.partition_key:
             return set()
         listed = self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()
-        return {unquote(row.partition.partition("=")[2]) for row in listed}
+        return {unquote(re.sub("(?<![^/])[^=]*=", "", row.partition)) for row in listed}
 
     def partitions(self, table: TableDefinition, values: Collection[str] | None = None) -> list[Partition]:
         """The table's registered partitions, or those of them that have one of ``values``."""
-        return [
-            Partition(table.database_name, table.table_name, value, self._location(table, value))
-            for value in sorted(self.partition_values(table))
-            if values is None or value in values
-        ]
+        chosen = sorted(value for value in self.partition_values(table) if values is None or value in values)
+        with ThreadPoolExecutor(_PARALLEL_LOOKUPS) as pool:
+            locations = pool.map(lambda value: self._location(table, value), chosen)
+            return [Partition(table.database_name, table.table_name, *found) for found in zip(chosen, locations)]
 
     def add_partitions(self, table: TableDefinition, locations: Mapping[str, str]) -> set[str]:
         """Register a location for each value that has none yet, and return those values."""
-        new = locations.keys() - self.partition_values(table) if locations else set()
-        for values in batched(sorted(new), _PARTITIONS_PER_STATEMENT):
-            clauses = (f"{_partition(table, value)} LOCATION {self._uri(locations[value])}" for value in values)
-            self.spark.sql(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {' '.join(clauses)}")
-            self._locations.update({(self._name(table), value): locations[value] for value in values})
-        return new
+        known = self.partition_values(table) if locations else ()
+        new = {value: location for value, location in locations.items() if value not in known}
+        self._register(self._name(table), table, new)
+        self._locations.update({(self._name(table), value): location for value, location in new.items()})
+        return set(new)
 
-    def read_lines(self, partitions: Collection[Partition]) -> DataFrame:
-        """The lines that registered partitions show, each with the columns of its partition.
+    def record_counts(self, partitions: Collection[Partition]) -> DataFrame:
+        """The ``records`` in each file (``object_key``) of registered partitions, with the partition's columns.
 
-        Unlike ``spark.table``, this takes in the subfolders of a partition, where retried uploads
-        lie, and leaves it to the caller to tell records from damaged lines.
+        Files are read in their table's format. Unlike ``spark.table``, this takes in a partition's
+        subfolders, where retried uploads lie, and counts a line of JSON only if it is one object.
         """
-        folders = [found.partition_location.removesuffix("/") + "/" for found in partitions]
+        tables = {names: self.get(*names) for names in {found[:2] for found in partitions}}
+        of_json = [found for found in partitions if tables[found[:2]].file_format == "json"]
+        lines = self.lake.read_lines([_folder(found) for found in of_json])
+        counts = self._per_file(with_record_flag(lines).where("is_record"), of_json)
+        for names, table in tables.items():
+            own = [found for found in partitions if found[:2] == names]
+            if table.file_format != "json" and (present := self.lake.files.existing(sorted(set(map(_folder, own))))):
+                paths = [without_wildcards(self.lake.files.folder_uri(folder)) for folder in present]
+                schema = self.spark.table(self._name(table)).drop(*table.partition_keys).schema
+                options = self._describe(self._name(table)).get("storage_properties", {}) | _WITH_SUBFOLDERS
+                with batched_listing(self.spark):
+                    rows = self.spark.read.options(**options).load(paths, table.file_format, schema)
+                counts = counts.union(self._per_file(rows.select(self.lake.object_key()), own))
+        return counts
+
+    def _per_file(self, records: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         registered = self.partitions_frame(partitions).withColumn("folder", as_folder("partition_location"))
-        return with_enclosing_folders(self.lake.read_lines(folders)).join(registered, "folder")
+        counts = records.groupBy("object_key").agg(F.count("*").alias("records"))
+        return with_enclosing_folders(counts).join(registered, "folder")
+
+    def _create(self, name: str, table: TableDefinition, shape: str) -> None:
+        self.create_database(table.database_name)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} {shape} "
+            f"LOCATION {self._uri(table.table_location)} TBLPROPERTIES ({_properties(table)})"
+        )
+
+    def _register(self, name: str, table: TableDefinition, locations: Mapping[str, str]) -> None:
+        for values in batched(sorted(locations), _PARTITIONS_PER_STATEMENT):
+            clauses = (f"{_partition(table, value)} LOCATION {self._uri(locations[value])}" for value in values)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+    def _draft_name(self, database: str, table: str) -> str:
+        return self.sql_name(database, _DRAFT_PREFIX + legal_name(table))
+
+    def _finish_redefinition(self, database: str, table: str) -> bool:
+        """Put the draft of a table that is gone in its place. A table is only dropped once its draft is whole."""
+        draft = self._draft_name(database, table)
+        if has_draft := self.spark.catalog.tableExists(draft):
+            self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.sql_name(database, table)}")
+        return has_draft
 
     def _database(self, database: str) -> str:
-        return _legal_name(self.prefix + database)
+        return legal_name(self.prefix + database)
 
     def _name(self, table: TableDefinition) -> str:
         return self.sql_name(table.database_name, table.table_name)
@@ -254,16 +312,26 @@ def _is_uri(location: str) -> bool:
     return re.match(r"[a-z][a-z0-9]*:/", location) is not None
 
 
-def _legal_name(name: str) -> str:
+def legal_name(name: str) -> str:
     """Spark's names are words without case. Others get a hash, so that they stay distinct."""
     word = re.sub("[^a-z0-9_]", "_", name.lower())
     return word if word == name else f"{word}_{hashlib.sha256(name.encode()).hexdigest()[:8]}"
 
 
-def _shape(table: TableDefinition) -> str:
-    columns = _column_list(table.data_columns(table.columns) or {_STAND_IN_COLUMN: "string"})
+def _folder(partition: Partition) -> str:
+    return partition.partition_location.removesuffix("/") + "/"
+
+
+def _schema(table: TableDefinition) -> T.StructType:
+    return T.StructType.fromDDL(f"struct<{_column_list(table.columns)}>")
+
+
+def _shape(table: TableDefinition, schema: T.StructType) -> str:
+    fields = list(table.data_columns({field.name: field for field in schema}).values())
+    columns = T.StructType(fields).toDDL() if fields else f"{_STAND_IN_COLUMN} STRING"
     if table.partition_key:
-        return f"({columns}) USING {table.file_format} PARTITIONED BY ({identifier(table.partition_key)} string)"
+        keys = ", ".join(f"{identifier(key)} string" for key in table.partition_keys)
+        return f"({columns}) USING {table.file_format} PARTITIONED BY ({keys})"
     # Without this option Spark would guess partitions from the names of subfolders.
     return f"({columns}) USING {table.file_format} OPTIONS (recursiveFileLookup 'true')"
 
@@ -278,4 +346,5 @@ def _column_list(columns: Mapping[str, str]) -> str:
 
 
 def _partition(table: TableDefinition, value: str) -> str:
-    return f"PARTITION ({identifier(table.partition_key)} = {literal(value)})"
+    pairs = zip(table.partition_keys, value.split("/", len(table.partition_keys) - 1))
+    return f"PARTITION ({', '.join(f'{identifier(key)} = {literal(own)}' for key, own in pairs)})"

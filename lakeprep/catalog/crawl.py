@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakeprep import layout
@@ -16,9 +16,11 @@ from lakeprep.catalog.client import Catalog, TableDefinition
 from lakeprep.functions.fields import discover_columns
 from lakeprep.functions.keys import KeyPattern
 from lakeprep.functions.sql import literal
+from lakeprep.sources.store import ObjectStore
 from lakeprep.workspace import stage
 
 PARTITION_KEY = "datenum"
+MAX_FIELDS = 100_000
 _TABLE = ("table_name", "table_location")
 
 
@@ -27,25 +29,57 @@ def crawl_application(catalog: Catalog, application: str, database: str = layout
 
     Existing tables gain new columns, but none is dropped or retyped.
     """
+    return crawl_application_files(catalog, application, application_files(catalog.lake, application), database)
+
+
+def crawl_application_files(catalog: Catalog, application: str, files: DataFrame, database: str) -> DataFrame:
+    """Like :func:`crawl_application`, reading only the listed ``files``."""
+    lines = catalog.lake.lines_of(files)
+    return _crawl(catalog, database, in_application_tables(lines, application), catalog.add_columns)
+
+
+def application_files(lake: ObjectStore, application: str) -> DataFrame:
+    """The files that are in an application's tables now, with their tables."""
+    files = lake.live_listing(layout.APPLICATION_FOLDER.format(application=application))
+    return in_application_tables(files, application)
+
+
+def in_application_tables(rows: DataFrame, application: str) -> DataFrame:
+    """The rows of an application's data files, with ``table_name``, ``table_location`` and the ``rest`` of the key."""
     root = layout.APPLICATION_FOLDER.format(application=application)
     prefix = layout.APPLICATION_TABLE_PREFIX.format(application=application)
-    lines = (
+    return (
         KeyPattern(f"{root}<folder>/<rest...>")
-        .select(catalog.lake.read_lines([root]).where(layout.IS_NOT_RECEIPT))
+        .select(rows.where(layout.IS_NOT_RECEIPT))
         .selectExpr(
+            "* EXCEPT (folder)",
             f"concat({literal(prefix)}, folder) AS table_name",
             f"concat({literal(root)}, folder, '/') AS table_location",
-            "body",
         )
     )
-    return _crawl(catalog, database, lines, catalog.add_columns)
+
+
+def in_raw_tables(rows: DataFrame) -> DataFrame:
+    """The rows under the raw folders, with ``table_name`` and ``table_location``."""
+    return layout.in_raw_folders(rows).selectExpr(
+        "*", "replace(raw_folder, '-', '_') AS table_name", "concat(raw_folder, '/') AS table_location"
+    )
+
+
+def collect_schema(found: DataFrame) -> list[Row]:
+    """The rows of a schema that a crawl found, for writing definitions. Too many are an error.
+
+    Records that use ids as field names would otherwise give a schema that grows with the data.
+    """
+    rows = found.take(MAX_FIELDS + 1)
+    if len(rows) > MAX_FIELDS:
+        raise ValueError(f"The crawl found more than {MAX_FIELDS} fields; do records use ids as field names?")
+    return rows
 
 
 def crawl_raw_folders(catalog: Catalog, database: str = layout.RAW_DATABASE) -> DataFrame:
     """Make one table of each raw folder, with exactly the columns found, and return them."""
-    lines = layout.in_raw_folders(catalog.lake.read_lines(layout.RAW_FOLDERS)).selectExpr(
-        "replace(raw_folder, '-', '_') AS table_name", "concat(raw_folder, '/') AS table_location", "body"
-    )
+    lines = in_raw_tables(catalog.lake.read_lines(layout.RAW_FOLDERS))
     return _crawl(catalog, database, lines, catalog.replace_columns)
 
 
@@ -55,9 +89,9 @@ def _crawl(
     lines: DataFrame,
     update: Callable[[TableDefinition, Mapping[str, str]], None],
 ) -> DataFrame:
-    found = stage(discover_columns(lines, _TABLE))
+    found = stage(discover_columns(lines.select(*_TABLE, "body"), _TABLE))
     tables: dict[tuple[str, str], dict[str, str]] = {}
-    for row in found.collect():
+    for row in collect_schema(found):
         columns = tables.setdefault((row.table_name, row.table_location), {})
         if row.column_name is not None:
             columns[row.column_name] = row.found_type
@@ -68,11 +102,12 @@ def _crawl(
         else:
             table = TableDefinition(database, name, location, partition_key=PARTITION_KEY, columns=columns)
             catalog.create_table(table)
-        _register_folders(catalog, table, location)
+        register_folders(catalog, table, location)
     return found
 
 
-def _register_folders(catalog: Catalog, table: TableDefinition, location: str) -> None:
+def register_folders(catalog: Catalog, table: TableDefinition, location: str) -> None:
+    """Register the subfolders of ``location`` that are named after the table's partition key."""
     if table.partition_key:
         start = f"{location}{table.partition_key}="
         folders = [folder for folder in catalog.lake.files.subfolders(location) if folder.startswith(start)]

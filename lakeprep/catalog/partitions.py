@@ -14,7 +14,6 @@ from lakeprep import layout
 from lakeprep.catalog.client import Catalog
 from lakeprep.functions.fields import FILLED_COLUMN_NAMES, record_fields
 from lakeprep.functions.keys import as_folder, parent_folder, with_enclosing_folders
-from lakeprep.functions.records import with_record_flag
 from lakeprep.sources.literals import small_frame
 from lakeprep.workspace import stage
 
@@ -35,11 +34,7 @@ def register_days(catalog: Catalog, database: str, table_name: str, start: date,
         table, {value: f"{table.table_location}{table.partition_key}={value}/" for value in values}
     )
     registered = catalog.partitions(table, values)
-    counts = (
-        with_record_flag(catalog.read_lines(registered))
-        .groupBy("partition_value")
-        .agg(F.expr("count_if(is_record) AS records"))
-    )
+    counts = catalog.record_counts(registered).groupBy("partition_value").agg(F.expr("sum(records) AS records"))
     return (
         catalog.partitions_frame(registered)
         .join(counts, "partition_value", "left")

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from lakeprep import layout
 from lakeprep.catalog.client import Catalog
-from lakeprep.catalog.crawl import crawl_application
-from lakeprep.functions.records import with_record_flag
+from lakeprep.catalog.crawl import PARTITION_KEY, application_files, crawl_application_files
 from lakeprep.plans import syncs as plans
+from lakeprep.sinks.tables import VersionedTable
+from lakeprep.sources.literals import small_frame
 from lakeprep.sources.store import ObjectStore
 from lakeprep.syncs.copying import copy_then_mark
 from lakeprep.syncs.ledger import pending_syncs
+from lakeprep.workspace import stage
+
+STATE_FOLDER = "crawl_state/"
+
+_PARTITION = ["table_name", "partition_value"]
+_STATE_SCHEMA = "table_name string, partition_value string, signature bigint, record_count bigint"
 
 
 def refresh_application(
@@ -20,24 +27,58 @@ def refresh_application(
 ) -> DataFrame:
     """Copy an application's pending syncs, crawl its folder, and count each partition's records.
 
-    ``copied_count`` tells how many of them this run brought. Each step can be repeated, so a
-    restart after any of them ends in the same lake and catalog.
+    ``copied_count`` tells how many of them this run brought. The lake remembers each partition's
+    count with a signature of its files, so only partitions that changed or are not registered are
+    read. That state is written last: a restart after any step ends in the same lake and catalog.
     """
-    pending = pending_syncs(vendor, catalog.lake)
+    lake = catalog.lake
+    copied = _copy_pending(vendor, lake, application)
+    state = VersionedTable(lake.spark, lake.files.folder_uri(f"{STATE_FOLDER}{database}/{application}/"), _STATE_SCHEMA)
+    day = f"regexp_extract(rest, '^{PARTITION_KEY}=([^/]+)/', 1) AS partition_value"
+    files = application_files(lake, application).selectExpr("*", day)
+    signature = F.expr("bit_xor(xxhash64(object_key, last_modified, size_bytes)) AS signature")
+    remembered = state.read().join(_registered(catalog, database), _PARTITION)
+    partitions = stage(files.groupBy(*_PARTITION).agg(signature).join(remembered, [*_PARTITION, "signature"], "left"))
+
+    changed = partitions.where("record_count IS NULL")
+    crawl_application_files(catalog, application, files.join(changed, _PARTITION, "left_semi"), database)
+    counted = stage(
+        partitions.join(_count(catalog, database, changed, copied), _PARTITION, "left").selectExpr(
+            *_PARTITION,
+            "signature",
+            "coalesce(record_count, records, 0) AS record_count",
+            "coalesce(new_records, 0) AS copied_count",
+        )
+    )
+    state.replace(counted)
+    return counted.where("record_count > 0").select(
+        F.lit(database).alias("database_name"), *_PARTITION, "record_count", "copied_count"
+    )
+
+
+def _copy_pending(vendor: ObjectStore, lake: ObjectStore, application: str) -> DataFrame:
+    pending = pending_syncs(vendor, lake)
     syncs = pending.where(F.col("application") == application).select("sync_id", "application", "datenum")
-    plan = plans.table_folders(vendor.listing_of(syncs, "sync_id"), syncs)
-    copies, _ = copy_then_mark(vendor, catalog.lake, syncs, plan)
-    copied = copies.where("kept AND error IS NULL").selectExpr("target_key AS object_key", "TRUE AS is_new")
+    copies, _ = copy_then_mark(vendor, lake, syncs, plans.table_folders(vendor.listing_of(syncs, "sync_id"), syncs))
+    return copies.where("kept AND error IS NULL").selectExpr("target_key AS object_key", "TRUE AS is_new")
+
+
+def _registered(catalog: Catalog, database: str) -> DataFrame:
+    """The partitions that the catalog has. The empty value stands for a table's files outside any."""
+    tables = catalog.definitions(database)
+    known = [(table.table_name, value) for table in tables for value in {"", *catalog.partition_values(table)}]
+    return small_frame(catalog.spark, known, "table_name string, partition_value string")
+
 
-    crawled = crawl_application(catalog, application, database).select("table_name").distinct()
-    tables = [catalog.get(database, row.table_name) for row in crawled.collect()]
-    lines = catalog.read_lines([partition for table in tables for partition in catalog.partitions(table)])
+def _count(catalog: Catalog, database: str, partitions: DataFrame, copied: DataFrame) -> DataFrame:
+    registered = []
+    for table_name, values in partitions.groupBy("table_name").agg(F.collect_set("partition_value")).collect():
+        if table := catalog.find(database, table_name):
+            registered += catalog.partitions(table, set(values))
     return (
-        with_record_flag(lines.where(layout.IS_NOT_RECEIPT))
-        .where("is_record")
-        .groupBy("database_name", "table_name", "partition_value", "object_key")
-        .count()
+        catalog.record_counts(registered)
+        .where(layout.IS_NOT_RECEIPT)
         .join(copied, "object_key", "left")
-        .groupBy("database_name", "table_name", "partition_value")
-        .agg(F.expr("sum(count) AS record_count"), F.expr("sum(IF(is_new, count, 0)) AS copied_count"))
+        .groupBy(*_PARTITION)
+        .agg(F.expr("sum(records) AS records"), F.expr("sum(IF(is_new, records, 0)) AS new_records"))
     )
