@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep import layout
-from lakeprep.catalog import boundaries, clone, crawl, mismatches, partitions, refresh, statistics
+from lakeprep.catalog import boundaries, clone, crawl, extracts, mismatches, nested, partitions, refresh, statistics
 from lakeprep.catalog.client import Catalog, MissingTableError, TableDefinition
 from lakeprep.functions.sql import literal
 from lakeprep.reporting import log
@@ -68,10 +68,24 @@ def crawl_raw_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.compare_with_catalog(found, before).withColumnRenamed("found_type", "new_type")
 
 
+def crawl_nested_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path of the lake's and the deliveries' records, with the nested type that its table got."""
+    snapshot = Snapshot(spark, data_dir)
+    lines = snapshot.table("lake_lines").union(snapshot.table("profile_lines"))
+    catalog = _restored_catalog(snapshot.store("lake", lines=lines), _raw_tables(snapshot))
+    return nested.crawl_nested(catalog, CRAWLED_APPLICATION)
+
+
+def crawl_published_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns and types of the published CSV extracts, and how far each day fills them."""
+    snapshot = Snapshot(spark, data_dir)
+    return extracts.crawl_extracts(_restored_catalog(snapshot.store("lake", lines=snapshot.table("extract_lines"))))
+
+
 def crawl_table_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the lake's folders are tables and which are partitions."""
     snapshot = Snapshot(spark, data_dir)
-    return boundaries.find_table_boundaries(snapshot.table("lake_objects"), snapshot.texts("lake_lines"))
+    return boundaries.find_table_boundaries(snapshot.table("lake_objects"), snapshot.table("lake_lines"))
 
 
 def crawl_sampled_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +95,13 @@ def crawl_sampled_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the raw tables' text columns."""
-    return statistics.text_column_statistics(Snapshot(spark, data_dir).texts("lake_lines"))
+    return statistics.text_column_statistics(Snapshot(spark, data_dir).table("lake_lines"))
 
 
 def catalog_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in lake files that their catalog column's type cannot hold."""
     snapshot = Snapshot(spark, data_dir)
-    return mismatches.type_mismatches(snapshot.table("catalog_tables"), snapshot.texts("lake_lines"))
+    return mismatches.type_mismatches(snapshot.table("catalog_tables"), snapshot.table("lake_lines"))
 
 
 def vendor_to_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +164,7 @@ def partition_schema_inherit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each registered partition fills its table's current columns."""
     snapshot = Snapshot(spark, data_dir)
     tables, registered = snapshot.table("catalog_tables"), snapshot.table("catalog_partitions")
-    return partitions.column_fill(tables, registered, snapshot.texts("lake_lines"))
+    return partitions.column_fill(tables, registered, snapshot.table("lake_lines"))
 
 
 def table_clone(spark: SparkSession, data_dir: str) -> DataFrame:

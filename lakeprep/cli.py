@@ -13,19 +13,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeprep.catalog import clone, crawl, partitions, refresh
+from lakeprep.catalog import clone, crawl, extracts, nested, partitions, refresh
 from lakeprep.catalog.client import Catalog, MissingTableError
 from lakeprep.lake import compaction
 from lakeprep.landing import relayout
 from lakeprep.movies import decades
-from lakeprep.profiles import deliveries, extract, inferred
+from lakeprep.profiles import deliveries, extract, inferred, rebuild
 from lakeprep.queries import QUERIES, run_query
 from lakeprep.reporting import log
-from lakeprep.session import build_session
+from lakeprep.session import build_session, prepared
 from lakeprep.sources.store import ObjectStore
 from lakeprep.streaming import watch
 from lakeprep.streaming.job import StreamJob
-from lakeprep.syncs import copying, loading, manifests
+from lakeprep.syncs import copying, events, loading, manifests
 from lakeprep.workspace import own_scratch
 
 COMMANDS: dict[str, Callable] = {
@@ -33,6 +33,8 @@ COMMANDS: dict[str, Callable] = {
     "extract-all": extract.extract_all,
     "extract-missing": extract.extract_missing,
     "extract-inferred": inferred.extract_inferred,
+    "rebuild-extracts": rebuild.rebuild_extracts,
+    "reconcile-extracts": rebuild.reconcile_published,
     "load-profiles": deliveries.load_deliveries,
     "relayout": relayout.relayout,
     "relayout-and-extract": relayout.relayout_and_extract,
@@ -40,9 +42,13 @@ COMMANDS: dict[str, Callable] = {
     "copy-syncs": copying.copy_pending_syncs,
     "resume-syncs": copying.resume_pending_syncs,
     "copy-latest-sync": copying.copy_latest_sync,
+    "audit-syncs": copying.audit_lake,
     "load-syncs": loading.load_pending_syncs,
+    "build-events": events.build_event_table,
     "crawl-application": crawl.crawl_application,
     "crawl-raw": crawl.crawl_raw_folders,
+    "crawl-nested": nested.crawl_nested,
+    "crawl-extracts": extracts.crawl_extracts,
     "refresh-application": refresh.refresh_application,
     "register-days": partitions.register_days,
     "recover-partitions": partitions.recover_database,
@@ -61,6 +67,7 @@ COMMANDS: dict[str, Callable] = {
 # How each parameter of a command's function is given. One without a default is required.
 _OPTIONS: dict[str, dict] = {
     "deliveries": {"metavar": "ROOT", "help": "the store with the profile deliveries"},
+    "archive": {"metavar": "TABLE", "help": "the Parquet archive of earlier deliveries"},
     "landing": {"metavar": "ROOT", "help": "the store in which profile files land"},
     "vendor": {"metavar": "ROOT", "help": "the vendor's export store"},
     "lake": {"metavar": "ROOT", "help": "the lake"},
@@ -68,6 +75,7 @@ _OPTIONS: dict[str, dict] = {
     "catalog": {"metavar": "ROOT", "help": "the lake over whose folders the catalog's tables lie"},
     "job": {"metavar": "FOLDER", "help": "where the stream keeps its checkpoint and tables"},
     "keeper": {"help": "the record keeper's id"},
+    "datenum": {"metavar": "YYYYMMDD", "help": "the day of the archived delivery"},
     "input_datenum": {"metavar": "YYYYMMDD", "help": "the day of the delivery"},
     "output_datenum": {"metavar": "YYYYMMDD", "help": "the day under which the extract is filed"},
     "default_datenum": {"metavar": "YYYYMMDD", "help": "the day to use if the landing folder has no marker"},
@@ -113,7 +121,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"lakeprep {options['command']}")
+    spark = prepared(SparkSession.getActiveSession() or build_session(f"lakeprep {options['command']}"))
     function = COMMANDS[options["command"]]
     log.info("Starting %s", options["command"])
     with own_scratch(spark):
@@ -144,7 +152,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.annotation is ObjectStore:
         command.add_argument(f"{flag}-inventory", metavar="TABLE", help="a ready Parquet listing of that store")
     if parameter.annotation is StreamJob:
-        command.add_argument("--interval", help="keep watching, for example every '1 minute'; by default run once")
+        command.add_argument("--interval", type=int, metavar="SECONDS", help="keep watching; by default run once")
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict) -> object:
@@ -154,6 +162,8 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: dict)
     if parameter.annotation is ObjectStore:
         inventory = options[f"{parameter.name}_inventory"]
         return ObjectStore(spark, value, spark.read.parquet(inventory) if inventory else None)
+    if parameter.annotation is DataFrame:
+        return spark.read.parquet(value)
     if parameter.annotation is Catalog:
         return Catalog(ObjectStore(spark, value))
     if parameter.annotation is StreamJob:

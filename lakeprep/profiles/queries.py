@@ -16,10 +16,12 @@ from lakeprep.profiles import (
     history,
     inferred,
     readings,
+    rebuild,
     repeats,
     reports,
 )
 from lakeprep.profiles.schema import EVENTS, HAS_USER, HOLDINGS, USER
+from lakeprep.reporting import log
 from lakeprep.sinks.tables import write_table
 from lakeprep.sources.snapshot import Snapshot
 from lakeprep.sources.store import ObjectStore
@@ -31,7 +33,7 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Snapshot(spark, data_dir).texts("profile_lines")
+    return Snapshot(spark, data_dir).table("profile_lines")
 
 
 def _delivered_files(snapshot: Snapshot) -> ObjectStore:
@@ -52,16 +54,14 @@ def profile_extract_owner_prefix(
     output_datenum: str = "20191210",
     owner_prefix: str = "al",
 ) -> DataFrame:
-    """The users in the extract of one delivery, limited to plan owners with a prefix."""
+    """The users in the extract of one delivery, limited to plan owners with a prefix; empty without it."""
     snapshot = Snapshot(spark, data_dir)
-    written = extract.extract_delivery(
-        _delivered_files(snapshot),
-        snapshot.store("extracts"),
-        keeper,
-        input_datenum,
-        output_datenum,
-        owner_prefix,
-    )
+    files, output = _delivered_files(snapshot), snapshot.store("extracts")
+    try:
+        written = extract.extract_delivery(files, output, keeper, input_datenum, output_datenum, owner_prefix)
+    except extract.MissingDeliveryError as error:
+        log.error("%s", error)
+        written = extract.extract_all(snapshot.store("nothing"), output)
     return (
         written.read()
         .where(HAS_USER)
@@ -83,13 +83,13 @@ def profile_extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restarted backfill: which extracts were kept, and what the new ones hold."""
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.store("lake", snapshot.table("lake_objects"))
-    return extract.resume_backfill(snapshot.table("profile_lines"), snapshot.texts("profile_lines"), lake)
+    return extract.resume_backfill(snapshot.table("profile_lines"), lambda lines: lines, lake)
 
 
 def profile_extract_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each extract when its delivery's own schema decides branches and types."""
     snapshot = Snapshot(spark, data_dir)
-    return inferred.extract_with_inferred_types(snapshot.texts("profile_lines"), snapshot.store("extracts"))
+    return inferred.extract_with_inferred_types(snapshot.table("profile_lines"), snapshot.store("extracts"))
 
 
 def profile_flatten_paired(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +97,19 @@ def profile_flatten_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.write_paired_extract(_archive(spark, data_dir), scratch_folder(spark, "paired"))
 
 
+def extract_rebuild_original(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 41-column extracts of the whole archive, with the mixed rows that repeated keys cause."""
+    snapshot = Snapshot(spark, data_dir)
+    return rebuild.rebuild_extracts(snapshot.table("profiles"), snapshot.store("extracts"))
+
+
+def extract_reconcile_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and day, how the published extracts compare with those rebuilt from the archive."""
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.store("lake", lines=snapshot.table("extract_lines"))
+    return rebuild.reconcile_published(snapshot.table("profiles"), lake, scratch_folder(spark, "reconciliation"))
+
+
 def extract_reading_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, how far the published enrollments and payouts lie from each user's own."""
     return readings.reading_differences(_archive(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,17 @@ def key_audit(profiles: DataFrame) -> DataFrame:
 
 
 def recombined_rows(profiles: DataFrame) -> DataFrame:
-    """The rows of an extract that was assembled by joining four pieces on the user key.
+    """The mixes that :func:`recombine` gives for the fields that old extracts prepared separately."""
+    joined_pieces = {
+        "initcontribpct": "initcontribpct",
+        "company_stock_pct": COMPANY_STOCK_PCT,
+        "holdings_empty": is_empty(HOLDINGS),
+    }
+    return recombine(profiles, {"servicetier": "servicetier", "salary": "salary"}, joined_pieces)
+
+
+def recombine(profiles: DataFrame, first_piece: Mapping[str, str], joined_pieces: Mapping[str, str]) -> DataFrame:
+    """The rows of an extract whose ``first_piece`` of columns was joined with each other one on the user key.
 
     Old extracts were built that way, so a user with differing rows has every mix of their pieces,
     and a row with a null id has lost three of them. Nearly all users have one version, which one
@@ -51,15 +63,9 @@ def recombined_rows(profiles: DataFrame) -> DataFrame:
     is not in the result.
     """
     key = [*USER, "datenum"]
-    first_piece = ["servicetier", "salary"]
-    joined_pieces = {
-        "initcontribpct": "initcontribpct",
-        "company_stock_pct": COMPANY_STOCK_PCT,
-        "holdings_empty": is_empty(HOLDINGS),
-    }
     rows = profiles.selectExpr(
         *key,
-        *first_piece,
+        *(f"{source} AS {name}" for name, source in first_piece.items()),
         *(f"IF({HAS_USER}, {source}, NULL) AS {name}" for name, source in joined_pieces.items()),
     )
     pieces = f"struct({', '.join([*first_piece, *joined_pieces])})"
@@ -71,7 +77,7 @@ def recombined_rows(profiles: DataFrame) -> DataFrame:
         )
     )
     differing = stage(join_summary(rows, groups.where("differs").select(*key, "row_count"), key))
-    mixed = _all_mixes(differing, key, first_piece, list(joined_pieces))
+    mixed = _all_mixes(differing, key, list(first_piece), list(joined_pieces))
     return groups.where("NOT differs").select(*key, "only.*").unionByName(mixed)
 
 

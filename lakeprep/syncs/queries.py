@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.sources.snapshot import Snapshot
-from lakeprep.syncs import checks, copying, ledger, loading, manifests, traffic, visitors
+from lakeprep.syncs import checks, copying, events, ledger, loading, manifests, traffic, visitors
 from lakeprep.workspace import scratch_folder, stage
 
 
@@ -34,7 +34,7 @@ def manifest_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_undeclared_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that vendor records carry although their manifest does not declare them."""
     snapshot = Snapshot(spark, data_dir)
-    return checks.undeclared_fields(snapshot.table("sync_manifests"), snapshot.texts("sync_lines"))
+    return checks.undeclared_fields(snapshot.table("sync_manifests"), snapshot.table("sync_lines"))
 
 
 def vendor_notice_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +81,9 @@ def latest_sync_copy(spark: SparkSession, data_dir: str, run_date: date = date(2
 
 def sync_copy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files of done syncs that are missing from the lake or damaged."""
-    tables = map(Snapshot(spark, data_dir).table, ("sync_manifests", "vendor_objects", "lake_objects"))
-    return copying.audit_copies(*tables)
+    snapshot = Snapshot(spark, data_dir)
+    vendor, lake = (snapshot.store(name, snapshot.table(f"{name}_objects")) for name in ("vendor", "lake"))
+    return copying.audit_copies(snapshot.table("sync_manifests"), vendor, lake)
 
 
 def sync_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +104,14 @@ def site_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.publish()
 
 
+def site_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site event once, under its visitor's final id and current segment."""
+    snapshot = Snapshot(spark, data_dir)
+    documents = snapshot.table("sync_manifests")
+    vendor = snapshot.store("vendor", documents.drop("body"), lines=snapshot.table("sync_lines"), documents=documents)
+    return events.build_event_table(vendor, scratch_folder(spark, "site_events")).drop("record")
+
+
 def visitor_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final id of every merged visitor id."""
     return visitors.resolve_visitor_ids(Snapshot(spark, data_dir).table("sync_lines"))
@@ -111,15 +120,15 @@ def visitor_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def pageviews_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily page views, visitors and sessions per application."""
     snapshot = Snapshot(spark, data_dir)
-    return traffic.daily_traffic(snapshot.texts("sync_lines"), snapshot.table("sync_manifests"))
+    return traffic.daily_traffic(snapshot.table("sync_lines"), snapshot.table("sync_manifests"))
 
 
 def sync_partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far event days lie from their partition's day."""
     snapshot = Snapshot(spark, data_dir)
-    return traffic.partition_lag(snapshot.texts("sync_lines"), snapshot.table("sync_manifests"))
+    return traffic.partition_lag(snapshot.table("sync_lines"), snapshot.table("sync_manifests"))
 
 
 def approx_frequent_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages with at least one percent of all views."""
-    return traffic.frequent_pages(Snapshot(spark, data_dir).texts("sync_lines"))
+    return traffic.frequent_pages(Snapshot(spark, data_dir).table("sync_lines"))

@@ -13,6 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from lakeprep.profiles.extract import EXTRACT_COLUMNS
 from lakeprep.profiles.schema import ARCHIVE_SCHEMA
 from lakeprep.sources.literals import small_frame
 from lakeprep.sources.snapshot import TABLE_SCHEMAS
@@ -33,7 +34,8 @@ class AwkwardSnapshot:
 
     def write(self, spark: SparkSession, folder: Path) -> None:
         """Write the snapshot into ``folder``."""
-        for name, rows in (self._profile_tables() | self._store_tables() | self._catalog_tables()).items():
+        tables = self._profile_tables() | self._store_tables() | self._catalog_tables() | self._extract_tables()
+        for name, rows in tables.items():
             small_frame(spark, rows, TABLE_SCHEMAS[name]).write.parquet(str(folder / f"{name}.parquet"))
 
     def _pick(self, *values):
@@ -204,3 +206,20 @@ class AwkwardSnapshot:
                 for value in (DATES if key == "date" else DAYS)[1:3]
             ],
         }
+
+    def _extract_tables(self) -> dict[str, list]:
+        def row() -> str:
+            ids = [self._pick("u1", '"u2"', ""), self._pick("RK01", "RK02"), self._pick("p1", "p2", "")]
+            fields = ids + [self._pick(*choices) for choices in columns]
+            return ",".join(self._pick(fields, fields, fields, fields[1:], [*fields[:-1], 'stray"quote']))
+
+        kinds = [("", '""'), ("1", "+2", '"3"'), ("1", "1e3", ".5"), ("True", "false"), (" 1", '"a,""b""\r\nc"', "0")]
+        columns = [kinds[place % len(kinds)] for place in range(len(EXTRACT_COLUMNS) - 3)]
+        header = ",".join(EXTRACT_COLUMNS)
+        keys = self._keys(12, ["raw/20190915/", "raw/20191001/"], ["rni/rni_user/"], "abc", [".csv", ""])
+        files = {
+            key: [header, *(self._pick(row(), row(), row(), header) for _ in range(self._pick(0, 20)))]
+            for key in sorted(keys)
+        }
+        files["raw/20191015/rni/rni_user/other.csv"] = ["Age,AGE,extra", "1,x,", "2.5,y,"]
+        return {"extract_lines": [(key, 3 * n, line) for key, rows in files.items() for n, line in enumerate(rows, 1)]}

@@ -5,11 +5,11 @@ from datetime import date
 
 import pytest
 
-from lakeprep.catalog import clone, crawl, partitions, refresh
+from lakeprep.catalog import clone, crawl, extracts, nested, partitions, refresh
 from lakeprep.catalog.boundaries import find_table_boundaries
 from lakeprep.catalog.client import Catalog, MissingTableError, TableDefinition
 from lakeprep.layout import RAW_DATABASE
-from tests.support import assert_same_rows, files_below, lines_frame, listing_frame, manifest, set_time
+from tests.support import assert_same_rows, delivered, files_below, lines_frame, listing_frame, manifest, set_time
 
 JOBS = TableDefinition("bus-events", "jobs", "bus/jobs/", partition_key="date", columns={"id": "bigint"})
 
@@ -139,13 +139,129 @@ def test_the_daily_flow_can_be_restarted_after_its_copy(catalog, store, tmp_path
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(refresh, "crawl_application", stop)
+        patched.setattr(refresh, "crawl_application_files", stop)
         refresh.refresh_application(vendor, catalog, "lpw")
     counts = refresh.refresh_application(vendor, catalog, "lpw")
     assert_same_rows(counts, [(RAW_DATABASE, "heap_lpw_users", "20191209", 1, 0)])
     assert_same_rows(rows_of(catalog, "heap_lpw_users"), [(1, "20191209")])
 
 
+def test_the_daily_flow_reads_and_describes_only_partitions_that_changed(catalog, store, monkeypatch):
+    store("lake", {"heap/lpw/users/datenum=01/a": [{"id": 1}], "heap/lpw/users/datenum=02/a": [{"id": 2}]})
+    refresh.refresh_application(store("vendor"), catalog, "lpw")
+    store("lake", {"heap/lpw/users/datenum=02/b": [{"new": 3}]})
+    fresh, read = Catalog(store("lake"), catalog.prefix), set()
+
+    def watched(listing, *arguments):
+        read.update(row.object_key for row in listing.collect())
+        return catalog.lake.lines_of(listing, *arguments)
+
+    monkeypatch.setattr(fresh.lake, "lines_of", watched)
+    counts = refresh.refresh_application(store("vendor"), fresh, "lpw")
+    assert_same_rows(counts.select("partition_value", "record_count"), [("01", 1), ("02", 2)])
+    assert {key.split("/")[3] for key in read} == {"datenum=02"} and [value for _, value in fresh._locations] == ["02"]
+    assert list(fresh.get(RAW_DATABASE, "heap_lpw_users").columns) == ["id", "new"]
+
+
+def test_a_parquet_partition_is_counted_in_its_own_format(spark, catalog, tmp_path):
+    for folder, rows in (("", 5), ("retry", 2)):
+        spark.range(rows).write.parquet(str(tmp_path / "lake/bus/jobs/date=2020-03-01" / folder))
+    catalog.create_table(replace(JOBS, serde_name="parquet"))
+    counts = partitions.register_days(catalog, "bus-events", "jobs", date(2020, 3, 2), 2)
+    assert_same_rows(counts.select("partition_value", "record_count"), [("2020-02-29", 0), ("2020-03-01", 7)])
+
+
+@pytest.mark.parametrize("stopped_at", ["ADD IF NOT EXISTS", "RENAME TO"])
+def test_a_stop_while_a_table_is_redefined_loses_no_partition(spark, catalog, monkeypatch, stopped_at):
+    catalog.create_table(JOBS)
+    catalog.add_partitions(JOBS, {"x": "aside/"})
+    run_sql = spark.sql
+
+    def stopping(statement):
+        if stopped_at in statement:
+            raise InterruptedError
+        return run_sql(statement)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(spark, "sql", stopping)
+        catalog.replace_columns(JOBS, {"id": "double"})
+    catalog.replace_columns(catalog.get("bus-events", "jobs"), {"id": "double"})
+    expected = (replace(JOBS, columns={"id": "double"}), [("bus-events", "jobs", "x", "aside/")])
+    assert state_of(catalog, "bus-events") == [expected]
+    assert len(spark.catalog.listTables(catalog.sql_name("bus-events", "jobs").partition(".")[0])) == 1
+
+
+def test_a_clone_does_not_take_the_name_of_another_table(catalog):
+    for table in (JOBS, replace(JOBS, table_name="jobs_copy", table_location="other/")):
+        catalog.create_table(table)
+    with pytest.raises(ValueError, match="no clone of jobs"):
+        clone.clone_database(catalog, "bus-events")
+
+
+def test_numbers_are_typed_as_they_are_written(catalog, store):
+    digits = "1234567890" * 4
+    store("lake", {"fees/a": [f'{{"whole": {digits}, "fraction": 1000000000000000000.0, "{digits}": 1e2}}']})
+    found = crawl.crawl_raw_folders(catalog).select("column_name", "found_type")
+    assert_same_rows(found, [("whole", "bigint"), ("fraction", "double"), (digits, "double")])
+
+
+def test_a_crawl_refuses_records_that_are_keyed_by_ids(catalog, store, monkeypatch):
+    monkeypatch.setattr(crawl, "MAX_FIELDS", 3)
+    store("lake", {"fees/a": [{f"id{n}": n} for n in range(4)]})
+    with pytest.raises(ValueError, match="more than 3 fields"):
+        crawl.crawl_raw_folders(catalog)
+
+
+def test_nested_values_get_types_and_can_be_selected_by_path(catalog, store):
+    fees = [
+        {"a": {"B": [{"c": 1}, None], "d.e": {}}, "mixed": {"x": 1}, "none": [], "deep": [[[[[[True]]]]]]},
+        {"a": {"B": [{"c": 2.5}]}, "A": None, "mixed": [1]},
+    ]
+    store("lake", {"fees/datenum=01/f": fees, delivered(): [{"planOwnerId": "own", "accounts": {"A1": {"paySum": 2}}}]})
+    assert_same_rows(
+        nested.crawl_nested(catalog, "lpw"),
+        [
+            ("fees", "a", "struct<b:array<struct<c:double>>,d.e:string>", 2),
+            ("fees", "a.b", "array<struct<c:double>>", 2),
+            ("fees", "a.b[]", "struct<c:double>", 2),
+            ("fees", "a.b[].c", "double", 2),
+            ("fees", "a.d.e", "string", 1),
+            ("fees", "mixed", "string", 2),
+            ("fees", "none", "array<string>", 1),
+            ("fees", "none[]", "string", 0),
+            *(("fees", "deep" + "[]" * n, "array<" * (6 - n) + "boolean" + ">" * (6 - n), 1) for n in range(7)),
+            ("rni", "planownerid", "string", 1),
+            ("rni", "accounts", "map<string,struct<paysum:bigint>>", 1),
+            ("rni", "accounts.*", "struct<paysum:bigint>", 1),
+            ("rni", "accounts.*.paysum", "bigint", 1),
+        ],
+    )
+    assert_same_rows(rows_of(catalog, "fees").selectExpr("a.b[0].c", "datenum"), [(1.0, "01"), (2.5, "01")])
+    profiles = rows_of(catalog, "rni").selectExpr("accounts['A1'].paysum", "planownerid", "plan_owner", "datenum")
+    assert_same_rows(profiles, [(2, "own", "alder", "20191209")])
+    before = state_of(catalog)
+    nested.crawl_nested(catalog, "lpw")
+    assert state_of(catalog) == before
+
+
+def test_extracts_with_different_headers_become_one_table(spark, catalog, store, tmp_path):
+    files = {
+        "raw/01/rni/rni_user/a.csv": ["Id,pay,id", "1,2,x", "Id,pay,id", "short", '"3",,y'],
+        "raw/02/rni/rni_user/b.csv": ["note,pay,datenum", '"two\nlines",1e3,TRUE'],
+    }
+    store("lake", files)
+    before = files_below(tmp_path / "lake/raw")
+    for _ in range(2):
+        extracts.crawl_extracts(catalog)
+        assert_same_rows(
+            rows_of(catalog, "rni_user").drop("source key"),
+            [(1, None, 2.0, None, "01"), (3, None, None, None, "01"), (None, "two\nlines", 1000.0, True, "02")],
+        )
+    rejected = spark.read.parquet(str(tmp_path / "lake" / extracts.REJECTED_ROWS_FOLDER))
+    assert_same_rows(rejected, [("raw/01/rni/rni_user/a.csv", 4, "short")])
+    assert files_below(tmp_path / "lake/raw") == before
+
+
 def test_tables_are_told_from_partitions_by_names_formats_and_schemas(spark):
     order, visit = {"order": 1, "price": 2}, {"page": 1, "visitor": 2}
     files = {

@@ -5,7 +5,16 @@ import pytest
 from lakeprep.cli import COMMANDS, main
 from lakeprep.queries import QUERIES
 from lakeprep.sources.literals import small_frame
-from tests.support import csv_rows, delivered, files_below, listing_frame, manifest, profile, write_files
+from tests.support import (
+    assert_same_rows,
+    csv_rows,
+    delivered,
+    files_below,
+    listing_frame,
+    manifest,
+    profile,
+    write_files,
+)
 
 
 def run(command, **options):
@@ -32,6 +41,23 @@ def test_extract_is_filed_under_the_output_day(spark, tmp_path):
     assert [row["userId"] for row in csv_rows(tmp_path / "raw/20191210/rni/rni_user/RK01_20191210.csv")] == ["a"]
 
 
+def test_a_missing_delivery_sets_the_status_and_writes_nothing(spark, data_dir, tmp_path):
+    write_files(tmp_path / "in", {delivered(): [profile("a")]})
+    days = {"input_datenum": "20191209", "output_datenum": "20191210"}
+    assert run("extract", deliveries=tmp_path / "in", output=tmp_path / "out", keeper="RK1", **days) == 1
+    assert run("rebuild-extracts", archive=f"{data_dir}/profiles.parquet", output=tmp_path / "out", keeper="RK1") == 1
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_rebuilt_extract_reconciles_with_its_archive(spark, data_dir, tmp_path):
+    archive = f"{data_dir}/profiles.parquet"
+    assert run("rebuild-extracts", archive=archive, output=tmp_path / "lake", keeper="RK01", datenum="20190915") == 0
+    assert run("reconcile-extracts", archive=archive, lake=tmp_path / "lake", report_path=tmp_path / "report") == 0
+    published = spark.read.parquet(str(tmp_path / "report/verdicts")).where("published_rows > 0")
+    verdicts = published.select("recordKeeperId", "datenum", "verdict").distinct()
+    assert_same_rows(verdicts, [("RK01", "20190915", "same")])
+
+
 def test_an_inventory_replaces_the_listing_and_a_failed_copy_sets_the_status(spark, tmp_path):
     write_files(tmp_path / "vendor", {"manifests/s.json": [manifest(39, 9)], "s/t/a": [{}], "s/t/unlisted": [{}]})
     listing_frame(spark, ["manifests/s.json", "s/t/a", "s/t/gone"]).write.parquet(str(tmp_path / "inventory"))

@@ -1,4 +1,4 @@
-"""Every query with an exact result returns what its plain SQL statement does."""
+"""Every query runs, and one whose result plain SQL can state returns just that."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,7 +23,11 @@ def comparisons(request, spark, snapshots):
 
     def compare(name, snapshot):
         folder = snapshots[snapshot]
-        assert_matches_sql(QUERIES[name](spark.newSession(), folder), folder, equivalent_sql(name))
+        result = QUERIES[name](spark.newSession(), folder)
+        if name in STATEMENTS:
+            assert_matches_sql(result, folder, equivalent_sql(name))
+        else:
+            assert result.collect()
 
     pool = ThreadPoolExecutor(4)
     selected = [test for test in request.session.items if test.module is request.module]
@@ -35,3 +39,9 @@ def comparisons(request, spark, snapshots):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(request, comparisons, name, snapshot):
     comparisons[request.node.name].result()
+
+
+@pytest.mark.parametrize("snapshot", ["usual"])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_query_without_sql_gives_rows(request, comparisons, name, snapshot):
+    comparisons[request.node.name].result()

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from lakeprep.sources.literals import small_frame
-from lakeprep.syncs import copying, loading, manifests
+from lakeprep.syncs import copying, events, loading, manifests
 from lakeprep.syncs.visitors import SiteUsers
 from tests.support import assert_same_rows, files_below, lines_frame, manifest, set_time, write_files
 
@@ -48,7 +48,7 @@ def test_pending_syncs_are_copied_and_marked_once(vendor, store, tmp_path, caplo
         f"{USERS}/a.json": "sync_1/users/a.json",
         f"{USERS}/retry/b.json": "sync_1/users/retry/users/b.json",
         f"{USERS}/_MANIFEST": "sync_1/users/_MANIFEST",
-        "heap/users/datenum=20191209/c.json": "sync_10/users/c.json",
+        "heap/@/users/datenum=20191209/c.json": "sync_10/users/c.json",
         "heap/manifests/sync_1.json": "manifests/sync_1.json",
         "heap/manifests/sync_10.json": "manifests/sync_10.json",
     }
@@ -58,6 +58,35 @@ def test_pending_syncs_are_copied_and_marked_once(vendor, store, tmp_path, caplo
     assert copying.copy_pending_syncs(vendor, store("lake")).isEmpty()
 
 
+def test_an_audit_of_live_stores_finds_only_what_was_damaged_after_the_copy(vendor, store):
+    copying.copy_pending_syncs(vendor, store("lake"))
+    assert copying.audit_lake(vendor, store("lake")).isEmpty()
+    lake = store("lake", {f"{USERS}/retry/b.json": [{"user_id": 9}]})
+    problems = copying.audit_lake(vendor, lake).select("target_key", "problem")
+    assert_same_rows(problems, [(f"{USERS}/retry/b.json", "differs")])
+
+
+def test_files_with_hidden_names_are_loaded(store):
+    files = {f"s/{key}": [{"user_id": 1}] for key in ("users/a.json", "users/_b.json", "_custom/c.json")}
+    counts = loading.load_pending_syncs(store("v", files | {"manifests/s.json": [manifest(33, 6)]}), store("lake"))
+    assert_same_rows(counts.select("table_name", "record_count"), [("users", 2), ("_custom", 1)])
+
+
+def test_a_rerun_leaves_each_event_once_even_if_its_day_changes(spark, store, tmp_path):
+    files = {
+        "manifests/a.json": [manifest(33, 6)],
+        "a/clicks/f": [{"event_id": 1, "time": 86_400_000, "user_id": 1}, {"event_id": 2}],
+        "a/users/f": [{"user_id": 2, "segment": "new"}],
+        "unknown/user_migrations/f": [{"from_user_id": 1, "to_user_id": 2}],
+    }
+    events.build_event_table(store("v", files), str(tmp_path / "t"))
+    vendor = store("v", {"a/clicks/late": [{"event_id": 1, "time": 0, "user_id": 1, "button": "left"}]})
+    table = events.build_event_table(vendor, str(tmp_path / "t"))
+    shown = table.selectExpr("event_day", "final_user_id", "segment", "variant_get(record, '$.button', 'string')")
+    assert_same_rows(shown, [(date(1970, 1, 1), 2, "new", "left")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "t/quarantine/lines")), [("a/clicks/f", 2, '{"event_id": 2}')])
+
+
 def test_a_sync_with_a_failed_copy_stays_pending(vendor, store, tmp_path):
     lake = store("lake", {f"{USERS}/retry": ["a file where a folder is needed"]})
     assert copying.copy_pending_syncs(vendor, lake).where("error IS NOT NULL").count() == 1
@@ -115,4 +144,4 @@ def test_visitors_do_not_depend_on_the_order_or_repetition_of_merges(spark, tmp_
             lines_frame(spark, files), small_frame(spark, [(sync, "lpw")], "sync_id string, application string")
         )
     assert_same_rows(users.publish(), [("lpw", 1, 2, None, None, "new", 2)])
-    assert spark.read.parquet(users.quarantine_path).count() == 1
+    assert users.quarantine.read().count() == 1
