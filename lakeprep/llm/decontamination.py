@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from lakeprep.llm.columns import add_fields, add_findings, document_key, elements, indexes, let, record, total, words_of
 from lakeprep.llm.sliding_simhash import BLOCK_BITS, BLOCKS, MAX_SIZES, MAX_WINDOW_WORDS, window_blocks
 from lakeprep.operators.joins import join_summary
-from lakeprep.sources.literals import small_frame
-from lakeprep.workspace import stage
+from lakeprep.workspace import stage, stage_counted
 
 # Runs of letters and digits. Kana and Han are written without spaces, so each of those is a word.
 _WORD = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9FFF}]]+|[\x{3040}-\x{9FFF}]"
@@ -43,8 +42,8 @@ class Search:
     of ``shingle_words`` words. A shingle that ``n`` of ``N`` items have weighs ``ln(1 + N / n)``,
     so a template that many items share counts for little. A shorter item is one shingle.
 
-    About ``broadcast_rows`` index entries and words are broadcast at once. A larger benchmark is
-    searched in several passes over the documents, with the same result.
+    About ``broadcast_rows`` index entries or words are broadcast at once. A larger benchmark is
+    searched in several passes over the documents and verified by a shuffle, with the same result.
     """
 
     shingle_words: int = 5
@@ -62,14 +61,16 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, search: Search
     and spacing are ignored. Texts and items that are null or have no words match nothing, and
     repeated items count once.
     """
-    items, sizes = _sized_items(benchmark, search)
+    items, lengths = _weighted_items(benchmark, search.shingle_words)
     match_type = f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, {_MATCH_FIELDS}>>"
-    if not sizes:
+    if not lengths:
         return add_fields(documents, _verdict(F.array().cast(match_type)))
-    tiles = _tiles(documents, overlap=max(sizes))
+    tiles = _tiles(documents, overlap=max(lengths))
+    n_words = sum(length * n_items for length, n_items in lengths.items())
+    compared = F.broadcast(items) if n_words <= search.broadcast_rows else items
     found = [
-        stage(_verified(_candidates(tiles, lot, lot_sizes, search.radius), lot, search))
-        for lot, lot_sizes in _passes(items, sizes.values(), search)
+        stage(_verified(_candidates(tiles, index, sizes, search.radius), compared, search))
+        for index, sizes in _index_lots(items, window_sizes_for(lengths, search.min_window_share), search)
     ]
     findings = (
         reduce(DataFrame.union, found)
@@ -85,14 +86,13 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, search: Search
     )
 
 
-def window_sizes_for(lengths: Iterable[int], min_share: float) -> dict[int, int]:
-    """For each item length its window size, using as few of the lengths as ``min_share`` allows."""
-    sizes, size = {}, 0
+def window_sizes_for(lengths: Iterable[int], min_share: float) -> list[int]:
+    """As few of the item ``lengths`` as ``min_share`` allows. An item's windows have the largest size that fits it."""
+    sizes = {0}
     for length in sorted(lengths):
-        if size < min_share * length:
-            size = min(length, MAX_WINDOW_WORDS)
-        sizes[length] = size
-    return sizes
+        if max(sizes) < min_share * length:
+            sizes.add(min(length, MAX_WINDOW_WORDS))
+    return sorted(sizes - {0})
 
 
 def _verdict(matches: Column) -> Column:
@@ -110,38 +110,42 @@ def _shingles(words: Column, shingle_words: int) -> Column:
     return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*elements(words, start, shingle_words))))
 
 
-def _sized_items(benchmark: DataFrame, search: Search) -> tuple[DataFrame, dict[int, int]]:
-    """The items with their weighted shingles and window size, and the size of each length."""
+def _weighted_items(benchmark: DataFrame, shingle_words: int) -> tuple[DataFrame, dict[int, int]]:
+    """The items with their weighted shingles, and how many there are of each length."""
     items = stage(
         benchmark.select("item_id", _hashed_words(F.col("text")).alias("words"))
         .distinct()
         .selectExpr("xxhash64(item_id, words) AS item", "item_id", "words", "size(words) AS length")
     ).where("length > 0")
     lengths = dict(items.groupBy("length").count().collect())
-    sizes = window_sizes_for(lengths, search.min_window_share)
-    shingles = items.select("item", F.explode(_shingles(F.col("words"), search.shingle_words)).alias("shingle"))
+    shingles = items.select("item", F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle"))
     weights = shingles.groupBy("shingle").agg(F.log1p(sum(lengths.values()) / F.count("*")).alias("weight"))
     weighted = (
         join_summary(shingles, weights, ["shingle"])
         .groupBy("item")
         .agg(F.expr("sort_array(collect_list(struct(shingle, weight))) AS shingles"))
     )
-    size_table = small_frame(benchmark.sparkSession, sizes.items(), "length int, window_size int")
-    return stage(items.join(size_table, "length").join(weighted, "item")), sizes
+    return stage(items.join(weighted, "item")), lengths
 
 
-def _bit_flips(radius: int) -> list[int]:
-    return [flips for flips in range(1 << BLOCK_BITS) if flips.bit_count() <= radius // BLOCKS]
+def _index_lots(items: DataFrame, sizes: list[int], search: Search) -> Iterator[tuple[DataFrame, Sequence[int]]]:
+    """The index of the items' windows, in lots that are counted to be small enough to broadcast, with their sizes.
 
-
-def _passes(items: DataFrame, sizes: Iterable[int], search: Search) -> Iterator[tuple[DataFrame, Sequence[int]]]:
-    """The items in lots whose index is counted to be small enough to broadcast, each with its window sizes."""
-    entries = F.expr("length - window_size + 1L") * BLOCKS * len(_bit_flips(search.radius))
-    for own_sizes in batched(sorted(set(sizes)), MAX_SIZES):
-        own_items = items.where(F.col("window_size").isin(*own_sizes))
-        n_lots = math.ceil(own_items.agg(F.sum(entries + F.col("length"))).first()[0] / search.broadcast_rows)
+    It holds each block under every value that is close enough, so a document needs one lookup per block.
+    """
+    flips = [bits for bits in range(1 << BLOCK_BITS) if bits.bit_count() <= search.radius // BLOCKS]
+    window_size = F.array_max(F.filter(F.lit(sizes), lambda size: size <= F.col("length")))
+    sized = stage(items.select("item", "words", "length", window_size.alias("window_size")))
+    for own_sizes in batched(sizes, MAX_SIZES):
+        blocks, n_blocks = stage_counted(
+            window_blocks(sized, own_sizes)
+            .where("size = window_size AND start + window_size <= length")
+            .selectExpr("block", "fingerprint AS wanted", "item", "length", "window_size", "start AS offset")
+        )
+        index = blocks.withColumn("flips", F.explode(F.lit(flips))).withColumn("block", F.expr("block ^ flips"))
+        n_lots = math.ceil(n_blocks * len(flips) / search.broadcast_rows)
         for lot in range(n_lots):
-            yield own_items.where(F.pmod("item", F.lit(n_lots)) == lot), own_sizes
+            yield index.where(f"pmod(xxhash64(item, offset), {n_lots}) = {lot}"), own_sizes
 
 
 def _tiles(documents: DataFrame, overlap: int) -> DataFrame:
@@ -159,16 +163,8 @@ def _tiles(documents: DataFrame, overlap: int) -> DataFrame:
     return keyed.select("document", F.inline(let(_hashed_words(F.col("text")), cut)))
 
 
-def _candidates(tiles: DataFrame, items: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
+def _candidates(tiles: DataFrame, index: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
     """The passages with a window close to an item's. Nothing but these leaves the scan's task."""
-    index = (
-        window_blocks(items.select("item", "words", "length", "window_size"), sizes)
-        .where("size = window_size AND start + window_size <= length")
-        .withColumn("flips", F.explode(F.lit(_bit_flips(radius))))
-        .selectExpr(
-            "block ^ flips AS block", "fingerprint AS wanted", "item", "length", "window_size", "start AS offset"
-        )
-    )
     return (
         window_blocks(tiles, sizes)
         .where(f"start >= lead AND start < lead + {_TILE_WORDS}")
@@ -191,7 +187,7 @@ def _verified(candidates: DataFrame, items: DataFrame, search: Search) -> DataFr
     shared = F.array_intersect(F.col("shingles.shingle"), _shingles(F.col("passage"), search.shingle_words))
     similarity = let(shared, weight_of) / total(F.col("shingles.weight"), "double")
     return (
-        candidates.join(F.broadcast(items.select("item", "item_id", "shingles")), "item")
+        candidates.join(items.select("item", "item_id", "shingles"), "item")
         .select("document", "item_id", "first_word", F.round(similarity, 9).alias("similarity"))
         .where(F.col("similarity") >= search.min_similarity)
     )

@@ -16,6 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, corpus, in_order, numbered, prose
 from tests.support import assert_same_rows
 
 ITEMS = "item_id bigint, text string"
+WIDE_SEARCH_IN_LOTS = Search(min_similarity=0.4, radius=9, min_window_share=1, broadcast_rows=2000)
 
 
 def fingerprints(hashes, size):
@@ -37,7 +38,7 @@ def brute_force(texts, items, search):
     weight = {shingle: math.log1p(len(items) / count) for shingle, count in counts.items()}.get
     for doc_id, words in enumerate(map(hashed, texts)):
         for item_id, item in enumerate(items):
-            size, own, scored = sizes[len(item)], shingles(item), [(0, 0)]
+            size, own, scored = max(size for size in sizes if size <= len(item)), shingles(item), [(0, 0)]
             distances = np.bitwise_count(fingerprints(words, size)[:, None] ^ fingerprints(item, size))
             for start, offset in np.argwhere(distances <= search.radius).tolist():
                 first = max(start - offset, 0)
@@ -53,11 +54,12 @@ def test_packed_counters_give_the_majority_of_every_window(spark):
     assert len(sizes) == MAX_SIZES
     rows = small_frame(spark, [(np.array(hashes, np.uint64).view(np.int64).tolist(),)], "words array<bigint>")
     found = window_blocks(rows, sizes).where("start + size <= size(words)").select("size", "start", "fingerprint")
-    expected = [(size, *each) for size in sizes for each in enumerate(fingerprints(hashes, size).view(np.int64).tolist())]
+    by_size = {size: fingerprints(hashes, size).view(np.int64).tolist() for size in sizes}
+    expected = [(size, *window) for size in sizes for window in enumerate(by_size[size])]
     assert_same_rows(found, expected * 4)
 
 
-@pytest.mark.parametrize("search", [Search(), Search(min_similarity=0.4, radius=9, min_window_share=1, broadcast_rows=2000)])
+@pytest.mark.parametrize("search", [Search(), WIDE_SEARCH_IN_LOTS])
 def test_every_window_within_the_radius_is_verified(spark, search):
     rng = random.Random(1)
     items = [f"which of the following is {prose(n, n)}" for n in (9, 11, 25, 25, 30, 44)]
