@@ -20,7 +20,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.batches import bit_counts, flat_bytes, mixed, offsets_of, owners, text_function, text_parts, valid_text
+from lakeprep.llm.batches import (
+    bit_counts,
+    flat_bytes,
+    mixed,
+    offsets_of,
+    owners,
+    text_function,
+    text_parts,
+    valid_text,
+)
 from lakeprep.llm.columns import add_fields
 from lakeprep.sources.literals import small_frame
 from lakeprep.workspace import stage
@@ -97,7 +106,7 @@ def fit_language_model(
             for language in part["lang"].unique():
                 for ngrams, _ in ngram_hashes(part["text"].filter(pc.equal(part["lang"], language))):
                     distinct, counts = np.unique(ngrams.view(np.int64), return_counts=True)
-                    yield pa.record_batch([pa.repeat(language, len(distinct)), distinct, counts], ["lang", "ngram", "n"])
+                    yield pa.record_batch({"lang": pa.repeat(language, len(counts)), "ngram": distinct, "n": counts})
 
     def fill_filter(frequent: pa.Table) -> pa.Table:
         bits = np.zeros(n_rows, bool)

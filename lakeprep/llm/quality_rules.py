@@ -100,7 +100,8 @@ def _covered_words(ordered: Column) -> Column:
         return (window["text"] == before["text"]) | (window["text"] == after["text"])
 
     def covered(starts: Column) -> Column:
-        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(_REPEAT_WINDOW))))
+        whole_window = F.lit(_REPEAT_WINDOW)
+        return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, whole_window)))
 
     return let(F.sort_array(F.filter(ordered, equals_a_neighbour)["start"]), covered)
 

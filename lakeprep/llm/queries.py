@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,3 +99,20 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
+QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    query.__name__: query
+    for query in (
+        packed_sequences,
+        deduplicated_lines,
+        simhash_groups,
+        url_verdicts,
+        personal_data_surrogates,
+        benchmark_contamination,
+        quality_scores,
+        quality_rule_verdicts,
+        sentence_pieces,
+        predicted_languages,
+    )
+}

@@ -115,7 +115,8 @@ def _mentions(documents: DataFrame, pattern: Column, given_names: Sequence[str])
     """Each mention in order, as a public ``prefix`` and a ``body``, with its entity."""
     kind, body = F.col("kind"), F.col("body")
     prefixes = (
-        F.when(kind == name, F.regexp_extract("mention", f"^(?:{prefix})", 0)) for name, prefix in PUBLIC_PREFIXES.items()
+        F.when(kind == name, F.regexp_extract("mention", f"^(?:{prefix})", 0))
+        for name, prefix in PUBLIC_PREFIXES.items()
     )
     value = F.when(kind.isin(*_NUMBERS), digits_of(body)).when(kind == "secret", body).otherwise(F.lower(body))
     return (
@@ -214,9 +215,10 @@ def _formatted() -> Column:
     def woven(model: Column, combine) -> Column:
         return F.array_join(F.zip_with(model, F.split(surrogate, ""), combine), "")
 
+    between_separators = woven(F.split(body, r"\d"), lambda separator, digit: F.concat_ws("", separator, digit))
     laid_out = (
         F.when(surrogate.isNull(), body)
-        .when(F.col("kind").isin(*_NUMBERS), woven(F.split(body, r"\d"), lambda gap, digit: F.concat_ws("", gap, digit)))
+        .when(F.col("kind").isin(*_NUMBERS), between_separators)
         .when(F.col("kind").isin("secret", "ip"), surrogate)
         .when(body == F.upper(body), F.upper(surrogate))
         .otherwise(woven(F.split(body, ""), _in_case_of))

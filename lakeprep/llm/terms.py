@@ -7,7 +7,7 @@ shouting and spam in any language and on any topic.
 
 from __future__ import annotations
 
-import string
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ _N_FORMS = 256
 _PHRASE_WORDS = 4
 
 # A form has one bit for each kind. Bytes outside ASCII count as small letters.
-_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,;:'\"()-", "!?", "|/\\<>", "#$%&*+=@[]^_`{}~")
+_KINDS = (ascii_lowercase, ascii_uppercase, digits, ".,;:'\"()-", "!?", "|/\\<>", "#$%&*+=@[]^_`{}~")
 _KIND_BITS = np.array(
     [next((1 << bit for bit, kind in enumerate(_KINDS) if chr(byte) in kind), 1) for byte in range(256)], np.uint8
 )

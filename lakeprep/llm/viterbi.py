@@ -68,7 +68,7 @@ class PrefixViterbi:
             yield pieces[::-1]
 
     def _state(self, suffix: str) -> tuple[list[tuple], Memo]:
-        """For the longest ``suffix`` of a prefix that can begin a piece: the pieces that end there, and the next states."""
+        """The pieces that end with ``suffix``, the longest that can begin one, and the states after it."""
         tails = (suffix[start:] for start in range(len(suffix)))
         endings = [
             (-len(tail), tail, self._scores.get(tail, self._unknown_score), self._predecessors[tail])

@@ -43,7 +43,8 @@ def test_a_tie_goes_to_the_longer_last_piece_and_an_unknown_character_stands_alo
 @pytest.mark.parametrize("seed", range(40))
 def test_open_transitions_give_what_merging_gives_for_any_priorities(seed):
     rng = random.Random(seed)
-    priorities = {piece: -rng.randrange(6) for piece in ["a", "b", *rng.sample([w for w in WORDS if 1 < len(w) < 5], 18)]}
+    pieces = ["a", "b", *rng.sample([word for word in WORDS if 1 < len(word) < 5], 18)]
+    priorities = {piece: -rng.randrange(6) for piece in pieces}
 
     def merged(word):
         symbols = list(word)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakeprep.llm import queries, statements
+from lakeprep.llm.__main__ import main
 from lakeprep.llm.pieces import decode_pieces
 from lakeprep.llm.vocabulary import byte_pair_encoding, read_vocabulary
 from lakeprep.sources.literals import small_frame
@@ -21,19 +22,6 @@ from tests.llm.test_simhash import brute_force_groups, fingerprint
 from tests.support import assert_same_rows
 
 TABLES = ("documents", "labels", "benchmark", "pages")
-QUERIES = [
-    queries.packed_sequences,
-    queries.deduplicated_lines,
-    queries.simhash_groups,
-    queries.url_verdicts,
-    queries.personal_data_surrogates,
-    queries.benchmark_contamination,
-    queries.quality_scores,
-    queries.quality_rule_verdicts,
-    queries.sentence_pieces,
-    queries.predicted_languages,
-    corpus_pipeline.run,
-]
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +51,8 @@ def test_packed_sequences_decode_to_the_documents(spark, data_dir, texts):
 
 def test_simhash_groups_are_those_of_all_pairs(spark, data_dir, texts):
     fingerprints = {doc_id: fingerprint(text) for doc_id, text in texts.items()}
-    expected = [(doc_id, f"{fingerprints[doc_id]:016x}", least) for doc_id, least in brute_force_groups(fingerprints).items()]
+    groups = brute_force_groups(fingerprints)
+    expected = [(doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in fingerprints.items()]
     assert_same_rows(queries.simhash_groups(spark, data_dir), expected)
 
 
@@ -100,8 +89,9 @@ def test_held_out_quality_labels_are_predicted(spark, data_dir, tables):
     assert np.mean(right) > 0.97
 
 
-def test_every_document_comes_back_from_its_pieces(spark, data_dir, texts):
-    assert queries.sentence_pieces(spark, data_dir).where("round_trips").count() == len(texts)
+def test_the_command_writes_pieces_from_which_every_document_comes_back(spark, data_dir, texts, tmp_path):
+    main(["sentence_pieces", "--tables", data_dir, "--result", f"{tmp_path}/pieces"])
+    assert spark.read.parquet(f"{tmp_path}/pieces").where("round_trips").count() == len(texts)
 
 
 def test_held_out_languages_are_predicted(spark, data_dir, tables):
@@ -112,9 +102,11 @@ def test_held_out_languages_are_predicted(spark, data_dir, tables):
 
 def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
     for name in TABLES:
-        queries.corpus_table(spark, data_dir, name).limit(int(name == "benchmark")).write.parquet(f"{tmp_path}/{name}.parquet")
+        rows = queries.corpus_table(spark, data_dir, name).limit(1 if name == "benchmark" else 0)
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
     with ThreadPoolExecutor(4) as pool:
-        assert all(pool.map(lambda query: query(spark.newSession(), str(tmp_path)).isEmpty(), QUERIES))
+        everything = [*queries.QUERIES.values(), corpus_pipeline.run]
+        assert all(pool.map(lambda query: query(spark.newSession(), str(tmp_path)).isEmpty(), everything))
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):

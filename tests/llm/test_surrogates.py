@@ -91,4 +91,5 @@ def test_surrogates_stay_distinct_where_a_format_runs_full(spark):
 
 @pytest.mark.parametrize("key", [KEY, KEY * 9])
 def test_the_digest_is_the_standard_hmac(spark, key):
-    assert spark.range(1).select(keyed_digest(key, F.lit("é"))).first()[0] == hmac.digest(key, "é".encode(), "sha256").hex()
+    (digest,) = spark.range(1).select(keyed_digest(key, F.lit("é"))).first()
+    assert digest == hmac.digest(key, "é".encode(), "sha256").hex()

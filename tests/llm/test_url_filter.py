@@ -45,7 +45,7 @@ def test_the_models_carry_the_rules_over_to_other_hosts(spark):
     rng = random.Random(1)
     words = {"allow": "science history library article".split(), "block": "casino bonus pills winner".split()}
     truth = [(verdict, suffix) for verdict, own in (("allow", "edu"), ("block", "biz")) for suffix in (own, "io")] * 150
-    urls = ["https://{}{}.{suffix}/{}-{}".format(*rng.choices(words[kind], k=4), suffix=suffix) for kind, suffix in truth]
+    urls = ["https://{0}{1}.{4}/{2}-{3}".format(*rng.choices(words[kind], k=4), suffix) for kind, suffix in truth]
     judged = in_order(judge_urls(corpus(spark, enumerate(urls), PAGES), {"edu/": "allow", "biz/": "block"}))
     assert [row.verdict for row in judged] == [verdict for verdict, _ in truth]
 
