@@ -15,6 +15,7 @@ from lakeprep.reporting import log
 from lakeprep.sources.literals import small_frame
 from lakeprep.sources.snapshot import Snapshot
 from lakeprep.sources.store import ObjectStore
+from lakeprep.workspace import leaves_only_its_result, when_scratch_goes
 
 CRAWLED_APPLICATION = "lpw"
 
@@ -22,8 +23,14 @@ CRAWLED_APPLICATION = "lpw"
 def _restored_catalog(
     lake: ObjectStore, tables: DataFrame | None = None, registered: DataFrame | None = None
 ) -> Catalog:
-    """A catalog under a new prefix that holds the given saved tables and partitions."""
+    """A catalog under a new prefix that holds the given saved tables and partitions, as long as its files last."""
     catalog = Catalog(lake, prefix=f"trial_{uuid.uuid4().hex[:12]}_")
+
+    def drop_databases() -> None:
+        for (database,) in lake.spark.sql(f"SHOW DATABASES LIKE '{catalog.prefix}*'").collect():
+            lake.spark.sql(f"DROP DATABASE {database} CASCADE")
+
+    when_scratch_goes(drop_databases)
     locations: dict[tuple[str, str], dict[str, str]] = {}
     for row in registered.toLocalIterator() if registered is not None else ():
         locations.setdefault((row.database_name, row.table_name), {})[row.partition_value] = row.partition_location
@@ -44,6 +51,7 @@ def _raw_tables(snapshot: Snapshot) -> DataFrame:
     return snapshot.table("catalog_tables").where(f"database_name = '{layout.RAW_DATABASE}'")
 
 
+@leaves_only_its_result
 def crawl_app_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the crawled application's tables after new ones were merged in."""
     snapshot = Snapshot(spark, data_dir)
@@ -59,6 +67,7 @@ def crawl_app_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def crawl_raw_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a crawl of the raw folders changed in their table definitions."""
     snapshot = Snapshot(spark, data_dir)
@@ -68,6 +77,7 @@ def crawl_raw_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.compare_with_catalog(found, before).withColumnRenamed("found_type", "new_type")
 
 
+@leaves_only_its_result
 def crawl_nested_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path of the lake's and the deliveries' records, with the nested type that its table got."""
     snapshot = Snapshot(spark, data_dir)
@@ -76,6 +86,7 @@ def crawl_nested_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.crawl_nested(catalog, CRAWLED_APPLICATION)
 
 
+@leaves_only_its_result
 def crawl_published_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of the published CSV extracts, and how far each day fills them."""
     snapshot = Snapshot(spark, data_dir)
@@ -104,6 +115,7 @@ def catalog_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return mismatches.type_mismatches(snapshot.table("catalog_tables"), snapshot.table("lake_lines"))
 
 
+@leaves_only_its_result
 def vendor_to_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each partition of the crawled application shows after its pending syncs came in."""
     snapshot = Snapshot(spark, data_dir)
@@ -122,6 +134,7 @@ def vendor_to_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def partition_range_register(
     spark: SparkSession,
     data_dir: str,
@@ -146,6 +159,7 @@ def partition_range_register(
         return small_frame(spark, [], columns)
 
 
+@leaves_only_its_result
 def partition_recover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date folders that the catalog did not know, now registered."""
     snapshot = Snapshot(spark, data_dir)
@@ -167,6 +181,7 @@ def partition_schema_inherit(spark: SparkSession, data_dir: str) -> DataFrame:
     return partitions.column_fill(tables, registered, snapshot.table("lake_lines"))
 
 
+@leaves_only_its_result
 def table_clone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The definitions of the clones of all tables over files."""
     snapshot = Snapshot(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.lake import compaction, households, inventory, schemas
 from lakeprep.sources.snapshot import Snapshot
-from lakeprep.workspace import scratch_folder
+from lakeprep.workspace import leaves_only_its_result, scratch_folder
 
 
 def lake_folder_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,7 @@ def schema_drift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.drift_timeline(Snapshot(spark, data_dir).table("lake_lines"))
 
 
+@leaves_only_its_result
 def schema_compatible_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of raw files with similar field sets."""
     return schemas.compatible_families(Snapshot(spark, data_dir).table("lake_lines"))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeprep.landing import relayout
 from lakeprep.layout import EXTRACT_NAME
 from lakeprep.sources.snapshot import Snapshot
-from lakeprep.workspace import scratch_folder
+from lakeprep.workspace import leaves_only_its_result, scratch_folder
 
 
+@leaves_only_its_result
 def landing_relayout(spark: SparkSession, data_dir: str, default_datenum: str = "20191209") -> DataFrame:
     """Where each landed object was copied to, dated by the landing folder's marker."""
     snapshot = Snapshot(spark, data_dir)
@@ -23,6 +24,7 @@ def landing_relayout_by_file_date(spark: SparkSession, data_dir: str) -> DataFra
     return relayout.load_by_file_date(files, scratch_folder(spark, "landed_lines"))
 
 
+@leaves_only_its_result
 def landing_to_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the extracts made from the landed files, per keeper and day."""
     snapshot = Snapshot(spark, data_dir)

@@ -10,14 +10,17 @@ from lakeprep.functions.sql import literal
 from lakeprep.movies import decades
 from lakeprep.sources.paths import qualified
 from lakeprep.sources.snapshot import TABLE_SCHEMAS, Snapshot
-from lakeprep.workspace import scratch_folder
+from lakeprep.workspace import leaves_only_its_result, scratch_folder, when_scratch_goes
 
 
+@leaves_only_its_result
 def movie_decade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV report of titles and ratings per decade, made from a catalog table."""
     database = f"trial_{uuid.uuid4().hex[:12]}_movies"
     files = qualified(spark, Snapshot(spark, data_dir).path("movies"))
     spark.sql(f"CREATE DATABASE {database} LOCATION {literal(scratch_folder(spark, 'database'))}")
+    when_scratch_goes(lambda: spark.sql(f"DROP DATABASE {database} CASCADE"))
+    # A table with a location of its own is external, so dropping it leaves the files alone.
     spark.sql(f"CREATE TABLE {database}.movies ({TABLE_SCHEMAS['movies']}) USING parquet LOCATION {literal(files)}")
     return decades.write_decade_report(spark, database, "movies", scratch_folder(spark, "report"))
 

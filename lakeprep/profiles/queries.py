@@ -25,7 +25,7 @@ from lakeprep.reporting import log
 from lakeprep.sinks.tables import write_table
 from lakeprep.sources.snapshot import Snapshot
 from lakeprep.sources.store import ObjectStore
-from lakeprep.workspace import scratch_folder
+from lakeprep.workspace import leaves_only_its_result, scratch_folder
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +40,14 @@ def _delivered_files(snapshot: Snapshot) -> ObjectStore:
     return snapshot.store("deliveries", lines=snapshot.table("profile_lines"))
 
 
+@leaves_only_its_result
 def profile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 41-column user extract of every keeper and day, as read back from its CSV files."""
     snapshot = Snapshot(spark, data_dir)
     return extract.extract_all(_delivered_files(snapshot), snapshot.store("extracts")).read()
 
 
+@leaves_only_its_result
 def profile_extract_owner_prefix(
     spark: SparkSession,
     data_dir: str,
@@ -79,6 +81,7 @@ def profile_extract_owner_prefix(
     )
 
 
+@leaves_only_its_result
 def profile_extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restarted backfill: which extracts were kept, and what the new ones hold."""
     snapshot = Snapshot(spark, data_dir)
@@ -86,6 +89,7 @@ def profile_extract_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.resume_backfill(snapshot.table("profile_lines"), lambda lines: lines, lake)
 
 
+@leaves_only_its_result
 def profile_extract_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each extract when its delivery's own schema decides branches and types."""
     snapshot = Snapshot(spark, data_dir)
@@ -97,12 +101,14 @@ def profile_flatten_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.write_paired_extract(_archive(spark, data_dir), scratch_folder(spark, "paired"))
 
 
+@leaves_only_its_result
 def extract_rebuild_original(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 41-column extracts of the whole archive, with the mixed rows that repeated keys cause."""
     snapshot = Snapshot(spark, data_dir)
     return rebuild.rebuild_extracts(snapshot.table("profiles"), snapshot.store("extracts"))
 
 
+@leaves_only_its_result
 def extract_reconcile_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and day, how the published extracts compare with those rebuilt from the archive."""
     snapshot = Snapshot(spark, data_dir)
@@ -120,6 +126,7 @@ def extract_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.export_flat_profiles(_archive(spark, data_dir), scratch_folder(spark, "export"))
 
 
+@leaves_only_its_result
 def profile_json_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key fields and list sizes of the delivered profiles, read from their typed lake table."""
     files = _delivered_files(Snapshot(spark, data_dir))
@@ -138,6 +145,7 @@ def profile_json_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def profile_path_id_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles filed under another keeper or plan owner than their JSON names."""
     files = _delivered_files(Snapshot(spark, data_dir))
@@ -179,6 +187,7 @@ def income_payout_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.paired_payouts(_archive(spark, data_dir))
 
 
+@leaves_only_its_result
 def shared_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The households of users who are linked through shared accounts."""
     return accounts.account_groups(_archive(spark, data_dir))
@@ -225,6 +234,7 @@ def profile_join_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.recombined_rows(_archive(spark, data_dir))
 
 
+@leaves_only_its_result
 def profile_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's newest profile, after the recent deliveries are merged into the archive's."""
     current = history.CurrentProfiles(spark, scratch_folder(spark, "current"))

@@ -8,19 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeprep.functions.sql import identifier
 from lakeprep.operators.picks import greatest_per_key
 from lakeprep.sinks.writers import save_files
 from lakeprep.sources.files import Folder
 from lakeprep.sources.literals import small_frame
-from lakeprep.sources.paths import batched_listing, partition_folder, qualified, without_wildcards
+from lakeprep.sources.paths import batched_listing, exists, partition_folder, qualified, without_wildcards
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, empty if there is none. The schema keeps a partition ``007`` text."""
-    if not Folder(qualified(spark, path)).existing([""]):
+    if not exists(spark, path):
         return small_frame(spark, [], schema)
     with batched_listing(spark):
-        return spark.read.schema(schema).parquet(without_wildcards(path)).select(*schema.names)
+        return spark.read.schema(schema).parquet(without_wildcards(path)).select(*map(identifier, schema.names))
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:

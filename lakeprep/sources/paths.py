@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,11 +16,28 @@ _ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that Spark would resolve it to."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    filesystem = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    filesystem, hadoop_path = _resolved(spark, path)
     return filesystem.makeQualified(hadoop_path).toString().rstrip("/")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds a file or folder at ``path``."""
+    filesystem, hadoop_path = _resolved(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent`` that is removed when the block ends."""
+    path = f"{parent}/run-{uuid.uuid4().hex}"
+    filesystem, hadoop_path = _resolved(spark, path)
+    filesystem.mkdirs(hadoop_path)
+    try:
+        yield path
+    finally:
+        filesystem.delete(hadoop_path, True)
+
+
 def without_wildcards(path: str) -> str:
     """``path`` in a form that Spark's readers take literally."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -35,3 +53,8 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block a reader lists many folders per task, not one per task."""
     parallelism = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     return scoped_settings(spark, {parallelism: str(task_count(spark))})
+
+
+def _resolved(spark: SparkSession, path: str) -> tuple:
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

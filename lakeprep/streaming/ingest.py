@@ -27,17 +27,20 @@ _RECORD = ["digest", *PARTITION]
 def ingest_manifests(manifests: DataFrame, vendor: ObjectStore, lake_listing: DataFrame, job: StreamJob) -> DataFrame:
     """Enter each new pending sync in the ``ledger``, or the ``quarantine`` if no rule knows it.
 
-    Only the folders of these syncs are listed. Returns both tables, told apart by ``outcome``.
+    An inventory is summed once; without one, only the folders of these syncs are listed. Returns
+    both tables, told apart by ``outcome``.
     """
     ledger, quarantine = job.table("ledger", _SYNC_SCHEMA), job.table("quarantine", _SYNC_SCHEMA)
 
+    def sync_sizes(listing: DataFrame) -> DataFrame:
+        per_sync = layout.sync_data_files(listing).groupBy("sync_id")
+        return per_sync.agg(F.expr("count(*) AS file_count"), F.expr("sum(size_bytes) AS total_bytes"))
+
+    known_sizes = None if vendor.inventory is None else stage(sync_sizes(vendor.inventory))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            sizes = (
-                layout.sync_data_files(vendor.listing_of(batch, "sync_id"))
-                .groupBy("sync_id")
-                .agg(F.expr("count(*) AS file_count"), F.expr("sum(size_bytes) AS total_bytes"))
-            )
+            sizes = sync_sizes(vendor.listing_of(batch, "sync_id")) if known_sizes is None else known_sizes
             with cached(batch.join(sizes, "sync_id", "left").fillna(0)) as syncs:
                 ledger.write(syncs.where("outcome = 'accepted'"), batch_id)
                 quarantine.write(syncs.where("outcome != 'accepted'"), batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeprep.sources.snapshot import Snapshot
 from lakeprep.streaming import current, ingest, notices
 from lakeprep.streaming.job import StreamJob
-from lakeprep.workspace import scratch_folder
+from lakeprep.workspace import leaves_only_its_result, scratch_folder
 
 _FILE_BY_FILE = ("object_key", "line_no")
 _AS_WRITTEN = ("last_modified", "object_key")
@@ -21,6 +21,7 @@ def _notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return Snapshot(spark, data_dir).stream("object_notices", ("received_at", "notice_id"))
 
 
+@leaves_only_its_result
 def stream_manifest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending syncs that were accepted or quarantined as their manifests arrived."""
     snapshot = Snapshot(spark, data_dir)
@@ -32,6 +33,7 @@ def stream_manifest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("verdict")
 
 
+@leaves_only_its_result
 def stream_sync_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct vendor records written to each lake partition."""
     snapshot = Snapshot(spark, data_dir)
@@ -43,18 +45,21 @@ def stream_sync_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files and lines taken in per keeper, owner and day."""
     files = Snapshot(spark, data_dir).stream("landing_files", _AS_WRITTEN)
     return ingest.ingest_landed_files(files, _job(spark))
 
 
+@leaves_only_its_result
 def stream_profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's newest profile after all deliveries have streamed in."""
     lines = Snapshot(spark, data_dir).stream("profile_lines", _FILE_BY_FILE)
     return current.latest_profiles(lines, _job(spark))
 
 
+@leaves_only_its_result
 def stream_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of lake files that their catalog table does not know."""
     snapshot = Snapshot(spark, data_dir)
@@ -62,16 +67,19 @@ def stream_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.unknown_columns(lines, snapshot.table("catalog_tables"), _job(spark))
 
 
+@leaves_only_its_result
 def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects and bytes that the vendor wrote per hour."""
     return notices.hourly_arrivals(_notices(spark, data_dir), _job(spark))
 
 
+@leaves_only_its_result
 def stream_upload_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts in which each sync was uploaded."""
     return notices.upload_bursts(_notices(spark, data_dir), _job(spark))
 
 
+@leaves_only_its_result
 def stream_files_after_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on data files written after their sync's manifest."""
     return notices.files_after_manifest(_notices(spark, data_dir), _job(spark))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from lakeprep.sources.snapshot import Snapshot
 from lakeprep.syncs import checks, copying, events, ledger, loading, manifests, traffic, visitors
-from lakeprep.workspace import scratch_folder, stage
+from lakeprep.workspace import leaves_only_its_result, scratch_folder, stage
 
 
+@leaves_only_its_result
 def manifest_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manifest's column counts, application and verdict."""
     snapshot = Snapshot(spark, data_dir)
@@ -55,18 +56,21 @@ def sync_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.load_delay(snapshot.table("vendor_objects"), snapshot.table("lake_objects"))
 
 
+@leaves_only_its_result
 def sync_incremental_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and done marks written when all pending syncs are copied into the lake."""
     snapshot = Snapshot(spark, data_dir)
     return copying.copy_pending_syncs(snapshot.vendor_store(), snapshot.lake_store()).drop("error")
 
 
+@leaves_only_its_result
 def sync_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was done with each file when half-copied syncs were finished."""
     snapshot = Snapshot(spark, data_dir)
     return copying.resume_pending_syncs(snapshot.vendor_store(), snapshot.lake_store()).drop("error")
 
 
+@leaves_only_its_result
 def latest_sync_copy(spark: SparkSession, data_dir: str, run_date: date = date(2019, 12, 11)) -> DataFrame:
     """The files of the newest sync, copied into the partitions of the day before ``run_date``."""
     snapshot = Snapshot(spark, data_dir)
@@ -86,12 +90,14 @@ def sync_copy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return copying.audit_copies(snapshot.table("sync_manifests"), vendor, lake)
 
 
+@leaves_only_its_result
 def sync_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each lake partition got when the records of all pending syncs were loaded."""
     snapshot = Snapshot(spark, data_dir)
     return loading.load_pending_syncs(snapshot.vendor_store(listed=False), snapshot.lake_store())
 
 
+@leaves_only_its_result
 def site_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current visitors, after merging the earlier half of the sync days and then the later."""
     snapshot = Snapshot(spark, data_dir)
@@ -104,6 +110,7 @@ def site_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.publish()
 
 
+@leaves_only_its_result
 def site_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site event once, under its visitor's final id and current segment."""
     snapshot = Snapshot(spark, data_dir)
@@ -112,6 +119,7 @@ def site_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.build_event_table(vendor, scratch_folder(spark, "site_events")).drop("record")
 
 
+@leaves_only_its_result
 def visitor_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final id of every merged visitor id."""
     return visitors.resolve_visitor_ids(Snapshot(spark, data_dir).table("sync_lines"))

@@ -6,26 +6,31 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.session import is_local
 from lakeprep.sinks.tables import write_table
-from lakeprep.sources.files import Folder
-from lakeprep.sources.paths import qualified
+from lakeprep.sources.paths import passing_folder, qualified
 
-_block_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+class _Block(NamedTuple):
+    folder: str
+    clean_up: ExitStack
+
+
+_block: ContextVar[_Block | None] = ContextVar("scratch", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder below ``spark.checkpoint.dir`` that nothing else uses."""
-    parent = _block_scratch.get() or f"{_shared_root(spark)}/lakeprep"
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return f"{_parent(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -34,14 +39,28 @@ def own_scratch(spark: SparkSession) -> Iterator[None]:
 
     Frames that were staged within the block cannot be read afterwards.
     """
-    folder = Folder(scratch_folder(spark, "run"))
-    outer = _block_scratch.set(folder.uri)
-    try:
+    with passing_folder(spark, _parent(spark)) as folder, ExitStack() as clean_up:
+        clean_up.callback(_block.reset, _block.set(_Block(folder, clean_up)))
         yield
-    finally:
-        _block_scratch.reset(outer)
-        if folder.existing([""]):
-            folder.filesystem.delete_dir(folder.base)
+
+
+def when_scratch_goes(callback: Callable[[], None]) -> None:
+    """Have the enclosing :func:`own_scratch` block call ``callback`` when it ends."""
+    _block.get().clean_up.callback(callback)
+
+
+def leaves_only_its_result(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a function of a session in scratch space of its own, unless its caller has seen to that."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        if _block.get():
+            return query(spark, *arguments, **options)
+        result_folder = scratch_folder(spark, query.__name__)
+        with own_scratch(spark):
+            return write_table(query(spark, *arguments, **options), result_folder)
+
+    return run
 
 
 def stage(frame: DataFrame) -> DataFrame:
@@ -71,6 +90,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def _parent(spark: SparkSession) -> str:
+    block = _block.get()
+    return block.folder if block else f"{_shared_root(spark)}/lakeprep"
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:

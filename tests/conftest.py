@@ -36,13 +36,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A snapshot of medium size."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _snapshot("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
     """A snapshot that is large enough for samples and held-out scores to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _snapshot("sf0.1")
 
 
 @pytest.fixture
@@ -60,3 +60,9 @@ def store(spark: SparkSession, tmp_path: Path) -> Callable[..., ObjectStore]:
 def catalog(store: Callable[..., ObjectStore]) -> Catalog:
     """An empty catalog over the store ``lake``."""
     return Catalog(store("lake"), prefix=f"test_{uuid.uuid4().hex[:8]}_")
+
+
+def _snapshot(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the snapshot {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from lakeprep import workspace
+from lakeprep.queries import QUERIES
 from lakeprep.session import scoped_settings
 from lakeprep.sources.literals import small_frame
 from lakeprep.sources.snapshot import Snapshot
@@ -106,6 +107,16 @@ def test_scratch_lies_in_the_shared_folder_and_a_block_removes_only_its_own(spar
     assert kept.count() == 3
 
 
+def test_a_trial_run_leaves_only_its_result(spark, data_dir):
+    def remains():
+        folders = Path(spark.conf.get("spark.checkpoint.dir")).glob("lakeprep/*")
+        return {folder.name for folder in folders} | {database.name for database in spark.catalog.listDatabases()}
+
+    before = remains()
+    assert QUERIES["crawl_raw_zones"](spark, data_dir).collect()
+    assert [name.partition("-")[0] for name in remains() - before] == ["crawl_raw_zones"]
+
+
 def test_a_cluster_gets_no_machine_local_scratch(spark, monkeypatch):
     monkeypatch.setattr(workspace, "is_local", lambda session: False)
     monkeypatch.setattr(type(spark.conf), "get", lambda *arguments: None)
