@@ -12,10 +12,18 @@ from pyspark.sql import types as T
 
 from lakeprep import layout
 from lakeprep.catalog.client import Catalog, TableDefinition
-from lakeprep.catalog.crawl import PARTITION_KEY, collect_schema, in_application_tables, in_raw_tables, register_folders
+from lakeprep.catalog.crawl import (
+    PARTITION_KEY,
+    application_files,
+    collect_schema,
+    in_application_tables,
+    in_raw_tables,
+    register_folders,
+)
 from lakeprep.functions.fields import merged_type
 from lakeprep.functions.json_paths import ANY_FIELD_STEP, ELEMENT_STEP, STEP, field_step, nested_values, readable
 from lakeprep.sources.literals import small_frame
+from lakeprep.sources.store import ObjectStore
 
 PROFILE_TABLE = "rni"
 
@@ -62,28 +70,29 @@ class _Path:
         return fields
 
 
-def crawl_nested(catalog: Catalog, application: str, database: str = layout.RAW_DATABASE) -> DataFrame:
+def crawl_nested(
+    catalog: Catalog, deliveries: ObjectStore, application: str, database: str = layout.RAW_DATABASE
+) -> DataFrame:
     """Give an application's tables, the raw tables and the profile deliveries their nested types.
 
     Returns every path with its whole type and its number of values. Profiles key their accounts by
     id, so those become a map. Spark reduces all values to one row per path, and only these are collected.
     """
     lake = catalog.lake
-    folders = (layout.APPLICATION_FOLDER.format(application=application), *layout.RAW_FOLDERS, layout.DELIVERY_FOLDER)
-    files = lake.live_listing(*folders)
-
-    def in_profile_table(rows: DataFrame) -> DataFrame:
-        inside = rows.where(F.col("object_key").startswith(layout.DELIVERY_FOLDER))
-        return inside.withColumns(dict(zip(_TABLE, map(F.lit, (PROFILE_TABLE, layout.DELIVERY_FOLDER)))))
-
-    zones = (lambda rows: in_application_tables(rows, application), in_raw_tables, in_profile_table)
-    apps, raw, profiles = (in_zone(lake.lines_of(in_zone(files))).select(*_TABLE, "body") for in_zone in zones)
+    apps = in_application_tables(lake.lines_of(application_files(lake, application)), application)
+    raw = in_raw_tables(lake.read_lines(layout.RAW_FOLDERS))
+    profile_table = (F.lit(PROFILE_TABLE), F.lit(deliveries.files.folder_uri(layout.DELIVERY_FOLDER)))
+    lines = (
+        apps.select(*_TABLE, "body")
+        .union(raw.select(*_TABLE, "body"))
+        .union(deliveries.read_lines([""]).select(*profile_table, "body"))
+    )
     described = []
-    for (name, location), root in _discover(apps.union(raw).union(profiles)).items():
+    for (name, location), root in _discover(lines).items():
         key = "/".join(_PROFILE_PARTITION) if name == PROFILE_TABLE else PARTITION_KEY
         table = catalog.define_table(TableDefinition(database, name, location, partition_key=key), root.struct(True))
         if name == PROFILE_TABLE:
-            catalog.add_partitions(table, _delivery_folders(files))
+            catalog.add_partitions(table, _delivery_folders(deliveries))
         else:
             register_folders(catalog, table, location)
         described += [(name, *row) for step, part in root.below.items() for row in _describe(step, part)]
@@ -112,8 +121,8 @@ def _describe(path: str, found: _Path) -> Iterator[tuple[str, str, int]]:
         yield from _describe(path + step, part)
 
 
-def _delivery_folders(files: DataFrame) -> dict[str, str]:
-    folders = layout.DELIVERED_FILE.select(files).select(
+def _delivery_folders(deliveries: ObjectStore) -> dict[str, str]:
+    folders = layout.DELIVERED_FILE.select(deliveries.listing(layout.DELIVERY_FOLDER)).select(
         F.concat_ws("/", *_PROFILE_PARTITION), layout.DELIVERED_FILE.build(file_name="''")
     )
-    return dict(folders.distinct().toLocalIterator())
+    return {value: deliveries.files.folder_uri(folder) for value, folder in folders.distinct().toLocalIterator()}

@@ -42,11 +42,6 @@ def _restored_catalog(
     return catalog
 
 
-def _application_lines(snapshot: Snapshot) -> DataFrame:
-    folder = layout.APPLICATION_FOLDER.format(application=CRAWLED_APPLICATION)
-    return snapshot.table("lake_lines").where(f"startswith(object_key, '{folder}')")
-
-
 def _raw_tables(snapshot: Snapshot) -> DataFrame:
     return snapshot.table("catalog_tables").where(f"database_name = '{layout.RAW_DATABASE}'")
 
@@ -56,7 +51,7 @@ def crawl_app_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the crawled application's tables after new ones were merged in."""
     snapshot = Snapshot(spark, data_dir)
     before = _raw_tables(snapshot)
-    catalog = _restored_catalog(snapshot.store("lake", lines=_application_lines(snapshot)), before)
+    catalog = _restored_catalog(snapshot.lines_store("lake_lines"), before)
     found = crawl.crawl_application(catalog, CRAWLED_APPLICATION)
     return crawl.compare_with_catalog(found, before).selectExpr(
         "table_name",
@@ -72,8 +67,7 @@ def crawl_raw_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a crawl of the raw folders changed in their table definitions."""
     snapshot = Snapshot(spark, data_dir)
     before = _raw_tables(snapshot)
-    lake = snapshot.store("lake", lines=layout.in_raw_folders(snapshot.table("lake_lines")))
-    found = crawl.crawl_raw_folders(_restored_catalog(lake, before))
+    found = crawl.crawl_raw_folders(_restored_catalog(snapshot.lines_store("lake_lines"), before))
     return crawl.compare_with_catalog(found, before).withColumnRenamed("found_type", "new_type")
 
 
@@ -81,16 +75,15 @@ def crawl_raw_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_nested_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path of the lake's and the deliveries' records, with the nested type that its table got."""
     snapshot = Snapshot(spark, data_dir)
-    lines = snapshot.table("lake_lines").union(snapshot.table("profile_lines"))
-    catalog = _restored_catalog(snapshot.store("lake", lines=lines), _raw_tables(snapshot))
-    return nested.crawl_nested(catalog, CRAWLED_APPLICATION)
+    catalog = _restored_catalog(snapshot.lines_store("lake_lines"), _raw_tables(snapshot))
+    return nested.crawl_nested(catalog, snapshot.lines_store("profile_lines"), CRAWLED_APPLICATION)
 
 
 @leaves_only_its_result
 def crawl_published_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of the published CSV extracts, and how far each day fills them."""
     snapshot = Snapshot(spark, data_dir)
-    return extracts.crawl_extracts(_restored_catalog(snapshot.store("lake", lines=snapshot.table("extract_lines"))))
+    return extracts.crawl_extracts(_restored_catalog(snapshot.lines_store("extract_lines")))
 
 
 def crawl_table_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +112,7 @@ def catalog_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_to_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each partition of the crawled application shows after its pending syncs came in."""
     snapshot = Snapshot(spark, data_dir)
-    catalog = _restored_catalog(snapshot.lake_store(_application_lines(snapshot)))
+    catalog = _restored_catalog(snapshot.lake_store(whole=True))
     before = snapshot.table("catalog_partitions").selectExpr(*partitions.PARTITION, "TRUE AS known")
     return (
         refresh.refresh_application(snapshot.vendor_store(listed=False), catalog, CRAWLED_APPLICATION)
@@ -147,10 +140,7 @@ def partition_range_register(
     is_table = f"database_name = {literal(database)} AND table_name = {literal(table)}"
     definition = snapshot.table("catalog_tables").where(is_table).fillna({"partition_key": "date"})
     registered = snapshot.table("catalog_partitions").where(is_table)
-    locations = definition.select("table_location").union(registered.select("partition_location"))
-    zones = locations.selectExpr("substring_index(table_location, '/', 1) AS zone").distinct()
-    near = " OR ".join(f"startswith(object_key, {literal(row.zone or '')})" for row in zones.collect())
-    lake = snapshot.store("lake", lines=snapshot.table("lake_lines").where(near or "FALSE"))
+    lake = snapshot.lines_store("lake_lines")
     try:
         return partitions.register_days(_restored_catalog(lake, definition, registered), database, table, start)
     except MissingTableError as error:

@@ -37,7 +37,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delivered_files(snapshot: Snapshot) -> ObjectStore:
-    return snapshot.store("deliveries", lines=snapshot.table("profile_lines"))
+    return snapshot.lines_store("profile_lines")
 
 
 @leaves_only_its_result
@@ -112,7 +112,7 @@ def extract_rebuild_original(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_reconcile_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and day, how the published extracts compare with those rebuilt from the archive."""
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.store("lake", lines=snapshot.table("extract_lines"))
+    lake = snapshot.lines_store("extract_lines")
     return rebuild.reconcile_published(snapshot.table("profiles"), lake, scratch_folder(spark, "reconciliation"))
 
 

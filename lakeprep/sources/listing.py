@@ -47,7 +47,7 @@ def list_files(files: Folder, folders: DataFrame) -> DataFrame:
             for rows in batched(entries_below(batch.filter(unlisted)["object_key"].to_pylist()), _BATCH_ROWS):
                 yield pa.record_batch(list(map(list, zip(*rows))), batch.schema)
 
-    def one_round(entries: DataFrame) -> DataFrame:
+    def go_deeper(entries: DataFrame) -> DataFrame:
         return entries.repartition(task_count(entries.sparkSession), "object_key").mapInArrow(expand, _ENTRY_SCHEMA)
 
     entries = folders.selectExpr(
@@ -58,6 +58,6 @@ def list_files(files: Folder, folders: DataFrame) -> DataFrame:
     )
     listed, n_unlisted = [], 1
     while n_unlisted:
-        entries, n_unlisted = stage_counted(one_round(entries.where("unlisted")), where="unlisted")
+        entries, n_unlisted = stage_counted(go_deeper(entries.where("unlisted")), where="unlisted")
         listed.append(entries.where("NOT unlisted").drop("unlisted"))
     return reduce(DataFrame.union, listed)

@@ -105,24 +105,22 @@ class Snapshot:
         return self.store("landing", files.drop("body"), documents=files)
 
     def vendor_store(self, listed: bool = True) -> ObjectStore:
-        """The vendor's store. Unless ``listed``, it has only manifests and files with lines.
-
-        The files of done syncs are listed but not restored, since no job reads them again.
-        """
+        """The vendor's store. Unless ``listed``, it has only manifests and files with lines."""
         manifests, lines = self.table("sync_manifests"), self.table("sync_lines")
-        done = DONE_MARK.select(self.table("lake_objects")).select("sync_id")
-
-        def pending(rows: DataFrame) -> DataFrame:
-            return rows.join(done, F.expr("substring_index(object_key, '/', 1) = sync_id"), "left_anti")
-
         if listed:
             files = self.table("vendor_objects").where(IS_OUTSIDE_MANIFESTS)
         else:
             files = lines.select("object_key").distinct()
         inventory = files.unionByName(manifests.drop("body"), allowMissingColumns=True)
-        return self.store("vendor", inventory, pending(files) if listed else None, pending(lines), manifests)
+        return self.store("vendor", inventory, files if listed else None, lines, manifests)
 
-    def lake_store(self, lines: DataFrame | None = None) -> ObjectStore:
-        """The lake with its done marks and the files of the given ``lines``."""
+    def lake_store(self, whole: bool = False) -> ObjectStore:
+        """The lake for a job that adds to it: with its done marks or, if ``whole``, all its files."""
         listing = self.table("lake_objects")
-        return self.store("lake", listing, listing.where(DONE_MARK.matches()), lines)
+        if whole:
+            return self.store("lake", listing, listing, self.table("lake_lines"))
+        return self.store("lake", listing, listing.where(DONE_MARK.matches()))
+
+    def lines_store(self, name: str) -> ObjectStore:
+        """A store with the files whose lines the table ``name`` holds."""
+        return self.store(name, lines=self.table(name))

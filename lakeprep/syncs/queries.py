@@ -67,17 +67,15 @@ def sync_incremental_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was done with each file when half-copied syncs were finished."""
     snapshot = Snapshot(spark, data_dir)
-    return copying.resume_pending_syncs(snapshot.vendor_store(), snapshot.lake_store()).drop("error")
+    return copying.resume_pending_syncs(snapshot.vendor_store(), snapshot.lake_store(whole=True)).drop("error")
 
 
 @leaves_only_its_result
 def latest_sync_copy(spark: SparkSession, data_dir: str, run_date: date = date(2019, 12, 11)) -> DataFrame:
     """The files of the newest sync, copied into the partitions of the day before ``run_date``."""
     snapshot = Snapshot(spark, data_dir)
-    listing = snapshot.table("vendor_objects")
-    in_newest = F.startswith("object_key", F.lit(copying.newest_sync_folder(listing)))
-    lines = snapshot.table("sync_lines").where(in_newest)
-    vendor = snapshot.store("vendor", listing, listing.where(in_newest), lines)
+    listing, lines = snapshot.table("vendor_objects"), snapshot.table("sync_lines")
+    vendor = snapshot.store("vendor", listing, listing, lines)
     line_counts = lines.groupBy(F.expr("object_key AS source_key")).agg(F.expr("count(*) AS line_count"))
     copied = copying.copy_latest_sync(vendor, snapshot.store("lake"), run_date)
     return copied.join(line_counts, "source_key", "left").fillna(0, ["line_count"])

@@ -217,9 +217,10 @@ def test_nested_values_get_types_and_can_be_selected_by_path(catalog, store):
         {"a": {"B": [{"c": 1}, None], "d.e": {}}, "mixed": {"x": 1}, "none": [], "deep": [[[[[[True]]]]]]},
         {"a": {"B": [{"c": 2.5}]}, "A": None, "mixed": [1]},
     ]
-    store("lake", {"fees/datenum=01/f": fees, delivered(): [{"planOwnerId": "own", "accounts": {"A1": {"paySum": 2}}}]})
+    store("lake", {"fees/datenum=01/f": fees})
+    deliveries = store("deliveries", {delivered(): [{"planOwnerId": "own", "accounts": {"A1": {"paySum": 2}}}]})
     assert_same_rows(
-        nested.crawl_nested(catalog, "lpw"),
+        nested.crawl_nested(catalog, deliveries, "lpw"),
         [
             ("fees", "a", "struct<b:array<struct<c:double>>,d.e:string>", 2),
             ("fees", "a.b", "array<struct<c:double>>", 2),
@@ -240,7 +241,7 @@ def test_nested_values_get_types_and_can_be_selected_by_path(catalog, store):
     profiles = rows_of(catalog, "rni").selectExpr("accounts['A1'].paysum", "planownerid", "plan_owner", "datenum")
     assert_same_rows(profiles, [(2, "own", "alder", "20191209")])
     before = state_of(catalog)
-    nested.crawl_nested(catalog, "lpw")
+    nested.crawl_nested(catalog, deliveries, "lpw")
     assert state_of(catalog) == before
 
 
