@@ -59,7 +59,7 @@ def apply_quality_rules(documents: DataFrame, rules: Rules = Rules()) -> DataFra
     Every row is judged alone, without a shuffle.
     """
     text = F.coalesce("text", F.lit(""))
-    counted = add_fields(documents, let(words_of(text), _word_counts))
+    counted = add_fields(documents, _once(let(words_of(text), _word_counts)))
     counted = counted.withColumns(
         {"n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("bigint"), "n_dup_lines": _repeated_lines(text)}
     )
@@ -67,12 +67,17 @@ def apply_quality_rules(documents: DataFrame, rules: Rules = Rules()) -> DataFra
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return (
-        add_fields(counted, let(judged, _cleaning))
+        add_fields(counted, _once(let(judged, _cleaning)))
         .withColumn("base_failed", too_short | repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= rules.max_lost_share))
     )
 
 
+def _once(value: Column) -> Column:
+    """Filters are not pushed through a generator, so one on ``kept`` cannot compute ``value`` again."""
+    return F.explode(F.array(value))
+
+
 def _word_counts(words: Column) -> Column:
     def windows(values: Column, combine) -> Column:
         starts = indexes(F.size(values) - (_REPEAT_WINDOW - 1))

@@ -53,10 +53,10 @@ def replace_personal_data(
     stay valid, letters stay in their script, family names keep an ending that shows gender, and
     a given name becomes another of its list in ``given_names``.
 
-    Surrogates follow from ``key`` by HMAC-SHA256. One that equals an original anywhere in the
-    corpus, or that a lesser entity drew as well, is drawn again. Query plans show values derived
-    from the key, so guard them like it. Null and empty texts, and those without personal data,
-    come back unchanged.
+    Surrogates follow from ``key`` by HMAC-SHA256. Given names are permuted, and so cannot collide.
+    Any other surrogate is drawn again if it equals an original anywhere in the corpus, or if a
+    lesser entity drew it as well. Query plans show values derived from the key, so guard them like
+    it. Null and empty texts, and those without personal data, come back unchanged.
     """
     all_names = list(chain.from_iterable(given_names.values()))
     pattern = mention_pattern(F.col("text"), all_names)

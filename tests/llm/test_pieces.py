@@ -1,6 +1,7 @@
 """Shared-prefix Viterbi against trying every segmentation, and against the model's own library."""
 
 import random
+import struct
 from itertools import product
 
 import pyarrow as pa
@@ -65,6 +66,31 @@ def test_ids_and_texts_are_those_of_the_library(models, texts):
     assert model.decode(ids).to_pylist() == [text.replace("▁", " ").encode() for text in texts]
 
 
+def unigram_model(scores):
+    """A model file with made-up pieces, written field by field in the protocol buffer format."""
+
+    def field(number, content):
+        return bytes([8 * number + 2, len(content)]) + content
+
+    unknown = field(1, b"<unk>") + b"\x18\x02"
+    pieces = (field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) for piece, score in scores.items())
+    return b"".join(field(1, piece) for piece in (unknown, *pieces)) + field(3, field(1, b"identity"))
+
+
+def test_a_unigram_model_without_byte_pieces_gives_the_ids_of_the_library():
+    rng = random.Random(1)
+    pieces = ["▁", "a", "b", "▁a", "ab", "ba", "▁ab", "▁bb", "aab", "bab", "abba"]
+    model_file = unigram_model({piece: -rng.randrange(64, 640) / 64 for piece in pieces})
+    texts = ["".join(rng.choices("aaabbb  xé", k=length % 30)) for length in range(300)]
+    expected = SentencePieceProcessor(model_proto=model_file).encode(texts)
+    assert PieceModel(model_file).encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_a_model_whose_pieces_span_words_is_refused():
+    with pytest.raises(ValueError, match="span words"):
+        PieceModel(unigram_model({"a": -1.5, "▁": -1.5, "a▁a": -2.5})).check()
+
+
 def test_odd_and_very_long_texts_come_back(spark, models):
     texts = [*ODD_TEXTS, prose("long", 30_000), "ab" * 20_000, " " * 1000]
     rows = [*enumerate(texts), (20, "twice"), (20, "twice"), (21, "a▁b"), (None, None)]

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from lakeprep.llm.columns import WORD
 from lakeprep.llm.quality_rules import FAULTS, apply_quality_rules
 from tests.llm.corpus import ODD_TEXTS, corpus, in_order, numbered, prose
 
@@ -52,3 +53,9 @@ def test_a_document_goes_if_it_loses_over_half(spark):
     found = in_order(apply_quality_rules(corpus(spark, [(1, half), (1, half), (2, more), (3, "Short."), (None, None)])))
     expected = [(True, f"{good}\n"), (True, f"{good}\n"), (False, f"{good}\n"), (False, "Short."), (False, None)]
     assert [(row.kept, row.clean_text) for row in found] == expected
+
+
+def test_filtering_on_the_verdict_splits_each_text_once_and_inside_the_jvm(spark, capsys):
+    apply_quality_rules(spark.range(1).selectExpr("string(id) AS text")).where("kept").explain()
+    plan = capsys.readouterr().out
+    assert plan.count(WORD) == 1 and not re.search("Exchange|Python|Arrow", plan)
