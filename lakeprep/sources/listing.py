@@ -20,10 +20,11 @@ _ENTRY_SCHEMA = "object_key string, last_modified timestamp_ntz, size_bytes bigi
 _BATCH_ROWS = 10_000
 
 
-def list_files(files: Folder, folders: DataFrame) -> DataFrame:
+def list_files(files: Folder, folders: DataFrame, n_folders: int | None = None) -> DataFrame:
     """Key, time and size of every file below the ``folder`` keys, empty and hidden ones included.
 
     The work is dealt out by what is left and not by depth, so no task gets a large subtree to itself.
+    ``n_folders``, if it is known, spares starting tasks that would get nothing.
     """
     budget = SUBFOLDERS_PER_TASK
 
@@ -47,17 +48,16 @@ def list_files(files: Folder, folders: DataFrame) -> DataFrame:
             for rows in batched(entries_below(batch.filter(unlisted)["object_key"].to_pylist()), _BATCH_ROWS):
                 yield pa.record_batch(list(map(list, zip(*rows))), batch.schema)
 
-    def go_deeper(entries: DataFrame) -> DataFrame:
-        return entries.repartition(task_count(entries.sparkSession), "object_key").mapInArrow(expand, _ENTRY_SCHEMA)
-
     entries = folders.selectExpr(
         "folder AS object_key",
         "CAST(NULL AS TIMESTAMP_NTZ) AS last_modified",
         "CAST(NULL AS BIGINT) AS size_bytes",
         "TRUE AS unlisted",
     )
-    listed, n_unlisted = [], 1
+    tasks, listed = task_count(folders.sparkSession), []
+    n_unlisted = tasks if n_folders is None else max(n_folders, 1)
     while n_unlisted:
-        entries, n_unlisted = stage_counted(go_deeper(entries.where("unlisted")), where="unlisted")
+        dealt = entries.where("unlisted").repartition(min(tasks, n_unlisted), "object_key")
+        entries, n_unlisted = stage_counted(dealt.mapInArrow(expand, _ENTRY_SCHEMA), where="unlisted")
         listed.append(entries.where("NOT unlisted").drop("unlisted"))
     return reduce(DataFrame.union, listed)

@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeprep.catalog.client import PARTITIONS_SCHEMA, TABLES_SCHEMA
 from lakeprep.layout import DONE_MARK, IS_OUTSIDE_MANIFESTS

@@ -73,7 +73,8 @@ class ObjectStore:
 
     def live_listing(self, *folders: str) -> DataFrame:
         """The files that are below the ``folders`` now, each once; missing folders are empty."""
-        return list_files(self.files, small_frame(self.spark, zip(_outermost(folders)), "folder string"))
+        outermost = _outermost(folders)
+        return list_files(self.files, small_frame(self.spark, zip(outermost), "folder string"), len(outermost))
 
     def with_bodies(self, objects: DataFrame) -> DataFrame:
         """Add ``body``, the whole text of each ``object_key``. Meant for small documents."""
