@@ -45,8 +45,8 @@ def pack_documents(
     ``cu_seqlens[i]`` to ``cu_seqlens[i + 1]`` and starts at token ``doc_offsets[i]`` of ``doc_ids[i]``.
 
     A null text is left out, an empty one is its end id alone, a null id stays null, and repeated
-    rows are packed as often as they come. Segments of one length are placed in the order of
-    their ids. Other columns are ignored, and no documents give no rows.
+    rows are packed as often as they come, into the same shards. Segments of one length are placed
+    in the order of their ids. Other columns are ignored, and no documents give no rows.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
