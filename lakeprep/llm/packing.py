@@ -22,12 +22,13 @@ from lakeprep.sinks.tables import read_table
 from lakeprep.sinks.writers import save_files
 from lakeprep.sources.files import Folder
 from lakeprep.sources.paths import qualified
+from lakeprep.workspace import stage, stage_counted
 
 PACKED_SCHEMA = (
     "shard bigint, sequence_no int, n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>, "
     "doc_ids array<bigint>, doc_offsets array<bigint>, dtype string"
 )
-_SEGMENT_SCHEMA = "doc_id bigint, doc_offset bigint, length bigint, ids binary"
+_SEGMENT_SCHEMA = "doc_id bigint, copy_no bigint, doc_offset bigint, length bigint, ids binary"
 
 
 def pack_documents(
@@ -45,8 +46,9 @@ def pack_documents(
     ``cu_seqlens[i]`` to ``cu_seqlens[i + 1]`` and starts at token ``doc_offsets[i]`` of ``doc_ids[i]``.
 
     A null text is left out, an empty one is its end id alone, a null id stays null, and repeated
-    rows are packed as often as they come, into the same shards. Segments of one length are placed
-    in the order of their ids. Other columns are ignored, and no documents give no rows.
+    rows are packed as often as they come, spread over all shards. Segments of one length are placed
+    in the order of their ids. Other columns are ignored, and no documents give no rows. A run of
+    over 16,384 characters without a space is encoded in stretches, which still decode to it.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
@@ -60,18 +62,20 @@ def pack_documents(
         for part in text_parts(batches):
             ids, offsets = encoder.encode(part["text"])
             ended = np.insert(ids.astype(dtype), offsets[1:], end_id)
-            yield _cut(part["doc_id"], ended, np.diff(offsets) + 1, sequence_length)
+            yield _cut(part.drop_columns("text"), ended, np.diff(offsets) + 1, sequence_length)
 
     def sequences(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard, sequence_length, end_id, dtype)
 
-    texts = documents.where(F.col("text").isNotNull())
+    texts = documents.where("text IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     shards = F.lit(math.ceil(text_bytes / shard_bytes))
     return (
-        texts.select(F.col("doc_id").cast("bigint").alias("doc_id"), valid_text())
+        _numbered_copies(texts)
+        .select("doc_id", "copy_no", valid_text())
         .mapInArrow(segments, _SEGMENT_SCHEMA)
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "doc_offset", "ids"), shards))
+        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "copy_no", "doc_offset", "ids"), shards))
+        .drop("copy_no")
         .groupBy("shard")
         .applyInArrow(sequences, PACKED_SCHEMA)
     )
@@ -155,12 +159,27 @@ def best_fit(lengths: Iterable[int], capacity: int) -> list[int]:
     return chosen
 
 
-def _cut(doc_ids: pa.Array, ids: np.ndarray, n_tokens: np.ndarray, sequence_length: int) -> pa.RecordBatch:
+def _numbered_copies(texts: DataFrame) -> DataFrame:
+    """Add ``copy_no``, which tells the rows of a repeated id apart and is null for all others.
+
+    The numbers follow the order in which rows happen to be read, so they are fixed by staging.
+    """
+    counted = texts.groupBy(F.col("doc_id").alias("repeated_id")).count()
+    repeated, n_repeated = stage_counted(counted.where("count > 1").drop("count"))
+    unnumbered = texts.withColumn("copy_no", F.lit(None).cast("bigint"))
+    if not n_repeated:
+        return unnumbered
+    is_repeated = F.expr("doc_id <=> repeated_id")
+    copies = texts.join(repeated, is_repeated, "left_semi").withColumn("copy_no", F.monotonically_increasing_id())
+    return unnumbered.join(repeated, is_repeated, "left_anti").union(stage(copies))
+
+
+def _cut(origins: pa.RecordBatch, ids: np.ndarray, n_tokens: np.ndarray, sequence_length: int) -> pa.RecordBatch:
     first_segments = offsets_of(-(-n_tokens // sequence_length))
     document, doc_offset = owners(first_segments), places(first_segments) * sequence_length
     lengths = np.minimum(n_tokens[document] - doc_offset, sequence_length)
-    columns = [doc_ids.take(document), doc_offset, lengths, binary_array(ids, offsets_of(lengths))]
-    return pa.record_batch(columns, ["doc_id", "doc_offset", "length", "ids"])
+    columns = [*origins.take(document).columns, doc_offset, lengths, binary_array(ids, offsets_of(lengths))]
+    return pa.record_batch(columns, [*origins.column_names, "doc_offset", "length", "ids"])
 
 
 def _pack_shard(shard: pa.Table, sequence_length: int, end_id: int, dtype: np.dtype) -> pa.Table:

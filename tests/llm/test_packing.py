@@ -1,7 +1,7 @@
 """Packing against the tokenizer's own ids and a plain best-fit search."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -92,3 +92,14 @@ def test_endless_words_null_ids_and_repeated_rows_lose_nothing(spark, tokenizers
     found = unpacked(pack_documents(corpus(spark, rows), sequence_length=70_000).collect(), 70_000)
     assert found.pop(3) == [END, END]
     assert {doc_id: tokenizers[1].decode(ids[:-1]) for doc_id, ids in found.items()} == dict(rows[:3])
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_makes_up_most_of_the_corpus_fills_no_single_shard(spark, tokenizers, doc_id):
+    hot, others = prose("hot", 10), {n: prose(n, 10) for n in range(10, 510)}
+    documents = corpus(spark, [(doc_id, hot)] * 2000 + list(others.items()))
+    rows = pack_documents(documents, None, 128, 10_000).collect()
+    expected = {n: [*tokenizers[1].encode_ordinary(text), END] for n, text in (others | {doc_id: hot}).items()}
+    assert unpacked(rows, 128) == expected | {doc_id: expected[doc_id] * 2000}
+    per_shard = Counter(row.shard for row in rows)
+    assert len(per_shard) > 10 and max(per_shard.values()) < 1.5 * len(rows) / len(per_shard)
