@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from lakeprep.functions.sql import literal
 from lakeprep.layout import IS_FILE
+from lakeprep.operators.balancing import dealt_by_size
 from lakeprep.session import task_count
 from lakeprep.sources.files import PADDED_NAME, PADDING, Folder
 from lakeprep.sources.lines import read_lines
@@ -83,7 +84,7 @@ class ObjectStore:
         def body(key: str) -> str:
             return b"".join(files.read_text(key)).decode("utf-8-sig", errors="replace")
 
-        return self._with_file_result(objects, "body", body, "object_key")
+        return self._with_file_result(objects.repartition(task_count(self.spark)), "body", body, "object_key")
 
     def with_etags(self, rows: DataFrame, name: str, key: str) -> DataFrame:
         """Add ``name``, the MD5 of the file that the SQL ``key`` names, unless an inventory gave it."""
@@ -97,7 +98,7 @@ class ObjectStore:
                 digest.update(chunk)
             return digest.hexdigest()
 
-        return self._with_file_result(rows, name, etag, key)
+        return self._with_file_result(rows.repartition(task_count(self.spark)), name, etag, key)
 
     def copy_from(
         self, source: ObjectStore, plan: DataFrame, when: str = "TRUE", stop_on_error: bool = False
@@ -105,7 +106,8 @@ class ObjectStore:
         """Copy ``source_key`` to ``target_key`` in this store for the rows where ``when`` holds.
 
         Runs at once and returns the whole plan with ``error``, which is null unless a copy failed.
-        Every file is replaced in one step, so a retried task or a rerun does no harm.
+        Every file is replaced in one step, so a retried task or a rerun does no harm. Tasks get
+        equal shares of the copies and, if the plan has ``size_bytes``, of their bytes.
         """
         origin, files = source.files, self.files
 
@@ -118,8 +120,9 @@ class ObjectStore:
                 return str(error)
             return None
 
-        chosen = f"IF({when}, source_key, NULL)"
-        return stage(self._with_file_result(plan, "error", copy, chosen, "target_key"))
+        size = "size_bytes" if "size_bytes" in plan.columns else "0"
+        dealt = dealt_by_size(plan, task_count(self.spark), f"IF({when}, {size}, NULL)", ["source_key", "target_key"])
+        return stage(self._with_file_result(dealt, "error", copy, f"IF({when}, source_key, NULL)", "target_key"))
 
     def write_files(self, pieces: DataFrame) -> None:
         """Write one file per ``object_key`` from its ``text`` pieces in ``position`` order.
@@ -175,10 +178,7 @@ class ObjectStore:
     def _with_file_result(
         self, rows: DataFrame, name: str, operation: Callable[..., str | None], *keys: str
     ) -> DataFrame:
-        """Spread ``rows`` over the cluster and add ``operation`` of the SQL ``keys`` as ``name``.
-
-        Rows with a null key are passed over.
-        """
+        """Add ``operation`` of the SQL ``keys`` as ``name``. Rows with a null key are passed over."""
         files = self.files
 
         def result_of(arguments: list[str | None]) -> str | None:
@@ -191,11 +191,8 @@ class ObjectStore:
                     results = pa.array(files.overlapped(result_of, few["_keys"].to_pylist()), pa.string())
                     yield few.drop_columns("_keys").append_column(name, results)
 
-        return (
-            rows.repartition(task_count(self.spark))
-            .selectExpr("*", f"array({', '.join(keys)}) AS _keys")
-            .mapInArrow(apply, T.StructType([*rows.schema, T.StructField(name, T.StringType())]))
-        )
+        keyed = rows.selectExpr("*", f"array({', '.join(keys)}) AS _keys")
+        return keyed.mapInArrow(apply, T.StructType([*rows.schema, T.StructField(name, T.StringType())]))
 
 
 def _outermost(folders: Sequence[str]) -> list[str]:

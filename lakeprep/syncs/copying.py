@@ -63,11 +63,12 @@ def resume_pending_syncs(vendor: ObjectStore, lake: ObjectStore) -> DataFrame:
         "source_key",
         "sync_id",
         "target_key",
+        "size_bytes",
         f"IF({_IS_INTACT}, 'skip', IF(target_bytes IS NULL, 'copy', 'replace')) AS action",
         f"IF({_IS_INTACT}, 0, size_bytes) AS bytes_to_copy",
     )
     copies, _ = copy_then_mark(vendor, lake, syncs, plan, when="action != 'skip'")
-    return copies.drop("kept")
+    return copies.drop("kept", "size_bytes")
 
 
 def _with_lake_copies(plan: DataFrame, vendor: ObjectStore, lake: ObjectStore) -> DataFrame:

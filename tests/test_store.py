@@ -93,6 +93,17 @@ def test_a_failed_copy_is_reported_and_the_others_go_on(spark, store, tmp_path):
     assert files_below(tmp_path) == {"source/a": "é\n".encode(), "target/x/a": "é\n".encode()}
 
 
+def test_tasks_get_equal_shares_of_the_bytes_to_copy(spark, store):
+    sizes = [1 << 30 if n % 10 == 0 else n for n in range(160)]
+    rows = [("a", f"x/{n}", size, n < 80) for n, size in enumerate(sizes)]
+    plan = small_frame(spark, rows, f"{PLAN}, size_bytes bigint, wanted boolean").coalesce(1)
+    copied = store("target").copy_from(store("source", {"a": []}), plan, when="wanted")
+    assert_same_rows(copied.drop("error"), rows)
+    by_task = copied.where("wanted").selectExpr("input_file_name() AS task", "size_bytes").groupBy("task")
+    assert [total >> 30 for _, total in by_task.sum().collect()] == [2] * 4
+    assert [n_files for _, n_files in by_task.count().collect()] == [20] * 4
+
+
 def test_a_failed_copy_can_stop_the_job(spark, store):
     with pytest.raises(Exception, match="absent"):
         store("target").copy_from(store("source"), small_frame(spark, [("absent", "b")], PLAN), stop_on_error=True)
