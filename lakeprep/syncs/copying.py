@@ -15,6 +15,7 @@ from lakeprep.reporting import report
 from lakeprep.sources.store import ObjectStore
 from lakeprep.syncs.ledger import done_marks, mark_done, pending_syncs
 from lakeprep.syncs.manifests import classify, read_manifests
+from lakeprep.workspace import stage
 
 _IS_INTACT = "size_bytes = target_bytes AND etag = target_etag"
 
@@ -109,7 +110,8 @@ def audit_lake(vendor: ObjectStore, lake: ObjectStore) -> DataFrame:
 
 def audit_copies(manifests: DataFrame, vendor: ObjectStore, lake: ObjectStore) -> DataFrame:
     """Like :func:`audit_lake`, for ``manifests`` that are read already."""
-    done = _routable(classify(manifests)).join(done_marks(lake.listing(layout.DONE_MARK.prefix)), "sync_id")
+    # Unstaged, this join would hand its partitioning on to the next, where a huge sync could then not be split.
+    done = stage(_routable(classify(manifests)).join(done_marks(lake.listing(layout.DONE_MARK.prefix)), "sync_id"))
     problem = """CASE
         WHEN target_bytes IS NOT NULL THEN 'differs'
         WHEN last_modified > done_time THEN 'arrived_late'
