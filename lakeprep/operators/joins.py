@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeprep.workspace import stage
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -34,3 +36,23 @@ def join_salted(
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def key_counts(rows: DataFrame, key: str) -> DataFrame:
+    """Each value of ``key`` with the ``count`` of its rows, staged."""
+    return stage(rows.groupBy(key).count())
+
+
+def join_by_frequency(
+    rows: DataFrame, lookup: DataFrame, key: str, counts: DataFrame, min_share: float = 1e-5
+) -> DataFrame:
+    """Inner join of ``rows`` with a ``lookup`` of one narrow row per key, for keys that are as uneven as words.
+
+    ``counts`` are the :func:`key_counts` of ``rows``. At most ``1 / min_share`` keys can hold that
+    share of the rows. Their lookup rows are broadcast, so their rows are not shuffled at all. The
+    others are, and none of them is hot. ``rows`` is read twice.
+    """
+    n_rows = counts.agg(F.sum("count")).first()[0] or 0
+    frequent = F.broadcast(counts.where(F.col("count") >= min_share * n_rows).select(key))
+    in_place = rows.join(F.broadcast(lookup.join(frequent, key, "left_semi")), key)
+    return in_place.union(rows.join(frequent, key, "left_anti").join(lookup.hint("merge"), key))

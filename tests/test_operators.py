@@ -9,6 +9,7 @@ import pytest
 from lakeprep.operators import similar_sets
 from lakeprep.operators.chains import chain_ends
 from lakeprep.operators.components import connected_components
+from lakeprep.operators.joins import join_by_frequency, join_salted, key_counts
 from lakeprep.operators.ordering import exact_median, with_previous
 from lakeprep.operators.picks import greatest_per_key
 from lakeprep.operators.similar_sets import overlap_families
@@ -126,3 +127,23 @@ def test_sets_that_differ_in_one_rare_member_are_not_compared_in_pairs(spark, mo
     families = overlap_families(small_frame(spark, rows, SETS), 70)
     assert families.select("family").distinct().count() == 1000 + 1 + 1
     assert sum(compared) < 10 * len(rows)
+
+
+@pytest.fixture
+def uneven(spark):
+    """Rows of which one key holds a third, a lookup that lacks some keys, and their inner join."""
+    rows = [(None, -1), *((0 if n % 3 == 0 else n % 50, n) for n in range(300))]
+    names = {key: f"name {key}" for key in (None, *range(0, 80, 2))}
+    joined = [(key, n, names[key]) for key, n in rows[1:] if key in names]
+    return small_frame(spark, rows, "key int, n int"), small_frame(spark, names.items(), "key int, name string"), joined
+
+
+@pytest.mark.parametrize("min_share", [1e-5, 0.1, 1.0])
+def test_a_join_by_frequency_is_a_plain_join_wherever_it_parts_the_keys(uneven, min_share):
+    rows, lookup, joined = uneven
+    assert_same_rows(join_by_frequency(rows, lookup, "key", key_counts(rows, "key"), min_share), joined)
+
+
+def test_a_salted_join_is_a_plain_join(uneven):
+    rows, lookup, joined = uneven
+    assert_same_rows(join_salted(rows, lookup, ["key"], ["n"]), joined)
