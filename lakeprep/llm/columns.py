@@ -71,14 +71,17 @@ def add_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def add_findings(documents: DataFrame, findings: DataFrame, result: Callable[[Column], Column]) -> DataFrame:
+def add_findings(
+    documents: DataFrame, findings: DataFrame, result: Callable[[Column], Column], key: Column | None = None
+) -> DataFrame:
     """``documents`` with the fields of ``result(finding)`` as columns.
 
-    ``findings`` has at most one row per ``document`` key. The finding of other documents is null.
-    Findings grow with the corpus, so they are never broadcast; a hash join spares sorting the texts.
+    ``findings`` has at most one row per ``document``, a value of ``key`` or else of the usual
+    :func:`document_key`. The finding of other documents is null. Findings grow with the corpus,
+    so they are never broadcast; a hash join spares sorting the texts.
     """
-    key = unused_name(documents)
-    keyed = documents.withColumn(key, document_key())
+    own = unused_name(documents)
+    keyed = documents.withColumn(own, document_key() if key is None else key)
     finding = unused_name(keyed)
-    lookup = findings.select(F.col("document").alias(key), F.struct(*findings.drop("document").columns).alias(finding))
-    return add_fields(keyed.join(lookup.hint("shuffle_hash"), key, "left"), result(F.col(finding))).drop(key, finding)
+    lookup = findings.select(F.col("document").alias(own), F.struct(*findings.drop("document").columns).alias(finding))
+    return add_fields(keyed.join(lookup.hint("shuffle_hash"), own, "left"), result(F.col(finding))).drop(own, finding)

@@ -53,7 +53,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by the rules, else by language models of the URLs that they decide."""
-    return judge_urls(corpus_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+    judged = judge_urls(corpus_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "allow_probability")
 
 
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,24 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.batches import flat_bytes, mixed, owners, places, text_function, text_parts, valid_text
-from lakeprep.llm.columns import add_fields, record
+from lakeprep.llm.columns import add_fields, add_findings, record
+from lakeprep.llm.markov import MarkovModels, fit_markov_models
+from lakeprep.workspace import stage
 
 ALLOW, BLOCK = "allow", "block"
 
-# Symbols are the 256 bytes and an end mark. A context that reaches before the start is padded.
-_END, _PADDING = 256, 257
-_N_SYMBOLS = 257
 _CALIBRATION_FOLDS = 5
 
 
@@ -53,86 +49,58 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], model: UrlModel | Non
     ``model`` is learned from all the URLs that the rules decide. A null URL is scored as empty,
     and repeated rows get the same result.
     """
-    ruled = match_rules(pages, rules)
+    ruled = match_rules(pages.select("url"), rules)
     model = model or fit_url_model(ruled.select("url", (F.col("verdict") == ALLOW).alias("accepted")))
-    return (
-        ruled.withColumn("log_ratio", model.log_ratio(F.col("url")))
-        .withColumn("allow_probability", model.probability(F.col("log_ratio")))
-        .withColumn("verdict", F.coalesce("verdict", F.when(F.col("allow_probability") >= 0.5, ALLOW), F.lit(BLOCK)))
-    )
+    by_model = F.when(F.col("allow_probability") >= 0.5, ALLOW).otherwise(BLOCK)
+    return match_rules(score_urls(pages, model), rules).withColumn("verdict", F.coalesce("verdict", by_model))
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Markov models of rejected and of accepted URLs, and the calibration of their ratio.
+    """Markov models of rejected and of accepted URLs, and the logistic curve that calibrates their ratio."""
 
-    Each order is smoothed towards the next lower one with the weight of ``smoothing`` occurrences
-    (MacKay and Peto, "A hierarchical Dirichlet language model", 1995). So the order in effect
-    varies by position: it is that of the longest context that was seen often enough.
-    """
+    markov: MarkovModels
+    slope: float
+    intercept: float
 
-    counts: Broadcast[np.ndarray]
-    max_order: int
-    smoothing: float
-    slope: float = 0.0
-    intercept: float = 0.0
 
-    def log_ratio(self, url: Column) -> Column:
-        """Per symbol of a URL, its log-likelihood as an accepted one less that as a rejected one."""
-        return text_function(lambda: self._log_ratios, "double")(_modelled_part(url))
+def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
+    """Add the ``log_ratio`` of each ``url`` per symbol, and the ``allow_probability`` that it is an accepted one.
 
-    def probability(self, log_ratio: Column) -> Column:
-        """The calibrated probability that a URL with this ratio is an accepted one."""
-        return 1 / (1 + F.exp(-(self.slope * log_ratio + self.intercept)))
+    Each distinct URL is scored once. A null URL is scored as empty.
+    """
 
-    def _log_ratios(self, urls: pa.Array) -> pa.Array:
-        counts = self.counts.value
-        symbols, offsets = _symbols(urls)
-        likelihood = np.full((2, len(symbols)), 1 / _N_SYMBOLS)
-        for context, continuation in _slots(symbols, offsets, self.max_order, counts.shape[1]):
-            seen = counts[:, context]
-            followed = np.minimum(counts[:, continuation], seen)
-            likelihood = (followed + self.smoothing * likelihood) / (seen + self.smoothing)
-        return pa.array(np.add.reduceat(np.log(likelihood[1] / likelihood[0]), offsets[:-1]) / np.diff(offsets))
+    def calibrated(found: Column) -> Column:
+        logit = model.slope * found["log_ratio"] + model.intercept
+        return record(log_ratio=found["log_ratio"], allow_probability=1 / (1 + F.exp(-logit)))
 
+    text = _modelled_part(F.col("url"))
+    ratios = stage(model.markov.log_ratios(pages.select(text.alias("text"))))
+    return add_findings(pages, ratios.withColumnRenamed("text", "document"), calibrated, key=text)
 
-def fit_url_model(labelled: DataFrame, max_order: int = 6, smoothing: float = 8.0, slots: int = 1 << 21) -> UrlModel:
+
+def fit_url_model(labelled: DataFrame, max_order: int = 6, smoothing: float = 8.0) -> UrlModel:
     """Learn from every ``url`` whose ``accepted`` is not null.
 
-    Four fifths of the URLs, chosen by their hash, are counted into hashed tables of ``slots``
-    entries, which bounds what is collected and broadcast. The others calibrate the ratio. With
-    nothing to learn from, every URL gets the probability of a half.
+    Four fifths of the URLs, chosen by their hash, are counted. The others calibrate the ratio.
+    With nothing to learn from, every URL gets the probability of a half.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(2 * slots, np.int64)
-        for part in text_parts(batches):
-            symbols, offsets = _symbols(part["text"])
-            table_start = slots * part["label"].to_numpy()[owners(offsets)]
-            for context, continuation in _slots(symbols, offsets, max_order, slots):
-                np.add.at(totals, table_start + context, 1)
-                np.add.at(totals, table_start + continuation, 1)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch([cells, totals[cells]], ["cell", "n"])
-
-    examples = labelled.where("accepted IS NOT NULL").select("url", F.col("accepted").cast("bigint").alias("label"))
-    held_out = F.pmod(F.xxhash64(_modelled_part(F.col("url"))), F.lit(_CALIBRATION_FOLDS)) == 0
-    filled = (
-        examples.where(~held_out)
-        .select("label", valid_text(_modelled_part(F.col("url"))))
-        .mapInArrow(count, "cell bigint, n bigint")
-        .groupBy("cell")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
+    examples = stage(
+        labelled.where("accepted IS NOT NULL").select(_modelled_part(F.col("url")).alias("text"), "accepted")
     )
-    counts = np.zeros(2 * slots, np.float32)
-    counts[filled["cell"].to_numpy()] = filled["n"].to_numpy()
-    model = UrlModel(labelled.sparkSession.sparkContext.broadcast(counts.reshape(2, slots)), max_order, smoothing)
+    is_held_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
+    markov = fit_markov_models(examples.where(~is_held_out), max_order, smoothing)
+    held_out = examples.where(is_held_out)
     # Smoothing bounds the ratios, so rounding them bounds the rows of the histogram.
-    rounded = F.round(model.log_ratio(F.col("url")), 3).alias("ratio")
-    histogram = examples.where(held_out).select(rounded, "label").groupBy("ratio", "label").count().collect()
-    slope, intercept = platt_scaling(*np.array(sorted(histogram), float).reshape(-1, 3).T)
-    return replace(model, slope=slope, intercept=intercept)
+    histogram = (
+        held_out.groupBy("text", "accepted")
+        .count()
+        .join(markov.log_ratios(held_out), "text")
+        .groupBy(F.round("log_ratio", 3), "accepted")
+        .sum("count")
+        .collect()
+    )
+    return UrlModel(markov, *platt_scaling(*np.array(sorted(histogram), float).reshape(-1, 3).T))
 
 
 def platt_scaling(ratios: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -159,18 +127,3 @@ def platt_scaling(ratios: np.ndarray, labels: np.ndarray, weights: np.ndarray) -
 def _modelled_part(url: Column) -> Column:
     """A URL in lower case, without its scheme and fragment, which say nothing about the page."""
     return F.lower(F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^[^/]*://|#.*", ""))
-
-
-def _symbols(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(urls)
-    return np.insert(data.astype(np.uint64), offsets[1:], _END), offsets + np.arange(len(offsets))
-
-
-def _slots(
-    symbols: np.ndarray, offsets: np.ndarray, max_order: int, slots: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From order 0 up: the slot of each symbol's context, and that of the context with the symbol."""
-    place, context = places(offsets), np.zeros_like(symbols)
-    for order in range(max_order + 1):
-        yield (context % slots).astype(np.int64), (mixed(~context - symbols) % slots).astype(np.int64)
-        context = mixed(context + np.where(place > order, np.roll(symbols, order + 1), _PADDING) + 1)

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from lakeprep.llm.queries import URL_RULES
-from lakeprep.llm.url_filter import fit_url_model, judge_urls, match_rules, platt_scaling
+from lakeprep.llm.url_filter import fit_url_model, judge_urls, match_rules, platt_scaling, score_urls
 from tests.llm.corpus import corpus, in_order
 from tests.llm.test_simhash import signed
 
@@ -50,13 +50,16 @@ def test_the_models_carry_the_rules_over_to_other_hosts(spark):
     assert [row.verdict for row in judged] == [verdict for verdict, _ in truth]
 
 
-def test_the_ratio_is_that_of_plain_smoothed_counts(spark):
+# The second case has so many different windows that most are too rare to be broadcast.
+@pytest.mark.parametrize(("max_order", "n_urls", "lengths"), [(2, 90, 9), (9, 2500, 79)])
+def test_the_ratio_is_that_of_plain_smoothed_counts(spark, max_order, n_urls, lengths):
     rng = random.Random(2)
-    rows = [("".join(rng.choices("ab/é" if n % 2 else "abc.", k=n % 9)), n % 2 == 1) for n in range(90)]
+    rows = [("".join(rng.choices("ab/é" if n % 2 else "abc.", k=n % lengths)), n % 2 == 1) for n in range(n_urls)]
 
     def events(url):
-        symbols = [None, None, *url.encode(), "end"]
-        return [[(tuple(symbols[at - order : at]), symbols[at]) for order in range(3)] for at in range(2, len(symbols))]
+        symbols = (*[None] * max_order, *url.encode(), "end")
+        places, orders = range(max_order, len(symbols)), range(max_order + 1)
+        return [[(symbols[at - order : at], symbols[at]) for order in orders] for at in places]
 
     learned = [row for row in rows if signed(xxhash.xxh64_intdigest(row[0].encode(), seed=42)) % 5]
     pairs = Counter((label, *event) for url, label in learned for orders in events(url) for event in orders)
@@ -69,8 +72,9 @@ def test_the_ratio_is_that_of_plain_smoothed_counts(spark):
         return math.log(likelihood)
 
     labelled = corpus(spark, rows, "url string, accepted boolean")
-    model = fit_url_model(labelled, max_order=2, smoothing=2)
-    for url, ratio in labelled.select("url", model.log_ratio(labelled.url)).collect():
+    scored = score_urls(labelled, fit_url_model(labelled, max_order, smoothing=2)).select("url", "log_ratio").collect()
+    assert len(scored) == n_urls
+    for url, ratio in scored:
         differences = [log_likelihood(orders, True) - log_likelihood(orders, False) for orders in events(url)]
         assert ratio == pytest.approx(np.mean(differences))
 
