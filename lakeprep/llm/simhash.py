@@ -53,18 +53,18 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """One row of each of the :func:`near_duplicate_groups`: that with the least id.
 
     Among equal ids the text's hash decides, and of rows that are equal in both, any one stays.
+    Each task drops such repeats before the texts are shuffled, so that they cannot fill one task.
     """
     grouped = _with_leaders(stage(fingerprints_of(documents, shingle_words)), max_distance)
     key = unused_name(documents)
-    keyed = documents.withColumn(key, document_key())
-    repeat = unused_name(keyed)
-    followers = stage(grouped.where("document != leader").select(F.col("document").alias(key)))
-    return (
-        keyed.join(followers, key, "left_anti")
-        .withColumn(repeat, F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))))
-        .where(F.col(repeat) == 1)
-        .drop(key, repeat)
-    )
+    # With the very type of the staged keys, the join needs no cast and so no shuffle of its own.
+    keyed = documents.withColumn(key, document_key().cast(grouped.schema["document"].dataType))
+    mark = unused_name(keyed)
+    followers = stage(grouped.where("document != leader").select("document", F.lit(True)).distinct().toDF(key, mark))
+    repeat_no = F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0)))
+    distinct = keyed.withColumn(mark, repeat_no).where(F.col(mark) == 1).drop(mark)
+    # Spark would move an anti join ahead of the window, and then shuffle all repeats.
+    return distinct.join(followers, key, "left").where(F.col(mark).isNull()).drop(key, mark)
 
 
 def _majority_bits(hash_lists: pa.Array) -> pa.Array:

@@ -8,6 +8,7 @@ import xxhash
 
 from lakeprep.llm.pivots import close_pairs, hamming_links
 from lakeprep.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from lakeprep.session import scoped_settings
 from lakeprep.sources.literals import small_frame
 from tests.llm.corpus import ODD_TEXTS, corpus, in_order, numbered, prose
 from tests.support import assert_same_rows
@@ -72,3 +73,12 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(None, "a"), (2, "A"), (3, "a"), (4, "b"), (4, "b"), (4, "c"), (5, None), (6, ""), (None, "d")]
     kept = in_order(drop_near_duplicates(corpus(spark, rows)))
     assert_same_rows([row[:2] for row in kept], [(2, "A"), (4, "b"), (4, "c"), (5, None), (None, "d")])
+
+
+def test_repeated_rows_are_dropped_before_the_one_shuffle_of_the_texts(spark):
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(corpus(spark, [(1, "a"), *[(None, "hot")] * 50]))
+        steps = kept._jdf.queryExecution().executedPlan().toString().splitlines()
+    thinning = next(n for n, step in enumerate(steps) if "WindowGroupLimit" in step and "Partial" in step)
+    assert sum("Exchange" in step for step in steps[:thinning]) == 1
+    assert sum("Exchange" in step for step in steps) == 2
