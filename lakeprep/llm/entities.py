@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeprep.llm.columns import total
+from lakeprep.llm.columns import total, words_of
 
 # Common given names, by script and gender.
 GIVEN_NAMES = {
@@ -26,19 +26,44 @@ GIVEN_NAMES = {
     "Greek, male": "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος".split(),
 }
 
-# Forms of address that a family name follows, and the words that a secret is assigned to.
+# Forms of address, the particles within names, and the words that a secret is assigned to.
 _TITLES = "Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+_PARTICLES = "da de del den der di du la van von".split()
 _SECRET_NAMES = "key password secret token".split()
 
+# The length of an international bank account number (ISO 13616), with the countries that use it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|ME|RS",
+    23: "AE|GI|IL",
+    24: "AD|CZ|ES|RO|SA|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|SM",
+    28: "AL|CY|HU|PL",
+    29: "BR|UA",
+    31: "MT",
+}
+
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_IPV4 = rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"
+# Only global and local unicast addresses, so that code such as "Face::add" is none.
+_GROUP = r"(?::[\da-f]{1,4}+)"
+_IPV6 = rf"(?i:(?:[23][\da-f]|f[c-e])[\da-f]{{2}}(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}+:{_GROUP}{{1,6}}+))"
 _NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}*+(?:-\p{Lu}\p{L}++)?"
 
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,63}+",
     "card": r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5})",
     "social_security": r"\d{3}-\d{2}-\d{4}",
-    "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "iban": "|".join(rf"(?:{codes})\d\d(?: ?[\dA-Z]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items()),
+    "ip": f"{_IPV4}|{_IPV6}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}",
     "secret": (
         r"AKIA[A-Z0-9]{16}|gh[pousr]_\w{30,}+|sk-[\w-]{20,}+|(?=[\w/+-]{16})"
@@ -53,25 +78,31 @@ PUBLIC_PREFIXES = {"phone": r"\+(?:\d{1,3}(?=\D)|[17]|\d\d)", "secret": r"AKIA|g
 def mention_pattern(text: Column, given_names: Iterable[str]) -> Column:
     """The pattern of everything in this text that may be personal data.
 
-    A person is introduced by a title or a known given name, followed by a capitalised word. Each
-    word of such a name is then a mention wherever it stands in the text, also on its own.
+    A person is introduced by titles or known given names, followed by one or two capitalised words.
+    Each word of such a name is then a mention wherever it stands in the text, also on its own.
+    Initials and particles such as "van" may stand between the words, and are no mentions.
     """
     given = f"(?:{'|'.join(map(re.escape, given_names)) or '(?!)'})"
-    introduction = rf"(?:{'|'.join(_TITLES)})\.? |(?=({given}) (?!\1{_END}){_NAME_WORD})"
-    person = rf"(?=\p{{Lu}}){_START}(?:{introduction})((?:{given} ){{0,2}}{_NAME_WORD}){_END}"
-    people = F.regexp_extract_all(text, F.lit(person), 2)
-    name_words = F.array_distinct(F.flatten(F.transform(people, lambda name: F.split(name, " "))))
+    title = rf"(?:(?:{'|'.join(_TITLES)})\.? )"
+    link = rf"(?:\p{{Lu}}\. ?|(?:{'|'.join(_PARTICLES)}) )"
+    further = f"{link}{{0,5}}+(?!{title}){_NAME_WORD}{_END}"
+    introduction = rf"{title}{{1,4}}+|(?=({given}) (?!\1{_END}){further})"
+    name = f"(?:{given} ){{0,2}}{further}(?: (?!{given} {further}){further})?"
+    person = rf"(?=\p{{Lu}}){_START}(?:{introduction})({name})"
+    people = F.array_join(F.regexp_extract_all(text, F.lit(person), 2), " ")
+    name_words = F.array_distinct(words_of(F.regexp_replace(people, _START + link, "")))
     opening = rf"{_START}(?:{'|'.join(PATTERNS.values())}|(?=\p{{Lu}})(?iu:(?!)"
     return F.concat(F.concat_ws("|", F.lit(opening), F.sort_array(name_words, asc=False)), F.lit(f")){_END}"))
 
 
 def kind_of(mention: Column, given_names: Iterable[str]) -> Column:
-    """One of the ``PATTERNS``, ``given_name`` or ``family_name``; null for digits that are no card number."""
+    """One of the ``PATTERNS``, ``given_name`` or ``family_name``; null for a number whose checksum fails."""
 
     def has_form(pattern: str) -> Column:
         return mention.rlike(f"^(?:{pattern})$")
 
-    kind = F.when(has_form(PATTERNS["card"]), F.when(luhn_sum(digits_of(mention)) % 10 == 0, "card"))
+    kind = F.when(has_form(PATTERNS["card"]), F.when(luhn_sum(without_separators(mention)) % 10 == 0, "card"))
+    kind = kind.when(has_form(PATTERNS["iban"]), F.when(iban_remainder(without_separators(mention)) == 1, "iban"))
     for name in ("email", "social_security", "ip", "phone"):
         kind = kind.when(has_form(PATTERNS[name]), name)
     return (
@@ -81,9 +112,25 @@ def kind_of(mention: Column, given_names: Iterable[str]) -> Column:
     )
 
 
-def digits_of(text: Column) -> Column:
-    """The digits of a text."""
-    return F.regexp_replace(text, r"\D", "")
+def without_separators(number: Column) -> Column:
+    """The digits and capital letters of a number."""
+    return F.regexp_replace(number, r"[^\dA-Z]", "")
+
+
+def full_address(address: Column) -> Column:
+    """The one spelling of an IP address that has all its groups, in lower case and without leading zeros."""
+    left_out = F.repeat(F.lit("0:"), 8 - F.regexp_count(address, F.lit(r"\w+")))
+    return F.regexp_replace(F.replace(F.lower(address), F.lit("::"), F.concat(F.lit(":"), left_out)), r"\b0+\B", "")
+
+
+def iban_remainder(number: Column) -> Column:
+    """The checksum of a bank account number without spaces, which is 1 if the number is valid."""
+
+    def append(remainder: Column, sign: Column) -> Column:
+        value = F.conv(sign, 36, 10).cast("int")
+        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    return F.aggregate(F.split(F.regexp_replace(number, "^(.{4})(.*)", "$2$1"), ""), F.lit(0), append)
 
 
 def luhn_sum(digits: Column) -> Column:

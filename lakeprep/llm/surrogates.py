@@ -16,12 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.llm.columns import add_findings, document_key, let, record
-from lakeprep.llm.entities import GIVEN_NAMES, PUBLIC_PREFIXES, digits_of, kind_of, luhn_sum, mention_pattern
+from lakeprep.llm.entities import (
+    GIVEN_NAMES,
+    PUBLIC_PREFIXES,
+    full_address,
+    iban_remainder,
+    kind_of,
+    luhn_sum,
+    mention_pattern,
+    without_separators,
+)
 from lakeprep.operators.joins import join_salted
 from lakeprep.workspace import stage, stage_counted
 
 _ENTITY = ["kind", "value"]
-_NUMBERS = ("card", "phone", "social_security")
+_NUMBERS = ("card", "iban", "phone", "social_security")
 # After so many collisions an entity's format counts as full, and its surrogates grow by a character.
 _ATTEMPTS_PER_LENGTH = 4
 
@@ -39,6 +48,7 @@ _ALPHABETS = {
     r"\p{L}": "bcdfghklmnprstvz",
 }
 _HEX_ALPHABETS = {r"\d": "0123456789", "[a-f]": "abcdef"}
+_NONZERO_HEX = "123456789abcdef"
 # The endings of family names that show gender.
 _GENDERED_ENDING = r"(?<=..)(?:[ое]ва?|ина?|ский|ская|[οηα]ς|ου|sk[ia]|ová)$"
 
@@ -48,10 +58,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Replace the personal data in ``text``, and add ``n_replaced`` and the sorted ``replaced_kinds``.
 
-    Found are e-mail and IPv4 addresses, phone, card and social security numbers, secrets and the
-    names of people. A surrogate keeps the kind, separators and case of its mention. Card numbers
-    stay valid, letters stay in their script, family names keep an ending that shows gender, and
-    a given name becomes another of its list in ``given_names``.
+    Found are e-mail and IP addresses, phone, card, bank account and social security numbers, secrets
+    and the names of people. A surrogate keeps the kind, separators and case of its mention. Card and
+    account numbers keep a valid checksum, letters stay in their script, family names keep an ending
+    that shows gender, and a given name becomes another of its list in ``given_names``.
 
     Surrogates follow from ``key`` by HMAC-SHA256. Given names are permuted, and so cannot collide.
     Any other surrogate is drawn again if it equals an original anywhere in the corpus, or if a
@@ -118,7 +128,12 @@ def _mentions(documents: DataFrame, pattern: Column, given_names: Sequence[str])
         F.when(kind == name, F.regexp_extract("mention", f"^(?:{prefix})", 0))
         for name, prefix in PUBLIC_PREFIXES.items()
     )
-    value = F.when(kind.isin(*_NUMBERS), digits_of(body)).when(kind == "secret", body).otherwise(F.lower(body))
+    value = (
+        F.when(kind.isin(*_NUMBERS), without_separators(body))
+        .when(kind == "ip", full_address(body))
+        .when(kind == "secret", body)
+        .otherwise(F.lower(body))
+    )
     return (
         documents.select(document_key().alias("document"), F.regexp_extract_all("text", pattern, 0).alias("mentions"))
         .select("document", F.posexplode_outer("mentions").alias("position", "mention"))
@@ -153,8 +168,8 @@ class _Draw:
         """A family name is seeded by its stem, so that its male and female form stay one family."""
         stem = F.when(kind == "family_name", F.regexp_replace(value, _GENDERED_ENDING, "")).otherwise(value)
         seed = keyed_digest(self._key, F.concat_ws(":", kind, F.lit(str(self._attempt)), stem))
-        # An address keeps its top-level domain, and a number the digit that tells its issuer or region.
-        kept_at_start = kind.isin(*_NUMBERS).cast("int")
+        # An address keeps its top-level domain, and a number the start that tells its issuer or region.
+        kept_at_start = F.when(kind == "iban", 2).otherwise(kind.isin(*_NUMBERS).cast("int"))
         kept_at_end = (
             F.when(kind == "email", F.length(F.substring_index(value, ".", -1)) + 1)
             .when(kind == "card", 1)
@@ -164,8 +179,8 @@ class _Draw:
         is_hex = (kind == "secret") & value.rlike(r"^\p{XDigit}+$")
 
         def finish(head: Column) -> Column:
-            check_digit = F.pmod(-luhn_sum(F.concat(head, F.lit("0"))), F.lit(10)).cast("string")
-            return F.concat(head, F.when(kind == "card", check_digit).otherwise(F.right(value, kept_at_end)))
+            checked = F.when(kind == "card", _valid_card(head)).when(kind == "iban", _valid_iban(head))
+            return checked.otherwise(F.concat(head, F.right(value, kept_at_end)))
 
         def draw(seed: Column) -> Column:
             head = F.concat(F.left(value, kept_at_start), self._scrambled(middle, seed, is_hex))
@@ -188,7 +203,11 @@ class _Draw:
         return F.array_join(F.transform(F.split(F.concat(text, F.repeat(last_sign, self._growth)), ""), replaced), "")
 
     def _address(self, address: Column, seed: Column) -> Column:
-        """Octets with as many digits as before. Once those run out, an IPv6 address of the documentation range."""
+        """An address of the same shape. Once those run out, an IPv6 address of the documentation range.
+
+        Octets have as many digits as before. An IPv6 address keeps its first group and its zeros,
+        so that it can be shortened in all the ways that the original can.
+        """
         if self._growth:
             return F.concat_ws(":", F.lit("2001:db8"), *(F.substring(seed, 1 + 4 * group, 4) for group in range(6)))
 
@@ -196,7 +215,22 @@ class _Draw:
             least, choices = (F.lit(by_digits)[F.length(octet) - 1] for by_digits in ([1, 10, 100], [9, 90, 155]))
             return (least + _below(choices, seed, index)).cast("string")
 
-        return F.array_join(F.transform(F.split(address, r"\."), replaced), ".")
+        def redrawn(sign: Column, index: Column) -> Column:
+            other = F.substring(F.lit(_NONZERO_HEX), _below(F.lit(len(_NONZERO_HEX)), seed, index) + 1, 1)
+            return F.when((index >= 4) & F.lit(_NONZERO_HEX).contains(sign), other).otherwise(sign)
+
+        version_4 = F.array_join(F.transform(F.split(address, r"\."), replaced), ".")
+        version_6 = F.array_join(F.transform(F.split(address, ""), redrawn), "")
+        return F.when(address.contains(":"), version_6).otherwise(version_4)
+
+
+def _valid_card(head: Column) -> Column:
+    return F.concat(head, F.pmod(-luhn_sum(F.concat(head, F.lit("0"))), F.lit(10)).cast("string"))
+
+
+def _valid_iban(number: Column) -> Column:
+    check_digits = F.format_string("%02d", 98 - iban_remainder(F.overlay(number, F.lit("00"), 3)))
+    return F.overlay(number, check_digits, 3)
 
 
 def _below(limit: Column, seed: Column, index: Column) -> Column:
@@ -212,15 +246,20 @@ def _formatted() -> Column:
     """A mention's replacement: the entity's ``surrogate``, laid out as the mention's ``body`` is."""
     body, surrogate = F.col("body"), F.col("surrogate")
 
-    def woven(model: Column, combine) -> Column:
-        return F.array_join(F.zip_with(model, F.split(surrogate, ""), combine), "")
+    def filled_in(sign: str) -> Column:
+        """The body with the surrogate's signs of this class in place of its own."""
+        signs = F.regexp_extract_all(surrogate, F.lit(sign), 0)
+        return F.array_join(F.zip_with(F.split(body, sign), signs, lambda kept, new: F.concat_ws("", kept, new)), "")
 
-    between_separators = woven(F.split(body, r"\d"), lambda separator, digit: F.concat_ws("", separator, digit))
+    nonzero = f"(?i)[{_NONZERO_HEX}]"
+    has_same_zeros = F.regexp_replace(surrogate, nonzero, "x") == F.regexp_replace("value", nonzero, "x")
+    address = F.when(has_same_zeros, filled_in(nonzero)).otherwise(surrogate)
     laid_out = (
         F.when(surrogate.isNull(), body)
-        .when(F.col("kind").isin(*_NUMBERS), between_separators)
-        .when(F.col("kind").isin("secret", "ip"), surrogate)
+        .when(F.col("kind").isin(*_NUMBERS), filled_in(r"[\dA-Z]"))
+        .when(F.col("kind") == "ip", _in_case_of(body, address))
+        .when(F.col("kind") == "secret", surrogate)
         .when(body == F.upper(body), F.upper(surrogate))
-        .otherwise(woven(F.split(body, ""), _in_case_of))
+        .otherwise(F.array_join(F.zip_with(F.split(body, ""), F.split(surrogate, ""), _in_case_of), ""))
     )
     return F.concat("prefix", laid_out)

@@ -23,24 +23,43 @@ FORMATS = {
     "4111 1111 1111 1111": r"4\d{3}( \d{4}){3}",
     "id 078-05-1120": r"id \d{3}-\d\d-\d{4}",
     "at 192.0.2.44:80": r"at [12]\d\d\.\d\.\d\.\d\d:80",
+    "[2001:db8::8a2e:0370]:80": r"\[2001:[1-9a-f]{3}::[1-9a-f]{4}:0[1-9a-f]{2}0\]:80",
+    "GB82 WEST 1234 5698 7654 32 BIC": r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d BIC",
+    "Herr Prof. Dr. Quarne": r"Herr Prof\. Dr\. (?!Quarne)[A-Z][a-z]{5}",
+    "Dr. J.R. van der Quarne": r"Dr\. J\.R\. van der (?!Quarne)[A-Z][a-z]{5}",
     'TOKEN = "00AA11BB22CC33DD44EE"': 'TOKEN = "[0-9A-F]{20}"',
     "api_key: madeUp0madeUp0made": r"api_key: [a-z]{4}[A-Z][a-z]\d[a-z]{4}[A-Z][a-z]\d[a-z]{4}",
     "use sk-made-up-made-up-made-up": r"use sk(-[a-z]{4}-[a-z]{2}){3}",
     "Mr. O'Quarne-Velt": r"Mr\. [A-Z]'[A-Z][a-z]{5}-[A-Z][a-z]{3}",
 }
-CLEAN = [*ODD_TEXTS, None, "4111111111111112 v1.2.3.4.5 999.1.1.1 2019-12-10 a@b", "New York. Anna went. key: short1"]
+# Made-up people, each with the words of the name that must go.
+LONG_NAMES = {
+    "Mrs. Gwendolyn Quarne left. Quarne came back.": {"Gwendolyn", "Quarne"},
+    "Anna B. Quarne": {"Anna", "Quarne"},
+    "Juan Quarnez Veltido": {"Juan", "Quarnez", "Veltido"},
+    "Maria de la Quarna": {"Maria", "Quarna"},
+    "Mr. Velt Mrs. Quarne": {"Velt", "Quarne"},
+}
+CLEAN = [
+    *ODD_TEXTS,
+    None,
+    "4111111111111112 v1.2.3.4.5 999.1.1.1 2019-12-10 a@b",
+    "New York. Anna went. key: short1",
+    "GB83 WEST 1234 5698 7654 32 Face::add 2019:12:10 20:15:00",
+]
 SAME_ENTITIES = [
     "Anna Quarne met Peter Velt ; Mrs. Quarne , QUARNE , Anna , Peter",
     "Ольга Квартова Иван Квартов Ελένη Κβάρτου",
     "jo@example.com JO@EXAMPLE.COM al@example.com 202-555-0143 +12025550143 4111111111111111 4111-1111-1111-1111",
     "jo@example.com",
+    "2001:db8::ab:1, 2001:0DB8:0:0:0:0:00AB:0001, 2001:db8:ab::1, GB82WEST12345698765432, GB82 WEST 1234 5698 7654 32",
 ]
 
 
 @pytest.fixture(scope="module")
 def replaced(spark):
-    rows = in_order(replace_personal_data(corpus(spark, enumerate([*FORMATS, *CLEAN, *SAME_ENTITIES])), KEY))
-    return dict(zip([*FORMATS, *CLEAN, *SAME_ENTITIES], rows, strict=True))
+    texts = [*FORMATS, *LONG_NAMES, *CLEAN, *SAME_ENTITIES]
+    return dict(zip(texts, in_order(replace_personal_data(corpus(spark, enumerate(texts)), KEY)), strict=True))
 
 
 @pytest.mark.parametrize("text", FORMATS)
@@ -49,6 +68,12 @@ def test_a_surrogate_has_the_format_of_its_mention(replaced, text):
     assert re.fullmatch(FORMATS[text], row.text) and row.text != text and row.n_replaced == 1
 
 
+@pytest.mark.parametrize("text", LONG_NAMES)
+def test_every_word_of_a_longer_name_goes_and_nothing_else(replaced, text):
+    words = zip(re.findall(r"\w+", text), re.findall(r"\w+", replaced[text].text), strict=True)
+    assert all((before != after) == (before in LONG_NAMES[text]) for before, after in words)
+
+
 def test_texts_without_personal_data_stay(replaced):
     assert [(replaced[text].text, replaced[text].replaced_kinds) for text in CLEAN] == [(text, []) for text in CLEAN]
 
@@ -72,6 +97,14 @@ def test_one_entity_has_one_surrogate_in_any_format_and_document(replaced):
     assert replaced[SAME_ENTITIES[2]].replaced_kinds == ["card", "email", "phone"]
 
 
+def test_all_spellings_of_an_address_or_an_account_stay_one_entity(replaced):
+    *addresses, account, spaced = replaced[SAME_ENTITIES[4]].text.split(", ")
+    short, written_out, other = map(ipaddress.ip_address, addresses)
+    assert short == written_out and short not in (other, ipaddress.ip_address("2001:db8::ab:1"))
+    assert account == spaced.replace(" ", "") != "GB82WEST12345698765432"
+    assert int("".join(str(int(sign, 36)) for sign in account[4:] + account[:4])) % 97 == 1
+
+
 def test_another_key_null_ids_repeated_rows_and_a_very_long_text(spark, replaced):
     long = f"{prose('long', 30)} jo@example.com\n" * 1000
     rows = [(1, "jo@example.com"), (1, "jo@example.com"), (2, long), (None, "jo@example.com")]
@@ -83,6 +116,7 @@ def test_another_key_null_ids_repeated_rows_and_a_very_long_text(spark, replaced
 def test_surrogates_stay_distinct_where_a_format_runs_full(spark):
     names = [("family_name", first + second) for first in "aeiou" for second in "aeiou"][:20]
     addresses = [("ip", ".".join(str(n))) for n in range(1111, 1400)]
+    addresses += [("ip", f"fe80:0:0:0:0:0:0:{n:x}") for n in range(1, 13)]
     rows = assign_surrogates(small_frame(spark, names + addresses, "kind string, value string"), KEY).collect()
     assert sorted(row[:2] for row in rows) == sorted(names + addresses)
     assert len({row.surrogate for row in rows} | {row.value for row in rows}) == 2 * len(rows)
