@@ -92,7 +92,16 @@ def mention_pattern(text: Column, given_names: Iterable[str]) -> Column:
     people = F.array_join(F.regexp_extract_all(text, F.lit(person), 2), " ")
     name_words = F.array_distinct(words_of(F.regexp_replace(people, _START + link, "")))
     opening = rf"{_START}(?:{'|'.join(PATTERNS.values())}|(?=\p{{Lu}})(?iu:(?!)"
-    return F.concat(F.concat_ws("|", F.lit(opening), F.sort_array(name_words, asc=False)), F.lit(f")){_END}"))
+    return F.concat(F.lit(opening), _alternatives(name_words), F.lit(f")){_END}"))
+
+
+def _alternatives(words: Column) -> Column:
+    """A ``|`` and a branch for each word, with a longer word ahead of its beginning.
+
+    They are grouped by their first two letters, so that in a directory of people not every word meets every name.
+    """
+    branches = F.concat_ws("|", F.lit(""), F.sort_array(words, asc=False))
+    return F.regexp_replace(branches, r"\|(([^|]{2})[^|]*+(?:\|\2[^|]*+)*+)", "|(?=$2)(?:$1)")
 
 
 def kind_of(mention: Column, given_names: Iterable[str]) -> Column:

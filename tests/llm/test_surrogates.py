@@ -3,6 +3,7 @@
 import hmac
 import ipaddress
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,15 @@ def test_another_key_null_ids_repeated_rows_and_a_very_long_text(spark, replaced
     assert found[0] not in ("jo@example.com", replaced["jo@example.com"].text)
 
 
+def test_a_directory_of_thousands_of_people(spark):
+    names = ["".join(letters) + "strandquarn" for letters in product("BDKLMN", "aeiou", "bdgklmnprt", "aeiouy", "ns")]
+    names += [f"{names[0]}-Velt", f"{names[1]}er"]
+    (row,) = in_order(replace_personal_data(corpus(spark, [(1, "".join(f"Dr. {name}\n" for name in names))]), KEY))
+    surrogates = re.findall(r"Dr\. (.+)", row.text)
+    assert list(map(len, surrogates)) == list(map(len, names)) and len({*surrogates, *names}) == 2 * len(names)
+    assert "Velt" not in row.text
+
+
 def test_surrogates_stay_distinct_where_a_format_runs_full(spark):
     names = [("family_name", first + second) for first in "aeiou" for second in "aeiou"][:20]
     addresses = [("ip", ".".join(str(n))) for n in range(1111, 1400)]
