@@ -47,12 +47,7 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: in
         raise ValueError("min_lines must be positive")
     # Even where every line counts, a window must span two to take in the blank lines between them.
     threshold = _Threshold(min_lines, min_chars) if min_lines > 1 else _Threshold(lines=2, chars=1)
-    fingerprints = stage(
-        documents.select(
-            document_key().alias("document"),
-            F.inline(let(_hashed_lines(F.col("text")), lambda lines: _winnow(lines, threshold))),
-        )
-    )
+    fingerprints = stage(_fingerprints(documents, threshold))
     shared = fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count")
     matches = join_salted(fingerprints, shared, ["fingerprint"], ["document", "position"])
     removals = (
@@ -64,6 +59,12 @@ def remove_repeated_runs(documents: DataFrame, min_lines: int = 3, min_chars: in
     return add_findings(documents, stage(removals), lambda found: _without(F.col("text"), found["line_nos"]))
 
 
+def _fingerprints(documents: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The key comes first: beside the generator, it would hash the whole text again for every fingerprint."""
+    keyed = documents.select(document_key().alias("document"), "text")
+    return keyed.select("document", F.inline(let(_hashed_lines(F.col("text")), lambda own: _winnow(own, threshold))))
+
+
 def _hashed_lines(text: Column) -> Column:
     def describe(line: Column, line_no: Column) -> Column:
         return record(line_no=line_no, hash=F.xxhash64(line), check=F.xxhash64(F.lit(1), line), chars=F.length(line))
