@@ -111,7 +111,7 @@ def catalog_type_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 @leaves_only_its_result
 def vendor_to_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each partition of the crawled application shows after its pending syncs came in."""
-    snapshot = Snapshot(spark, data_dir)
+    snapshot = Snapshot(spark, data_dir, on_demand=True)
     catalog = _restored_catalog(snapshot.lake_store(whole=True))
     before = snapshot.table("catalog_partitions").selectExpr(*partitions.PARTITION, "TRUE AS known")
     return (

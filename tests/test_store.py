@@ -1,6 +1,7 @@
 """Listing, reading and copying the files of a store, and scratch space."""
 
 import gzip
+from contextlib import nullcontext
 from datetime import datetime
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from lakeprep.queries import QUERIES
 from lakeprep.session import scoped_settings
 from lakeprep.sources.literals import small_frame
 from lakeprep.sources.snapshot import Snapshot
-from tests.support import assert_same_rows, files_below, lines_frame, set_time
+from tests.support import assert_same_rows, files_below, lines_frame, set_time, write_files
 
 PLAN = "source_key string, target_key string"
 
@@ -134,3 +135,17 @@ def test_a_cluster_gets_no_machine_local_scratch(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.scratch_folder(spark, "anything")
+
+
+@pytest.mark.parametrize("budget", [3, 2000])
+def test_tasks_remove_a_restored_store_and_follow_no_link(spark, tmp_path, monkeypatch, budget):
+    monkeypatch.setattr(workspace, "REMOVALS_PER_FOLDER", budget)
+    monkeypatch.setattr(workspace, "passing_folder", lambda *arguments: nullcontext(f"file:{tmp_path}/block"))
+    write_files(tmp_path / "outside", {"kept": ["x"]})
+    with workspace.own_scratch(spark):
+        lines = lines_frame(spark, {f"a/{n % 4}/{n}": ["x"] for n in range(20)})
+        root = Path(Snapshot(spark, "unused").store("many", lines=lines).files.base)
+        assert len(files_below(root)) == 20
+        (root / "link").symlink_to(tmp_path / "outside")
+    assert files_below(root) == {} and not (root / "link").is_symlink()
+    assert files_below(tmp_path / "outside") == {"kept": b"x\n"}
