@@ -149,3 +149,18 @@ def test_tasks_remove_a_restored_store_and_follow_no_link(spark, tmp_path, monke
         (root / "link").symlink_to(tmp_path / "outside")
     assert files_below(root) == {} and not (root / "link").is_symlink()
     assert files_below(tmp_path / "outside") == {"kept": b"x\n"}
+
+
+def test_a_second_attempt_to_fill_a_file_does_no_harm_when_it_stops(store, tmp_path):
+    def stopping():
+        yield b"ab"
+        raise InterruptedError
+
+    files = store("s").files
+    files.fill("new/folder/f", [b"a longer content"])
+    inode = (tmp_path / "s/new/folder/f").stat().st_ino
+    files.fill("new/folder/f", [b"ab", b"cd"])
+    with pytest.raises(InterruptedError):
+        files.fill("new/folder/f", stopping())
+    assert files_below(tmp_path / "s") == {"new/folder/f": b"abcd"}
+    assert (tmp_path / "s/new/folder/f").stat().st_ino == inode
