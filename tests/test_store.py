@@ -4,6 +4,7 @@ import gzip
 from contextlib import nullcontext
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -164,3 +165,12 @@ def test_a_second_attempt_to_fill_a_file_does_no_harm_when_it_stops(store, tmp_p
         files.fill("new/folder/f", stopping())
     assert files_below(tmp_path / "s") == {"new/folder/f": b"abcd"}
     assert (tmp_path / "s/new/folder/f").stat().st_ino == inode
+
+
+def test_copies_into_one_folder_make_it_once(store, tmp_path):
+    source, target = store("source", {"a": ["x"]}).files, store("target").files
+    target.filesystem = Mock(wraps=target.filesystem, type_name="local")
+    for n in range(5):
+        target.copy(source, "a", f"day/{n}")
+    assert target.filesystem.create_dir.call_count == 1
+    assert files_below(tmp_path / "target") == {f"day/{n}": b"x\n" for n in range(5)}
