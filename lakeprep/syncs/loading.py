@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakeprep import layout
@@ -18,20 +18,23 @@ REJECTED_LINES_FOLDER = "quarantine/sync_lines/"
 HELD_SYNCS_FOLDER = "quarantine/syncs/"
 SYNCS_PER_LOAD = 20_000
 
+_LOAD_ORDER = ("datenum", "sync_id")
+
 
 def load_pending_syncs(vendor: ObjectStore, lake: ObjectStore, syncs_per_load: int = SYNCS_PER_LOAD) -> DataFrame:
     """Load all pending syncs by application, table and day, and return what each partition got.
 
     Syncs of unknown application are quarantined and stay pending. A long backlog is worked off in
     loads of ``syncs_per_load``, which bounds the file listing and the work that a stop can cost.
+    Loads go by day, so each writes few partitions and looks back at only one day of the loads before.
     """
     syncs = pending_syncs(vendor, lake)
     save_table(syncs.where("verdict != 'ok'"), lake.files.folder_uri(HELD_SYNCS_FOLDER))
     waiting = syncs.where("verdict = 'ok'").select("sync_id", "application", "datenum")
     loaded = None
     while True:
-        chosen = waiting.orderBy("sync_id").take(syncs_per_load)
-        is_chosen = F.col("sync_id") <= chosen[-1].sync_id if chosen else F.lit(False)
+        chosen = waiting.orderBy(*_LOAD_ORDER).take(syncs_per_load)
+        is_chosen = _up_to(chosen[-1]) if chosen else F.lit(False)
         counts = _load(vendor, lake, waiting.where(is_chosen), chosen)
         loaded = counts if loaded is None else loaded.union(counts)
         if len(chosen) < syncs_per_load:
@@ -43,6 +46,10 @@ def load_pending_syncs(vendor: ObjectStore, lake: ObjectStore, syncs_per_load: i
     )
 
 
+def _up_to(last: Row) -> Column:
+    return F.struct(*_LOAD_ORDER) <= F.struct(*(F.lit(last[name]).cast("string").alias(name) for name in _LOAD_ORDER))
+
+
 def _load(vendor: ObjectStore, lake: ObjectStore, syncs: DataFrame, chosen: list[Row]) -> DataFrame:
     """Append the syncs' lines, then mark them. Lines that a stopped load wrote are not written again."""
     lines = vendor.read_lines([f"{sync.sync_id}/" for sync in chosen], numbered=True)

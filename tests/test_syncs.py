@@ -145,3 +145,13 @@ def test_visitors_do_not_depend_on_the_order_or_repetition_of_merges(spark, tmp_
         )
     assert_same_rows(users.publish(), [("lpw", 1, 2, None, None, "new", 2)])
     assert users.quarantine.read().count() == 1
+
+
+def test_a_backlog_is_loaded_day_by_day(store, tmp_path):
+    for n in range(4):
+        vendor = store("v", {f"manifests/s{n}.json": [manifest(33, 6)], f"s{n}/users/f": [{"user_id": n}]})
+        set_time(tmp_path / f"v/manifests/s{n}.json", f"2019-12-1{n % 2}T12:00")
+    counts = loading.load_pending_syncs(vendor, store("lake"), syncs_per_load=2)
+    assert_same_rows(counts, [("lpw", "users", day, 2, 2, 2, 0) for day in ("20191209", "20191210")])
+    written = (tmp_path / "lake" / loading.RECORDS_FOLDER).rglob("*.parquet")
+    assert sorted(path.parent.name for path in written) == ["datenum=20191209", "datenum=20191210"]
