@@ -34,14 +34,14 @@ def build_event_table(vendor: ObjectStore, table_path: str) -> DataFrame:
     files = layout.SYNC_FILE.select(vendor.live_listing(""))
     users = vendor.lines_of(files.where("table_name = 'users'"), numbered=True)
     merges = vendor.lines_of(files.where("table_name = 'user_migrations'"))
-    event_files = files.where("table_name NOT IN ('users', 'user_migrations')").join(syncs, "sync_id", "left_semi")
+    event_files = files.where(f"table_name NOT IN ('users', 'user_migrations') AND {layout.IS_DATA_FILE}")
 
-    lines = layout.sync_data_files(vendor.lines_of(event_files, numbered=True)).drop("rest")
+    lines = vendor.lines_of(event_files.join(syncs, "sync_id"), numbered=True, carried=["application", "table_name"])
     parsed = stage(with_fields(lines, _FIELDS))
     rejected = parsed.where(f"NOT ({_IS_EVENT})").select("object_key", "line_no", "body")
     save_table(rejected, f"{table_path}/quarantine/lines")
     first_sent = ["time", "object_key", "line_no", "user_id", "session_id", "path", "body"]
-    events = stage(least_per_key(parsed.where(_IS_EVENT).join(syncs, "sync_id"), _EVENT, first_sent))
+    events = stage(least_per_key(parsed.where(_IS_EVENT), _EVENT, first_sent))
 
     visitors = (
         events.select("application", "user_id")

@@ -174,3 +174,14 @@ def test_copies_into_one_folder_make_it_once(store, tmp_path):
         target.copy(source, "a", f"day/{n}")
     assert target.filesystem.create_dir.call_count == 1
     assert files_below(tmp_path / "target") == {f"day/{n}": b"x\n" for n in range(5)}
+
+
+@pytest.mark.parametrize("split_bytes", [3, 1 << 20])
+def test_lines_carry_columns_of_their_file(store, monkeypatch, split_bytes):
+    monkeypatch.setattr("lakeprep.sources.lines.SPLIT_BYTES", split_bytes)
+    files = store("s", {"a": ["one", "two"], "b": ["three"]})
+    listing = files.listing().selectExpr("*", "IF(object_key = 'a', 'first', NULL) AS label")
+    assert_same_rows(
+        files.lines_of(listing, numbered=True, carried=["label"]),
+        [("a", "first", 1, "one"), ("a", "first", 2, "two"), ("b", None, 1, "three")],
+    )
