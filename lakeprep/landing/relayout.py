@@ -11,7 +11,7 @@ from lakeprep.functions.text import line_count, split_lines
 from lakeprep.plans import landing as plans
 from lakeprep.profiles.extract import Extracts, extract_lines
 from lakeprep.reporting import report
-from lakeprep.sinks.tables import save_table
+from lakeprep.sinks.partitions import save_many_partitions
 from lakeprep.sources.store import ObjectStore
 
 FOLDER = ("keeper", "plan_owner", "datenum")
@@ -44,7 +44,7 @@ def load_by_file_date(files: DataFrame, table_path: str) -> DataFrame:
     """
     landed = files.where(f"startswith(object_key, '{layout.LANDING_FOLDER}') AND {layout.IS_FILE}")
     routed = plans.by_file_date(landed)
-    save_table(lines_of(routed), table_path, FOLDER)
+    save_many_partitions(lines_of(routed), table_path, FOLDER, "octet_length(source_key) + octet_length(body)")
 
     counted = f"CAST({line_count('body')} AS BIGINT) AS line_count"
     misplaced = landed.where(~layout.LANDED_FILE.matches())

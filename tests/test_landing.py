@@ -49,3 +49,18 @@ def test_a_later_landing_adds_to_the_extract_of_its_day(store, tmp_path):
     assert_same_rows(extracts.totals.select("datenum", "record_count", "rejected_count"), [("20191209", 2, 2)])
     rows = csv_rows(tmp_path / "lake/raw/20191209/rni/rni_user/RK01_20191209.csv")
     assert sorted(row["userId"] for row in rows) == ["first", "second"]
+
+
+def test_a_rerun_replaces_only_its_folders_whether_they_grow_or_shrink(spark, tmp_path, monkeypatch):
+    def load(bodies):
+        rows = [(key, datetime(2019, 12, 10), body) for key, body in bodies.items()]
+        files = small_frame(spark, rows, "object_key string, last_modified timestamp_ntz, body string")
+        relayout.load_by_file_date(files, str(tmp_path))
+        return spark.read.parquet(str(tmp_path)).select("plan_owner", "body")
+
+    monkeypatch.setattr("lakeprep.sinks.partitions.SMALL_PARTITION_BYTES", 100)
+    load({"rni/k/é =%:/f": "first", "rni/k/other/f": "stays"})
+    assert [key.rpartition("/")[2] for key in files_below(tmp_path)] == ["part-00000.parquet"] * 2
+    for body in ("second", "large" * 30, "small again"):
+        found = load({"rni/k/é =%:/f": body, "rni/k/small/f": body[:3]})
+        assert_same_rows(found, [("é =%:", body), ("small", body[:3]), ("other", "stays")])
