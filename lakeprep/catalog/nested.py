@@ -21,7 +21,8 @@ from lakeprep.catalog.crawl import (
     register_folders,
 )
 from lakeprep.functions.fields import merged_type
-from lakeprep.functions.json_paths import ANY_FIELD_STEP, ELEMENT_STEP, STEP, field_step, nested_values, readable
+from lakeprep.functions.json_paths import ANY_FIELD_STEP, ELEMENT_STEP, STEP, field_step, path_counts, readable
+from lakeprep.session import short_methods
 from lakeprep.sources.literals import small_frame
 from lakeprep.sources.store import ObjectStore
 
@@ -82,17 +83,20 @@ def crawl_nested(
     apps = in_application_tables(lake.lines_of(application_files(lake, application)), application)
     raw = in_raw_tables(lake.read_lines(layout.RAW_FOLDERS))
     profile_table = (F.lit(PROFILE_TABLE), F.lit(deliveries.files.folder_uri(layout.DELIVERY_FOLDER)))
+    delivered = deliveries.live_listing("")
     lines = (
         apps.select(*_TABLE, "body")
         .union(raw.select(*_TABLE, "body"))
-        .union(deliveries.read_lines([""]).select(*profile_table, "body"))
+        .union(deliveries.lines_of(delivered).select(*profile_table, "body"))
     )
+    with short_methods(lake.spark):
+        roots = _discover(lines)
     described = []
-    for (name, location), root in _discover(lines).items():
+    for (name, location), root in roots.items():
         key = "/".join(_PROFILE_PARTITION) if name == PROFILE_TABLE else PARTITION_KEY
         table = catalog.define_table(TableDefinition(database, name, location, partition_key=key), root.struct(True))
         if name == PROFILE_TABLE:
-            catalog.add_partitions(table, _delivery_folders(deliveries))
+            catalog.add_partitions(table, _delivery_folders(deliveries, delivered))
         else:
             register_folders(catalog, table, location)
         described += [(name, *row) for step, part in root.below.items() for row in _describe(step, part)]
@@ -101,9 +105,9 @@ def crawl_nested(
 
 def _discover(lines: DataFrame) -> dict[tuple[str, str], _Path]:
     found = (
-        nested_values(lines, _HOLDS_IDS)
+        path_counts(lines, _HOLDS_IDS)
         .groupBy(*_TABLE, "path")
-        .agg(F.expr("bit_or(type_bit) AS bits"), F.expr("count_if(type_bit != 0) AS value_count"))
+        .agg(F.expr("bit_or(type_bit) AS bits"), F.expr("sum(IF(type_bit != 0, n_values, 0)) AS value_count"))
     )
     roots: dict[tuple[str, str], _Path] = defaultdict(_Path)
     for row in collect_schema(found):
@@ -121,8 +125,8 @@ def _describe(path: str, found: _Path) -> Iterator[tuple[str, str, int]]:
         yield from _describe(path + step, part)
 
 
-def _delivery_folders(deliveries: ObjectStore) -> dict[str, str]:
-    folders = layout.DELIVERED_FILE.select(deliveries.listing(layout.DELIVERY_FOLDER)).select(
+def _delivery_folders(deliveries: ObjectStore, files: DataFrame) -> dict[str, str]:
+    folders = layout.DELIVERED_FILE.select(files).select(
         F.concat_ws("/", *_PROFILE_PARTITION), layout.DELIVERED_FILE.build(file_name="''")
     )
     return {value: deliveries.files.folder_uri(folder) for value, folder in folders.distinct().toLocalIterator()}
