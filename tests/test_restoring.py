@@ -30,6 +30,7 @@ def test_a_file_is_restored_when_it_is_needed_and_never_over_a_copy(spark):
         "sync_incremental_copy",
         "sync_load_tables",
         "latest_sync_copy",
+        "crawl_raw_zones",
     ],
 )
 def test_a_job_over_a_part_of_a_store_restores_nothing_in_advance(spark, data_dir, monkeypatch, name):

@@ -185,3 +185,12 @@ def test_lines_carry_columns_of_their_file(store, monkeypatch, split_bytes):
         files.lines_of(listing, numbered=True, carried=["label"]),
         [("a", "first", 1, "one"), ("a", "first", 2, "two"), ("b", None, 1, "three")],
     )
+
+
+def test_a_few_full_folders_are_listed_by_several_tasks(store, monkeypatch):
+    monkeypatch.setattr("lakeprep.sources.listing.ENTRIES_PER_TASK", 100)
+    keys = [f"a/{day}/{n}" for day in range(80) for n in range(5)]
+    listing = store("s", dict.fromkeys(keys, [])).listing("a/")
+    assert_same_rows(listing.select("object_key"), zip(keys))
+    per_task = listing.selectExpr("input_file_name() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in per_task) < 200
