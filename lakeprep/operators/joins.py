@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lakeprep.workspace import stage
 
+HASH_SLOTS = 1 << 22
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,6 +26,16 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are ``wanted`` and some others, found without shuffling any; null matches null.
+
+    It thins out wide rows ahead of an exact join. Only hashes are broadcast, ``HASH_SLOTS`` at most.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(HASH_SLOTS))
+    taken = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
+    return rows.join(taken, slot == F.col("_slot"), "left_semi")
+
+
 def join_salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from lakeprep import layout
 from lakeprep.functions.csv_rows import csv_fields, typed_field
-from lakeprep.operators.joins import join_summary
+from lakeprep.operators.joins import join_summary, possible_matches
 from lakeprep.profiles.accounts import crossed_payouts
 from lakeprep.profiles.enrollment import crossed_enrollments
 from lakeprep.profiles.extract import EXTRACT_COLUMNS, LINE_COLUMNS, MissingDeliveryError
 from lakeprep.profiles.repeats import key_audit, recombine
 from lakeprep.profiles.schema import USER
 from lakeprep.reporting import log, report
+from lakeprep.session import short_methods
 from lakeprep.sinks.csv import write_named_csvs
 from lakeprep.sinks.tables import save_table, write_table
 from lakeprep.sources.store import ObjectStore
-from lakeprep.workspace import stage
+from lakeprep.workspace import stage, stage_counted
+
+# A user with more rows than this is compared value by value, by many tasks.
+ROWS_COMPARED_TOGETHER = 100
 
 _KEY = ["datenum", "userId", "recordKeeperId", "planOwnerId"]
 _JOINED_PIECES = ("initContribPct", "unrestrictedCompanyStockPercent", "outsideaccountholdingslistempty")
@@ -85,7 +89,8 @@ def reconcile_published(archive: DataFrame, lake: ObjectStore, report_path: str)
     rejected = parsed.where("body IS NOT NULL").select("object_key", "line_no", "body")
     report(write_table(rejected, f"{report_path}/quarantine").drop("body"), "Malformed published rows")
 
-    rows = stage(_distinct_rows(parsed.where("body IS NULL"), joined_extract_rows(archive)))
+    with short_methods(lake.spark):
+        rows = stage(_distinct_rows(parsed.where("body IS NULL"), joined_extract_rows(archive)))
     side = "IF(published, 'published', 'recomputed') AS side"
     save_table(rows.where("published != recomputed").selectExpr(side, *_KEY, *_VALUES), f"{report_path}/unmatched")
     return write_table(_verdicts(rows), f"{report_path}/verdicts")
@@ -120,14 +125,41 @@ def _verdicts(rows: DataFrame) -> DataFrame:
         .agg(*counts, F.expr("count_if(published AND recomputed) AS matched_rows"))
         .withColumn("verdict", F.expr(verdict))
     )
-    values = F.array(*(F.col(name).cast("string") for name in _VALUES))
-    differing = (
-        join_summary(rows, users.where("verdict = 'differs'").select(*_KEY), _KEY)
-        .select(*_KEY, *_SIDES, F.posexplode(values).alias("place", "value"))
+    values = F.array(*(F.col(name).cast("string") for name in _VALUES)).alias("texts")
+    partly_matched = users.where("verdict = 'differs' AND matched_rows > 0")
+    compared = (
+        possible_matches(rows.where("published AND recomputed"), partly_matched, _KEY)
+        .union(rows.where("published != recomputed"))
+        .select(*_KEY, *_SIDES, values)
+    )
+    large, n_large = stage_counted(
+        users.where(f"published_rows + recomputed_rows > {ROWS_COMPARED_TOGETHER}").select(*_KEY, "verdict")
+    )
+    if n_large:
+        of_small = join_summary(compared, large.drop("verdict"), _KEY, "left_anti")
+        of_large = join_summary(compared, large.where("verdict = 'differs'").drop("verdict"), _KEY)
+        differing = _places_by_user(of_small).union(_places_by_value(of_large))
+    else:
+        differing = _places_by_user(compared)
+    names = F.array_join(F.transform("places", lambda place: F.lit(_VALUES)[place]), ",")
+    shown = F.when(F.col("verdict") == "differs", names).alias("differing_columns")
+    return join_summary(users, differing, _KEY, "left").select(*users.columns, shown)
+
+
+def _places_by_user(rows: DataFrame) -> DataFrame:
+    """Per user, the ``places`` in ``texts`` where the sides have different value sets. Each row is shuffled once."""
+    published, recomputed = (f"sort_array(array_distinct(transform({side}, row -> row[place])))" for side in _SIDES)
+    places = f"filter(sequence(0, {len(_VALUES) - 1}), place -> {published} != {recomputed}) AS places"
+    sides = (F.expr(f"collect_list(IF({side}, texts, NULL)) AS {side}") for side in _SIDES)
+    return rows.repartition(*_KEY).groupBy(*_KEY).agg(*sides).selectExpr(*_KEY, places)
+
+
+def _places_by_value(rows: DataFrame) -> DataFrame:
+    """Like :func:`_places_by_user` for users of any size, at the cost of shuffling a row for every value."""
+    return (
+        rows.select(*_KEY, *_SIDES, F.posexplode("texts").alias("place", "value"))
         .groupBy(*_KEY, "place", "value")
         .agg(F.expr("any(published) != any(recomputed) AS one_sided"))
         .groupBy(*_KEY)
         .agg(F.expr("sort_array(collect_set(IF(one_sided, place, NULL))) AS places"))
     )
-    names = F.array_join(F.transform("places", lambda place: F.lit(_VALUES)[place]), ",")
-    return join_summary(users, differing, _KEY, "left").select(*users.columns, names.alias("differing_columns"))

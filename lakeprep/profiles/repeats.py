@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.operators.joins import join_summary
+from lakeprep.operators.joins import join_summary, possible_matches
 from lakeprep.profiles.schema import COMPANY_STOCK_PCT, HAS_USER, HOLDINGS, USER, is_empty
 from lakeprep.session import task_count
 from lakeprep.sinks.tables import write_table
@@ -76,7 +76,8 @@ def recombine(profiles: DataFrame, first_piece: Mapping[str, str], joined_pieces
             F.expr("count(*) AS row_count"),
         )
     )
-    differing = stage(join_summary(rows, groups.where("differs").select(*key, "row_count"), key))
+    unsettled = groups.where("differs").select(*key, "row_count")
+    differing = stage(join_summary(possible_matches(rows, unsettled, key), unsettled, key))
     mixed = _all_mixes(differing, key, list(first_piece), list(joined_pieces))
     return groups.where("NOT differs").select(*key, "only.*").unionByName(mixed)
 
