@@ -11,8 +11,8 @@ from lakeprep.catalog.crawl import PARTITION_KEY, collect_schema, register_folde
 from lakeprep.functions.csv_rows import csv_fields, field_type_bit, typed_field
 from lakeprep.functions.fields import merged_type
 from lakeprep.functions.sql import identifier, literal
-from lakeprep.operators.picks import least_per_key
 from lakeprep.profiles.rebuild import published_rows
+from lakeprep.session import short_methods
 from lakeprep.sinks.tables import replace_table, save_table
 from lakeprep.workspace import stage
 
@@ -30,27 +30,35 @@ def crawl_extracts(catalog: Catalog, database: str = layout.RAW_DATABASE, table_
     files = catalog.lake.files
     rows = stage(published_rows(catalog.lake).selectExpr("*", f"{csv_fields('body')} AS fields"))
     headers = stage(
-        least_per_key(rows, ["object_key"], ["line_no", "body", "fields"]).selectExpr(
+        rows.where("line_no = 1").selectExpr(
             "object_key", "line_no AS header_no", "body AS header", "transform(fields, name -> lower(name)) AS names"
         )
     )
-    later = rows.join(headers, "object_key").where("body != header OR line_no = header_no AND names IS NULL")
+    later = _later_rows(rows, headers)
     is_record = F.expr("coalesce(array_size(fields) = array_size(names), FALSE)")
     save_table(later.where(~is_record).select("object_key", "line_no", "body"), files.folder_uri(REJECTED_ROWS_FOLDER))
 
     types = _column_types(later.where(is_record), headers)
+    places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in types)
+    records = _later_rows(rows, headers.selectExpr("*", f"array({places}) AS places")).where(is_record)
     values = (
-        f"{typed_field(f'get(fields, int(array_position(names, {literal(name)})) - 1)', kind)} AS {_stored(name)}"
-        for name, kind in types.items()
+        f"{typed_field(f'get(fields, places[{n}])', kind)} AS {_stored(name)}"
+        for n, (name, kind) in enumerate(types.items())
     )
-    typed = later.where(is_record).selectExpr("object_key AS `source key`", *values, PARTITION_KEY)
-    replace_table(typed, files.folder_uri(TABLE_FOLDER), [PARTITION_KEY])
+    typed = records.selectExpr("object_key AS `source key`", *values, PARTITION_KEY)
+    with short_methods(catalog.spark):
+        replace_table(typed, files.folder_uri(TABLE_FOLDER), [PARTITION_KEY])
     wanted = TableDefinition(database, table_name, TABLE_FOLDER, serde_name="parquet", partition_key=PARTITION_KEY)
     register_folders(catalog, catalog.define_table(wanted, typed.schema), TABLE_FOLDER)
     catalog.spark.catalog.refreshTable(catalog.sql_name(database, table_name))
     return _fill_by_day(catalog.spark.table(catalog.sql_name(database, table_name)), types)
 
 
+def _later_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """The rows that are no header, or a malformed one, each with the columns of its file's header."""
+    return rows.join(headers, "object_key").where("body != header OR line_no = header_no AND names IS NULL")
+
+
 def _stored(name: str) -> str:
     """The column that holds a header's name, which may be anything, the partition key too."""
     return identifier(legal_name(f"{name} " if name in ("", PARTITION_KEY) else name))

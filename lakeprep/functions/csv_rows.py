@@ -18,13 +18,17 @@ def csv_fields(row: str) -> str:
     well_formed = literal(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
     unquoted = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     fields = f"regexp_extract_all(concat({row}, ','), {literal(f'({_FIELD}),')})"
-    return f"IF({row} RLIKE {well_formed}, transform({fields}, field -> {unquoted}), NULL)"
+    return f"""CASE
+        WHEN NOT contains({row}, '"') THEN split({row}, ',')
+        WHEN {row} RLIKE {well_formed} THEN transform({fields}, field -> {unquoted}) END"""
 
 
 def field_type_bit(field: str) -> str:
     """SQL for the bit of the narrowest type that a field spells; 0 if it is empty."""
     forms = " ".join(f"WHEN {_has_form(field, name)} THEN {TYPE_BITS[name]}" for name in _FORMS)
-    return f"CASE WHEN {field} = '' THEN 0 {forms} ELSE {TYPE_BITS['string']} END"
+    # Numbers sort before the colon, so most texts are told without a regular expression.
+    is_text, text_bit = f"{field} >= ':' AND octet_length({field}) NOT IN (4, 5)", TYPE_BITS["string"]
+    return f"CASE WHEN {field} = '' THEN 0 WHEN {is_text} THEN {text_bit} {forms} ELSE {text_bit} END"
 
 
 def typed_field(field: str, data_type: str) -> str:
