@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lakeprep import layout
 from lakeprep.functions.text import line_count, split_lines
 from lakeprep.plans import landing as plans
-from lakeprep.profiles.extract import Extracts, extract_lines
+from lakeprep.profiles.extract import RUN, Extracts, extract_lines
 from lakeprep.reporting import report
 from lakeprep.sinks.partitions import save_many_partitions
 from lakeprep.sources.store import ObjectStore
@@ -65,5 +65,5 @@ def relayout_and_extract(landing: ObjectStore, lake: ObjectStore) -> Extracts:
     runs = lake.copy_from(landing, plan, stop_on_error=True).select("keeper", "datenum").distinct().collect()
     folders = {f"{layout.DATED_FILE.prefix}{run.keeper}/" for run in runs}
     extracts = [layout.EXTRACT.format(**run.asDict()) for run in runs]
-    lines = layout.DATED_FILE.select(lake.read_lines(sorted(folders)))
-    return extract_lines(lines.where(layout.EXTRACT.build().isin(extracts)), lake)
+    files = layout.DATED_FILE.select(lake.live_listing(*folders)).where(layout.EXTRACT.build().isin(extracts))
+    return extract_lines(lake.lines_of(files, carried=RUN), lake)

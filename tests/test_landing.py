@@ -64,3 +64,11 @@ def test_a_rerun_replaces_only_its_folders_whether_they_grow_or_shrink(spark, tm
     for body in ("second", "large" * 30, "small again"):
         found = load({"rni/k/é =%:/f": body, "rni/k/small/f": body[:3]})
         assert_same_rows(found, [("é =%:", body), ("small", body[:3]), ("other", "stays")])
+
+
+def test_the_files_of_other_days_are_not_opened(store, tmp_path):
+    landing = store("landing", {"rni/RK01/alder/f.json": [profile("new")]})
+    set_time(tmp_path / "landing/rni/RK01/alder/f.json", "2019-12-10T12:00")
+    lake = store("lake", {"rni_new_latest/RK01/alder/datenum=20190101/f.gz": ["cannot be unpacked"]})
+    totals = relayout.relayout_and_extract(landing, lake).totals
+    assert_same_rows(totals.select("datenum", "record_count"), [("20191209", 1)])
