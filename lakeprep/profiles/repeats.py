Stop rereading whole scratch tables when extracts are reconciled

Symptom: extract_reconcile_published read ten times as many rows as its two inputs hold.
Evidence: Steps that want a few rows (malformed lines, users with several versions, unmatched rows, large users) each scanned a whole scratch table; the quarantine read 482,502 rows to write 1,992.
Fix: These tables are partitioned by the flags that later steps filter on, with no added shuffle or sort. Only differing users are joined with their columns, and CSV files, which are never split, skip the step that counts lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1813 -> 1767 s, shuffle 7.37 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.61 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 428 -> 462 MB; at 6 GB of input CPU 6061 -> 5507 s, shuffle 45.00 -> 43.87 GB, spill 1.71 -> 1.09 GB, read 36.91 -> 22.73 GB, longest task 29 -> 29 s, peak JVM execution memory of a task 973 -> 973 MB.

@@ -11,7 +11,7 @@ from lakeprep.operators.joins import join_summary, possible_matches
 from lakeprep.profiles.schema import COMPANY_STOCK_PCT, HAS_USER, HOLDINGS, USER, is_empty
 from lakeprep.session import task_count
 from lakeprep.sinks.tables import write_table
-from lakeprep.workspace import stage
+from lakeprep.workspace import stage, stage_by
 
 _ROWS_PER_SHARD = 16
 
@@ -69,12 +69,13 @@ def recombine(profiles: DataFrame, first_piece: Mapping[str, str], joined_pieces
         *(f"IF({HAS_USER}, {source}, NULL) AS {name}" for name, source in joined_pieces.items()),
     )
     pieces = f"struct({', '.join([*first_piece, *joined_pieces])})"
-    groups = stage(
+    groups = stage_by(
         rows.groupBy(*key).agg(
             F.expr(f"min({pieces}) AS only"),
             F.expr(f"min({pieces}) != max({pieces}) AS differs"),
             F.expr("count(*) AS row_count"),
-        )
+        ),
+        "differs",
     )
     unsettled = groups.where("differs").select(*key, "row_count")
     differing = stage(join_summary(possible_matches(rows, unsettled, key), unsettled, key))

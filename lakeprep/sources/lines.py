@@ -73,7 +73,7 @@ def read_lines(
         .selectExpr(*of_file, "start", f"IF(start + {split_bytes} <= last, start + {split_bytes}, NULL) AS stop")
         .repartition(tasks, "object_key", "start")
     )
-    if numbered:
+    if numbered and not csv:
         # Only the stretches that another one follows are read for their count, so most files are read once.
         splits = (
             splits.mapInArrow(count_lines, f"{file_schema}, start bigint, stop bigint, n_lines bigint")

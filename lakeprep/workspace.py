@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.session import is_local, task_count
-from lakeprep.sinks.tables import write_table
+from lakeprep.session import is_local, scoped_settings, task_count
+from lakeprep.sinks.tables import read_table, write_table
+from lakeprep.sinks.writers import save_files
 from lakeprep.sources.literals import small_frame
 from lakeprep.sources.paths import passing_folder, qualified
 
@@ -28,6 +29,8 @@ REMOVALS_PER_FOLDER = 2000
 
 _ENTRY_SCHEMA = "path string, is_folder boolean"
 _BATCH_ROWS = 10_000
+# What a Parquet writer buffers by default.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 class _Block(NamedTuple):
@@ -101,6 +104,21 @@ def stage_counted(frame: DataFrame, where: str = "TRUE") -> tuple[DataFrame, int
     return staged, written.get["rows"]
 
 
+def stage_by(frame: DataFrame, *flags: str) -> DataFrame:
+    """Like :func:`stage`, partitioned by boolean columns, so that a filter on them reads only the rows it keeps.
+
+    A task writes all partitions side by side, which takes no shuffle and no sort. Its open files
+    share the memory that a single one would get.
+    """
+    spark, n_partitions = frame.sparkSession, 2 ** len(flags)
+    folder = scratch_folder(spark, "stage")
+    options = {"parquet.block.size": str(_ROW_GROUP_BYTES // n_partitions)}
+    # Spark starts to sort as soon as this many files are open.
+    with scoped_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(n_partitions + 1)}):
+        save_files(frame, folder, "parquet", "error", options, flags, rebalance=False)
+    return read_table(spark, folder, frame.schema)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` while several outputs are written from it. Lost blocks are recomputed."""

@@ -7,7 +7,8 @@ import io
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -57,6 +58,20 @@ def assert_matches_sql(result: DataFrame, data_dir: Path | str, statement: str)
     assert_same_rows(result, expected.fetchall())
 
 
+def stage_metrics(spark: SparkSession, action: Callable[[], object], metric: str) -> list[int]:
+    """Run ``action``, and give one of Spark's counters, such as ``inputRecords``, for each of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, recorded = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [getattr(recorded.lastStageAttempt(stage), metric)() for stage in stages if tracker.getStageInfo(stage)]
+
+
 def as_text(line: object) -> str:
     """A line given as text, or as a value to write as JSON."""
     return line if isinstance(line, str) else json.dumps(line)

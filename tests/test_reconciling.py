@@ -4,8 +4,32 @@ import pytest
 
 from lakeprep.operators.joins import possible_matches
 from lakeprep.profiles import rebuild
+from lakeprep.profiles.extract import EXTRACT_COLUMNS
+from lakeprep.profiles.schema import ARCHIVE_SCHEMA
 from lakeprep.sources.literals import small_frame
-from tests.support import assert_same_rows
+from lakeprep.workspace import stage_by
+from tests.support import assert_same_rows, stage_metrics
+
+EXTRACT = "raw/007/rni/rni_user/RK01_007.csv"
+
+
+def archive_of(spark, ages):
+    run = {"recordkeeperid": "RK01", "planownerid": "alder", "datenum": "007"}
+    profiles = ({"userid": user, "age": age, **run} for user, age in ages)
+    return small_frame(spark, [tuple(map(row.get, ARCHIVE_SCHEMA.names)) for row in profiles], ARCHIVE_SCHEMA)
+
+
+def published_row(user, age):
+    values = {
+        "userId": user or "",
+        "recordKeeperId": "RK01",
+        "planOwnerId": "alder",
+        "age": str(age),
+        "personalizationlistempty": "true",
+        "outsideaccountholdingslistempty": "true",
+        "investmentobjectiveiexists": "false",
+    }
+    return ",".join(values.get(name, "") for name in EXTRACT_COLUMNS)
 
 
 @pytest.mark.parametrize("together", [2, 100])
@@ -32,3 +56,51 @@ def test_rows_are_thinned_out_before_a_join_and_no_match_is_lost(spark):
     rows = spark.range(1000).selectExpr("nullif(id, 0) AS key")
     wanted = rows.where("key IS NULL OR key = 7")
     assert_same_rows(possible_matches(rows, wanted, ["key"]), wanted)
+
+
+def test_null_ids_repeats_and_malformed_rows_are_all_accounted_for(spark, store, tmp_path):
+    archive = archive_of(spark, [("twice", 1), ("twice", 1), ("mixed", 2), ("mixed", 3), (None, 4), ("lost", 5)])
+    rows = [published_row(*row) for row in [("twice", 1), ("twice", 1.0), ("mixed", 2), (None, 6), ("extra", 7)]]
+    # The last three rows are damaged for the test.
+    lake = store("lake", {EXTRACT: [",".join(EXTRACT_COLUMNS), *rows, "short", "", 'stray"quote']})
+    assert_same_rows(
+        rebuild.reconcile_published(archive, lake, str(tmp_path / "report")).drop("recordKeeperId", "planOwnerId"),
+        [
+            ("007", "twice", 1, 1, 1, "same", None),
+            ("007", "mixed", 1, 2, 1, "differs", "age"),
+            ("007", None, 1, 1, 0, "differs", "outsideaccountholdingslistempty,age"),
+            ("007", "lost", 0, 1, 0, "only_recomputed", None),
+            ("007", "extra", 1, 0, 0, "only_published", None),
+        ],
+    )
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "report/unmatched")).select("side", "age"),
+        [("recomputed", 3.0), ("recomputed", 4.0), ("recomputed", 5.0), ("published", 6.0), ("published", 7.0)],
+    )
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "report/quarantine")),
+        [(EXTRACT, 7, "short"), (EXTRACT, 8, ""), (EXTRACT, 9, 'stray"quote')],
+    )
+
+    rebuild.reconcile_published(archive_of(spark, []), store("empty"), str(tmp_path / "report"))
+    for table in ("verdicts", "unmatched", "quarantine"):
+        assert spark.read.parquet(str(tmp_path / "report" / table)).isEmpty()
+
+
+def test_rows_that_match_are_not_read_in_search_of_those_that_do_not(spark, store, tmp_path):
+    ages = [(f"U{n}", n) for n in range(200)]
+    archive = archive_of(spark, [*ages, ("U0", 1)])
+    # The last row is damaged for the test.
+    lake = store("lake", {EXTRACT: [*(published_row(*row) for row in ages), "short"]})
+    report = str(tmp_path / "report")
+    read = stage_metrics(spark, lambda: rebuild.reconcile_published(archive, lake, report), "inputRecords")
+    # Each side is read once, the matched rows twice and the users once.
+    assert 5 * len(ages) <= sum(read) < 6 * len(ages)
+
+
+def test_rows_are_staged_by_flags_without_a_sort_and_read_apart(spark):
+    rows = spark.range(100, numPartitions=1).selectExpr("id % 2 = 0 AS even", "id", "id < 10 AS small")
+    assert stage_metrics(spark, lambda: stage_by(rows, "even", "small"), "peakExecutionMemory") == [0]
+    staged = stage_by(rows, "even", "small")
+    assert_same_rows(staged, rows)
+    assert stage_metrics(spark, staged.where("small AND NOT even").collect, "inputRecords") == [5]
