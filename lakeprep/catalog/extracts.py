Tell records from rejected rows while CSV extracts are read

Symptom: crawl_published_extracts read six times as many rows as the extracts hold.
Evidence: Its scratch copy was scanned four times and joined with the headers three times. One scan read 480,298 rows to find 94 headers, another 482,622 to find 1,992 rejected rows.
Fix: Headers are read from the start of each file first, so one pass drops repeated headers and stores records and rejected rows apart. Records are stored as fields only, without a second copy as text.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 915 -> 742 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 2.10 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3125 -> 2603 s, shuffle 11.48 -> 11.48 GB, spill 0.00 -> 0.00 GB, read 29.08 -> 12.35 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 800 -> 820 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 2.10 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -11,10 +11,11 @@ from lakeprep.catalog.crawl import PARTITION_KEY, collect_schema, register_folde
 from lakeprep.functions.csv_rows import csv_fields, field_type_bit, typed_field
 from lakeprep.functions.fields import merged_type
 from lakeprep.functions.sql import identifier, literal
-from lakeprep.profiles.rebuild import published_rows
+from lakeprep.profiles.rebuild import published_files, published_rows
 from lakeprep.session import short_methods
 from lakeprep.sinks.tables import replace_table, save_table
-from lakeprep.workspace import stage
+from lakeprep.sources.store import ObjectStore
+from lakeprep.workspace import stage, stage_by
 
 TABLE_FOLDER = "tables/rni_user/"
 REJECTED_ROWS_FOLDER = "quarantine/published_rows/"
@@ -27,25 +28,22 @@ def crawl_extracts(catalog: Catalog, database: str = layout.RAW_DATABASE, table_
     differ in their columns and hold repeated headers and malformed rows, none of which a table
     over the CSV could tell. So the table lies over a Parquet copy, and bad rows are quarantined.
     """
-    files = catalog.lake.files
-    rows = stage(published_rows(catalog.lake).selectExpr("*", f"{csv_fields('body')} AS fields"))
-    headers = stage(
-        rows.where("line_no = 1").selectExpr(
-            "object_key", "line_no AS header_no", "body AS header", "transform(fields, name -> lower(name)) AS names"
-        )
-    )
-    later = _later_rows(rows, headers)
-    is_record = F.expr("coalesce(array_size(fields) = array_size(names), FALSE)")
-    save_table(later.where(~is_record).select("object_key", "line_no", "body"), files.folder_uri(REJECTED_ROWS_FOLDER))
-
-    types = _column_types(later.where(is_record), headers)
+    lake, files = catalog.lake, catalog.lake.files
+    names = f"transform({csv_fields('header')}, name -> lower(name)) AS names"
+    headers = stage(lake.with_headers(published_files(lake)).selectExpr("*", names))
+    later = stage_by(_later_rows(lake, headers), "is_record")
+    rejected = later.where("NOT is_record").select("object_key", "line_no", "body")
+    save_table(rejected, files.folder_uri(REJECTED_ROWS_FOLDER))
+
+    records = later.where("is_record")
+    types = _column_types(records, headers)
     places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in types)
-    records = _later_rows(rows, headers.selectExpr("*", f"array({places}) AS places")).where(is_record)
+    placed = records.join(headers.selectExpr("object_key", f"array({places}) AS places"), "object_key")
     values = (
         f"{typed_field(f'get(fields, places[{n}])', kind)} AS {_stored(name)}"
         for n, (name, kind) in enumerate(types.items())
     )
-    typed = records.selectExpr("object_key AS `source key`", *values, PARTITION_KEY)
+    typed = placed.selectExpr("object_key AS `source key`", *values, PARTITION_KEY)
     with short_methods(catalog.spark):
         replace_table(typed, files.folder_uri(TABLE_FOLDER), [PARTITION_KEY])
     wanted = TableDefinition(database, table_name, TABLE_FOLDER, serde_name="parquet", partition_key=PARTITION_KEY)
@@ -54,9 +52,21 @@ def crawl_extracts(catalog: Catalog, database: str = layout.RAW_DATABASE, table_
     return _fill_by_day(catalog.spark.table(catalog.sql_name(database, table_name)), types)
 
 
-def _later_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """The rows that are no header, or a malformed one, each with the columns of its file's header."""
-    return rows.join(headers, "object_key").where("body != header OR line_no = header_no AND names IS NULL")
+def _later_rows(lake: ObjectStore, headers: DataFrame) -> DataFrame:
+    """The rows that are no header, or a malformed one, with their ``fields``.
+
+    A row with as many as its file's header ``is_record``. Only the others keep their ``body``.
+    """
+    of_header = {"digest": F.sha2("header", 256), "width": F.array_size("names").cast("string")}
+    # Not joined: Spark takes rows that are still to be read for as small as their listing, and would broadcast them.
+    return (
+        published_rows(lake, headers.withColumns(of_header), carried=list(of_header))
+        .where("sha2(body, 256) != digest OR line_no = 1 AND width IS NULL")
+        .selectExpr("*", f"{csv_fields('body')} AS fields")
+        .selectExpr("*", "coalesce(array_size(fields) = int(width), FALSE) AS is_record")
+        .withColumn("body", F.expr("IF(is_record, NULL, body)"))
+        .drop(*of_header)
+    )
 
 
 def _stored(name: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,10 +71,18 @@ def rebuild_extracts(
     return rows.drop("extract_key")
 
 
-def published_rows(lake: ObjectStore) -> DataFrame:
-    """``object_key``, ``line_no``, ``body`` and ``datenum`` of every CSV row of the extracts in the lake."""
-    files = layout.in_extracts(lake.live_listing(layout.EXTRACT.prefix))
-    return layout.in_extracts(lake.lines_of(files, numbered=True, csv=True))
+def published_files(lake: ObjectStore) -> DataFrame:
+    """The listing of the extracts that are in the lake now, with ``datenum``."""
+    return layout.in_extracts(lake.live_listing(layout.EXTRACT.prefix))
+
+
+def published_rows(lake: ObjectStore, files: DataFrame | None = None, carried: Sequence[str] = ()) -> DataFrame:
+    """``object_key``, ``line_no``, ``body`` and ``datenum`` of every CSV row of the extracts in the lake.
+
+    Pass the :func:`published_files` if they are at hand. Each row gets their text columns ``carried``.
+    """
+    files = published_files(lake) if files is None else files
+    return layout.in_extracts(lake.lines_of(files, numbered=True, csv=True, carried=carried))
 
 
 def reconcile_published(archive: DataFrame, lake: ObjectStore, report_path: str) -> DataFrame:

@@ -24,6 +24,7 @@ from lakeprep.sources.files import Folder
 SPLIT_BYTES = 64 << 20
 
 _BATCH_BYTES = 4 << 20
+_BATCH_HEADERS = 256
 _QUOTED_TEXT = rb'(?:[^"]++|"")*+'
 _WHOLE_FIELDS = rb'(?:(?:"%s"|[^,"]*+),)*+' % _QUOTED_TEXT
 _ENDS_INSIDE_QUOTES = re.compile(rb'%s"%s' % (_WHOLE_FIELDS, _QUOTED_TEXT))
@@ -84,6 +85,24 @@ def read_lines(
     return lines.selectExpr(*of_file, *["line_no"] * numbered, "CAST(body AS STRING) AS body")
 
 
+def read_headers(files: Folder, listing: DataFrame) -> DataFrame:
+    """The listed CSV files that have a row, with the first one as ``header``. Reading stops there."""
+
+    def header(key: str) -> bytes | None:
+        return next(_csv_rows(_lines_between(files, key, 0, None)), None)
+
+    def read(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, _BATCH_HEADERS):
+                few = batch.slice(start, _BATCH_HEADERS)
+                headers = files.overlapped(header, few["object_key"].to_pylist())
+                yield few.append_column("header", pa.array(headers, pa.binary()))
+
+    dealt = listing.repartition(task_count(listing.sparkSession), "object_key")
+    found = dealt.mapInArrow(read, f"{listing.schema.toDDL()}, header binary").where("header IS NOT NULL")
+    return found.selectExpr(*listing.columns, "CAST(header AS STRING) AS header")
+
+
 def _line_batch(rows: list[tuple[dict, int, bytes]], of_file: list[str]) -> pa.RecordBatch:
     texts = {name: pa.array([row[0][name] for row in rows], pa.string()) for name in of_file}
     numbers, bodies = pa.array([row[1] for row in rows], pa.int64()), pa.array([row[2] for row in rows], pa.binary())

@@ -19,7 +19,7 @@ from lakeprep.layout import IS_FILE
 from lakeprep.operators.balancing import dealt_by_size
 from lakeprep.session import task_count
 from lakeprep.sources.files import PADDED_NAME, PADDING, Folder
-from lakeprep.sources.lines import read_lines
+from lakeprep.sources.lines import read_headers, read_lines
 from lakeprep.sources.listing import list_files
 from lakeprep.sources.literals import small_frame
 from lakeprep.sources.paths import qualified
@@ -173,6 +173,11 @@ class ObjectStore:
         self._fetch_files(listing, "object_key")
         return read_lines(self.files, listing, numbered, csv, carried)
 
+    def with_headers(self, listing: DataFrame) -> DataFrame:
+        """Add ``header``, the first row of each CSV file in a listing. Empty files are left out."""
+        self._fetch_files(listing, "object_key")
+        return read_headers(self.files, listing)
+
     def folder_key(self, uri: str) -> str:
         """The key of the folder at a URL-encoded ``uri``; one outside the store stays a URI."""
         root, path = (re.sub(_SCHEME_AND_HOST, "", each) for each in (self.files.uri, unquote(uri)))

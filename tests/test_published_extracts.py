@@ -1,7 +1,7 @@
 """Crawling published CSV extracts. Their rows are made up."""
 
 from lakeprep.catalog import extracts
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stage_metrics
 
 
 def test_columns_are_looked_up_once_per_file_and_not_per_row(catalog, store, monkeypatch, capsys):
@@ -20,3 +20,57 @@ def test_columns_are_looked_up_once_per_file_and_not_per_row(catalog, store, mon
     )
     per_row, _, per_file = capsys.readouterr().out.partition("Join")
     assert "array_position" in per_file and "array_position" not in per_row
+
+
+def test_records_are_not_read_in_search_of_headers_or_rejected_rows(spark, catalog, store):
+    records = [f"{n},text" for n in range(200)]
+    store("lake", {"raw/20191209/rni/rni_user/a.csv": ["id,name", *records, "short"]})
+    read = stage_metrics(spark, lambda: extracts.crawl_extracts(catalog).collect(), "inputRecords")
+    # They are read to find the types, to write the table and to count through it.
+    assert sum(rows >= len(records) for rows in read) == 3
+
+
+def test_rows_meet_their_header_without_a_join(catalog, store, monkeypatch, capsys):
+    stage_by = extracts.stage_by
+
+    def explained(rows, *flags):
+        rows.explain()
+        return stage_by(rows, *flags)
+
+    monkeypatch.setattr(extracts, "stage_by", explained)
+    store("lake", {"raw/20191209/rni/rni_user/a.csv": ["id", "1"]})
+    extracts.crawl_extracts(catalog)
+    plan = capsys.readouterr().out
+    assert "is_record" in plan and "Join" not in plan
+
+
+def test_odd_headers_and_rows_are_skipped_or_quarantined(spark, catalog, store, tmp_path):
+    folder = "raw/007/rni/rni_user"
+    # Several of these files are damaged for the test.
+    files = {
+        "empty": [],
+        "bare": ["unused"],
+        "marked": ['\ufeffid,"two\nlines"', "1,", "1,", 'id,"two\nlines"', "", ",x"],
+        "open": ['"id', "2"],
+        "stray": ['i"d', "3", 'i"d'],
+        "blank": ["", "", "4.5"],
+    }
+    store("lake", {f"{folder}/{name}.csv": rows for name, rows in files.items()})
+    assert_same_rows(
+        extracts.crawl_extracts(catalog),
+        [
+            ("007", "id", "bigint", 4, 2),
+            ("007", "two\nlines", "string", 4, 1),
+            ("007", "unused", "string", 4, 0),
+            ("007", "", "double", 4, 1),
+        ],
+    )
+    rejected = [("marked", 5, ""), ("open", 1, '"id'), ("open", 2, "2"), ("stray", 1, 'i"d'), ("stray", 2, "3")]
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "lake" / extracts.REJECTED_ROWS_FOLDER)),
+        [(f"{folder}/{name}.csv", line_no, body) for name, line_no, body in rejected],
+    )
+
+
+def test_a_lake_without_extracts_has_nothing_to_count(catalog):
+    assert extracts.crawl_extracts(catalog).isEmpty()
