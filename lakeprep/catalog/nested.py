@@ -31,7 +31,12 @@ PROFILE_TABLE = "rni"
 _TABLE = ("table_name", "table_location")
 # The folders' own names would hide the JSON fields recordKeeperId and planOwnerId.
 _PROFILE_PARTITION = ("keeper", "plan_owner", "datenum")
-_HOLDS_IDS = f"table_name = '{PROFILE_TABLE}' AND lower(node.path) = '{field_step('accounts')}'"
+_ACCOUNTS = field_step("accounts")
+# This is asked for every field of every record, and the length rules out most without changing their case.
+_HOLDS_IDS = (
+    f"octet_length(node.path) = {len(_ACCOUNTS)}"
+    f" AND table_name = '{PROFILE_TABLE}' AND lower(node.path) = '{_ACCOUNTS}'"
+)
 _RESULT_SCHEMA = "table_name string, field_path string, data_type string, value_count bigint"
 _PLAIN_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
 
@@ -82,7 +87,8 @@ def crawl_nested(
     lake = catalog.lake
     apps = in_application_tables(lake.lines_of(application_files(lake, application)), application)
     raw = in_raw_tables(lake.read_lines(layout.RAW_FOLDERS))
-    profile_table = (F.lit(PROFILE_TABLE), F.lit(deliveries.files.folder_uri(layout.DELIVERY_FOLDER)))
+    # Every value is grouped by its table's location, so this is the short key and not the whole URI.
+    profile_table = (F.lit(PROFILE_TABLE), F.lit(layout.DELIVERY_FOLDER))
     delivered = deliveries.live_listing("")
     lines = (
         apps.select(*_TABLE, "body")
@@ -92,7 +98,8 @@ def crawl_nested(
     with short_methods(lake.spark):
         roots = _discover(lines)
     described = []
-    for (name, location), root in roots.items():
+    for (name, folder), root in roots.items():
+        location = deliveries.files.folder_uri(folder) if name == PROFILE_TABLE else folder
         key = "/".join(_PROFILE_PARTITION) if name == PROFILE_TABLE else PARTITION_KEY
         table = catalog.define_table(TableDefinition(database, name, location, partition_key=key), root.struct(True))
         if name == PROFILE_TABLE:

@@ -1,12 +1,14 @@
-"""The nested crawl of a whole snapshot against a plain walk over all its values."""
+"""The nested crawl: of a whole snapshot against a plain walk over all its values, and of made-up records."""
 
 import json
 import re
 from collections import defaultdict
 from contextlib import suppress
 
+from lakeprep.catalog import nested
+from lakeprep.functions import json_paths
 from lakeprep.queries import QUERIES
-from tests.support import assert_same_rows, sql_database
+from tests.support import assert_same_rows, delivered, sql_database
 
 PLAIN_TYPES = {("int",): "bigint", ("float",): "double", ("float", "int"): "double", ("bool",): "boolean"}
 
@@ -49,3 +51,38 @@ def test_every_path_has_its_merged_type_and_count(spark, data_dir):
         for row in described(name, values, is_map=(table, name) == ("rni", "accounts"))
     ]
     assert_same_rows(QUERIES["crawl_nested_types"](spark, data_dir), expected)
+
+
+def test_records_are_encoded_once_and_their_values_not_grouped_by_a_uri(catalog, store, monkeypatch, capsys):
+    stage_counted = json_paths.stage_counted
+
+    def explained(leaves, where):
+        leaves.explain()
+        return stage_counted(leaves, where)
+
+    monkeypatch.setattr(json_paths, "stage_counted", explained)
+    deliveries = store("deliveries", {delivered(): [{"age": 1}]})
+    nested.crawl_nested(catalog, deliveries, "lpw")
+    plan = capsys.readouterr().out
+    assert "parseJson" in plan and "$[0], VariantType" not in plan
+    assert deliveries.files.uri not in plan
+
+
+def test_only_the_accounts_of_profiles_are_a_map_whatever_lines_lie_between(catalog, store):
+    # All but the first of these are damaged for the test, or no object.
+    odd = [{}, "", "null", "[{}]", '{"cut": 1', '{"one": 1} x', '{"one": 1},{"two": 2}']
+    twice = [{"Accounts": {"A1": 1, "A2": None}, "holdings": {"accounts": {"n": 10**30}}}] * 2
+    store("lake", {"fees/f": [{"accounts": {"a1": 1}}, *odd]})
+    deliveries = store("deliveries", {delivered(): [*twice, *odd, {"accounts": None}, {"accounts": {"A3": 0.5}}]})
+    assert_same_rows(
+        nested.crawl_nested(catalog, deliveries, "lpw"),
+        [
+            ("fees", "accounts", "struct<a1:bigint>", 1),
+            ("fees", "accounts.a1", "bigint", 1),
+            ("rni", "accounts", "map<string,double>", 3),
+            ("rni", "accounts.*", "double", 3),
+            ("rni", "holdings", "struct<accounts:struct<n:bigint>>", 2),
+            ("rni", "holdings.accounts", "struct<n:bigint>", 2),
+            ("rni", "holdings.accounts.n", "bigint", 2),
+        ],
+    )
