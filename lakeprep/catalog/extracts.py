Work out the type of each CSV field only once

Symptom: crawl_published_extracts spent over half of its JVM CPU on finding column types and converting fields to them.
Evidence: Those stages took 27.5 and 13.1 of 77.7 s. Short words and dates ran through three patterns, every field hashed its file's whole key, and the conversion tested every number and flag again.
Fix: Words are told without a pattern, number patterns do not backtrack, fields are grouped by a file number, and values whose type was found are cast without a second test.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 915 -> 742 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 2.10 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3125 -> 2603 s, shuffle 11.48 -> 11.48 GB, spill 0.00 -> 0.00 GB, read 29.08 -> 12.35 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 800 -> 820 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 2.10 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -30,7 +30,8 @@ def crawl_extracts(catalog: Catalog, database: str = layout.RAW_DATABASE, table_
     """
     lake, files = catalog.lake, catalog.lake.files
     names = f"transform({csv_fields('header')}, name -> lower(name)) AS names"
-    headers = stage(lake.with_headers(published_files(lake)).selectExpr("*", names))
+    file_no = "monotonically_increasing_id() AS file_no"
+    headers = stage(lake.with_headers(published_files(lake)).selectExpr("*", names, file_no))
     later = stage_by(_later_rows(lake, headers), "is_record")
     rejected = later.where("NOT is_record").select("object_key", "line_no", "body")
     save_table(rejected, files.folder_uri(REJECTED_ROWS_FOLDER))
@@ -40,7 +41,7 @@ def crawl_extracts(catalog: Catalog, database: str = layout.RAW_DATABASE, table_
     places = ", ".join(f"int(array_position(names, {literal(name)})) - 1" for name in types)
     placed = records.join(headers.selectExpr("object_key", f"array({places}) AS places"), "object_key")
     values = (
-        f"{typed_field(f'get(fields, places[{n}])', kind)} AS {_stored(name)}"
+        f"{typed_field(f'get(fields, places[{n}])', kind, known_to_fit=True)} AS {_stored(name)}"
         for n, (name, kind) in enumerate(types.items())
     )
     typed = placed.selectExpr("object_key AS `source key`", *values, PARTITION_KEY)
@@ -57,15 +58,19 @@ def _later_rows(lake: ObjectStore, headers: DataFrame) -> DataFrame:
 
     A row with as many as its file's header ``is_record``. Only the others keep their ``body``.
     """
-    of_header = {"digest": F.sha2("header", 256), "width": F.array_size("names").cast("string")}
+    of_header = {
+        "file_no": F.col("file_no").cast("string"),
+        "digest": F.sha2("header", 256),
+        "width": F.array_size("names").cast("string"),
+    }
     # Not joined: Spark takes rows that are still to be read for as small as their listing, and would broadcast them.
     return (
         published_rows(lake, headers.withColumns(of_header), carried=list(of_header))
         .where("sha2(body, 256) != digest OR line_no = 1 AND width IS NULL")
         .selectExpr("*", f"{csv_fields('body')} AS fields")
         .selectExpr("*", "coalesce(array_size(fields) = int(width), FALSE) AS is_record")
-        .withColumn("body", F.expr("IF(is_record, NULL, body)"))
-        .drop(*of_header)
+        .withColumns({"file_no": F.expr("bigint(file_no)"), "body": F.expr("IF(is_record, NULL, body)")})
+        .drop("digest", "width")
     )
 
 
@@ -77,13 +82,14 @@ def _stored(name: str) -> str:
 def _column_types(records: DataFrame, headers: DataFrame) -> dict[str, str]:
     """The merged type of every name in a header, in the headers' order. Of equal names the first counts."""
     first_places = "transform(array_distinct(names), name -> (name, int(array_position(names, name)) - 1 AS place))"
-    placed = headers.selectExpr("object_key", f"inline({first_places})")
+    placed = headers.selectExpr("file_no", f"inline({first_places})")
+    # Every field is looked up by its file, and a number is quicker to hash than a key.
     seen = (
-        records.selectExpr("object_key", "posexplode(fields) AS (place, field)")
-        .groupBy("object_key", "place")
+        records.selectExpr("file_no", "posexplode(fields) AS (place, field)")
+        .groupBy("file_no", "place")
         .agg(F.expr(f"bit_or({field_type_bit('field')}) AS bits"))
     )
-    merged = placed.join(seen, ["object_key", "place"], "left").groupBy("name").agg(F.min("place"), F.bit_or("bits"))
+    merged = placed.join(seen, ["file_no", "place"], "left").groupBy("name").agg(F.min("place"), F.bit_or("bits"))
     in_order = sorted((place, name, bits) for name, place, bits in collect_schema(merged))
     return {name: merged_type(bits or 0) for _, name, bits in in_order}
 

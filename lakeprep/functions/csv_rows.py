@@ -6,10 +6,10 @@ from lakeprep.functions.fields import TYPE_BITS
 from lakeprep.functions.sql import literal
 
 _FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
-_FORMS = {
-    "bigint": r"[+-]?[0-9]{1,18}",
-    "double": r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?",
-    "boolean": "(?i:true|false)",
+# Digits are never given back, so a date fails at its first dash.
+_NUMBER_FORMS = {
+    "bigint": r"[+-]?[0-9]{1,18}+",
+    "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?",
 }
 
 
@@ -25,18 +25,27 @@ def csv_fields(row: str) -> str:
 
 def field_type_bit(field: str) -> str:
     """SQL for the bit of the narrowest type that a field spells; 0 if it is empty."""
-    forms = " ".join(f"WHEN {_has_form(field, name)} THEN {TYPE_BITS[name]}" for name in _FORMS)
-    # Numbers sort before the colon, so most texts are told without a regular expression.
-    is_text, text_bit = f"{field} >= ':' AND octet_length({field}) NOT IN (4, 5)", TYPE_BITS["string"]
-    return f"CASE WHEN {field} = '' THEN 0 WHEN {is_text} THEN {text_bit} {forms} ELSE {text_bit} END"
+    numbers = " ".join(f"WHEN {_has_form(field, name)} THEN {TYPE_BITS[name]}" for name in _NUMBER_FORMS)
+    # Numbers sort before the colon, so words are told without a regular expression.
+    return f"""CASE
+        WHEN {field} = '' THEN 0
+        WHEN {field} >= ':' THEN IF({_has_form(field, "boolean")}, {TYPE_BITS["boolean"]}, {TYPE_BITS["string"]})
+        {numbers}
+        ELSE {TYPE_BITS["string"]} END"""
+
 
+def typed_field(field: str, data_type: str, known_to_fit: bool = False) -> str:
+    """SQL for a field as bigint, double, boolean or string; null if it is empty or spells no such value.
 
-def typed_field(field: str, data_type: str) -> str:
-    """SQL for a field as bigint, double, boolean or string; null if it is empty or spells no such value."""
+    A field is ``known_to_fit`` a type that was merged from its own :func:`field_type_bit`, and is not tested again.
+    """
     if data_type == "string":
         return f"nullif({field}, '')"
-    return f"IF({_has_form(field, data_type)}, try_cast({field} AS {data_type}), NULL)"
+    fits = f"{field} != ''" if known_to_fit else _has_form(field, data_type)
+    return f"IF({fits}, try_cast({field} AS {data_type}), NULL)"
 
 
 def _has_form(field: str, data_type: str) -> str:
-    return f"{field} RLIKE {literal(rf'\A{_FORMS[data_type]}\z')}"
+    if data_type == "boolean":
+        return f"octet_length({field}) IN (4, 5) AND lower({field}) IN ('true', 'false')"
+    return f"{field} RLIKE {literal(rf'\A{_NUMBER_FORMS[data_type]}\z')}"

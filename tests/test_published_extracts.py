@@ -1,6 +1,9 @@
 """Crawling published CSV extracts. Their rows are made up."""
 
 from lakeprep.catalog import extracts
+from lakeprep.functions.csv_rows import field_type_bit, typed_field
+from lakeprep.functions.fields import TYPE_BITS
+from lakeprep.sources.literals import small_frame
 from tests.support import assert_same_rows, stage_metrics
 
 
@@ -20,6 +23,8 @@ def test_columns_are_looked_up_once_per_file_and_not_per_row(catalog, store, mon
     )
     per_row, _, per_file = capsys.readouterr().out.partition("Join")
     assert "array_position" in per_file and "array_position" not in per_row
+    # The types were found from these very values, so their form is not tested again.
+    assert "RLIKE" not in per_row
 
 
 def test_records_are_not_read_in_search_of_headers_or_rejected_rows(spark, catalog, store):
@@ -74,3 +79,21 @@ def test_odd_headers_and_rows_are_skipped_or_quarantined(spark, catalog, store,
 
 def test_a_lake_without_extracts_has_nothing_to_count(catalog):
     assert extracts.crawl_extracts(catalog).isEmpty()
+
+
+def test_a_field_has_the_narrowest_type_that_it_spells_exactly(spark):
+    spelled = {
+        "bigint": {"0": 0, "+7": 7, "-007": -7, "9" * 18: 10**18 - 1},
+        "double": {"1.": 1.0, "-.5": -0.5, "1E+3": 1000.0, "1.e-1": 0.1, "1" + "0" * 18: 1e18},
+        "boolean": {"true": True, "FALSE": False, "tRuE": True},
+        "string": {text: text for text in (".", "-", "1e", "1d", " 1", "1\n", "NaN", "true ", "falſe", "2019-12-09")},
+    }
+    for kind, values in spelled.items():
+        fields = small_frame(spark, zip([*values, ""]), "field string")
+        typed = (typed_field("field", kind, known_to_fit) for known_to_fit in (False, True))
+        assert_same_rows(
+            fields.selectExpr("field", field_type_bit("field"), *typed),
+            [("", 0, None, None), *((text, TYPE_BITS[kind], value, value) for text, value in values.items())],
+        )
+    texts = small_frame(spark, zip(spelled.pop("string")), "field string")
+    assert_same_rows(texts.selectExpr(*(typed_field("field", kind) for kind in spelled)).distinct(), [(None,) * 3])
